@@ -1,11 +1,14 @@
-"""Strict JSON reading and lossless JSON writing, with Spark's built-in functions."""
+"""Strict JSON reading and lossless JSON writing, with Spark's built-in functions.
 
-from __future__ import annotations
+The readers give null unless their text is exactly one strict JSON object: no single quotes, no
+trailing commas, nothing before or after it. Of a repeated name the last value counts.
+"""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
-from plumbline.functions.sql import ddl, literal
+from plumbline.functions.sql import any_of, ddl, literal, quote, struct
 from plumbline.functions.text import fill
+from plumbline.records import Schema
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -20,7 +23,17 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-_ENVELOPE = '{{"items":[{{"_seal":{seal}}},{text},{{"_seal":{seal}}}]}}'
+_KINDS = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "nested",
+    "ARRAY": "nested",
+}
+
+_ENVELOPE = '{{"items":[{{"_seal":"{seal}"}},{text},{{"_seal":"{seal}"}}]}}'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_COULD_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
 
 
 def to_json(value: str) -> str:
@@ -28,41 +41,57 @@ def to_json(value: str) -> str:
     return f"to_json({value}, {literal(_WRITE_OPTIONS)})"
 
 
-def object_fields(text: str, names: Iterable[str], value_type: str) -> str:
-    """A struct of the named top-level fields; null unless the text is one strict JSON object.
+def typed_fields(text: str, schema: Schema) -> str:
+    """A struct of top-level string, double and boolean fields; missing or mistyped ones are null.
 
-    With ``value_type`` string, values of other kinds come as compact JSON text; with variant
-    they keep their kind. Of a repeated name the last value counts.
+    Spark's typed reading is fast, but it trips over a mistyped field and turns any value into a
+    string. Only where one of these may have happened is the text read again, as variants.
     """
-    fields = dict.fromkeys([*names, "_seal"], value_type)
-    return _strict_object(text, f"struct<{ddl(fields)}>")
+    quick = _strict_object(text, f"struct<{ddl(schema)}, _seal string>")
+    as_variants = dict.fromkeys(schema, "variant")
+    careful = _strict_object(text, f"struct<{ddl(as_variants)}, _seal string>")
+    fields = {name: f"object.{quote(name)}" for name in schema}
+    strings = (fields[name] for name, kind in schema.items() if kind == "string")
+    doubtful = any_of(f"{value} RLIKE {literal(_COULD_BE_NO_STRING)}" for value in strings)
+    checked = struct(**{name: typed_value(fields[name], kind) for name, kind in schema.items()})
+    reread = _bind("object", careful, f"if(object IS NULL, NULL, {checked})")
+    return _bind("object", quick, f"if(object IS NULL OR {doubtful}, {reread}, {struct(**fields)})")
+
 
+def all_fields(text: str, value_type: str) -> str:
+    """A map of all top-level fields.
 
-def object_entries(text: str, value_type: str) -> str:
-    """All top-level fields as ``(key, value)`` structs, under the rules of ``object_fields``."""
-    entries = _strict_object(text, f"map<string, {value_type}>")
+    With ``value_type`` string, values of other kinds come as compact JSON text; with variant
+    they keep their kind.
+    """
     later_names = "slice(map_keys(fields), place + 2, size(fields))"
     last_of_each_name = f"""
         if(size(array_distinct(map_keys(fields))) = size(fields),
-           map_entries(fields),
-           filter(map_entries(fields),
-                  (field, place) -> NOT array_contains({later_names}, field.key)))
+           fields,
+           map_from_entries(filter(
+               map_entries(fields), (field, place) -> NOT array_contains({later_names}, field.key))))
+    """
+    return _bind("fields", _strict_object(text, f"map<string, {value_type}>"), last_of_each_name)
+
+
+def with_short_strings(text: str, length: int) -> str:
+    """The object's text with its top-level strings cut to ``length``.
+
+    Most objects are flat and have only short, plain strings. A pattern recognises them at a
+    fraction of the cost of parsing, and they pass verbatim.
     """
-    return _bind("fields", entries, last_of_each_name)
+    string = rf'"[^"\\\x00-\x1f]{{0,{length}}}+"'
+    field = f"{string}: ?(?:{string}|{_NUMBER}|true|false|null)"
+    plain_object = literal(rf"\A\{{{field}(?:, ?{field})*+\}}\z")
+    cut = f"cast(left({typed_value('value', 'string')}, {length}) AS variant)"
+    fields = f"transform_values({all_fields(text, 'variant')}, (name, value) -> nvl({cut}, value))"
+    return f"if({text} RLIKE {plain_object}, {text}, to_json({fields}))"
 
 
 def kind_of(value: str) -> str:
     """The JSON kind of a variant: string, number, boolean, null or nested."""
-    return f"""
-        CASE substring_index(coalesce(schema_of_variant({value}), 'VOID'), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'VOID' THEN 'null'
-            WHEN 'OBJECT' THEN 'nested'
-            WHEN 'ARRAY' THEN 'nested'
-            ELSE 'number'
-        END
-    """
+    variant_type = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '<', 1)"
+    return f"coalesce(try_element_at({literal(_KINDS)}, {variant_type}), 'number')"
 
 
 def typed_value(value: str, sql_type: str) -> str:
@@ -77,7 +106,7 @@ def typed_value(value: str, sql_type: str) -> str:
 
 
 def _strict_object(text: str, object_type: str) -> str:
-    """Parse ``text`` between two seals.
+    """Parse ``text``, which should be a plain column, between two seals.
 
     Spark's parsers stop after the first value and ignore what follows. Inside a list, anything
     that follows is either a syntax error or a further item. The seals hold the hash of the text,

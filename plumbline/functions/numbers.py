@@ -37,8 +37,9 @@ def percent(rate: str) -> str:
 
 
 def fixed_text(value: str, places: int) -> str:
-    """A number as text with exactly ``places`` decimals; null stays null."""
-    return f"if({value} IS NULL, NULL, format_string('%.{places}f', {rounded(value, places)}))"
+    """A ``rounded`` number as text with exactly ``places`` decimals; null stays null."""
+    exact = f"round(try_cast({value} AS decimal(36, {_NOISE_PLACES})), {places})"
+    return f"coalesce(string({exact}), string({value}))"
 
 
 def percent_text(rate: str) -> str:

@@ -1,106 +1,70 @@
-"""Finding the SQL model that owns a column, and the models that are built on it."""
+"""Finding the SQL model that owns a column."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import literal, named
-from plumbline.operators.frames import with_columns
-from plumbline.operators.joins import lookup_join
-from plumbline.records import Schema
-from plumbline.session import cut_lineage, in_parallel
+from plumbline.operators.frames import spread, with_columns
+from plumbline.operators.joins import SIZE_IN_BYTES, Lookup
 
-MODEL: Schema = {"model_name": "string", "model_sql": "string"}
 NO_MODEL_TEXT = "(model SQL not found)"
 
 _GRAM_LENGTHS = (8, 3, 1)
-_REFERENCE = r"(?s)(?=ref\('(.*?)'\))"
 
 
-def with_owning_model(
-    failures: DataFrame, models: DataFrame, default_model: str | None, row_key: str
-) -> DataFrame:
-    """Add the ``model_name``, ``mentions`` and ``model_sql`` of the owner of ``column_name``.
+@dataclass(frozen=True)
+class ModelCatalogue:
+    """The ``model_name`` and ``model_sql`` of every transformation. Texts are searched, not run.
 
-    The owner is the model whose text holds the name most often, in any case; ties go to the
-    first model name. A column that no model mentions belongs to ``default_model``, if that exists.
-    Texts are attached last, so that they are not shuffled along with the failures.
+    A column belongs to the model whose text holds its name most often, in any case; ties go to
+    the first model name. A column that no model mentions belongs to ``default_model``.
     """
-    searches = with_columns(failures, term="lower(column_name)")
-    owners = _owners(searches.select("term").distinct(), models, default_model)
-    owned = lookup_join(searches, owners, ["term"], row_key).drop("term")
-    texts = lookup_join(owned, models.select(*MODEL), ["model_name"], row_key)
-    return with_columns(texts, model_sql=f"coalesce(model_sql, {literal(NO_MODEL_TEXT)})")
-
-
-def downstream_impact(
-    failures: DataFrame, models: DataFrame, default_model: str | None
-) -> DataFrame:
-    """For each model that owns failures, every model it reaches, and its ``failure_count``."""
-
-    def count_by_owner() -> DataFrame:
-        terms = cut_lineage(failures.groupBy(*named(term="lower(column_name)")).count())
-        owned = terms.join(_owners(terms.select("term"), models, default_model), "term")
-        by_owner = owned.groupBy(*named(source_model="model_name"))
-        return cut_lineage(by_owner.agg(*named(failure_count="sum(count)")))
-
-    counts, reach = in_parallel(
-        models.sparkSession, count_by_owner, lambda: reachable_models(models)
-    )
-    return reach.join(counts, "source_model")
 
-
-def reachable_models(models: DataFrame) -> DataFrame:
-    """Each ``source_model`` with itself and all that read it, directly or not, and the ``hops``.
-
-    Each pass extends the longest known paths by all known paths. That doubles the distance
-    covered, so a chain of a thousand models takes ten passes. Cycles end by themselves.
-    """
-    referenced = f"array_distinct(regexp_extract_all(model_sql, {literal(_REFERENCE)}, 1))"
-    reads = (
-        models.selectExpr(f"explode({referenced}) AS source_model", "model_name AS affected_model")
-        .join(models.selectExpr("model_name AS source_model"), "source_model", "left_semi")
-        .filter("source_model <> affected_model")
-        .selectExpr("*", "1 AS hops")
-    )
-    itself = models.selectExpr("model_name AS source_model", "model_name AS affected_model", "0 hops")
-    paths, covered = cut_lineage(itself.unionByName(reads)), 1
-    while not (longest := paths.filter(f"hops = {covered}")).isEmpty():
-        onward = paths.selectExpr("source_model AS via", "affected_model", "hops")
-        extended = (
-            longest.selectExpr("source_model", "affected_model AS via")
-            .join(onward.hint("merge"), "via")
-            .selectExpr("source_model", "affected_model", f"hops + {covered} AS hops")
+    models: DataFrame
+    default_model: str | None
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, models: DataFrame, default_model: str | None) -> ModelCatalogue:
+        """Measure the catalogue. A default model that is not in it is no default."""
+        texts = models.select("model_name", "model_sql")
+        default = f"max(model_name) FILTER (WHERE model_name = {literal(default_model)})"
+        return cls(texts, *texts.selectExpr(default, SIZE_IN_BYTES).first())
+
+    def owners(self, failures: DataFrame) -> Lookup:
+        """The ``model_name`` and ``mentions`` for each ``column_name``, searched once per name.
+
+        Names are not tried on every model. A text can only hold a name if it holds the name's
+        leading n-gram, so an equi-join with an index of n-grams finds every candidate. Candidates
+        are then scored on the whole name and the whole text.
+        """
+        names = failures.select("column_name").distinct()
+        texts = self.models.selectExpr("model_name", "lower(model_sql) AS text")
+        leading = " ".join(f"WHEN length(term) >= {n} THEN left(term, {n})" for n in _GRAM_LENGTHS)
+        removed = "octet_length(text) - octet_length(replace(text, term))"
+        scored = (
+            names.selectExpr("*", "lower(column_name) AS term", f"CASE {leading} END AS gram")
+            .join(_gram_index(texts).hint("shuffle_hash"), "gram", "left")
+            .join(texts, "model_name", "left")
+            .selectExpr("*", f"coalesce(int(({removed}) DIV octet_length(term)), 0) AS score")
         )
-        pairs = paths.unionByName(extended).groupBy("source_model", "affected_model")
-        paths, covered = cut_lineage(pairs.agg(*named(hops="min(hops)"))), 2 * covered
-    return paths
+        best = "min_by(model_name, struct(-score, model_name)) FILTER (WHERE score > 0)"
+        owner = named(
+            model_name=f"coalesce({best}, {literal(self.default_model)})", mentions="max(score)"
+        )
+        return Lookup.of(scored.groupBy("column_name").agg(*owner), "column_name")
 
+    def with_text(self, owned: DataFrame, row_key: str) -> DataFrame:
+        """Add the ``model_sql`` of each ``model_name``. Do this last: texts are slow to shuffle."""
+        texts = Lookup(self.models, ["model_name"], self.size_in_bytes).attach(owned, row_key)
+        return with_columns(texts, model_sql=f"coalesce(model_sql, {literal(NO_MODEL_TEXT)})")
 
-def _owners(terms: DataFrame, models: DataFrame, default_model: str | None) -> DataFrame:
-    """The best model for each distinct ``term``, without trying every term on every model.
 
-    Models are indexed by their character n-grams. A text can only hold a term if it holds the
-    term's leading n-gram, so an equi-join finds all candidates; these are then scored in full.
-    """
-    texts = models.selectExpr("model_name", "lower(model_sql) AS text")
+def _gram_index(texts: DataFrame) -> DataFrame:
     patterns = [f"(?s)(?=(.{{{length}}}))" for length in _GRAM_LENGTHS]
-    index = texts.selectExpr("*", f"explode({literal(patterns)}) AS pattern").selectExpr(
-        "model_name", "explode(array_distinct(regexp_extract_all(text, pattern, 1))) AS gram"
-    )
-    longest_gram = " ".join(f"WHEN length(term) >= {n} THEN left(term, {n})" for n in _GRAM_LENGTHS)
-    removed = "octet_length(text) - octet_length(replace(text, term))"
-    scored = (
-        terms.selectExpr("term", f"CASE {longest_gram} END AS gram")
-        .join(index.hint("shuffle_hash"), "gram")
-        .join(texts, "model_name")
-        .selectExpr("term", "model_name", f"int(({removed}) DIV octet_length(term)) AS mentions")
-    )
-    has_default = not models.filter(f"model_name = {literal(default_model)}").isEmpty()
-    fallback = literal(default_model if has_default else None)
-    best = named(
-        model_name="min_by(model_name, struct(-mentions, model_name)) FILTER (WHERE mentions > 0)",
-        mentions="coalesce(max(mentions), 0)",
-    )
-    owners = scored.unionByName(terms, allowMissingColumns=True).groupBy("term").agg(*best)
-    return with_columns(owners, model_name=f"coalesce(model_name, {fallback})")
+    searches = spread(texts).selectExpr("*", f"explode({literal(patterns)}) AS pattern")
+    grams = "array_distinct(regexp_extract_all(text, pattern, 1))"
+    return searches.selectExpr("model_name", f"explode({grams}) AS gram")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from plumbline.functions.numbers import is_finite
 from plumbline.functions.sql import literal, named, quote
 from plumbline.operators.frames import union_all, with_columns
-from plumbline.operators.joins import lookup_join
-from plumbline.operators.percentiles import VALUES_PER_TASK
+from plumbline.operators.joins import Lookup
+from plumbline.operators.percentiles import oversized_groups
 from plumbline.session import cut_lineage
 
 DEVIATIONS = 3
@@ -19,9 +19,7 @@ MARGIN = 0.000001
 _SETTLED = "total_rows bigint, kept_rows bigint, rounds int, mean double, deviation double"
 
 
-def propose_bounds(
-    df: DataFrame, group: str, column: str, *, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def propose_bounds(df: DataFrame, group: str, column: str) -> DataFrame:
     """Per non-null group, the mean of its usual values less and plus three deviations.
 
     Finite values further than that from the mean are dropped for good, again and again until
@@ -35,11 +33,11 @@ def propose_bounds(
         .groupBy("member", "value")
         .agg(*named(frequency="count(*)"))
     )
-    oversized = frequencies.groupBy("member").count().filter(f"count > {values_per_task}")
+    oversized = oversized_groups(frequencies, "member")
     if oversized.isEmpty():
         settled = _trim_within_tasks(frequencies)
     else:
-        sized = lookup_join(frequencies, oversized, ["member"], "value")
+        sized = _attach(frequencies, oversized)
         small = _trim_within_tasks(sized.filter("count IS NULL").drop("count"))
         large = _trim_across_tasks(sized.filter("count IS NOT NULL").drop("count"))
         settled = small.unionByName(large)
@@ -71,27 +69,21 @@ def _trim_within_tasks(frequencies: DataFrame) -> DataFrame:
 
 
 def _trim_across_tasks(frequencies: DataFrame) -> DataFrame:
-    far = f"abs(value - mean) > {DEVIATIONS} * deviation + {literal(MARGIN)}"
+    mean = named(mean="sum(value * frequency) / sum(frequency)")
+    spread = named(
+        kept_rows="sum(frequency)",
+        deviation="sqrt(sum(pow(value - mean, 2) * frequency) / sum(frequency))",
+    )
+    is_far = f"abs(value - mean) > {DEVIATIONS} * deviation + {literal(MARGIN)}"
     remaining, history = frequencies, []
     while True:
-        means = remaining.groupBy("member").agg(
-            *named(mean="sum(value * frequency) / sum(frequency)")
-        )
-        spread = cut_lineage(
-            lookup_join(remaining, means, ["member"], "value")
-            .groupBy("member", "mean")
-            .agg(
-                *named(
-                    kept_rows="sum(frequency)",
-                    deviation="sqrt(sum(pow(value - mean, 2) * frequency) / sum(frequency))",
-                )
-            )
-        )
-        history.append(spread)
-        judged = with_columns(lookup_join(remaining, spread, ["member"], "value"), far=far)
-        if judged.filter("far").isEmpty():
+        centred = _attach(remaining, remaining.groupBy("member").agg(*mean))
+        moments = Lookup.of(centred.groupBy("member", "mean").agg(*spread), "member")
+        history.append(moments.facts)
+        judged = moments.attach(remaining, "value")
+        if judged.filter(is_far).isEmpty():
             break
-        remaining = cut_lineage(judged.filter("NOT far").select(*frequencies.columns))
+        remaining = cut_lineage(judged.filter(f"NOT {is_far}").select(*frequencies.columns))
     settled = named(
         total_rows="max(kept_rows)",
         kept_rows="min(kept_rows)",
@@ -100,3 +92,7 @@ def _trim_across_tasks(frequencies: DataFrame) -> DataFrame:
         deviation="min_by(deviation, kept_rows)",
     )
     return union_all(history).groupBy("member").agg(*settled)
+
+
+def _attach(frequencies: DataFrame, per_member: DataFrame) -> DataFrame:
+    return Lookup.of(per_member, "member").attach(frequencies, "value")

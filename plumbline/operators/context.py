@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +17,11 @@ from plumbline.functions.numbers import (
 )
 from plumbline.functions.sql import literal
 from plumbline.functions.text import fill
-from plumbline.operators.attribution import NO_MODEL_TEXT, with_owning_model
+from plumbline.operators.attribution import NO_MODEL_TEXT, ModelCatalogue
 from plumbline.operators.frames import with_columns
 from plumbline.operators.samples import trimmed_samples
-from plumbline.operators.trends import with_recent_trend
+from plumbline.operators.trends import NO_TREND, trend_lists
+from plumbline.session import in_parallel
 
 # The six labelled lines that open a prompt.
 _HEADER = """\
@@ -78,13 +81,20 @@ def with_context(
     on. ``history`` holds the stored incidents and ``models`` the SQL texts, if there are any.
     """
     now = clock.astimezone(UTC)
-    context = with_recent_trend(failures, history, now.date(), row_key)
-    if models is None:
-        context = with_columns(context, model_name="string(NULL)", model_sql=literal(NO_MODEL_TEXT))
-    else:
-        context = with_owning_model(context, models, default_model, row_key)
+
+    def find_owners() -> Callable[[DataFrame], DataFrame]:
+        if models is None:
+            return partial(with_columns, model_name="string(NULL)", model_sql=literal(NO_MODEL_TEXT))
+        catalogue = ModelCatalogue.of(models, default_model)
+        owners = catalogue.owners(failures)
+        return lambda rows: catalogue.with_text(owners.attach(rows, row_key), row_key)
+
+    trends, with_owner = in_parallel(
+        failures.sparkSession, lambda: trend_lists(history, now.date()), find_owners
+    )
     trimmed = with_columns(
-        context,
+        with_owner(trends.attach(failures, row_key)),
+        trend=f"coalesce(trend, {NO_TREND})",
         run_timestamp=literal(now.isoformat()),
         failure_rate=rounded("failure_rate", RATE_PLACES),
         failure_rate_pct=percent_text("failure_rate"),

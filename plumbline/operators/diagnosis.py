@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.json_text import object_entries
+from plumbline.functions.json_text import all_fields
 from plumbline.functions.sql import is_in, literal, named
 from plumbline.functions.text import strip
 from plumbline.operators.frames import compute_once, with_columns
@@ -79,10 +79,8 @@ def parse_replies(calls: DataFrame) -> DataFrame:
         with_columns(calls, _stripped=strip("coalesce(reply_text, '')")),
         cleaned_text=f"if(startswith(_stripped, '{_FENCE}'), {rejoined}, _stripped)",
     )
-    answer = f"map_from_entries({object_entries('cleaned_text', 'string')})"
-    return compute_once(cleaned, "answer", f"if(call_status = 'ok', {answer}, NULL)").drop(
-        "_stripped"
-    )
+    answer = f"if(call_status = 'ok', {all_fields('cleaned_text', 'string')}, NULL)"
+    return compute_once(cleaned.drop("_stripped"), "answer", answer)
 
 
 def diagnose(calls: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def compute_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     return df.selectExpr("*", f"explode(array({expression})) AS {quote(name)}")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal a table of few files out to all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def each_row(rows: Iterable[Sequence[Any]], schema: Schema) -> str:
     """A generator of constant rows, for configuration such as a list of checks."""
     structs = array(f"struct({', '.join(map(literal, row))})" for row in rows)

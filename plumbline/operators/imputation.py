@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import literal, named, quote
 from plumbline.operators.frames import with_columns
-from plumbline.operators.joins import lookup_join
+from plumbline.operators.joins import Lookup
 from plumbline.session import cut_lineage
 
 MIN_CATEGORY_ROWS = 10
@@ -89,6 +89,6 @@ def with_estimates(
         "category AS _category", f"struct({', '.join(_LINE)}) AS _line"
     )
     labelled = with_columns(df, _category=f"string({quote(category)})")
-    matched = lookup_join(labelled, own_lines, ["_category"], row_key)
+    matched = Lookup.of(own_lines, "_category").attach(labelled, row_key)
     estimate = f"greatest({intercept} + {slope} * {quote(measure)}, {lowest})"
     return with_columns(matched, estimate=estimate).drop("_category", "_line")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plumbline.functions.json_text import to_json
-from plumbline.functions.sql import literal, named
+from plumbline.functions.sql import literal, named, struct
 from plumbline.operators.ranking import first_per_group
 from plumbline.records import INCIDENT
 
@@ -27,7 +27,7 @@ _SAME_FINDING = ("run_id", "check_type", "check_name", "column_name")
 
 def incident_id(*identity: str) -> str:
     """An id in UUID form derived from the named columns, so that a rerun arrives at the same."""
-    digest = f"sha2({to_json(f'struct({", ".join(identity)})')}, 256)"
+    digest = f"sha2({to_json(struct(**{name: name for name in identity}))}, 256)"
     groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return f"regexp_replace({digest}, {literal(groups)}, {literal('$1-$2-8$3-a$4-$5')})"
 
@@ -56,10 +56,12 @@ def first_entries(entries: DataFrame) -> DataFrame:
 def reconcile(table: DataFrame, entries: DataFrame) -> DataFrame:
     """Per incident, its ``log_lines`` and whether table and log are in ``agreement``.
 
-    All versions of an incident are equal exactly if the least equals the greatest. That needs no
-    join, and a line that is repeated very often shrinks to one row before the shuffle.
+    Only the SHA-256 of each record is shuffled, and an incident's records agree if their least
+    digest is also their greatest. That needs no join, and an id that is logged very often shrinks
+    to one row before the shuffle.
     """
-    version = f"struct({', '.join(name for name in INCIDENT if name != 'incident_id')}) AS version"
+    fields = {name: name for name in INCIDENT} | {"failure_rate": "failure_rate + 0D"}
+    version = f"unhex(sha2({to_json(struct(**fields))}, 256)) AS version"
     stored = table.selectExpr("incident_id", version, "FALSE AS logged")
     logged = entries.selectExpr("incident_id", version, "TRUE AS logged")
     agreement = """

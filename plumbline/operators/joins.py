@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +16,35 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 100_000
 SALTED_KEYS = 10_000
 
+SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    row_key: str,
-    *,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, onto ``rows``. Null keys match each other.
-
-    The lookup is computed once and measured. Up to ``broadcast_bytes`` it is broadcast and
-    ``rows`` is not shuffled at all. Beyond that both sides are shuffled, with frequent keys
-    spread over as many tasks as they need by the hash of ``row_key``.
-    """
-    key = f"struct({', '.join(map(quote, keys))})"
-    left = with_columns(rows, _key=key)
-    right = cut_lineage(with_columns(lookup, _key=key).drop(*keys))
-    if _size_in_bytes(right) <= broadcast_bytes:
-        return left.join(F.broadcast(right), "_key", "left").drop("_key")
-    return _salted_join(left, right, row_key, rows_per_salt).drop("_key")
+
+@dataclass(frozen=True)
+class Lookup:
+    """Stored facts, one row per key, whose size is known."""
+
+    facts: DataFrame
+    keys: Sequence[str]
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, facts: DataFrame, *keys: str) -> Lookup:
+        """Compute the facts once and measure them."""
+        stored = cut_lineage(facts)
+        return cls(stored, keys, stored.selectExpr(SIZE_IN_BYTES).first()[0])
+
+    def attach(self, rows: DataFrame, row_key: str) -> DataFrame:
+        """Left-join the facts onto ``rows``. Null keys match each other.
+
+        Up to ``BROADCAST_BYTES`` the facts are broadcast and ``rows`` is not shuffled at all.
+        Beyond that both sides are shuffled, with each frequent key spread over as many tasks as
+        it needs by the hash of ``row_key``.
+        """
+        key = f"struct({', '.join(map(quote, self.keys))}) AS _key"
+        left, right = rows.selectExpr("*", key), self.facts.selectExpr("*", key).drop(*self.keys)
+        if self.size_in_bytes <= BROADCAST_BYTES:
+            return left.join(F.broadcast(right), "_key", "left").drop("_key")
+        return _salted_join(left, right, row_key).drop("_key")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -46,14 +54,10 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     the stored keys first lets Spark broadcast the new keys whenever it finds them small enough.
     """
     known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti").select(*rows.columns)
-
-
-def _size_in_bytes(df: DataFrame) -> int:
-    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return rows.join(known, key, "left_anti")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, row_key: str, rows_per_salt: int) -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, row_key: str) -> DataFrame:
     """Join on ``_key``, repeating a right row only as often as its key is split.
 
     The list of split keys is broadcast and therefore bounded. A key that is not on it joins
@@ -61,7 +65,7 @@ def _salted_join(left: DataFrame, right: DataFrame, row_key: str, rows_per_salt:
     """
     hot_keys = cut_lineage(
         left.groupBy("_key")
-        .agg(*named(_ways=f"ceil(count(*) / {rows_per_salt})"))
+        .agg(*named(_ways=f"ceil(count(*) / {ROWS_PER_SALT})"))
         .filter("_ways > 1")
         .orderBy(F.desc("_ways"))
         .limit(SALTED_KEYS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from plumbline.functions.json_text import object_fields, to_json, typed_value
+from plumbline.functions.json_text import to_json, typed_fields
 from plumbline.functions.numbers import percent
 from plumbline.functions.text import strip
 from plumbline.functions.times import parse_instant
@@ -34,10 +34,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A field that is missing or of the wrong JSON kind is null. No line can make the job fail.
     """
-    entry = object_fields(strip("line_text"), LOG_ENTRY, "variant")
-    fields = {name: _typed_field(f"_entry.{name}", kind) for name, kind in LOG_ENTRY.items()}
-    parsed = compute_once(lines, "_entry", entry)
-    return with_columns(parsed, **fields, is_object="_entry IS NOT NULL").drop("_entry")
+    entry = typed_fields("_stripped", {**LOG_ENTRY, "created_at": "string"})
+    parsed = compute_once(with_columns(lines, _stripped=strip("line_text")), "_entry", entry)
+    fields = {name: f"_entry.{name}" for name in LOG_ENTRY}
+    fields.update(created_at=parse_instant("_entry.created_at"), is_object="_entry IS NOT NULL")
+    return with_columns(parsed, **fields).drop("_stripped", "_entry")
 
 
 def good_entries(parsed: DataFrame) -> DataFrame:
@@ -55,9 +56,3 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def read_entries(lines: DataFrame) -> DataFrame:
     """The good entries among the lines."""
     return good_entries(parse_lines(lines))
-
-
-def _typed_field(value: str, kind: str) -> str:
-    if kind == "timestamp":
-        return parse_instant(typed_value(value, "string"))
-    return typed_value(value, kind)

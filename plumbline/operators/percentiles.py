@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import literal, named
 from plumbline.operators.frames import with_columns
+from plumbline.operators.joins import Lookup
 from plumbline.operators.ranking import pin_order
 
 VALUES_PER_TASK = 1_000_000
 SKETCH_ACCURACY = 10_000
 
 
-def exact_percentile(
+def oversized_groups(frequencies: DataFrame, by: str) -> DataFrame:
+    """The groups that have more rows than one task should keep in memory."""
+    return frequencies.groupBy(by).count().filter(f"count > {VALUES_PER_TASK}")
+
+
+def aggregate_with_percentiles(
     frequencies: DataFrame,
-    by: Sequence[str],
+    by: str,
+    weight: str,
     fraction: float,
-    *,
-    values_per_task: int = VALUES_PER_TASK,
+    percentiles: Mapping[str, str],
+    aggregates: Mapping[str, str],
 ) -> DataFrame:
-    """Each group's linearly interpolated ``percentile``. Nulls are skipped and NaN sorts last.
+    """Per group, the named ``aggregates`` and an exact percentile of each named value.
 
-    ``frequencies`` is a stored table of ``by``, ``value`` and ``frequency``, in which a value may
-    appear more than once. Spark's ``percentile`` keeps all values of a group in memory, so it is
-    used only after checking that they fit; otherwise groups are split into ranges of values.
+    Each row of the stored table ``frequencies`` stands for ``weight`` observations. Percentiles
+    are linearly interpolated; nulls are skipped and NaN sorts last. Spark's own ``percentile``
+    keeps all values of a group in memory, so it is used only after checking that they fit.
+    Otherwise the groups are split into ranges of values.
     """
-    values = frequencies.filter("value IS NOT NULL").select(*by, "value", "frequency")
-    if not values.groupBy(*by).count().filter(f"count > {values_per_task}").isEmpty():
-        return _percentile_by_ranges(values, by, fraction)
-    in_memory = f"percentile(value, {literal(fraction)}, frequency)"
-    return values.groupBy(*by).agg(*named(percentile=in_memory))
+    groups = frequencies.groupBy(by)
+    if oversized_groups(frequencies, by).isEmpty():
+        in_memory = {
+            name: f"percentile({value}, {literal(fraction)}, {weight})"
+            for name, value in percentiles.items()
+        }
+        return groups.agg(*named(**aggregates, **in_memory))
+    values = (
+        frequencies.select(by, *named(frequency=weight, **percentiles))
+        .unpivot([by, "frequency"], list(percentiles), "measure", "value")
+        .filter("value IS NOT NULL AND frequency > 0")
+        .selectExpr(f"struct({by}, measure) AS series", "value", "frequency")
+    )
+    columns = {name: f"max(if(measure = '{name}', percentile, NULL))" for name in percentiles}
+    found = _percentile_by_ranges(values, fraction).groupBy(by).agg(*named(**columns))
+    return Lookup.of(found, by).attach(groups.agg(*named(**aggregates)), by)
 
 
 def estimated_percentile(value: str, fraction: float, accuracy: int = SKETCH_ACCURACY) -> str:
@@ -41,32 +60,25 @@ def estimated_percentile(value: str, fraction: float, accuracy: int = SKETCH_ACC
     resolved by counting how many values really are numbers.
     """
     sketch = f"percentile_approx(nanvl({value}, double('inf')), {literal(fraction)}, {accuracy})"
-    largest_number = f"max(nanvl({value}, NULL))"
-    among_nan = f"count_if(NOT isnan({value}) AND {value} IS NOT NULL) < {fraction} * count({value})"
-    return f"if({among_nan}, double('nan'), least({sketch}, {largest_number}))"
+    number = f"nanvl({value}, NULL)"
+    among_nan = f"count({number}) < {literal(fraction)} * count({value})"
+    return f"if({among_nan}, double('nan'), least({sketch}, max({number})))"
 
 
-def _percentile_by_ranges(values: DataFrame, by: Sequence[str], fraction: float) -> DataFrame:
+def _percentile_by_ranges(values: DataFrame, fraction: float) -> DataFrame:
     """Count the rows of each range of values, then look inside only the ranges that matter."""
-    grouped = values.selectExpr(f"struct({', '.join(by)}) AS _group", "value", "frequency")
-    placed = pin_order(grouped.orderBy("_group", "value"))
-    deciding_pieces = (
-        placed.groupBy("_group", "_piece")
-        .agg(*named(size="sum(frequency)"))
-        .select(
-            "*",
-            *named(
-                start="sum(size) OVER (PARTITION BY _group ORDER BY _piece) - size",
-                position=f"{literal(fraction)} * (sum(size) OVER (PARTITION BY _group) - 1)",
-            ),
-        )
-        .filter("start <= ceil(position) AND start + size > floor(position)")
+    placed = pin_order(values.orderBy("series", "value"))
+    pieces = with_columns(
+        placed.groupBy("series", "_piece").agg(*named(size="sum(frequency)")),
+        start="sum(size) OVER (PARTITION BY series ORDER BY _piece) - size",
+        position=f"{literal(fraction)} * (sum(size) OVER (PARTITION BY series) - 1)",
     )
+    deciding = pieces.filter("start <= ceil(position) AND start + size > floor(position)")
     ranked = with_columns(
-        placed.join(deciding_pieces, ["_group", "_piece"]),
-        passed="start + sum(frequency) OVER (PARTITION BY _group, _piece ORDER BY _serial)",
+        placed.join(deciding, ["series", "_piece"]),
+        passed="start + sum(frequency) OVER (PARTITION BY series, _piece ORDER BY _serial)",
     )
-    neighbours = ranked.groupBy("_group").agg(
+    neighbours = ranked.groupBy("series").agg(
         *named(
             below="min(value) FILTER (WHERE passed > floor(position))",
             above="min(value) FILTER (WHERE passed > ceil(position))",
@@ -74,4 +86,4 @@ def _percentile_by_ranges(values: DataFrame, by: Sequence[str], fraction: float)
         )
     )
     interpolated = "if(below = above, below, (1 - weight) * below + weight * above)"
-    return neighbours.selectExpr("_group.*", f"{interpolated} AS percentile")
+    return neighbours.selectExpr("series.*", f"{interpolated} AS percentile")

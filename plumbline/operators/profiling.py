@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
-from plumbline.functions.numbers import is_floating, is_missing
-from plumbline.functions.sql import any_of, array, literal, named, quote, struct
-from plumbline.operators.frames import constant_rows, with_columns
+from plumbline.functions.numbers import is_missing
+from plumbline.functions.sql import array, literal, named, quote, struct
+from plumbline.operators.frames import constant_rows, union_all, with_columns
 from plumbline.session import cut_lineage
 
 SKETCH_SIZE_LOG2 = 14
@@ -19,46 +19,22 @@ SKETCH_SIZE_LOG2 = 14
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its nulls, NaN, exact number of other values and, if numeric, their range.
 
-    One scan counts every value of every column, and all figures are read off those counts.
-    Columns of the same type share a slot, which keeps the shuffled rows narrow.
+    All figures are read off the counts of each column's values. Columns of one type are counted
+    together, so that every column is read once and the shuffled rows stay narrow.
     """
-    types = {name: df.schema[name].dataType for name in columns}
-    slots = {kind: f"slot{place}" for place, kind in enumerate(dict.fromkeys(types.values()))}
-
-    def cell(place: int, name: str) -> str:
-        values = (
-            quote(name) if kind == types[name] else f"cast(NULL AS {kind.simpleString()})"
-            for kind in slots
-        )
-        return ", ".join([str(place), *values])
-
-    cells = ", ".join(cell(place, name) for place, name in enumerate(columns))
-    frequencies = (
-        df.selectExpr(f"stack({len(columns)}, {cells}) AS (place, {', '.join(slots.values())})")
-        .groupBy("place", *slots.values())
-        .agg(*named(frequency="count(*)"))
-    )
-    has_value = any_of(f"{slot} IS NOT NULL" for slot in slots.values())
-    is_nan = any_of(f"isnan({slot})" for kind, slot in slots.items() if is_floating(kind))
-    numbers = [f"double({slot})" for kind, slot in slots.items() if isinstance(kind, NumericType)]
-    number = f"nanvl(coalesce({', '.join([*numbers, 'double(NULL)'])}), NULL)"
-    every_column = constant_rows(
-        df.sparkSession,
-        [(place, 0) for place in range(len(columns))],
-        {"place": "int", "frequency": "bigint"},
-    )
-    return (
-        frequencies.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(*named(column_name=f"{literal(list(columns))}[place]"))
-        .agg(
-            *named(
-                total_rows="sum(frequency)",
-                null_rows=f"sum(if({has_value}, 0, frequency))",
-                nan_rows=f"sum(if({is_nan}, frequency, 0))",
-                distinct_values=f"count_if(({has_value}) AND NOT ({is_nan}))",
-                min_value=f"min({number})",
-                max_value=f"max({number})",
-            )
+    by_type: dict[DataType, list[str]] = {}
+    for name in columns:
+        by_type.setdefault(df.schema[name].dataType, []).append(name)
+    unseen = constant_rows(df.sparkSession, [(name,) for name in columns], {"column_name": "string"})
+    values = union_all([*(_value_counts(df, names, kind) for kind, names in by_type.items()), unseen])
+    return values.groupBy("column_name").agg(
+        *named(
+            total_rows="coalesce(sum(frequency), 0)",
+            null_rows="sum(if(is_null, frequency, 0))",
+            nan_rows="sum(if(isnan(number), frequency, 0))",
+            distinct_values="count_if(NOT is_null AND NOT isnan(number))",
+            min_value="min(nanvl(number, NULL))",
+            max_value="max(nanvl(number, NULL))",
         )
     )
 
@@ -163,3 +139,14 @@ def null_rate_shifts(df: DataFrame, column: str, group: str, day: str) -> DataFr
     return best.drop("standing").selectExpr(
         "*", "nulls_before / rows_before AS rate_before", "nulls_after / rows_after AS rate_after"
     )
+
+
+def _value_counts(df: DataFrame, columns: Sequence[str], kind: DataType) -> DataFrame:
+    cells = df.selectExpr(f"posexplode({array(map(quote, columns))}) AS (place, value)")
+    counts = cells.groupBy("place", "value").agg(*named(frequency="count(*)"))
+    return counts.selectExpr(
+        f"{literal(columns)}[place] AS column_name",
+        "value IS NULL AS is_null",
+        f"double({'value' if isinstance(kind, NumericType) else 'NULL'}) AS number",
+        "frequency",
+    )

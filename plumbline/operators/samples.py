@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from plumbline.functions.json_text import kind_of, object_entries, to_json, typed_value
+from plumbline.functions.json_text import all_fields, kind_of, to_json, with_short_strings
 from plumbline.functions.sql import is_in, named, quote
 from plumbline.operators.frames import tag_matches, with_columns
 
@@ -52,11 +52,9 @@ def sample_lists(df: DataFrame, conditions: Mapping[int, str], row_key: str) ->
 
 def trimmed_samples(samples: str) -> str:
     """The JSON objects among the first ten samples, with long top-level strings cut."""
-    text = typed_value("field.value", "string")
-    value = f"coalesce(cast(left({text}, {SAMPLE_TEXT_LENGTH}) AS variant), field.value)"
-    fields = f"transform({object_entries('sample', 'variant')}, field -> (field.key, {value}))"
+    trimmed = with_short_strings("sample", SAMPLE_TEXT_LENGTH)
     first = f"slice(coalesce({samples}, array()), 1, {SAMPLE_ROWS})"
-    return f"array_compact(transform({first}, sample -> to_json(map_from_entries({fields}))))"
+    return f"array_compact(transform({first}, sample -> {trimmed}))"
 
 
 def sample_fields(failures: DataFrame, row_key: str) -> DataFrame:
@@ -65,7 +63,7 @@ def sample_fields(failures: DataFrame, row_key: str) -> DataFrame:
         row_key, f"posexplode(slice(sample_bad_rows, 1, {SAMPLE_ROWS})) AS (place, sample)"
     )
     fields = samples.selectExpr(
-        row_key, "place + 1 AS sample_no", f"inline({object_entries('sample', 'variant')})"
+        row_key, "place + 1 AS sample_no", f"explode({all_fields('sample', 'variant')})"
     )
     typed = fields.selectExpr(
         "*",

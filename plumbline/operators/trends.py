@@ -14,16 +14,17 @@ from plumbline.functions.numbers import RATE_PLACES, rounded
 from plumbline.functions.sql import literal, named, struct
 from plumbline.functions.times import on_utc_dates, utc_date
 from plumbline.operators.frames import with_columns
-from plumbline.operators.joins import lookup_join
+from plumbline.operators.joins import Lookup
+from plumbline.session import in_parallel
 
 TREND_DAYS = 7
 SPIKE_FACTOR = 2
 SPIKE_MARGIN = 1e-9
 
 TREND_TYPE = "array<struct<trend_date: date, avg_failure_rate: double>>"
+NO_TREND = f"cast(array() AS {TREND_TYPE})"
 
 _SERIES = ("check_name", "column_name")
-_NO_TREND = f"cast(array() AS {TREND_TYPE})"
 _POINT = struct(trend_date="trend_date", avg_failure_rate=rounded("mean_rate", RATE_PLACES))
 _POINTS = f"sort_array(collect_list({_POINT}))"
 
@@ -44,13 +45,10 @@ def recent_trend(incidents: DataFrame, today: date) -> DataFrame:
     )
 
 
-def with_recent_trend(
-    failures: DataFrame, incidents: DataFrame, today: date, row_key: str
-) -> DataFrame:
-    """Add each failure's ``recent_trend`` as the list ``trend``: oldest first, possibly empty."""
-    trends = _recent_means(incidents, today).groupBy(*_SERIES).agg(*named(trend=_POINTS))
-    matched = lookup_join(failures, trends, _SERIES, row_key)
-    return with_columns(matched, trend=f"coalesce(trend, {_NO_TREND})")
+def trend_lists(incidents: DataFrame, today: date) -> Lookup:
+    """``recent_trend`` as one list per check and column, named ``trend``, oldest first."""
+    lists = _recent_means(incidents, today).groupBy(*_SERIES).agg(*named(trend=_POINTS))
+    return Lookup.of(lists, *_SERIES)
 
 
 def with_trend_as_reported(failures: DataFrame, incidents: DataFrame, row_key: str) -> DataFrame:
@@ -58,15 +56,17 @@ def with_trend_as_reported(failures: DataFrame, incidents: DataFrame, row_key: s
 
     The seven earlier dates come from daily means and the date of the report from running sums.
     """
-    earlier_days = _week_before(incidents).groupBy(*_SERIES, "day").agg(*named(trend=_POINTS))
-    dated = with_columns(failures, day=utc_date("reported_at"))
-    matched = lookup_join(dated, earlier_days, [*_SERIES, "day"], row_key)
-    same_day = _means_since_midnight(failures, incidents)
-    matched = lookup_join(matched, same_day, [*_SERIES, "reported_at"], row_key)
-    last_point = f"if(mean_rate IS NULL, {_NO_TREND}, array({_POINT}))"
+    weeks = _week_before(incidents).groupBy(*_SERIES, "day").agg(*named(trend=_POINTS))
+    earlier_days, same_day = in_parallel(
+        failures.sparkSession,
+        lambda: Lookup.of(weeks, *_SERIES, "day"),
+        lambda: Lookup.of(_means_since_midnight(failures, incidents), *_SERIES, "reported_at"),
+    )
+    dated = with_columns(same_day.attach(failures, row_key), day=utc_date("reported_at"))
+    last_point = f"if(mean_rate IS NULL, {NO_TREND}, array({_POINT}))"
     return with_columns(
-        matched.withColumnRenamed("day", "trend_date"),
-        trend=f"concat(coalesce(trend, {_NO_TREND}), {last_point})",
+        earlier_days.attach(dated, row_key).withColumnRenamed("day", "trend_date"),
+        trend=f"concat(coalesce(trend, {NO_TREND}), {last_point})",
     ).drop("trend_date", "mean_rate")
 
 
@@ -96,7 +96,7 @@ def triage(failures: DataFrame, incidents: DataFrame, row_key: str) -> DataFrame
         END
     """
     dated = with_columns(failures, day=utc_date("reported_at"))
-    matched = lookup_join(dated, baselines, [*_SERIES, "day"], row_key).drop("day")
+    matched = Lookup.of(baselines, *_SERIES, "day").attach(dated, row_key).drop("day")
     return with_columns(matched, history_days="coalesce(history_days, 0)", verdict=verdict)
 
 
@@ -164,7 +164,7 @@ def _means_since_midnight(failures: DataFrame, incidents: DataFrame) -> DataFram
         .agg(*named(total="sum(failure_rate)", size="count(failure_rate)", asked="max(asked)"))
         .selectExpr("*", "unix_seconds(time) AS second", f"{utc_date('time')} AS day")
     )
-    in_second = "OVER (PARTITION BY check_name, column_name, second ORDER BY time)"
+    in_second = "OVER (PARTITION BY second, column_name, check_name ORDER BY time)"
     within = instants.selectExpr(
         *_SERIES,
         "second",
@@ -174,7 +174,7 @@ def _means_since_midnight(failures: DataFrame, incidents: DataFrame) -> DataFram
         f"sum(size) {in_second} AS size",
     )
     before_second = """
-        OVER (PARTITION BY check_name, column_name, day ORDER BY second
+        OVER (PARTITION BY day, column_name, check_name ORDER BY second
               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     """
     before = (
@@ -190,7 +190,7 @@ def _means_since_midnight(failures: DataFrame, incidents: DataFrame) -> DataFram
     )
     return (
         within.filter("asked")
-        .join(before.filter("asked"), [*_SERIES, "second"])
+        .join(before.filter("asked"), ["second", "column_name", "check_name"])
         .filter("size + size_before > 0")
         .selectExpr(
             *_SERIES,

@@ -76,6 +76,11 @@ class RunReport:
     steps: dict[str, Step]
     incidents: DataFrame
 
+    @property
+    def is_clean(self) -> bool:
+        """Whether no step broke and no check failed."""
+        return self.steps["handle_failures"].rows_written == 0
+
     def step_outcomes(self) -> DataFrame:
         """One row per step, with the stored incident of each step that broke."""
         rows = [(s.name, s.outcome, s.rows_written, s.error_output) for s in self.steps.values()]

@@ -23,15 +23,15 @@ def validate_table(
     table: str,
     row_key: str,
     suite_file: str | Path,
-    report_path: str,
+    folder: str,
     run_id: str = "manual",
     label: str | None = None,
 ) -> DataFrame:
-    """Evaluate a suite on a named table or view, write a JSON report and return its summary.
+    """Evaluate a suite on a named table or view, write ``folder/report`` and return its summary.
 
-    The report is one object: the summary, which names the table by ``label`` if given, and the
-    ``failures`` with their sample rows. A failed verdict is a result; a missing suite or table
-    raises.
+    The report is one JSON object: the summary, which names the table by ``label`` if given, and
+    the ``failures`` with their sample rows. A failed verdict is a result; a missing suite or
+    table raises.
     """
     suite = read_suite_file(suite_file)
     if not spark.catalog.tableExists(table):
@@ -45,7 +45,7 @@ def validate_table(
     failure = struct(**{name: name for name in _REPORTED}, sample_bad_rows=samples)
     in_order = f"array_sort(collect_list({failure}), (a, b) -> a.check_no - b.check_no)"
     report = summary.withColumn("failures", failures.selectExpr(in_order).scalar())
-    report.selectExpr(to_json("struct(*)")).write.mode("overwrite").text(report_path)
+    report.selectExpr(to_json("struct(*)")).write.mode("overwrite").text(f"{folder}/report")
     return summary
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.numbers import RATE_PLACES
-from plumbline.operators.attribution import downstream_impact, with_owning_model
+from plumbline.operators.attribution import ModelCatalogue
 from plumbline.operators.context import trend_text, with_context, with_prompt
+from plumbline.operators.lineage import downstream_impact
 from plumbline.operators.samples import sample_fields
 from plumbline.operators.trends import (
     recent_trend,
@@ -45,15 +46,14 @@ def incident_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failure, the SQL model that mentions its column most often."""
-    failures, models = reported_failures(spark, data_dir), table(spark, data_dir, "sql_models")
-    owned = with_owning_model(failures, models, TRIPS.staged_view, _KEY)
+    failures, catalogue = reported_failures(spark, data_dir), _catalogue(spark, data_dir)
+    owned = catalogue.with_text(catalogue.owners(failures).attach(failures, _KEY), _KEY)
     return owned.select(_KEY, "column_name", "model_name", "mentions", "model_sql")
 
 
 def failure_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model that failures can reach from the model that owns their column."""
-    failures, models = reported_failures(spark, data_dir), table(spark, data_dir, "sql_models")
-    return downstream_impact(failures, models, TRIPS.staged_view)
+    return downstream_impact(reported_failures(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def sanitize_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,10 @@ def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _catalogue(spark: SparkSession, data_dir: str) -> ModelCatalogue:
+    return ModelCatalogue.of(table(spark, data_dir, "sql_models"), TRIPS.staged_view)
+
+
 def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     history, models = table(spark, data_dir, "incidents"), table(spark, data_dir, "sql_models")
     failures = reported_failures(spark, data_dir)

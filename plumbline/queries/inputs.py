@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.failures import distinct_failures
-from plumbline.operators.frames import with_columns
+from plumbline.operators.frames import spread, with_columns
 from plumbline.operators.log_lines import read_entries
 from plumbline.operators.staging import stage, stamp_load
-from plumbline.records import Run
+from plumbline.records import LOG_LINE, Run
+from plumbline.sources.tables import read_or_empty
 from plumbline.trips.schema import STAGED_PICKUP_DATE, STAGING
 
 RUN = Run("manual", datetime(2024, 1, 30, 23, 59, 59, tzinfo=UTC))
@@ -51,6 +52,11 @@ def reported_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_failures(table(spark, data_dir, "check_failures"))
 
 
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the incident log, ready for parsing; none if the log is missing."""
+    return spread(read_or_empty(spark, table_path(data_dir, "incident_lines"), LOG_LINE))
+
+
 def logged_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good entries of the incident log."""
-    return read_entries(table(spark, data_dir, "incident_lines"))
+    return read_entries(log_lines(spark, data_dir))

@@ -17,7 +17,6 @@ from plumbline.trips.checks import SIGNAL_LIMITS, SPIKE_SIGNALS
 from plumbline.trips.mart import (
     build_mart,
     daily_figures,
-    daily_percentiles,
     estimate_daily_percentiles,
     reconcile_layers,
     round_figures,
@@ -54,7 +53,8 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the exact 95th percentiles of fare and distance, unrounded."""
-    return daily_percentiles(cut_lineage(summarize(delivered_trips(spark, data_dir))))
+    days = _figures(spark, data_dir).filter("total_trips > 0")
+    return days.select(TRIP_DATE, "p95_fare", "p95_distance")
 
 
 def daily_p95_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def mart_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_figures(summarize(delivered_trips(spark, data_dir)))
+    return daily_figures(cut_lineage(summarize(delivered_trips(spark, data_dir))))

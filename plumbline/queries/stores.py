@@ -13,11 +13,11 @@ from plumbline.operators.log_lines import (
     with_rate_percent,
 )
 from plumbline.operators.reports import newest_first
-from plumbline.queries.inputs import logged_incidents, table, table_path
-from plumbline.records import INCIDENT, LOG_ENTRY, LOG_LINE
+from plumbline.queries.inputs import log_lines, logged_incidents, table, table_path
+from plumbline.records import INCIDENT, LOG_ENTRY
 from plumbline.session import cut_lineage, shared_folder
 from plumbline.sources.stores import IncidentLog, IncidentTable
-from plumbline.sources.tables import read_or_empty, replace_table
+from plumbline.sources.tables import replace_table
 
 
 def incident_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,11 @@ def incident_jsonl_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_jsonl_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the log as typed rows, newest first; empty if the log is missing."""
-    lines = read_or_empty(spark, table_path(data_dir, "incident_lines"), LOG_LINE)
-    return newest_first(cut_lineage(read_entries(lines)), tie_break="line_no")
+    return newest_first(cut_lineage(logged_incidents(spark, data_dir)), tie_break="line_no")
 
 
 def incident_jsonl_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of log lines that cannot be loaded, each with its reason."""
-    rejected = rejected_lines(parse_lines(table(spark, data_dir, "incident_lines")))
+    rejected = rejected_lines(parse_lines(log_lines(spark, data_dir)))
     quarantine = shared_folder(spark, "line-quarantine")
     return replace_table(rejected.select("line_no", "reason", "line_text"), quarantine)

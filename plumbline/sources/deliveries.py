@@ -57,6 +57,19 @@ def probe_sources(spark: SparkSession, locations: Mapping[str, str]) -> DataFram
     return constant_rows(spark, [(name, *probe(path)) for name, path in locations.items()], _PROBE)
 
 
+def read_delivery(
+    spark: SparkSession, source: str, run: Run, row_key: str | None = None
+) -> DataFrame:
+    """Read a delivery with its own schema and stamp it; an unreadable source raises.
+
+    A delivery that has no column ``row_key`` is given one, rising in file order.
+    """
+    delivered = spark.read.parquet(source)
+    if row_key and row_key.lower() not in map(str.lower, delivered.columns):
+        delivered = with_columns(delivered, **{row_key: "monotonically_increasing_id()"})
+    return stamp_load(delivered, run)
+
+
 def load_delivery(
     spark: SparkSession,
     source: str,
@@ -65,16 +78,9 @@ def load_delivery(
     mode: SourceMode = SourceMode.TABLE,
     row_key: str | None = None,
 ) -> Load:
-    """Read a delivery with its own schema and stamp it; an unreadable source raises.
-
-    In table mode the rows replace the raw table at ``raw_path``; direct mode writes nothing.
-    A delivery that has no column ``row_key`` is given one, rising in file order.
-    """
-    delivered = spark.read.parquet(source)
-    if row_key and row_key.lower() not in map(str.lower, delivered.columns):
-        delivered = with_columns(delivered, **{row_key: "monotonically_increasing_id()"})
+    """Replace the raw table at ``raw_path`` with a delivery; in direct mode, only read it."""
     stamp = run if mode == SourceMode.TABLE else replace(run, run_id=DIRECT_RUN_ID)
-    rows = stamp_load(delivered, stamp)
+    rows = read_delivery(spark, source, stamp, row_key)
     if mode == SourceMode.TABLE:
         rows = replace_table(rows, raw_path)
     row_count = rows.count()

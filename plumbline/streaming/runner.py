@@ -48,6 +48,17 @@ def arriving_files(spark: SparkSession, folder: str, schema: Schema) -> DataFram
     return reader.parquet(folder)
 
 
+def run_to_end(job: StreamJob, stream: DataFrame) -> None:
+    """Start a job and wait for its end. If one of its queries fails, the others are stopped."""
+    queries = job.start(stream)
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def replay(table: DataFrame, schema: Schema, job: StreamJob, deliveries: int = 2) -> None:
     """Run a whole stored table through a job whose interval is None, to backfill or rehearse it.
 
@@ -62,5 +73,4 @@ def replay(table: DataFrame, schema: Schema, job: StreamJob, deliveries: int = 2
     for delivery in range(deliveries):
         waiting = f"{folder}/waiting/delivery={delivery}"
         move_if_present(spark, waiting, f"{folder}/arrived/{delivery}")
-        for query in job.start(arriving_files(spark, f"{folder}/arrived", schema)):
-            query.awaitTermination()
+        run_to_end(job, arriving_files(spark, f"{folder}/arrived", schema))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions.numbers import MEASURE_PLACES, SHARE_PLACES, rounded, share
 from plumbline.functions.sql import named
 from plumbline.operators.frames import with_columns
-from plumbline.operators.percentiles import estimated_percentile, exact_percentile
+from plumbline.operators.percentiles import aggregate_with_percentiles, estimated_percentile
 from plumbline.operators.staging import conversions
 from plumbline.records import Schema
 from plumbline.session import cut_lineage
@@ -32,7 +32,13 @@ _SUMS: Schema = {
     "revenue": "double",
 }
 
-SUMMARY: Schema = {TRIP_DATE: "date", "by_fare": "boolean", "value": "double", **_SUMS}
+SUMMARY: Schema = {
+    TRIP_DATE: "date",
+    "by_fare": "boolean",
+    "fare_amount": "double",
+    "trip_distance": "double",
+    **_SUMS,
+}
 
 MART: Schema = {
     TRIP_DATE: "date",
@@ -60,7 +66,7 @@ def build_mart(raw: DataFrame, keep_empty_days: bool = False) -> DataFrame:
 def summarize(raw: DataFrame) -> DataFrame:
     """Sum up all dated raw rows twice: by fare (``by_fare``) and by distance.
 
-    ``value`` is that fare or distance, and null for the rows that staging rejects.
+    Rows that staging rejects count under a null fare and a null distance.
     """
     typed = conversions(raw, STAGING.fields)
     wanted = ("fare_amount", "trip_distance", "passenger_count", "tip_amount", "total_amount")
@@ -74,7 +80,6 @@ def summarize(raw: DataFrame) -> DataFrame:
     )
     sums = named(
         by_fare="grouping(fare_amount) = 0",
-        value="coalesce(fare_amount, trip_distance)",
         raw_rows="count(*)",
         null_fares="count_if(null_fare)",
         null_distances="count_if(null_distance)",
@@ -91,26 +96,32 @@ def summarize(raw: DataFrame) -> DataFrame:
 
 def mart_from_summary(summary: DataFrame, keep_empty_days: bool = False) -> DataFrame:
     """The mart of all rows behind a stored summary, or behind several put together."""
-    figures = daily_figures(summary)
-    days = figures if keep_empty_days else figures.filter("total_trips > 0")
-    return round_figures(days.join(daily_percentiles(summary), TRIP_DATE, "left").selectExpr(*MART))
+    figures = round_figures(daily_figures(summary))
+    return figures if keep_empty_days else figures.filter("total_trips > 0")
 
 
 def daily_figures(summary: DataFrame) -> DataFrame:
-    """Per date, unrounded: volume, means and tips of staged trips; null rates of all raw rows."""
+    """The mart's columns for every date of a stored summary, unrounded."""
     sums = {name: f"sum(if(by_fare, {name}, NULL))" for name in _SUMS}
-    days = summary.groupBy(TRIP_DATE).agg(
-        *named(
-            fares="sum(if(by_fare, value * trips, NULL))",
-            distances="sum(if(by_fare, NULL, value * trips))",
+    days = aggregate_with_percentiles(
+        summary,
+        by=TRIP_DATE,
+        weight="trips",
+        fraction=PERCENTILE,
+        percentiles={"p95_fare": "fare_amount", "p95_distance": "trip_distance"},
+        aggregates={
+            "fares": "sum(fare_amount * trips)",
+            "distances": "sum(trip_distance * trips)",
             **sums,
-        )
+        },
     )
     return days.selectExpr(
         TRIP_DATE,
         "trips AS total_trips",
         "try_divide(fares, trips) AS avg_fare",
+        "p95_fare",
         "try_divide(distances, trips) AS avg_distance",
+        "p95_distance",
         "try_divide(passengers, trips) AS avg_passengers",
         "revenue AS total_revenue",
         "try_divide(revenue, billed_trips) AS avg_total_amount",
@@ -120,17 +131,6 @@ def daily_figures(summary: DataFrame) -> DataFrame:
     )
 
 
-def daily_percentiles(summary: DataFrame) -> DataFrame:
-    """Per date with staged trips, the exact, unrounded 95th percentiles of fare and distance."""
-    frequencies = summary.withColumnRenamed("trips", "frequency")
-    side_by_side = named(
-        p95_fare="max(if(by_fare, percentile, NULL))",
-        p95_distance="max(if(by_fare, NULL, percentile))",
-    )
-    percentiles = exact_percentile(frequencies, [TRIP_DATE, "by_fare"], PERCENTILE)
-    return percentiles.groupBy(TRIP_DATE).agg(*side_by_side)
-
-
 def estimate_daily_percentiles(staged: DataFrame) -> DataFrame:
     """The 95th percentiles from fixed-size sketches, whatever the number of distinct values."""
     return staged.groupBy(*named(trip_date=STAGED_PICKUP_DATE)).agg(
