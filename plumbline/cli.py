@@ -83,7 +83,8 @@ def report(spark: SparkSession, options: Namespace) -> int:
     )
     selection = None if chosen == IncidentFilter() else chosen
     incidents = IncidentLog(spark, options.source).read()
-    write_report(incidents, options.output, _run(options).today, selection).headline.show()
+    today = options.clock.astimezone(UTC).date()
+    write_report(incidents, options.output, today, selection).headline.show()
     return 0
 
 

@@ -197,15 +197,23 @@ def _collect_failures(
         found.append(failed_checks(assertions.result, ASSERTION))
     if expectations.outcome == "ok":
         found.append(failed_checks(expectations.result, EXPECTATION, STAGED))
-    tables = []
-    if layers := transform.result:
-        tables.append(CheckedTable(STAGED, layers.staged, feed.row_key))
-        tables.append(CheckedTable(MART, layers.mart, feed.mart_key))
-    failures = with_columns(with_samples(union_all(found), tables), run_id=literal(run.run_id))
-    identified = with_columns(
-        with_defaults(failures),
+    failures = with_columns(union_all(found), run_id=literal(run.run_id))
+    return with_columns(
+        with_defaults(_add_samples(failures, transform.result, feed)),
         incident_id=incident_id(*_CHECK_IDENTITY),
         created_at=literal(run.clock),
         failure_id="bigint(NULL)",
     )
-    return cut_lineage(identified)
+
+
+def _add_samples(failures: DataFrame, layers: Layers | None, feed: Feed) -> DataFrame:
+    """Samples read columns that no check has touched. If that breaks, the failures go without."""
+    if layers:
+        tables = [
+            CheckedTable(STAGED, layers.staged, feed.row_key),
+            CheckedTable(MART, layers.mart, feed.mart_key),
+        ]
+        sampling = _attempt("samples", lambda: cut_lineage(with_samples(failures, tables)))
+        if sampling.outcome == "ok":
+            return sampling.result
+    return with_samples(failures, tables=[])

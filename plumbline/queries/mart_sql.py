@@ -51,22 +51,19 @@ FROM ({DAILY_NULL_COUNTS}) WHERE trip_date IS NOT NULL
 
 ROUND_METRICS = f"""
 SELECT trip_date, coalesce(metrics.total_trips, 0) AS total_trips,
-       {rounded("avg_fare", 2)} AS avg_fare, {rounded("avg_distance", 2)} AS avg_distance,
+       {rounded("avg_fare", 2)} AS avg_fare, {rounded("p95_fare", 2)} AS p95_fare,
+       {rounded("avg_distance", 2)} AS avg_distance, {rounded("p95_distance", 2)} AS p95_distance,
        {rounded("avg_passengers", 2)} AS avg_passengers,
        {rounded("total_revenue", 2)} AS total_revenue,
        {rounded("avg_total_amount", 2)} AS avg_total_amount,
        {rounded("tip_rate", 4)} AS tip_rate, null_fare_pct, null_distance_pct
 FROM ({NULL_RATE})
 LEFT JOIN ({DAILY_METRICS}) metrics USING (trip_date)
+LEFT JOIN ({DAILY_P95}) USING (trip_date)
 LEFT JOIN ({DAILY_TIP_RATE}) USING (trip_date)
 """
 
-MART_FIGURES = f"""
-SELECT trip_date, total_trips, avg_fare, {rounded("p95_fare", 2)} AS p95_fare, avg_distance,
-       {rounded("p95_distance", 2)} AS p95_distance, avg_passengers, total_revenue,
-       avg_total_amount, tip_rate, null_fare_pct, null_distance_pct
-FROM ({ROUND_METRICS}) JOIN ({DAILY_P95}) USING (trip_date)
-"""
+MART_FIGURES = f"SELECT * FROM ({ROUND_METRICS}) WHERE total_trips > 0"
 
 DAILY_MART = f"SELECT *, {CLOCK} AS updated_at FROM ({MART_FIGURES}) ORDER BY trip_date"
 

@@ -17,7 +17,7 @@ from plumbline.operators.frames import empty_frame, with_columns
 from plumbline.operators.joins import absent_from
 from plumbline.operators.log_lines import format_lines, read_entries
 from plumbline.records import INCIDENT, Schema
-from plumbline.sources.tables import exists, read_or_empty
+from plumbline.sources.tables import exists, make_folder, read_or_empty
 
 _LINES: Schema = {"line_text": "string"}
 _MONTH = "created_month"
@@ -84,6 +84,7 @@ class IncidentLog(AppendOnlyTable):
 
     def follow(self) -> DataFrame:
         """Every ``line_text`` as a stream that picks up what later runs append."""
+        make_folder(self.spark, self.path)
         return self.spark.readStream.schema(ddl(_LINES)).text(self.path)
 
     def read(self) -> DataFrame:

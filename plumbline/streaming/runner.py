@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -60,7 +60,7 @@ def run_to_end(job: StreamJob, stream: DataFrame) -> None:
 
 
 def replay(table: DataFrame, schema: Schema, job: StreamJob, deliveries: int = 2) -> None:
-    """Run a whole stored table through a job whose interval is None, to backfill or rehearse it.
+    """Run a whole stored table through a job, to backfill or rehearse it.
 
     Rows are dealt out at random, so they arrive late, out of order and apart from their copies.
     The job is stopped after each delivery and resumes from its checkpoint for the next.
@@ -73,4 +73,4 @@ def replay(table: DataFrame, schema: Schema, job: StreamJob, deliveries: int = 2
     for delivery in range(deliveries):
         waiting = f"{folder}/waiting/delivery={delivery}"
         move_if_present(spark, waiting, f"{folder}/arrived/{delivery}")
-        run_to_end(job, arriving_files(spark, f"{folder}/arrived", schema))
+        run_to_end(replace(job, interval=None), arriving_files(spark, f"{folder}/arrived", schema))

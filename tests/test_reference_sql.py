@@ -1,0 +1,27 @@
+"""Every ready-made query that has a DuckDB statement returns what that statement returns."""
+
+import importlib
+import inspect
+import pkgutil
+
+import pytest
+
+from plumbline import queries
+from tests.support import assert_matches_sql
+
+
+def statements():
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if not module.name.endswith("_sql"):
+            continue
+        sql = importlib.import_module(module.name)
+        code = importlib.import_module(module.name.removesuffix("_sql"))
+        for name, query in inspect.getmembers(code, inspect.isfunction):
+            is_own = query.__module__ == code.__name__ and not name.startswith("_")
+            if is_own and hasattr(sql, name.upper()):
+                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+
+
+@pytest.mark.parametrize(("query", "statement"), list(statements()))
+def test_query_matches_its_statement(spark, small_tables, query, statement):
+    assert_matches_sql(query(spark, small_tables), statement, small_tables)
