@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from plumbline.operators.alerts import REPORT_URL
+from plumbline.operators.attribution import ModelCatalogue
 from plumbline.operators.reports import IncidentFilter
 from plumbline.operators.staging import stage
 from plumbline.plans.daily_run import run_daily
@@ -110,9 +111,12 @@ def _run(options: Namespace) -> Run:
 
 
 def _handling(spark: SparkSession, options: Namespace) -> Handling:
+    catalogue = None
+    if options.sql_models:
+        models = read_model_files(spark, options.sql_models)
+        catalogue = ModelCatalogue.of(models, default_model=TRIPS.staged_view)
     return Handling(
-        models=read_model_files(spark, options.sql_models) if options.sql_models else None,
-        default_model=TRIPS.staged_view,
+        catalogue,
         client=HostedClient(options.model_url, options.model_name) if options.model_url else None,
         concurrent_calls=options.concurrent_calls,
         report_url=options.report_url,

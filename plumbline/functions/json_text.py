@@ -65,13 +65,13 @@ def all_fields(text: str, value_type: str) -> str:
     they keep their kind.
     """
     later_names = "slice(map_keys(fields), place + 2, size(fields))"
-    last_of_each_name = f"""
+    is_last = f"(field, place) -> NOT array_contains({later_names}, field.key)"
+    without_repeats = f"""
         if(size(array_distinct(map_keys(fields))) = size(fields),
            fields,
-           map_from_entries(filter(
-               map_entries(fields), (field, place) -> NOT array_contains({later_names}, field.key))))
+           map_from_entries(filter(map_entries(fields), {is_last})))
     """
-    return _bind("fields", _strict_object(text, f"map<string, {value_type}>"), last_of_each_name)
+    return _bind("fields", _strict_object(text, f"map<string, {value_type}>"), without_repeats)
 
 
 def with_short_strings(text: str, length: int) -> str:

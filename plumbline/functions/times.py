@@ -16,7 +16,7 @@ def utc_date(instant: str) -> str:
 
 
 def on_utc_dates(instant: str, first: date, last: date) -> str:
-    """Whether an instant lies on the dates from ``first`` to ``last``, as a range a scan can use."""
+    """Whether an instant is dated from ``first`` to ``last``, as a range that a scan can use."""
     start = datetime.combine(first, time.min, UTC)
     end = datetime.combine(last + timedelta(days=1), time.min, UTC)
     return f"({instant} >= {literal(start)} AND {instant} < {literal(end)})"

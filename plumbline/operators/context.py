@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -70,30 +69,28 @@ Choose the severity like this:
 def with_context(
     failures: DataFrame,
     history: DataFrame,
+    catalogue: ModelCatalogue | None,
     clock: datetime,
     row_key: str,
-    models: DataFrame | None = None,
-    default_model: str | None = None,
 ) -> DataFrame:
     """Add to each failure its trimmed samples, its ``trend`` and the text of its owning model.
 
     ``failures`` has one row per ``row_key`` and its defaults filled in; other columns are handed
-    on. ``history`` holds the stored incidents and ``models`` the SQL texts, if there are any.
+    on. ``history`` holds the stored incidents.
     """
     now = clock.astimezone(UTC)
-
-    def find_owners() -> Callable[[DataFrame], DataFrame]:
-        if models is None:
-            return partial(with_columns, model_name="string(NULL)", model_sql=literal(NO_MODEL_TEXT))
-        catalogue = ModelCatalogue.of(models, default_model)
-        owners = catalogue.owners(failures)
-        return lambda rows: catalogue.with_text(owners.attach(rows, row_key), row_key)
-
-    trends, with_owner = in_parallel(
-        failures.sparkSession, lambda: trend_lists(history, now.date()), find_owners
-    )
+    searches = [partial(trend_lists, history, now.date())]
+    if catalogue:
+        searches.append(partial(catalogue.owners, failures))
+    context = failures
+    for lookup in in_parallel(failures.sparkSession, *searches):
+        context = lookup.attach(context, row_key)
+    if catalogue:
+        context = catalogue.with_text(context, row_key)
+    else:
+        context = with_columns(context, model_name="string(NULL)", model_sql=literal(NO_MODEL_TEXT))
     trimmed = with_columns(
-        with_owner(trends.attach(failures, row_key)),
+        context,
         trend=f"coalesce(trend, {NO_TREND})",
         run_timestamp=literal(now.isoformat()),
         failure_rate=rounded("failure_rate", RATE_PLACES),

@@ -70,9 +70,14 @@ def ordered_failures(*failures: DataFrame) -> DataFrame:
     Assertions come first, by name and column, then expectations in suite order. The list has at
     most one row per configured check, whatever the size of the data.
     """
-    order = f"check_type, if(check_type = '{EXPECTATION}', check_no, 0), check_name, column_name"
-    position = f"row_number() OVER (ORDER BY {order}, table_name, check_no)"
-    return with_columns(union_all(failures), failure_no=position)
+    suite_place = f"if(check_type = '{EXPECTATION}', check_no, 0)"
+    entry = f"struct(check_type, {suite_place}, check_name, column_name, struct(*) AS failure)"
+    return (
+        union_all(failures)
+        .selectExpr(f"sort_array(collect_list({entry})) AS entries")
+        .selectExpr("posexplode(entries.failure) AS (place, failure)")
+        .selectExpr("place + 1 AS failure_no", "failure.*")
+    )
 
 
 def with_samples(failures: DataFrame, tables: Sequence[CheckedTable]) -> DataFrame:

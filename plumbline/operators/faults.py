@@ -28,7 +28,7 @@ def add_altered_row(
 ) -> DataFrame:
     """Add a copy of the first ``eligible`` row, with ``value`` in ``column`` and the next key."""
     key = quote(row_key)
-    template, highest = df.selectExpr(f"min({key}) FILTER (WHERE {eligible})", f"max({key})").first()
+    template, highest = df.selectExpr(f"min(if({eligible}, {key}, NULL))", f"max({key})").first()
     unchanged = with_columns(df, injected="FALSE")
     if template is None:
         return unchanged

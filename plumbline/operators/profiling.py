@@ -25,8 +25,9 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     by_type: dict[DataType, list[str]] = {}
     for name in columns:
         by_type.setdefault(df.schema[name].dataType, []).append(name)
-    unseen = constant_rows(df.sparkSession, [(name,) for name in columns], {"column_name": "string"})
-    values = union_all([*(_value_counts(df, names, kind) for kind, names in by_type.items()), unseen])
+    counts = [_value_counts(df, names, kind) for kind, names in by_type.items()]
+    even_if_empty = constant_rows(df.sparkSession, zip(columns), {"column_name": "string"})
+    values = union_all([*counts, even_if_empty])
     return values.groupBy("column_name").agg(
         *named(
             total_rows="coalesce(sum(frequency), 0)",

@@ -65,8 +65,10 @@ class Suite:
         entries = _as_object(document).get("expectations")
         if not isinstance(entries, list):
             raise SuiteError(f"Suite {name!r} has no list of expectations.")
-        objects = map(_as_object, entries)
-        pairs = ((_as_text(e.get("expectation_type")), _as_object(e.get("kwargs"))) for e in objects)
+        pairs = (
+            (_as_text(entry.get("expectation_type")), _as_object(entry.get("kwargs")))
+            for entry in map(_as_object, entries)
+        )
         return cls.of(name, *pairs)
 
     def only(self, *types: str) -> Suite:

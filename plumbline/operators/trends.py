@@ -35,7 +35,7 @@ def trend_start(today: date) -> date:
 
 
 def recent_trend(incidents: DataFrame, today: date) -> DataFrame:
-    """The daily mean rate of every check and column from a week ago through today, gaps left out."""
+    """The daily mean rate of every check and column from a week ago through today."""
     return _recent_means(incidents, today).selectExpr(
         "column_name",
         "check_name",
@@ -144,7 +144,7 @@ def _recent_means(incidents: DataFrame, today: date) -> DataFrame:
 
 
 def _week_before(incidents: DataFrame) -> DataFrame:
-    """Each daily mean under every ``day`` that looks back on it, so a range join is an equi-join."""
+    """Each daily mean under every ``day`` that looks back on it, ready for an equi-join."""
     following = f"explode(sequence(trend_date + 1, trend_date + {TREND_DAYS})) AS day"
     return _daily_means(incidents).selectExpr("*", following)
 

@@ -122,7 +122,6 @@ def run_daily(
 
     steps = [ingest, transform, assertions, expectations]
     failures = _collect_failures(spark, feed, run, *steps)
-    handling = replace(handling, default_model=handling.default_model or feed.staged_view)
     handle_failures(failures, workspace, run.clock, handling)
     steps.append(Step("handle_failures", "ok", failures, rows_written=failures.count()))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import literal
 from plumbline.operators.alerts import REPORT_URL, alert_messages
+from plumbline.operators.attribution import ModelCatalogue
 from plumbline.operators.context import with_context, with_prompt
 from plumbline.operators.diagnosis import ask_model, diagnose, with_recorded_reply
 from plumbline.operators.failures import distinct_failures
@@ -19,6 +21,7 @@ from plumbline.operators.trends import trend_start
 from plumbline.plans.workspace import Workspace
 from plumbline.session import cut_lineage, in_parallel
 from plumbline.sources.model_clients import ModelClient
+from plumbline.sources.stores import AppendOnlyTable
 
 OUTPUTS = ("incidents", "log", "outbox")
 
@@ -27,14 +30,13 @@ OUTPUTS = ("incidents", "log", "outbox")
 class Handling:
     """How failures are diagnosed and announced.
 
-    ``models`` is the catalogue of SQL texts, and ``default_model`` owns the columns that none of
-    them mentions. Without a ``client`` every failure gets the stand-in diagnosis; with one,
-    ``concurrent_calls`` bounds the load on it. ``recorded_calls`` are joined to the failures for
-    a client that replays them. Leave the outbox out of ``outputs`` to alert nobody.
+    Prompts quote the SQL texts of the ``catalogue``. Without a ``client`` every failure gets the
+    stand-in diagnosis; with one, ``concurrent_calls`` bounds the load on it. ``recorded_calls``
+    are joined to the failures for a client that replays them. Leave the outbox out of ``outputs``
+    to alert nobody.
     """
 
-    models: DataFrame | None = None
-    default_model: str | None = None
+    catalogue: ModelCatalogue | None = None
     client: ModelClient | None = None
     concurrent_calls: int | None = None
     recorded_calls: DataFrame | None = None
@@ -59,45 +61,56 @@ def handle_failures(
 ) -> None:
     """Diagnose the failures, one row per ``incident_id``, and publish their incidents.
 
-    The job can be stopped anywhere and run again: a stored diagnosis is not asked for a second
-    time, and each output adds only what it lacks. If one output cannot be written, the others
-    still are, and the error is raised afterwards.
+    The job can be stopped anywhere and run again. Failures with a receipt are done. If some have
+    a diagnosis but no receipt, an earlier attempt broke off: those diagnoses are reused, and each
+    output is searched for what it lacks. Only then are the log and the outbox ever read.
     """
-    resumed = workspace.diagnoses.exists()
-    today = clock.astimezone(UTC).date()
-    history = workspace.incidents.read_dates(trend_start(today), today)
-    store_diagnoses(failures, history, workspace, clock, handling)
-    incidents = incident_records(workspace.diagnoses.read())
-    if resumed:
-        current = failures.select("incident_id")
-        incidents = cut_lineage(incidents.join(current, "incident_id", "left_semi"))
-    writers = {
-        "incidents": lambda: workspace.incidents.add_missing(incidents),
-        "log": lambda: workspace.log.add_missing(incidents),
-        "outbox": lambda: workspace.outbox.add_missing(
-            alert_messages(incidents, handling.report_url)
-        ),
-    }
-    in_parallel(workspace.spark, *(writers[output] for output in handling.outputs))
-
-
-def store_diagnoses(
-    failures: DataFrame,
-    history: DataFrame,
-    workspace: Workspace,
-    clock: datetime,
-    handling: Handling,
-) -> None:
-    """Build context and prompt for each failure not yet diagnosed, ask the model, and store it."""
-    if handling.recorded_calls is not None:
-        failures = with_recorded_reply(failures, handling.recorded_calls)
-    if workspace.diagnoses.exists():
-        failures = cut_lineage(workspace.diagnoses.lacking(failures))
+    diagnoses, broke_off = workspace.diagnoses, False
+    if diagnoses.exists():
+        failures = cut_lineage(workspace.receipts.lacking(failures))
         if failures.isEmpty():
             return
-    context = with_context(
-        failures, history, clock, "incident_id", handling.models, handling.default_model
-    )
+        broke_off = not diagnoses.matching(failures).isEmpty()
+
+    def record_diagnoses(undiagnosed: DataFrame) -> DataFrame:
+        today = clock.astimezone(UTC).date()
+        history = workspace.incidents.read_dates(trend_start(today), today)
+        return diagnoses.record(diagnose_failures(undiagnosed, history, clock, handling))
+
+    if broke_off:
+        if not (undiagnosed := diagnoses.lacking(failures)).isEmpty():
+            record_diagnoses(undiagnosed)
+        incidents = cut_lineage(incident_records(diagnoses.matching(failures)))
+    else:
+        incidents = incident_records(record_diagnoses(failures))
+    _publish(incidents, workspace, handling, broke_off)
+
+
+def diagnose_failures(
+    failures: DataFrame, history: DataFrame, clock: datetime, handling: Handling
+) -> DataFrame:
+    """Each failure with its context and diagnosis. Store the result before using it twice."""
+    if handling.recorded_calls is not None:
+        failures = with_recorded_reply(failures, handling.recorded_calls)
+    context = with_context(failures, history, handling.catalogue, clock, "incident_id")
     if handling.concurrent_calls:
         context = context.repartition(handling.concurrent_calls, "incident_id")
-    workspace.diagnoses.append(diagnose(ask_model(with_prompt(context), handling.client)))
+    return diagnose(ask_model(with_prompt(context), handling.client))
+
+
+def _publish(
+    incidents: DataFrame, workspace: Workspace, handling: Handling, partly_published: bool
+) -> None:
+    """Fill the outputs side by side. If one fails, the others finish before its error is raised."""
+
+    def write(store: AppendOnlyTable, rows: DataFrame) -> Callable[[], None]:
+        return partial(store.add_missing if partly_published else store.append, rows)
+
+    writers = {
+        "incidents": partial(workspace.incidents.add_missing, incidents),
+        "log": write(workspace.log, incidents),
+        "outbox": write(workspace.outbox, alert_messages(incidents, handling.report_url)),
+    }
+    in_parallel(workspace.spark, *(writers[output] for output in handling.outputs))
+    if set(handling.outputs) == set(OUTPUTS):
+        workspace.receipts.append(incidents)

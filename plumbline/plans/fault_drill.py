@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions.sql import literal, named
 from plumbline.operators.expectations import evaluate_suites
 from plumbline.operators.faults import add_altered_row, overwrite_values
-from plumbline.operators.frames import union_all
+from plumbline.operators.frames import union_all, with_columns
 from plumbline.operators.staging import stage, stamp_load
 from plumbline.operators.suites import BETWEEN, NOT_NULL, Suite
 from plumbline.records import Run
@@ -66,9 +66,8 @@ def run_drills(trips: DataFrame, run: Run, drills: Mapping[str, Drill] = DRILLS)
     def check(rows: DataFrame, names: list[str], after_staging: bool, damaged: bool) -> DataFrame:
         checked = stage(stamp_load(rows, run), STAGING, run.clock) if after_staging else rows
         suites = (Suite.of(name, drills[name].expectation) for name in names)
-        return evaluate_suites(checked, *suites).selectExpr(
-            "suite_name AS drill", "total_rows", "bad_rows", "success", f"{literal(damaged)} damaged"
-        )
+        results = evaluate_suites(checked, *suites)
+        return with_columns(results, drill="suite_name", damaged=literal(damaged))
 
     layers: dict[bool, list[str]] = {}
     for name, drill in drills.items():

@@ -12,6 +12,7 @@ from plumbline.operators.expectations import RESULT_COLUMNS, evaluate_suites, su
 from plumbline.operators.failures import EXPECTATION, CheckedTable, failed_checks, with_samples
 from plumbline.operators.suites import Suite
 from plumbline.session import cut_lineage
+from plumbline.sources.files import claim
 from plumbline.sources.suites import read_suite_file
 from plumbline.sources.tables import read_or_empty, replace_partitions
 
@@ -45,6 +46,7 @@ def validate_table(
     failure = struct(**{name: name for name in _REPORTED}, sample_bad_rows=samples)
     in_order = f"array_sort(collect_list({failure}), (a, b) -> a.check_no - b.check_no)"
     report = summary.withColumn("failures", failures.selectExpr(in_order).scalar())
+    claim(spark, f"{folder}/report")
     report.selectExpr(to_json("struct(*)")).write.mode("overwrite").text(f"{folder}/report")
     return summary
 

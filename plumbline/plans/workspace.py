@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from plumbline.operators.alerts import ALERT
 from plumbline.operators.trends import TREND_TYPE
 from plumbline.records import INCIDENT, Schema
-from plumbline.sources.stores import AppendOnlyTable, IncidentLog, IncidentTable
+from plumbline.sources.stores import AppendOnlyTable, IncidentLog, IncidentTable, Journal
 
 DIAGNOSIS: Schema = {
     **INCIDENT,
@@ -22,10 +22,11 @@ DIAGNOSIS: Schema = {
 
 
 class Workspace:
-    """Each run replaces the data and the check results; the four stores only grow.
+    """Each run replaces the data and the check results; the stores only grow.
 
     ``diagnoses`` holds every incident together with the evidence it was diagnosed on. It is
     written first, and the incident table, the log and the outbox are all filled from it.
+    ``receipts`` is written last and lists the incidents that have reached all three.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,7 +35,8 @@ class Workspace:
         self.mart_path = f"{folder}/mart"
         self.assertion_results_path = f"{folder}/assertion_results"
         self.expectation_results_path = f"{folder}/expectation_results"
-        self.diagnoses = AppendOnlyTable(spark, f"{folder}/diagnoses", DIAGNOSIS)
+        self.diagnoses = Journal(spark, f"{folder}/diagnoses", DIAGNOSIS)
         self.incidents = IncidentTable(spark, f"{folder}/incidents")
         self.log = IncidentLog(spark, f"{folder}/incident_log")
         self.outbox = AppendOnlyTable(spark, f"{folder}/outbox", ALERT)
+        self.receipts = AppendOnlyTable(spark, f"{folder}/receipts", {"incident_id": "string"})

@@ -6,22 +6,22 @@ from plumbline.queries.mart_sql import DAILY_MART
 
 _UNION = "\nUNION ALL\n"
 
-_NEVER_NULL = {
-    "staged": """vendor_id pickup_datetime dropoff_datetime passenger_count trip_distance
-        fare_amount payment_type pickup_location_id dropoff_location_id dq_loaded_at""",
-    "mart": """trip_date total_trips avg_fare p95_fare avg_distance p95_distance null_fare_pct
-        null_distance_pct updated_at""",
-}
+_STAGED_NEVER_NULL = """vendor_id pickup_datetime dropoff_datetime passenger_count trip_distance
+    fare_amount payment_type pickup_location_id dropoff_location_id dq_loaded_at"""
+_MART_NEVER_NULL = """trip_date total_trips avg_fare p95_fare avg_distance p95_distance
+    null_fare_pct null_distance_pct updated_at"""
 _RAW_NEVER_NULL = """vendorid tpep_pickup_datetime tpep_dropoff_datetime passenger_count
     trip_distance fare_amount payment_type pulocationid dolocationid"""
 _HIGHEST_CODE = {"vendor_id": 2, "passenger_count": 6, "rate_code_id": 6, "payment_type": 6}
+_REPEATED_DATES = "SELECT trip_date FROM mart GROUP BY trip_date HAVING count(*) > 1"
 
 _TESTS = [
-    *((t, "not_null", name, "IS NULL") for t, names in _NEVER_NULL.items() for name in names.split()),
+    *(("staged", "not_null", column, "IS NULL") for column in _STAGED_NEVER_NULL.split()),
+    *(("mart", "not_null", column, "IS NULL") for column in _MART_NEVER_NULL.split()),
     *(("staged", "accepted_values", c, f"NOT BETWEEN 1 AND {n}") for c, n in _HIGHEST_CODE.items()),
     ("staged", "expression_is_true", "trip_distance", "< 0"),
     ("staged", "positive_fare_amount", "fare_amount", "<= 0"),
-    ("mart", "unique", "trip_date", "IN (SELECT trip_date FROM mart GROUP BY 1 HAVING count() > 1)"),
+    ("mart", "unique", "trip_date", f"IN ({_REPEATED_DATES})"),
     ("mart", "expression_is_true", "total_trips", "<= 0"),
 ]
 _COUNTS = _UNION.join(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.numbers import RATE_PLACES
-from plumbline.operators.attribution import ModelCatalogue
 from plumbline.operators.context import trend_text, with_context, with_prompt
 from plumbline.operators.lineage import downstream_impact
 from plumbline.operators.samples import sample_fields
@@ -16,8 +15,7 @@ from plumbline.operators.trends import (
     triage,
     with_trend_as_reported,
 )
-from plumbline.queries.inputs import RUN, reported_failures, table
-from plumbline.trips import TRIPS
+from plumbline.queries.inputs import RUN, model_catalogue, reported_failures, table
 
 _KEY = "failure_id"
 
@@ -46,14 +44,14 @@ def incident_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failure, the SQL model that mentions its column most often."""
-    failures, catalogue = reported_failures(spark, data_dir), _catalogue(spark, data_dir)
+    failures, catalogue = reported_failures(spark, data_dir), model_catalogue(spark, data_dir)
     owned = catalogue.with_text(catalogue.owners(failures).attach(failures, _KEY), _KEY)
     return owned.select(_KEY, "column_name", "model_name", "mentions", "model_sql")
 
 
 def failure_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model that failures can reach from the model that owns their column."""
-    return downstream_impact(reported_failures(spark, data_dir), _catalogue(spark, data_dir))
+    return downstream_impact(reported_failures(spark, data_dir), model_catalogue(spark, data_dir))
 
 
 def sanitize_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +84,6 @@ def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _catalogue(spark: SparkSession, data_dir: str) -> ModelCatalogue:
-    return ModelCatalogue.of(table(spark, data_dir, "sql_models"), TRIPS.staged_view)
-
-
 def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    history, models = table(spark, data_dir, "incidents"), table(spark, data_dir, "sql_models")
-    failures = reported_failures(spark, data_dir)
-    return with_context(failures, history, RUN.clock, _KEY, models, TRIPS.staged_view)
+    failures, history = reported_failures(spark, data_dir), table(spark, data_dir, "incidents")
+    return with_context(failures, history, model_catalogue(spark, data_dir), RUN.clock, _KEY)

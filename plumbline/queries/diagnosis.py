@@ -11,16 +11,15 @@ from plumbline.operators.diagnosis import diagnose, parse_replies
 from plumbline.operators.incidents import incident_records
 from plumbline.plans.failure_handling import (
     Handling,
+    diagnose_failures,
     handle_failures,
     identify_reports,
-    store_diagnoses,
 )
 from plumbline.plans.workspace import Workspace
-from plumbline.queries.inputs import RUN, table
+from plumbline.queries.inputs import RUN, model_catalogue, table
 from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT
 from plumbline.session import shared_folder
 from plumbline.sources.model_clients import HostedClient, ReplayClient
-from plumbline.trips import TRIPS
 
 MODEL_URL_SETTING = "spark.plumbline.model.url"
 MODEL_NAME_SETTING = "spark.plumbline.model.name"
@@ -79,7 +78,7 @@ def failures_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that working off the backlog added to the table, the log and the outbox."""
     workspace = Workspace(spark, shared_folder(spark, "backlog"))
     workspace.incidents.append(table(spark, data_dir, "incidents"))
-    handling = _with_models(spark, data_dir, replaying(spark, data_dir))
+    handling = replace(replaying(spark, data_dir), catalogue=model_catalogue(spark, data_dir))
     handle_failures(_backlog(spark, data_dir), workspace, RUN.clock, handling)
     handled = workspace.diagnoses.read().select("failure_id", "incident_id")
     return handled.join(workspace.incidents.read(), "incident_id").select("failure_id", *INCIDENT)
@@ -105,13 +104,8 @@ def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_reports(table(spark, data_dir, "check_failures"), RUN.clock)
 
 
-def _with_models(spark: SparkSession, data_dir: str, handling: Handling) -> Handling:
-    models = table(spark, data_dir, "sql_models")
-    return replace(handling, models=models, default_model=TRIPS.staged_view)
-
-
 def _diagnose_backlog(spark: SparkSession, data_dir: str, handling: Handling) -> DataFrame:
-    workspace = Workspace(spark, shared_folder(spark, "diagnoses"))
+    journal = Workspace(spark, shared_folder(spark, "diagnoses")).diagnoses
     failures, history = _backlog(spark, data_dir), table(spark, data_dir, "incidents")
-    store_diagnoses(failures, history, workspace, RUN.clock, _with_models(spark, data_dir, handling))
-    return workspace.diagnoses.read()
+    handling = replace(handling, catalogue=model_catalogue(spark, data_dir))
+    return journal.record(diagnose_failures(failures, history, RUN.clock, handling))

@@ -122,9 +122,8 @@ def expect_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_unique_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of distinct pickup times per day and meter provider, which reveals stuck clocks."""
-    by = [TRIP_DATE, "vendor_id"]
-    results = evaluate_suites(dated_trips(spark, data_dir), STAGED_SUITE.only(DISTINCT_SHARE), by=by)
-    return results.select(
+    trips, by = dated_trips(spark, data_dir), [TRIP_DATE, "vendor_id"]
+    return evaluate_suites(trips, STAGED_SUITE.only(DISTINCT_SHARE), by=by).select(
         *by, "total_rows", "distinct_values", "observed_value", "failure_rate", "success"
     )
 

@@ -6,12 +6,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.operators.attribution import ModelCatalogue
 from plumbline.operators.failures import distinct_failures
 from plumbline.operators.frames import spread, with_columns
 from plumbline.operators.log_lines import read_entries
 from plumbline.operators.staging import stage, stamp_load
 from plumbline.records import LOG_LINE, Run
 from plumbline.sources.tables import read_or_empty
+from plumbline.trips import TRIPS
 from plumbline.trips.schema import STAGED_PICKUP_DATE, STAGING
 
 RUN = Run("manual", datetime(2024, 1, 30, 23, 59, 59, tzinfo=UTC))
@@ -52,6 +54,11 @@ def reported_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_failures(table(spark, data_dir, "check_failures"))
 
 
+def model_catalogue(spark: SparkSession, data_dir: str) -> ModelCatalogue:
+    """The SQL models, of which the staging model owns every column that none mentions."""
+    return ModelCatalogue.of(table(spark, data_dir, "sql_models"), TRIPS.staged_view)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the incident log, ready for parsing; none if the log is missing."""
     return spread(read_or_empty(spark, table_path(data_dir, "incident_lines"), LOG_LINE))

@@ -61,7 +61,8 @@ def incident_avg_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure the diagnoses are for each check and column."""
     by = ["check_name", "column_name"]
     figures = headline_figures(table(spark, data_dir, "incidents"), by)
-    return figures.select(*by, "total_incidents", "scored_incidents", "mean_score", "avg_confidence")
+    counts = ("total_incidents", "scored_incidents")
+    return figures.select(*by, *counts, "mean_score", "avg_confidence")
 
 
 def incident_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

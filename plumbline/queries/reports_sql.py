@@ -8,7 +8,8 @@ _SCORE = "list_position(['low', 'medium', 'high'], confidence)"
 _RECENT = f"""{_DAY} BETWEEN DATE '2023-12-31' AND DATE '2024-01-30'
     AND severity IN ('critical', 'warning', 'info')"""
 
-_COUNTS = "count(*) AS total_incidents, count(*) FILTER (severity = 'critical') AS critical_incidents"
+_COUNTS = """count(*) AS total_incidents,
+    count(*) FILTER (severity = 'critical') AS critical_incidents"""
 _CONFIDENCE = f"""CASE WHEN count(*) = 0 THEN 'N/A' WHEN avg({_SCORE}) >= 2.5 THEN 'High'
     WHEN avg({_SCORE}) >= 1.5 THEN 'Medium' ELSE 'Low' END AS avg_confidence"""
 _LAST_RUN = f"coalesce(max({_MINUTE}) || ' UTC', 'No runs yet') AS last_run"

@@ -12,7 +12,7 @@ from plumbline.operators.frames import union_all
 from plumbline.plans.daily_run import RunReport, run_daily
 from plumbline.plans.failure_handling import Handling
 from plumbline.plans.workspace import Workspace
-from plumbline.queries.inputs import RUN, table, table_path
+from plumbline.queries.inputs import RUN, model_catalogue, table, table_path
 from plumbline.records import Run
 from plumbline.session import shared_folder
 from plumbline.trips import TRIPS
@@ -71,7 +71,7 @@ def monitor_run_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _handling(spark: SparkSession, data_dir: str) -> Handling:
-    return Handling(models=table(spark, data_dir, "sql_models"))
+    return Handling(model_catalogue(spark, data_dir))
 
 
 def _folder_with_history(spark: SparkSession, data_dir: str) -> str:

@@ -40,7 +40,8 @@ def build_session(
 
 def shared_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, inside the cluster's checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or _checkpoint_folder(spark)
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -51,9 +52,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    inherit = inheritable_thread_target
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inherit(spark)(job)) for job in jobs]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 

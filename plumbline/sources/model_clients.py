@@ -106,7 +106,7 @@ class HostedClient:
 
 
 def _status_of(error: Exception) -> str:
-    """Go by attributes, not classes, so that errors of any HTTP or vendor library are understood."""
+    """Go by attributes, not classes, to understand the errors of any HTTP or vendor library."""
     if status := getattr(error, "call_status", None):
         return str(status)
     code = getattr(error, "status_code", None) or getattr(error, "code", None)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_model_files(spark: SparkSession, folder: str) -> DataFrame:
     """One ``model_name`` and ``model_sql`` for each ``.sql`` file at any depth below ``folder``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.sql", recursiveFileLookup=True)
-    return files.selectExpr(
+    reader = spark.read.options(pathGlobFilter="*.sql", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).selectExpr(
         "left(_metadata.file_name, length(_metadata.file_name) - length('.sql')) AS model_name",
         "value AS model_sql",
     )

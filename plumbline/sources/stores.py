@@ -1,4 +1,4 @@
-"""Where incidents are kept: the table, the JSON-lines log and the alert outbox.
+"""Where incidents are kept: tables, the journal of diagnoses and the JSON-lines log.
 
 All of them only grow, and ``add_missing`` skips the incidents they already hold, so that any
 job may be run again. Each store expects one writer at a time.
@@ -6,6 +6,7 @@ job may be run again. Each store expects one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +18,8 @@ from plumbline.operators.frames import empty_frame, with_columns
 from plumbline.operators.joins import absent_from
 from plumbline.operators.log_lines import format_lines, read_entries
 from plumbline.records import INCIDENT, Schema
-from plumbline.sources.tables import exists, make_folder, read_or_empty
+from plumbline.sources.files import exists, make_folder
+from plumbline.sources.tables import read_or_empty
 
 _LINES: Schema = {"line_text": "string"}
 _MONTH = "created_month"
@@ -47,11 +49,28 @@ class AppendOnlyTable:
         """Those of the rows whose incident is not stored."""
         return absent_from(rows, self.read(), "incident_id") if self.exists() else rows
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the incidents among ``rows``."""
+        return self.read().join(rows.select("incident_id"), "incident_id", "left_semi")
+
     def add_missing(self, rows: DataFrame) -> None:
         """Add those of the rows, one per incident, whose incident is not stored."""
         self.append(self.lacking(rows))
 
 
+class Journal(AppendOnlyTable):
+    """A table with a folder per addition, so that the latest one can be read without the rest."""
+
+    def record(self, rows: DataFrame) -> DataFrame:
+        """Add the rows and return them as stored."""
+        path = f"{self.path}/entry=e{uuid.uuid4().hex}"
+        rows.selectExpr(*self.schema).write.parquet(path)
+        return read_or_empty(self.spark, path, self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        self.record(rows)
+
+
 class IncidentTable(AppendOnlyTable):
     """The incidents, in a folder per month so that readers of recent ones skip the rest."""
 

@@ -1,32 +1,13 @@
-"""Parquet tables at any location that Spark can reach."""
+"""Parquet tables at any location that Spark can reach. Only our own tables are ever replaced."""
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.sql import ddl
 from plumbline.operators.frames import empty_frame
 from plumbline.records import Schema
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``, on whichever file system it names."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
-def move_if_present(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within its file system, if there is one."""
-    file_system, location = _locate(spark, source)
-    if file_system.exists(location) and not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}.")
+from plumbline.sources.files import claim, exists
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -38,16 +19,24 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` in place of the table at ``path`` and return the stored table."""
+    claim(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions for which ``df`` has rows, and leave all others as they are."""
+    claim(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition).parquet(path)
 
 
+def append_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Add rows to a table whose partitions may be replaced later."""
+    claim(df.sparkSession, path)
+    df.write.mode("append").partitionBy(partition).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` available to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
@@ -57,8 +46,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Rebuild the table at ``path`` from ``df`` and make it available to SQL under ``name``."""
     return publish_view(replace_table(df, path), name)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -18,7 +18,13 @@ from plumbline.plans.failure_handling import Handling, handle_failures, identify
 from plumbline.plans.workspace import Workspace
 from plumbline.records import INCIDENT, LOG_LINE, Schema
 from plumbline.session import cut_lineage, in_parallel
-from plumbline.sources.tables import exists, read_or_empty, replace_partitions, replace_table
+from plumbline.sources.files import exists
+from plumbline.sources.tables import (
+    append_partitions,
+    read_or_empty,
+    replace_partitions,
+    replace_table,
+)
 from plumbline.streaming.runner import StreamJob
 
 _ENTRY: Schema = {**INCIDENT, "line_no": "bigint"}
@@ -104,8 +110,7 @@ class LogLoader(StreamJob):
             kept = stored.filter(in_stale_bucket).join(displacing, "incident_id", "left_anti")
             renewed = replace_table(kept.unionByName(winners.filter(in_stale_bucket)), rebuilt)
             replace_partitions(renewed, table, "bucket")
-        additions = winners.filter(f"NOT {in_stale_bucket}")
-        additions.write.mode("append").partitionBy("bucket").parquet(table)
+        append_partitions(winners.filter(f"NOT {in_stale_bucket}"), table, "bucket")
 
     def _stored(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/incidents", _BUCKETED_ENTRY)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from plumbline.functions.sql import ddl, quote
 from plumbline.records import Schema
 from plumbline.session import shared_folder
-from plumbline.sources.tables import make_folder, move_if_present
+from plumbline.sources.files import make_folder, move_if_present
 
 DEFAULT_INTERVAL = "60 seconds"
 

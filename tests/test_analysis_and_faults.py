@@ -29,7 +29,8 @@ def trim_one_by_one(values):
 
 
 def test_a_profile_tells_null_nan_and_empty_text_apart(spark):
-    table = frame(spark, "`a.b` double, t string", [(NAN, ""), (None, " "), (0.0, None), (-0.0, "")])
+    values = [(NAN, ""), (None, " "), (0.0, None), (-0.0, "")]
+    table = frame(spark, "`a.b` double, t string", values)
     assert rows(profile_columns(table, table.columns)) == [
         ("a.b", 4, 1, 1, 1, 0.0, 0.0),
         ("t", 4, 1, 0, 2, None, None),
@@ -78,7 +79,8 @@ def test_lines_shrug_off_wrong_labels_and_cover_unseen_codes(spark):
     metered = [(None, miles / 2, 3 + miles) for miles in range(1, 60)]
     flat = [(2.0, 17.0, 70.0)] * 20
     wrong = [(None, 2.0, 700.0), (None, 450.0, 9.0), (2.0, 17.0, 0.01)]
-    wanted = frame(spark, "id int, code double, miles double", [(1, None, 10), (2, 2, 5), (3, 8, 1)])
+    unpriced = [(1, None, 10), (2, 2, 5), (3, 8, 1)]
+    wanted = frame(spark, "id int, code double, miles double", unpriced)
 
     def estimates(training):
         lines = fit_lines(frame(spark, schema, training), "code", "miles", "fare")
@@ -123,14 +125,15 @@ def test_severity_is_predicted_from_little_and_for_odd_inputs(spark):
 
 
 @pytest.mark.parametrize(
-    ("inject", "share", "fare"), [(faults.inject_nulls, 0.15, NAN), (faults.inject_outliers, 0.05, 9999)]
+    ("inject", "share", "fare"),
+    [(faults.inject_nulls, 0.15, NAN), (faults.inject_outliers, 0.05, 9999)],
 )
 def test_a_fault_changes_only_the_fares_of_its_share(spark, medium_tables, inject, share, fare):
-    source = pd.read_parquet(f"{medium_tables}/taxi_trips.parquet").set_index("trip_id").sort_index()
+    source = pd.read_parquet(f"{medium_tables}/taxi_trips.parquet").set_index("trip_id")
     damaged = inject(spark, medium_tables).toArrow().to_pandas().set_index("trip_id").sort_index()
     chosen = damaged.pop("injected")
     source.loc[chosen, "fare_amount"] = fare
-    pd.testing.assert_frame_equal(damaged, source)
+    pd.testing.assert_frame_equal(damaged, source.sort_index())
     for _, day in chosen.groupby(source.tpep_pickup_datetime.dt.date):
         spread = math.sqrt(share * (1 - share) * len(day))
         assert abs(day.sum() - share * len(day)) <= 5 * spread + 3
@@ -147,4 +150,4 @@ def test_every_drill_fires_its_check(spark, medium_tables):
     assert (size_after, bad_after) == (size + 1, bad + 1)
     for name, share in (("nulls", 0.15), ("outliers", 0.05)):
         size, bad, _, bad_after, _ = drills[name]
-        assert bad_after == pytest.approx(bad + share * (size - bad), abs=5 * math.sqrt(share * size))
+        assert abs(bad_after - bad - share * (size - bad)) <= 5 * math.sqrt(share * size)

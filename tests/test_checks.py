@@ -27,16 +27,7 @@ from plumbline.plans.validation import backfill_suite, validate_table
 from plumbline.queries import expectations, expectations_sql, inputs_sql
 from plumbline.sources.suites import read_stored_suites
 from plumbline.trips.checks import STAGED_SUITE_FILE
-from tests.support import (
-    NAN,
-    assert_matches_sql,
-    assert_same_rows,
-    by_key,
-    connect,
-    frame,
-    records,
-    rows,
-)
+from tests.support import NAN, assert_matches_sql, assert_same_rows, connect, frame, records, rows
 
 
 def column(spark, *values):
@@ -101,7 +92,8 @@ def test_tolerances_are_compared_in_doubles(spark):
 
 def test_an_empty_table_fails_row_level_checks_without_a_rate(spark):
     entries = [(kind, {"column": "v"}) for kind in (NOT_NULL, BETWEEN, ROW_COUNT, DISTINCT_SHARE)]
-    assert verdicts(column(spark), *entries) == [("failed", None, None)] * 2 + [("passed", 0, 0)] * 2
+    expected = [("failed", None, None)] * 2 + [("passed", 0, 0)] * 2
+    assert verdicts(column(spark), *entries) == expected
 
 
 def test_an_empty_suite_has_no_results(five):
@@ -140,9 +132,10 @@ def test_stored_suites_equal_one_check_at_a_time(spark, medium_tables):
     table = pd.read_parquet(f"{medium_tables}/taxi_trips.parquet")
     stored = read_stored_suites(spark.read.parquet(f"{medium_tables}/expectation_suites.parquet"))
     expected = [
-        (suite.name, e.number, e.type, e.column_name, *judge_with_pandas(table, e.type, e.arguments))
+        (suite.name, entry.number, entry.type, entry.column_name)
+        + judge_with_pandas(table, entry.type, entry.arguments)
         for suite in stored.suites
-        for e in suite.expectations
+        for entry in suite.expectations
     ]
     assert_same_rows(rows(expectations.run_stored_suites(spark, medium_tables)), expected)
 
@@ -231,8 +224,9 @@ def test_suite_failures_carry_their_first_offending_trips(spark, small_tables):
     found = records(expectations.suite_failures(spark, small_tables))
     assert {f["check_no"]: f["failure_rate"] for f in found} == {row[0]: row[4] for row in failed}
     for failure in found:
-        keys, samples = offenders.get(failure["column_name"], []), failure["sample_bad_rows"]
-        assert [(trip["trip_id"], len(trip)) for trip in json.loads(samples)] == [(k, 23) for k in keys]
+        keys = offenders.get(failure["column_name"], [])
+        samples = json.loads(failure["sample_bad_rows"])
+        assert [(trip["trip_id"], len(trip)) for trip in samples] == [(key, 23) for key in keys]
         assert failure["sample_trip_ids"] == ",".join(map(str, keys))
         assert failure["sample_count"] == len(keys)
 

@@ -88,7 +88,8 @@ def test_triage_weighs_days_equally_and_ignores_the_day_itself(spark):
         {"created_at": at("2024-01-30T00:00"), "failure_rate": 0.9},
     )
     reported = failures(spark, {"failure_rate": 0.3}, {"failure_rate": 0.31}, {"column_name": "x"})
-    assert rows(triage(reported, history, "failure_id"), "failure_id", "history_days", "verdict") == [
+    judged = triage(reported, history, "failure_id")
+    assert rows(judged, "failure_id", "history_days", "verdict") == [
         (1, 2, "chronic"),
         (2, 2, "spike"),
         (3, 0, "new"),
@@ -113,7 +114,8 @@ def test_a_column_belongs_to_the_model_that_mentions_it_most(spark):
         ("base", 0, NO_MODEL_TEXT),
         ("base", 0, NO_MODEL_TEXT),
     ]
-    assert owners(spark, ModelCatalogue.of(models(spark), "base"), "x") == [(None, 0, NO_MODEL_TEXT)]
+    empty = ModelCatalogue.of(models(spark), "base")
+    assert owners(spark, empty, "x") == [(None, 0, NO_MODEL_TEXT)]
 
 
 def test_the_index_finds_what_trying_every_model_finds(spark):
@@ -174,7 +176,7 @@ def test_a_prompt_holds_its_parts_in_order(spark):
     unknown = dict.fromkeys(["run_id", "column_name", "failure_rate"]) | {"error_output": "boom"}
     reported = distinct_failures(failures(spark, known, unknown))
     history, texts = incidents(spark, {"failure_rate": 0.01505}), models(spark, m="select fare")
-    context = with_context(reported, history, RUN.clock, "failure_id", texts)
+    context = with_context(reported, history, ModelCatalogue.of(texts, ""), RUN.clock, "failure_id")
     full, bare = sorted(records(with_prompt(context)), key=lambda record: record["failure_id"])
     assert full["header_text"].splitlines() == [
         "Run ID:        {run} 5%s",
@@ -188,7 +190,8 @@ def test_a_prompt_holds_its_parts_in_order(spark):
     parts = [full["header_text"], full["trend_text"], '{"fare":-1}', "select fare", "root_cause"]
     places = [full["prompt"].index(part) for part in [*parts, "- critical:"]]
     assert places == sorted(places)
-    assert (bare["run_id"], bare["failure_rate_pct"], bare["trend_text"]) == ("unknown", "0.00%", "")
+    assert (bare["run_id"], bare["failure_rate_pct"]) == ("unknown", "0.00%")
+    assert bare["trend_text"] == ""
     for part in ("no history", "no sample rows", "boom", NO_MODEL_TEXT):
         assert part in bare["prompt"]
 

@@ -25,7 +25,11 @@ FINDING = ("check_type", "check_name", "column_name", "failure_rate")
 SENSORS = Feed(
     row_key="id",
     staging=Staging(
-        [Field("id", "id", "int"), Field("site", "site", "string"), Field("temp", "celsius", "int")],
+        fields=[
+            Field("id", "id", "int"),
+            Field("site", "site", "string"),
+            Field("temp", "celsius", "int"),
+        ],
         required={"no_site": "site"},
         conditions={},
     ),
@@ -177,3 +181,21 @@ def test_a_failed_output_stops_no_other_and_is_completed_without_new_calls(
     assert stored_ids(workspace) == [ids] * 3
     assert rows(workspace.log.read(), *INCIDENT) == rows(workspace.incidents.read())
     assert len(list(calls.iterdir())) == len(ids) == 2
+
+
+def test_new_failures_are_diagnosed_along_with_the_rest_of_a_broken_attempt(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    one, two = (identify_reports(failures(spark, *[{}] * size), RUN.clock) for size in (1, 2))
+    handle_failures(one, workspace, RUN.clock, Handling(outputs=["outbox"]))
+    handle_failures(two, workspace, RUN.clock, Handling())
+    assert stored_ids(workspace) == [rows(two, "incident_id")] * 3
+    assert workspace.diagnoses.read().count() == 2
+
+
+def test_the_log_is_not_read_unless_an_attempt_broke_off(spark, tmp_path, monkeypatch):
+    workspace = Workspace(spark, str(tmp_path))
+    monkeypatch.setattr(IncidentLog, "read", lambda _log: pytest.fail("The log was read."))
+    for size in (1, 2, 2):
+        backlog = identify_reports(failures(spark, *[{}] * size), RUN.clock)
+        handle_failures(backlog, workspace, RUN.clock, Handling())
+    assert workspace.log.lines().count() == 2

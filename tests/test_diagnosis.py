@@ -143,7 +143,8 @@ def test_ids_tell_apart_identities_that_concatenate_alike(spark):
 
 def test_an_incident_record_has_no_nulls(spark, small_tables):
     hollow = incidents(spark, dict.fromkeys(list(INCIDENT)[2:-1]))
-    assert rows(incident_records(hollow))[0][2:-1] == ("", "", "", 0, "", "low", "", "warning", True)
+    (record,) = rows(incident_records(hollow))
+    assert record[2:-1] == ("", "", "", 0, "", "low", "", "warning", True)
     found = rows(queries.incident_record(spark, small_tables))
     reports = spark.read.parquet(f"{small_tables}/check_failures.parquet")
     assert len({row[0] for row in found}) == reports.select("failure_id").distinct().count()
@@ -192,4 +193,5 @@ def test_the_outbox_gets_valid_json_for_every_incident(spark, medium_tables):
     payloads = by_key(queries.alert_payload(spark, medium_tables), "incident_id", "payload")
     stored = spark.read.parquet(f"{medium_tables}/incidents.parquet")
     causes = by_key(stored, "incident_id", r"'*Root Cause:*\n' || coalesce(root_cause, '')")
-    assert {key: json.loads(p)["blocks"][4]["text"]["text"] for key, p in payloads.items()} == causes
+    shown = {key: json.loads(text)["blocks"][4]["text"]["text"] for key, text in payloads.items()}
+    assert shown == causes

@@ -106,7 +106,7 @@ def test_draws_are_fair_and_ignore_partitioning(spark):
 
 
 def test_strip_and_fill(spark):
-    assert evaluate(spark, strip("x"), "string", ["　\n a b\xa0\t", " "]) == ["a b", ""]
+    assert evaluate(spark, strip("x"), "string", ["\u3000\n a b\xa0\t", " "]) == ["a b", ""]
     assert evaluate(spark, fill("{{{v}}}: 5%", v="x"), "string", ["{v}%s"]) == ["{{v}%s}: 5%"]
 
 

@@ -34,7 +34,8 @@ def skewed(spark):
 
 @pytest.fixture
 def facts(spark):
-    return Lookup.of(frame(spark, "key string, fact int", [("hot", 1), ("cold", 2), (None, 3)]), "key")
+    table = frame(spark, "key string, fact int", [("hot", 1), ("cold", 2), (None, 3)])
+    return Lookup.of(table, "key")
 
 
 def percentile_by_group(spark, records):
@@ -100,10 +101,8 @@ def test_percentiles_match_numpy(spark):
         for group, size in sizes.items()
         for _ in range(size)
     ]
-    expected = [
-        (group, float(np.percentile([v for g, v, n in records if g == group for _ in range(n)], 95)))
-        for group in sizes
-    ]
+    values = {name: [v for g, v, n in records if g == name for _ in range(n)] for name in sizes}
+    expected = [(group, float(np.percentile(values[group], 95))) for group in sizes]
     assert_same_rows(percentile_by_group(spark, records), expected)
 
 

@@ -92,7 +92,8 @@ def test_a_delivery_in_mixed_case_and_without_a_key_can_be_staged(spark, tmp_pat
     delivered = trips(spark, {}, {}).drop("trip_id").withColumnRenamed("vendorid", "VendorID")
     delivered.write.parquet(f"{tmp_path}/file")
     load = load_delivery(spark, f"{tmp_path}/file", f"{tmp_path}/raw", RUN, row_key="trip_id")
-    assert list(by_key(stage(load.rows, STAGING, RUN.clock), "trip_id", "vendor_id").values()) == [1, 1]
+    vendors = by_key(stage(load.rows, STAGING, RUN.clock), "trip_id", "vendor_id")
+    assert list(vendors.values()) == [1, 1]
 
 
 def test_a_load_replaces_the_last_and_direct_mode_writes_nothing(spark, tmp_path):
@@ -106,6 +107,14 @@ def test_a_load_replaces_the_last_and_direct_mode_writes_nothing(spark, tmp_path
     assert spark.read.parquet(raw).count() == 2
 
 
+def test_a_load_never_replaces_what_somebody_else_wrote(spark, tmp_path):
+    source, raw = f"{tmp_path}/raw/delivery", f"{tmp_path}/raw"
+    trips(spark, {}).write.parquet(source)
+    with pytest.raises(FileExistsError):
+        load_delivery(spark, source, raw, RUN)
+    assert spark.read.parquet(source).count() == 1
+
+
 def test_probes_report_errors_without_raising(spark, tmp_path):
     trips(spark).write.parquet(f"{tmp_path}/empty")
     (tmp_path / "junk").write_text("Made up for the test: this is no Parquet file.")
@@ -185,7 +194,8 @@ def test_estimated_percentiles_are_close_in_rank(spark, large_tables):
 def test_spikes_are_judged_by_the_median_of_the_week_before(spark):
     values = {1: 10.0, 2: 20.0, 3: 30.0, 4: 41.0, 5: 50.0, 11: 999.0}
     days = [(date(2024, 1, day), value, day / 100) for day, value in values.items()]
-    alerts = signal_alerts(frame(spark, "d date, p double, r double", days), "d", {"r": 0.04}, ["p"])
+    daily = frame(spark, "d date, p double, r double", days)
+    alerts = signal_alerts(daily, "d", {"r": 0.04}, ["p"])
     found = rows(alerts, "signal_name", "day(d)", "threshold", "alert")
     assert found[2:6] == [
         ("p", 3, None, False),

@@ -60,7 +60,7 @@ def test_each_line_is_good_blank_or_rejected(spark):
     # Made up for the test: log lines that are damaged on purpose.
     good = '{"incident_id": "a", "created_at": "2024-01-30T06:05:09"'
     lines = [
-        f'\xa0 {good}, "failure_rate": "0.5", "severity": 3, "run_id": "7", "x": {{"run_id": 1}}}}\t',
+        f'\xa0 {good}, "failure_rate": "1", "severity": 3, "run_id": "7", "x": {{"run_id": 1}}}}\t',
         "  ",
         good,
         f"{good}}}{good}}}",
