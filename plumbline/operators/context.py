@@ -17,7 +17,7 @@ from plumbline.functions.numbers import (
 from plumbline.functions.sql import literal
 from plumbline.functions.text import fill
 from plumbline.operators.attribution import NO_MODEL_TEXT, ModelCatalogue
-from plumbline.operators.frames import with_columns
+from plumbline.operators.frames import spread, with_columns
 from plumbline.operators.samples import trimmed_samples
 from plumbline.operators.trends import NO_TREND, trend_lists
 from plumbline.session import in_parallel
@@ -79,10 +79,10 @@ def with_context(
     on. ``history`` holds the stored incidents.
     """
     now = clock.astimezone(UTC)
-    searches = [partial(trend_lists, history, now.date())]
+    searches = [partial(trend_lists, failures, history, now.date())]
     if catalogue:
         searches.append(partial(catalogue.owners, failures))
-    context = failures
+    context = spread(failures)
     for lookup in in_parallel(failures.sparkSession, *searches):
         context = lookup.attach(context, row_key)
     if catalogue:

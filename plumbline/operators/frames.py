@@ -23,10 +23,13 @@ def compute_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     return df.selectExpr("*", f"explode(array({expression})) AS {quote(name)}")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Before costly work on each row, deal a table of few files out to all cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(df: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal data that comes from few files out to all cores.
+
+    Spark sizes tasks by bytes, and would leave a few megabytes of JSON to a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
 
 
 def each_row(rows: Iterable[Sequence[Any]], schema: Schema) -> str:

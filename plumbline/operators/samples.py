@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.json_text import all_fields, kind_of, to_json, with_short_strings
 from plumbline.functions.sql import is_in, named, quote
-from plumbline.operators.frames import tag_matches, with_columns
+from plumbline.operators.frames import spread, tag_matches, with_columns
 
 SAMPLE_ROWS = 10
 SAMPLE_TEXT_LENGTH = 120
@@ -59,7 +59,7 @@ def trimmed_samples(samples: str) -> str:
 
 def sample_fields(failures: DataFrame, row_key: str) -> DataFrame:
     """What ``trimmed_samples`` keeps, as one typed row per field, showing what was cut."""
-    samples = failures.selectExpr(
+    samples = spread(failures).selectExpr(
         row_key, f"posexplode(slice(sample_bad_rows, 1, {SAMPLE_ROWS})) AS (place, sample)"
     )
     fields = samples.selectExpr(

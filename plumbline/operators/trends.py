@@ -45,10 +45,10 @@ def recent_trend(incidents: DataFrame, today: date) -> DataFrame:
     )
 
 
-def trend_lists(incidents: DataFrame, today: date) -> Lookup:
-    """``recent_trend`` as one list per check and column, named ``trend``, oldest first."""
-    lists = _recent_means(incidents, today).groupBy(*_SERIES).agg(*named(trend=_POINTS))
-    return Lookup.of(lists, *_SERIES)
+def trend_lists(failures: DataFrame, incidents: DataFrame, today: date) -> Lookup:
+    """For each check and column that has failed, its ``recent_trend`` as the list ``trend``."""
+    means = _asked_for(_recent_means(incidents, today), failures.select(*_SERIES))
+    return Lookup.of(means.groupBy(*_SERIES).agg(*named(trend=_POINTS)), *_SERIES)
 
 
 def with_trend_as_reported(failures: DataFrame, incidents: DataFrame, row_key: str) -> DataFrame:
@@ -56,7 +56,8 @@ def with_trend_as_reported(failures: DataFrame, incidents: DataFrame, row_key: s
 
     The seven earlier dates come from daily means and the date of the report from running sums.
     """
-    weeks = _week_before(incidents).groupBy(*_SERIES, "day").agg(*named(trend=_POINTS))
+    incidents = _within_reach(incidents, failures)
+    weeks = _week_before(failures, incidents).groupBy(*_SERIES, "day").agg(*named(trend=_POINTS))
     earlier_days, same_day = in_parallel(
         failures.sparkSession,
         lambda: Lookup.of(weeks, *_SERIES, "day"),
@@ -84,7 +85,7 @@ def trend_rows(failures: DataFrame, row_key: str) -> DataFrame:
 def triage(failures: DataFrame, incidents: DataFrame, row_key: str) -> DataFrame:
     """Call each failure new, a spike or chronic, against the seven dates before its report."""
     baselines = (
-        _week_before(incidents)
+        _week_before(failures, _within_reach(incidents, failures))
         .groupBy(*_SERIES, "day")
         .agg(*named(history_days="int(count(*))", baseline_rate="avg(mean_rate)"))
     )
@@ -143,10 +144,24 @@ def _recent_means(incidents: DataFrame, today: date) -> DataFrame:
     return _daily_means(incidents.filter(on_utc_dates("created_at", trend_start(today), today)))
 
 
-def _week_before(incidents: DataFrame) -> DataFrame:
-    """Each daily mean under every ``day`` that looks back on it, ready for an equi-join."""
+def _asked_for(facts: DataFrame, questions: DataFrame) -> DataFrame:
+    return facts.join(questions.distinct(), questions.columns, "left_semi")
+
+
+def _within_reach(incidents: DataFrame, failures: DataFrame) -> DataFrame:
+    """Skip the files of a long history that no failure looks back on."""
+    day = utc_date("reported_at")
+    first, last = failures.selectExpr(f"min({day})", f"max({day})").first()
+    if first is None:
+        return incidents.limit(0)
+    return incidents.filter(on_utc_dates("created_at", trend_start(first), last))
+
+
+def _week_before(failures: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each daily mean under every ``day`` of a report that looks back on it, for an equi-join."""
     following = f"explode(sequence(trend_date + 1, trend_date + {TREND_DAYS})) AS day"
-    return _daily_means(incidents).selectExpr("*", following)
+    report_days = failures.selectExpr(*_SERIES, f"{utc_date('reported_at')} AS day")
+    return _asked_for(_daily_means(incidents).selectExpr("*", following), report_days)
 
 
 def _means_since_midnight(failures: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.sql import is_in, named
-from plumbline.sources.tables import read_or_empty, replace_partitions, replace_table
+from plumbline.sources.tables import read_or_empty, replace_days, replace_table
 from plumbline.trips.mart import MART, SUMMARY, mart_from_summary, summarize
 from plumbline.trips.schema import TRIP_DATE
 
@@ -37,7 +37,7 @@ class IncrementalMart:
         touched = summary.selectExpr(f"collect_set({TRIP_DATE})").first()[0]
         if touched:
             renewed = mart_from_summary(self._summaries().filter(is_in(TRIP_DATE, touched)))
-            replace_partitions(renewed, f"{self.folder}/mart", TRIP_DATE)
+            replace_days(renewed, f"{self.folder}/mart", TRIP_DATE)
 
     def merge_actions(self, delivery: int) -> DataFrame:
         """For each date, whether the given delivery inserted, updated or kept it."""

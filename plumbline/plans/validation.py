@@ -14,7 +14,7 @@ from plumbline.operators.suites import Suite
 from plumbline.session import cut_lineage
 from plumbline.sources.files import claim
 from plumbline.sources.suites import read_suite_file
-from plumbline.sources.tables import read_or_empty, replace_partitions
+from plumbline.sources.tables import read_or_empty, replace_days
 
 _REPORTED = ("check_no", "check_name", "column_name", "failure_rate", "observed_value")
 
@@ -57,5 +57,5 @@ def backfill_suite(rows: DataFrame, suite: Suite, day: str, results_path: str) -
     All days share one scan. The stored results of these days are replaced; other days' stay.
     """
     results = evaluate_suites(rows, suite, by=[day]).select(day, *RESULT_COLUMNS)
-    replace_partitions(results, results_path, day)
+    replace_days(results, results_path, day)
     return read_or_empty(rows.sparkSession, results_path, dict(results.dtypes))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.alerts import alert_messages
 from plumbline.operators.diagnosis import diagnose, parse_replies
+from plumbline.operators.frames import spread
 from plumbline.operators.incidents import incident_records
 from plumbline.plans.failure_handling import (
     Handling,
@@ -97,7 +98,7 @@ def replaying(spark: SparkSession, data_dir: str) -> Handling:
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "model_replies").dropDuplicates(_CALL)
+    return spread(table(spark, data_dir, "model_replies").dropDuplicates(_CALL))
 
 
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:

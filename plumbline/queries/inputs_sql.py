@@ -1,4 +1,4 @@
-"""DuckDB fragments that the reference statements share."""
+"""DuckDB fragments that the statements of all queries share."""
 
 CLOCK = "TIMESTAMPTZ '2024-01-30 23:59:59+00'"
 

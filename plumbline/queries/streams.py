@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.operators.reports import daily_counts, headline_figures
 from plumbline.plans.report import HEADLINE_COLUMNS
 from plumbline.queries.diagnosis import replaying
-from plumbline.queries.inputs import RUN, table
+from plumbline.queries.inputs import RUN, table_path
 from plumbline.records import FAILURE_REPORT, LOG_LINE
 from plumbline.session import shared_folder
 from plumbline.streaming.incidents import FailureAlerter, LivePanel, LogLoader
@@ -86,6 +86,6 @@ def trip_stream_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     spark: SparkSession, data_dir: str, name: str, job_type: type[Job], **settings: Any
 ) -> Job:
-    job = job_type(spark, shared_folder(spark, "stream"), interval=None, **settings)
-    replay(table(spark, data_dir, name), _SCHEMAS[name], job)
+    job = job_type(spark, shared_folder(spark, "stream"), **settings)
+    replay(job, table_path(data_dir, name), _SCHEMAS[name])
     return job

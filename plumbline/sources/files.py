@@ -18,13 +18,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def move_if_present(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within its file system, if there is one."""
-    file_system, location = _locate(spark, source)
-    if file_system.exists(location) and not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}.")
-
-
 def claim(spark: SparkSession, path: str) -> None:
     """Make sure that whatever is at ``path`` was put there by this library, before replacing it.
 

@@ -19,7 +19,7 @@ from plumbline.operators.joins import absent_from
 from plumbline.operators.log_lines import format_lines, read_entries
 from plumbline.records import INCIDENT, Schema
 from plumbline.sources.files import exists, make_folder
-from plumbline.sources.tables import read_or_empty
+from plumbline.sources.tables import file_stream, read_or_empty
 
 _LINES: Schema = {"line_text": "string"}
 _MONTH = "created_month"
@@ -104,7 +104,7 @@ class IncidentLog(AppendOnlyTable):
     def follow(self) -> DataFrame:
         """Every ``line_text`` as a stream that picks up what later runs append."""
         make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(ddl(_LINES)).text(self.path)
+        return file_stream(self.spark, _LINES).text(self.path)
 
     def read(self) -> DataFrame:
         return read_entries(self.lines())

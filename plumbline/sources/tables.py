@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from plumbline.functions.sql import ddl
 from plumbline.operators.frames import empty_frame
 from plumbline.records import Schema
 from plumbline.sources.files import claim, exists
 
+DAY_WRITERS = 32
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The table at ``path``, or no rows with the same columns if it was never written."""
@@ -17,6 +20,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
 
 
+def file_stream(spark: SparkSession, schema: Schema) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, skips none for being old."""
+    return spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` in place of the table at ``path`` and return the stored table."""
     claim(df.sparkSession, path)
@@ -31,6 +39,12 @@ def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     writer.partitionBy(partition).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, day: str) -> None:
+    """``replace_partitions`` for a few rows per day, whose many small files take time to create."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    replace_partitions(df.repartition(min(cores, DAY_WRITERS), day), path, day)
+
+
 def append_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Add rows to a table whose partitions may be replaced later."""
     claim(df.sparkSession, path)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.functions.sql import ddl, quote
+from plumbline.functions.sql import ddl
+from plumbline.operators.frames import spread
 from plumbline.records import Schema
 from plumbline.session import shared_folder
-from plumbline.sources.files import make_folder, move_if_present
+from plumbline.sources.tables import file_stream, replace_table
 
 DEFAULT_INTERVAL = "60 seconds"
+FIRST_DELIVERY_FILES = 100
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,9 @@ class StreamJob:
         return [self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle), "batches")]
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+def arriving_files(spark: SparkSession, folder: str, schema: Schema, names: str = "*") -> DataFrame:
     """The Parquet files that appear at any depth below ``folder``, as a stream."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
+    reader = file_stream(spark, schema).options(recursiveFileLookup=True, pathGlobFilter=names)
     return reader.parquet(folder)
 
 
@@ -59,18 +62,19 @@ def run_to_end(job: StreamJob, stream: DataFrame) -> None:
             query.stop()
 
 
-def replay(table: DataFrame, schema: Schema, job: StreamJob, deliveries: int = 2) -> None:
-    """Run a whole stored table through a job, to backfill or rehearse it.
+def replay(job: StreamJob, path: str, schema: Schema) -> None:
+    """Run a whole stored table through a job, with a stop and a restart on the way.
 
-    Rows are dealt out at random, so they arrive late, out of order and apart from their copies.
-    The job is stopped after each delivery and resumes from its checkpoint for the next.
+    The job first sees only some of the table's files, so that a mistake shows early. It then
+    resumes from its checkpoint and takes in the rest. Only a table that is a single file is
+    copied, to split it.
     """
-    spark = table.sparkSession
-    folder = shared_folder(spark, "replay")
-    dealt = table.selectExpr(*map(quote, schema), f"floor(rand(0) * {deliveries}) AS delivery")
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    make_folder(spark, f"{folder}/arrived")
-    for delivery in range(deliveries):
-        waiting = f"{folder}/waiting/delivery={delivery}"
-        move_if_present(spark, waiting, f"{folder}/arrived/{delivery}")
-        run_to_end(replace(job, interval=None), arriving_files(spark, f"{folder}/arrived", schema))
+    spark, job = job.spark, replace(job, interval=None)
+    table = spark.read.schema(ddl(schema)).parquet(path)
+    if len(table.inputFiles()) == 1:
+        path = shared_folder(spark, "split-table")
+        table = replace_table(spread(table), path)
+    names = sorted(file.rpartition("/")[2] for file in table.inputFiles())
+    first = names[: min(len(names) // 2, FIRST_DELIVERY_FILES)]
+    for pattern in ("{" + ",".join(map(re.escape, first)) + "}", "*"):
+        run_to_end(job, arriving_files(spark, path, schema, pattern))

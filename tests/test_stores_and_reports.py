@@ -22,7 +22,7 @@ from plumbline.sources.stores import IncidentLog, IncidentTable
 from tests.support import NAN, RUN, at, by_key, frame, incidents, rows
 
 AWKWARD = {
-    "root_cause": 'a "quote", a \\, a\r\nbreak,   and 🧾',
+    "root_cause": 'a "quote", a \\, a\r\nbreak, \u2028 and 🧾',
     "suggested_fix": "",
     "check_name": "12",
     "confidence": None,
@@ -61,7 +61,7 @@ def test_each_line_is_good_blank_or_rejected(spark):
     good = '{"incident_id": "a", "created_at": "2024-01-30T06:05:09"'
     lines = [
         f'\xa0 {good}, "failure_rate": "1", "severity": 3, "run_id": "7", "x": {{"run_id": 1}}}}\t',
-        "  ",
+        " \u2003",
         good,
         f"{good}}}{good}}}",
         f"[{good}}}]",

@@ -1,6 +1,7 @@
 """Streaming jobs through late rows, restarts, and batches that are handled twice."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ from plumbline.records import FAILURE_REPORT, LOG_LINE
 from plumbline.sources.stores import IncidentLog
 from plumbline.streaming import incidents as incident_streams
 from plumbline.streaming.incidents import FailureAlerter, LivePanel, LogLoader
-from plumbline.streaming.runner import arriving_files, run_to_end
+from plumbline.streaming.runner import arriving_files, replay, run_to_end
 from plumbline.streaming.trips import HourlyChecker, MartUpdater, TripStager
 from plumbline.trips.mart import build_mart
 from plumbline.trips.schema import RAW_TRIP
@@ -78,6 +79,18 @@ def test_a_date_in_the_future_closes_no_hour(spark, tmp_path, trip_deliveries):
     ]
 
 
+def test_a_table_of_several_files_is_replayed_in_place_whatever_their_age(
+    spark, tmp_path, trip_deliveries
+):
+    for delivery in trip_deliveries:
+        delivery.write.mode("append").parquet(f"{tmp_path}/table")
+    os.utime(max(tmp_path.glob("table/*.parquet")), (0, 0))
+    job = TripStager(spark, f"{tmp_path}/job")
+    replay(job, f"{tmp_path}/table", RAW_TRIP)
+    assert job.read("staged").count() + job.read("quarantine").count() == 5
+    assert (tmp_path / "job/checkpoints/staged/commits/1").exists()
+
+
 def test_a_panel_follows_a_log_that_runs_append_to(spark, tmp_path):
     log = IncidentLog(spark, f"{tmp_path}/log")
     job = LivePanel(spark, f"{tmp_path}/job", interval="100 milliseconds")
