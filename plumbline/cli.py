@@ -13,6 +13,7 @@ from plumbline.operators.alerts import REPORT_URL
 from plumbline.operators.attribution import ModelCatalogue
 from plumbline.operators.reports import IncidentFilter
 from plumbline.operators.staging import stage
+from plumbline.plans.alert_delivery import deliver_alerts
 from plumbline.plans.daily_run import run_daily
 from plumbline.plans.failure_handling import Handling, handle_failures, identify_reports
 from plumbline.plans.report import write_report
@@ -25,6 +26,7 @@ from plumbline.sources.model_clients import HostedClient
 from plumbline.sources.models import read_model_files
 from plumbline.sources.stores import IncidentLog
 from plumbline.sources.tables import publish_view
+from plumbline.sources.webhooks import Webhook
 from plumbline.streaming.incidents import FailureAlerter, LivePanel, LogLoader
 from plumbline.streaming.runner import DEFAULT_INTERVAL, arriving_files, run_to_end
 from plumbline.streaming.trips import HourlyChecker, MartUpdater, TripStager
@@ -77,6 +79,14 @@ def backlog(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def send(spark: SparkSession, options: Namespace) -> int:
+    """Post the outbox's undelivered messages to the webhook that ALERT_WEBHOOK_URL names."""
+    attempts = deliver_alerts(Workspace(spark, options.output), Webhook(), options.concurrent_calls)
+    tried, failed = attempts.selectExpr("count(*)", "count(error)").first()
+    print(f"{tried - failed} sent, {failed} failed")
+    return 1 if failed else 0
+
+
 def report(spark: SparkSession, options: Namespace) -> int:
     """Write the panels of the incident report from a JSON-lines log, and print the headline."""
     chosen = IncidentFilter(
@@ -130,11 +140,13 @@ def _instant(text: str) -> datetime:
 
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="the file or folder to read")
     common.add_argument("--output", required=True, help="the folder to write into")
-    common.add_argument("--clock", type=_instant, default=datetime.now(UTC), help="default: now")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
+    reading = ArgumentParser(add_help=False, parents=[common])
+    reading.add_argument("--source", required=True, help="the file or folder to read")
+    reading.add_argument("--clock", type=_instant, default=datetime.now(UTC), help="default: now")
+
     handling = ArgumentParser(add_help=False)
     handling.add_argument("--sql-models", help="a folder of .sql files to quote in prompts")
     handling.add_argument("--model-url", help="a chat-completions endpoint; needs MODEL_API_KEY")
@@ -150,25 +162,28 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    daily = add(run, common, handling)
+    daily = add(run, reading, handling)
     daily.add_argument("--run-id", required=True, help="repeat it to restart the same run")
     daily.add_argument("--direct", action="store_true", help="stage the file without copying it")
 
-    check = add(validate, common)
+    check = add(validate, reading)
     check.add_argument("--run-id", default="manual")
     check.add_argument("--suite", default=STAGED_SUITE_FILE, help="a JSON suite")
     check.add_argument("--as-is", action="store_true", help="check the table without staging it")
     check.add_argument("--row-key", help="the column that orders samples; default: the first")
 
-    add(backlog, common, handling)
+    add(backlog, reading, handling)
+
+    post = add(send, common)
+    post.add_argument("--concurrent-calls", type=int, default=1, help="the most calls at a time")
 
-    panels = add(report, common)
+    panels = add(report, reading)
     panels.add_argument("--dates", nargs=2, type=date.fromisoformat, default=(None, None))
     panels.add_argument("--severities", nargs="+", default=())
     panels.add_argument("--check-types", nargs="+", default=())
     panels.add_argument("--review-only", action="store_true")
 
-    follow = add(stream, common, handling)
+    follow = add(stream, reading, handling)
     follow.add_argument("job", choices=[*_TRIP_STREAMS, "alerts", "feed", "load"])
     follow.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
     follow.add_argument("--once", action="store_true", help="work off what is there, then stop")

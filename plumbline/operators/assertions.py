@@ -75,6 +75,19 @@ def unique(column: str) -> QueryAssertion:
     return QueryAssertion("unique", column, repeated_values, weight="n_records")
 
 
+def refers_to(column: str, parent: DataFrame, parent_column: str) -> QueryAssertion:
+    """Every value of the column occurs in a column of another table.
+
+    Both sides are reduced to their distinct values first, so a frequent one skews nothing.
+    """
+
+    def orphans(df: DataFrame, name: str) -> DataFrame:
+        known = parent.selectExpr(f"{quote(parent_column)} AS {quote(name)}").distinct()
+        return _value_counts(df, name).join(known, name, "left_anti")
+
+    return QueryAssertion("refers_to", column, orphans, weight="n_records")
+
+
 def sql_test(name: str, template: str) -> Callable[[str], QueryAssertion]:
     """A reusable assertion from a query over ``{table}`` and ``{column}`` that returns bad rows."""
 
@@ -136,9 +149,7 @@ def offending_value_counts(df: DataFrame, assertions: Sequence[RowAssertion]) ->
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """Each non-null value that several rows hold, with their number."""
-    value = quote(column)
-    counted = df.filter(f"{value} IS NOT NULL").groupBy(value).agg(*named(n_records="count(*)"))
-    return counted.filter("n_records > 1")
+    return _value_counts(df, column).filter("n_records > 1")
 
 
 def repeated_records(df: DataFrame, row_key: str) -> DataFrame:
@@ -149,6 +160,11 @@ def repeated_records(df: DataFrame, row_key: str) -> DataFrame:
     return df.groupBy(*content).agg(*copies).filter("n_records > 1")
 
 
+def _value_counts(df: DataFrame, column: str) -> DataFrame:
+    value = quote(column)
+    return df.filter(f"{value} IS NOT NULL").groupBy(value).agg(*named(n_records="count(*)"))
+
+
 def _count_violations(df: DataFrame, test: QueryAssertion) -> DataFrame:
     rows = df.selectExpr("1L AS checked", "0L AS bad")
     violations = test.violations(df, test.column).selectExpr("0L AS checked", f"{test.weight} bad")

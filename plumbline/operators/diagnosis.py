@@ -54,16 +54,22 @@ def ask_model(prompts: DataFrame, client: ModelClient | None) -> DataFrame:
     return answered.selectExpr("*", "_call.*").drop("_call")
 
 
+def last_calls(calls: DataFrame) -> DataFrame:
+    """Of the recorded calls, each failure's highest attempt, even if an earlier one was better."""
+    latest = calls.groupBy("failure_id").agg(*named(call="max_by(struct(*), attempt)"))
+    details = (f"call.{name}" for name in calls.columns if name != "failure_id")
+    return latest.selectExpr("failure_id", *details)
+
+
 def with_recorded_reply(failures: DataFrame, calls: DataFrame) -> DataFrame:
     """Add the ``recorded_status`` and ``recorded_text`` of each failure's last call, if any.
 
     Calls are reduced to one per failure before the join, so neither side has a large group.
     """
-    last_call = "max(struct(attempt, call_status, reply_text))"
-    latest = calls.groupBy("failure_id").agg(
-        *named(recorded_status=f"{last_call}.call_status", recorded_text=f"{last_call}.reply_text")
+    replies = calls.selectExpr(
+        "failure_id", "attempt", "call_status AS recorded_status", "reply_text AS recorded_text"
     )
-    return failures.join(latest, "failure_id", "left")
+    return failures.join(last_calls(replies).drop("attempt"), "failure_id", "left")
 
 
 def parse_replies(calls: DataFrame) -> DataFrame:

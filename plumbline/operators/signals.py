@@ -1,4 +1,4 @@
-"""Watching the figures of a daily table for values that are too high."""
+"""Watching each day for figures that are too high and for values that have shifted."""
 
 from __future__ import annotations
 
@@ -6,12 +6,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from plumbline.functions.sql import literal
+from plumbline.functions.numbers import is_finite
+from plumbline.functions.sql import literal, named
 
 BASELINE_DAYS = 7
 MIN_BASELINE_ROWS = 3
 SPIKE_FACTOR = 2
 
+BANDS_PER_DOUBLING = 2
+MIN_DRIFT_ROWS = 500
+DRIFT_SHARE = 0.1
+
 
 def signal_alerts(
     daily: DataFrame, day: str, limits: Mapping[str, float], spike_signals: Sequence[str]
@@ -37,3 +42,33 @@ def signal_alerts(
         .selectExpr("*", f"coalesce({fixed}, {moving}) AS threshold")
         .selectExpr("*", "coalesce(signal_value > threshold, FALSE) AS alert")
     )
+
+
+def daily_drift(df: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
+    """How far each day's finite values of each column have shifted from the week before.
+
+    Values fall into bands on a logarithmic scale. ``moved_share`` is the share of the day's rows
+    that would have to change bands to look like that week, and null if the week has no rows.
+    This notices a change of unit or tariff that stays inside every range check. Small days
+    differ by chance, so they never count as ``drifted``.
+    """
+    band = f"sign(value) * ceil({BANDS_PER_DOUBLING} * log2(1 + abs(value)))"
+    bands = (
+        df.unpivot(day, list(columns), "column_name", "value")
+        .filter(f"{day} IS NOT NULL AND {is_finite('value')}")
+        .groupBy(day, "column_name", *named(band=band))
+        .count()
+        .selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS age")
+        .groupBy(*named(**{day: f"{day} + age"}), "column_name", "band")
+        .agg(*named(own="sum(if(age = 0, count, 0))", earlier="sum(if(age > 0, count, 0))"))
+    )
+    all_bands = f"OVER (PARTITION BY {day}, column_name)"
+    own, earlier = (f"try_divide({rows}, sum({rows}) {all_bands})" for rows in ("own", "earlier"))
+    is_large = f"least(total_rows, baseline_rows) >= {MIN_DRIFT_ROWS}"
+    return (
+        bands.selectExpr("*", f"abs({own} - {earlier}) / 2 AS gap")
+        .groupBy(day, "column_name")
+        .agg(*named(total_rows="sum(own)", baseline_rows="sum(earlier)", moved_share="sum(gap)"))
+        .filter("total_rows > 0")
+        .selectExpr("*", f"{is_large} AND moved_share > {literal(DRIFT_SHARE)} AS drifted")
+    )

@@ -17,8 +17,8 @@ from plumbline.operators.reports import (
     labelled_details,
     sort_order,
 )
-from plumbline.session import cut_lineage, in_parallel
-from plumbline.sources.tables import replace_table
+from plumbline.session import in_parallel
+from plumbline.sources.tables import replace_table, snapshot
 
 HEADLINE_COLUMNS = ("total_incidents", "critical_incidents", "avg_confidence", "last_run")
 
@@ -42,14 +42,14 @@ def write_report(
     By default the report shows the last thirty days with every severity and check type selected.
     The incidents are read once, so all panels agree even while runs append more.
     """
-    snapshot = cut_lineage(incidents)
+    everything = snapshot(incidents)
     if selection is None:
-        has_types = not snapshot.filter("check_type IS NOT NULL").isEmpty()
+        has_types = not everything.filter("check_type IS NOT NULL").isEmpty()
         selection = IncidentFilter.recent(today, typed_only=has_types)
-    shown = snapshot.filter(selection.condition)
+    shown = everything.filter(selection.condition)
     panels = {
         "headline": lambda: headline_figures(shown).select(*HEADLINE_COLUMNS),
-        "check_types": lambda: check_type_options(snapshot),
+        "check_types": lambda: check_type_options(everything),
         "grid": lambda: dense_grid(shown, today),
         "table": lambda: display_table(shown.orderBy(*sort_order("time", descending=True))),
         "details": lambda: labelled_details(shown),

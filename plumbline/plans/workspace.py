@@ -20,6 +20,8 @@ DIAGNOSIS: Schema = {
     "error_output": "string",
 }
 
+DELIVERY: Schema = {"incident_id": "string", "error": "string"}
+
 
 class Workspace:
     """Each run replaces the data and the check results; the stores only grow.
@@ -27,6 +29,7 @@ class Workspace:
     ``diagnoses`` holds every incident together with the evidence it was diagnosed on. It is
     written first, and the incident table, the log and the outbox are all filled from it.
     ``receipts`` is written last and lists the incidents that have reached all three.
+    ``deliveries`` records each attempt to send a message of the outbox.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,3 +43,4 @@ class Workspace:
         self.log = IncidentLog(spark, f"{folder}/incident_log")
         self.outbox = AppendOnlyTable(spark, f"{folder}/outbox", ALERT)
         self.receipts = AppendOnlyTable(spark, f"{folder}/receipts", {"incident_id": "string"})
+        self.deliveries = Journal(spark, f"{folder}/deliveries", DELIVERY)

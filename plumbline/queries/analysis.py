@@ -17,6 +17,7 @@ from plumbline.operators.profiling import (
     profile_columns,
 )
 from plumbline.operators.severity import learn_severity
+from plumbline.operators.signals import daily_drift
 from plumbline.operators.suites import BETWEEN
 from plumbline.queries.inputs import dated_trips, delivered_trips, staged_trips, table
 from plumbline.trips.checks import STAGED_SUITE
@@ -55,6 +56,12 @@ def null_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_rate_shifts(trips, "fare_amount", "pulocationid", RAW_PICKUP_DATE)
 
 
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how far fares, distances and totals have shifted from the week before."""
+    measures = ("fare_amount", "trip_distance", "total_amount")
+    return daily_drift(dated_trips(spark, data_dir), TRIP_DATE, measures)
+
+
 def fare_bounds_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed fare range for each pickup zone, with its outliers trimmed away."""
     bounds = propose_bounds(staged_trips(spark, data_dir), "pickup_location_id", "fare_amount")

@@ -1,6 +1,6 @@
 """The results of the profiling queries, stated for DuckDB."""
 
-from plumbline.queries.inputs_sql import RANGE_VERDICTS
+from plumbline.queries.inputs_sql import RANGE_VERDICTS, STAGED
 from plumbline.trips.schema import RAW_TRIP, TRIP_KEY
 
 
@@ -55,3 +55,23 @@ SELECT * EXCLUDE (score), nulls_before / rows_before AS rate_before,
 FROM splits WHERE score > 0
 QUALIFY row_number() OVER (PARTITION BY pulocationid ORDER BY score DESC, shift_date) = 1
 """
+
+DISTRIBUTION_DRIFT = f"""
+WITH banded AS (
+    SELECT pickup_datetime::DATE AS day, column_name,
+           (sign(value) * ceil(2 * log2(1 + abs(value))))::INT AS band
+    FROM {STAGED} UNPIVOT (value FOR column_name IN (fare_amount, trip_distance, total_amount))
+    WHERE isfinite(value)
+), bands AS (
+    SELECT trip_date, column_name, count(*) FILTER (day = trip_date) AS own,
+           count(*) FILTER (day < trip_date) AS earlier,
+           sum(own) OVER days::BIGINT AS total_rows, sum(earlier) OVER days::BIGINT AS baseline_rows
+    FROM (SELECT DISTINCT day AS trip_date FROM banded)
+    JOIN banded ON trip_date - day BETWEEN 0 AND 7
+    GROUP BY trip_date, column_name, band WINDOW days AS (PARTITION BY trip_date, column_name)
+)
+SELECT trip_date, column_name, total_rows, baseline_rows,
+       sum(abs(own / total_rows - earlier / nullif(baseline_rows, 0))) / 2 AS moved_share,
+       total_rows >= 500 AND baseline_rows >= 500 AND moved_share > 0.1 AS drifted
+FROM bands WHERE total_rows > 0 GROUP BY trip_date, column_name, total_rows, baseline_rows
+"""

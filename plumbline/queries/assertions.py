@@ -12,6 +12,7 @@ from plumbline.operators.assertions import (
     offending_value_counts,
     offending_values,
     positive,
+    refers_to,
     repeated_records,
     repeated_values,
     sql_test,
@@ -98,6 +99,12 @@ def assert_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def assert_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown failures that recorded model calls refer to, with the number of such calls."""
+    assertion = refers_to("failure_id", table(spark, data_dir, "check_failures"), "failure_id")
+    return assertion.violations(table(spark, data_dir, "model_replies"), assertion.column)
+
+
 def custom_sql_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One SQL test, written once and applied to six columns of four tables."""
 

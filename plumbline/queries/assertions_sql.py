@@ -76,6 +76,11 @@ SELECT trip_id, fare_amount, tpep_pickup_datetime AS pickup_datetime,
 FROM taxi_trips WHERE fare_amount <= 0
 """
 
+ASSERT_RELATIONSHIP = """
+SELECT failure_id, count(*) AS n_records FROM model_replies
+WHERE failure_id NOT IN (SELECT failure_id FROM check_failures) GROUP BY failure_id
+"""
+
 CUSTOM_SQL_CHECK = _UNION.join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows,
         count(*) FILTER ({column} <= 0) AS bad_rows, bad_rows = 0 AS success FROM {table}"""

@@ -10,6 +10,7 @@ from plumbline.operators.alerts import alert_messages
 from plumbline.operators.diagnosis import diagnose, parse_replies
 from plumbline.operators.frames import spread
 from plumbline.operators.incidents import incident_records
+from plumbline.operators.retries import retry_queue
 from plumbline.plans.failure_handling import (
     Handling,
     diagnose_failures,
@@ -17,7 +18,7 @@ from plumbline.plans.failure_handling import (
     identify_reports,
 )
 from plumbline.plans.workspace import Workspace
-from plumbline.queries.inputs import RUN, model_catalogue, table
+from plumbline.queries.inputs import RUN, model_catalogue, reported_failures, table
 from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT
 from plumbline.session import shared_folder
 from plumbline.sources.model_clients import HostedClient, ReplayClient
@@ -70,6 +71,12 @@ def diagnose_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnoses.select("failure_id", "call_status", "outcome", *DIAGNOSIS_FIELDS)
 
 
+def diagnosis_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures that have only a stand-in diagnosis, and when to ask about each again."""
+    calls = table(spark, data_dir, "model_replies")
+    return retry_queue(reported_failures(spark, data_dir), calls, RUN.clock)
+
+
 def incident_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that the backlog would add, for a look before anybody is alerted."""
     return incident_records(_diagnose_backlog(spark, data_dir, replaying(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The results of the diagnosis queries, stated for DuckDB."""
 
-from plumbline.queries.inputs_sql import is_object, stripped
+from plumbline.queries.inputs_sql import CLOCK, is_object, stripped
 
 _UNFENCED = r"""coalesce(array_to_string(
     [line FOR line IN regexp_split_to_array(bare, '\r\n|\r|\n') IF line NOT LIKE '```%'],
@@ -58,3 +58,15 @@ SELECT * EXCLUDE (attempt) FROM (
 ) SEMI JOIN check_failures USING (failure_id)
 QUALIFY attempt = max(attempt) OVER (PARTITION BY failure_id)
 """
+
+DIAGNOSIS_RETRY_QUEUE = f"""
+SELECT DISTINCT failure_id, outcome, coalesce(attempt + 1, 1) AS next_attempt,
+       coalesce(replied_at + to_minutes(least(2 ** (attempt - 1), 60)::INT), reported_at)
+           AS retry_at,
+       CASE WHEN call_status IN ('no_credentials', 'auth_error') THEN 'blocked'
+            WHEN retry_at > {CLOCK} THEN 'waiting' ELSE 'due' END AS state
+FROM ({DIAGNOSE_BATCH}) JOIN check_failures USING (failure_id)
+LEFT JOIN (FROM model_replies QUALIFY attempt = max(attempt) OVER (PARTITION BY failure_id))
+     USING (failure_id)
+WHERE outcome <> 'diagnosed'
+"""

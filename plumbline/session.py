@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Staging relies on a cast failing when a value does not fit its type.
     "spark.sql.ansi.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.

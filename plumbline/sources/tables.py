@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from plumbline.functions.sql import ddl
 from plumbline.operators.frames import empty_frame
 from plumbline.records import Schema
+from plumbline.session import shared_folder
 from plumbline.sources.files import claim, exists
 
 DAY_WRITERS = 32
@@ -32,6 +33,13 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, for wide rows: later readers skip the columns and files they can."""
+    path = shared_folder(df.sparkSession, "snapshot")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions for which ``df`` has rows, and leave all others as they are."""
     claim(df.sparkSession, path)

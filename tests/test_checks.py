@@ -183,6 +183,7 @@ def test_assertions_let_nulls_and_nan_pass(spark):
         assertions.expression_is_true("v", "> 1"),
         assertions.positive("v"),
         assertions.sql_test("small", "SELECT * FROM {table} WHERE {column} = 7")("v"),
+        assertions.refers_to("v", spark.range(2, 8), "id"),
     ]
     results = assertions.evaluate_assertions(column(spark, 1, 1, 6, 7, None, None, NAN), tests)
     assert rows(results, "check_no", "check_name", "bad_rows", "failure_rate", "success") == [
@@ -192,9 +193,10 @@ def test_assertions_let_nulls_and_nan_pass(spark):
         (4, "expression_is_true", 2, 0.285714, False),
         (5, "positive_v", 0, 0.0, True),
         (6, "small", 1, 0.142857, False),
+        (7, "refers_to", 3, 0.428571, False),
     ]
     on_nothing = assertions.evaluate_assertions(column(spark), tests)
-    assert rows(on_nothing, "total_rows", "failure_rate", "success") == [(0, None, True)] * 6
+    assert rows(on_nothing, "total_rows", "failure_rate", "success") == [(0, None, True)] * 7
 
 
 def test_violations_are_listed(five):

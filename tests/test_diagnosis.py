@@ -9,11 +9,16 @@ import pytest
 from plumbline.operators.alerts import alert_messages
 from plumbline.operators.diagnosis import ask_model, diagnose, parse_replies, with_recorded_reply
 from plumbline.operators.incidents import incident_id, incident_records
+from plumbline.operators.retries import retry_queue
+from plumbline.plans.alert_delivery import deliver_alerts
+from plumbline.plans.workspace import Workspace
 from plumbline.queries import diagnosis as queries
 from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT
 from plumbline.sources.model_clients import HostedClient, ModelRequest, ReplayClient, call_model
-from tests.support import by_key, failures, frame, incidents, records, rows
+from plumbline.sources.webhooks import Webhook
+from tests.support import at, by_key, failures, frame, incidents, records, rows
 
+CALL = "failure_id bigint, attempt int, call_status string, reply_text string"
 ANSWER = dict(zip(DIAGNOSIS_FIELDS, ("cause", "high", "fix", "critical", False)))
 VALID = json.dumps(ANSWER)
 DEFAULTS = ("Unknown root cause.", "low", "No fix suggested.", "warning", True)
@@ -100,8 +105,7 @@ def test_a_client_error_affects_only_its_own_failure(spark):
 def test_a_replay_takes_the_last_attempt_even_if_an_earlier_was_better(spark):
     recorded = [(1, 1, "ok", VALID), (1, 2, "rate_limited", None), (9, 1, "ok", VALID)]
     recorded += [(2, 1, "ok", VALID)] * 2
-    schema = "failure_id bigint, attempt int, call_status string, reply_text string"
-    joined = with_recorded_reply(failures(spark, {}, {}, {}), frame(spark, schema, recorded))
+    joined = with_recorded_reply(failures(spark, {}, {}, {}), frame(spark, CALL, recorded))
     outcomes = diagnose(ask_model(joined.selectExpr("*", "'' AS prompt"), ReplayClient()))
     assert rows(outcomes, "failure_id", "outcome") == [
         (1, "rate_limited"),
@@ -195,3 +199,39 @@ def test_the_outbox_gets_valid_json_for_every_incident(spark, medium_tables):
     causes = by_key(stored, "incident_id", r"'*Root Cause:*\n' || coalesce(root_cause, '')")
     shown = {key: json.loads(text)["blocks"][4]["text"]["text"] for key, text in payloads.items()}
     assert shown == causes
+
+
+def test_only_the_messages_that_failed_are_sent_again(spark, tmp_path):
+    def refuse_the_second(payload):
+        if "`i2`" in payload:
+            raise HTTPError("https://example.com/made-up-secret", 503, "down", None, None)
+
+    workspace = Workspace(spark, str(tmp_path))
+    workspace.outbox.append(alert_messages(incidents(spark, {}, {})))
+    first = deliver_alerts(workspace, refuse_the_second, concurrent_calls=2)
+    assert rows(first) == [("i1", None), ("i2", "HTTPError 503")]
+    assert rows(deliver_alerts(workspace, json.loads)) == [("i2", None)]
+    assert rows(deliver_alerts(workspace, json.loads)) == []
+
+
+def test_a_webhook_posts_the_payload_as_it_is(monkeypatch):
+    sent = []
+    webhook = Webhook(open_url=lambda call, timeout: sent.append(call) or io.StringIO())
+    monkeypatch.setenv(webhook.url_variable, "https://example.com/made-up-secret")
+    webhook('{"blocks":["—"]}')
+    assert [(call.get_method(), call.data.decode()) for call in sent] == [
+        ("POST", '{"blocks":["—"]}')
+    ]
+
+
+def test_retries_back_off_and_leave_bad_keys_to_a_person(spark):
+    noon = at("2024-01-30T12:00")
+    recorded = [(1, 1, "ok"), (2, 3, "rate_limited"), (3, 40, "status_error"), (4, 1, "auth_error")]
+    schema = f"{CALL}, replied_at timestamp"
+    last = frame(spark, schema, [(*call, VALID, noon) for call in recorded])
+    assert rows(retry_queue(failures(spark, *[{}] * 5), last, at("2024-01-30T12:04"))) == [
+        (2, "rate_limited", 4, at("2024-01-30T12:04"), "due"),
+        (3, "unavailable", 41, at("2024-01-30T13:00"), "waiting"),
+        (4, "unavailable", 2, at("2024-01-30T12:01"), "blocked"),
+        (5, "unavailable", 1, at("2024-01-30T06:00"), "due"),
+    ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import ArithmeticException, PySparkException
 
 from plumbline.operators import percentiles
-from plumbline.operators.signals import signal_alerts
+from plumbline.operators.signals import daily_drift, signal_alerts
 from plumbline.operators.staging import (
     Field,
     MissingColumnsError,
@@ -204,3 +204,15 @@ def test_spikes_are_judged_by_the_median_of_the_week_before(spark):
         ("p", 11, None, False),
     ]
     assert [day for name, day, _, alert in found if name == "r" and alert] == [5, 11]
+
+
+def test_a_change_of_unit_is_drift(spark):
+    days = spark.range(3000).selectExpr(
+        "date_add(DATE '2024-01-01', int(id DIV 1000)) AS d",
+        "(1 + id % 10) * if(id < 2500, 1D, 100D) AS v",
+    )
+    assert rows(daily_drift(days, "d", ["v"]), "day(d)", "moved_share", "drifted") == [
+        (1, None, False),
+        (2, 0.0, False),
+        (3, pytest.approx(0.5), True),
+    ]
