@@ -16,8 +16,6 @@ ASSERTION = "assertion"
 EXPECTATION = "expectation"
 STEP = "step"
 
-ERROR_TAIL_LENGTH = 3000
-
 FAILURE: Schema = {
     "table_name": "string",
     "check_type": "string",
@@ -55,12 +53,9 @@ def failed_checks(
 
 
 def broken_steps(spark: SparkSession, errors: Mapping[str, str]) -> DataFrame:
-    """A ``FAILURE`` record for each named step that raised, with the end of its error."""
+    """A ``FAILURE`` record for each named step that raised, with its error."""
     common = {"check_type": STEP, "column_name": UNKNOWN, "failure_rate": 1.0}
-    records = (
-        {**common, "check_name": step, "error_output": error[-ERROR_TAIL_LENGTH:]}
-        for step, error in errors.items()
-    )
+    records = (dict(common, check_name=step, error_output=error) for step, error in errors.items())
     return constant_rows(spark, (tuple(map(record.get, FAILURE)) for record in records), FAILURE)
 
 

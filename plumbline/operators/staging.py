@@ -70,16 +70,21 @@ def stamp(df: DataFrame, column: str, clock: datetime) -> DataFrame:
     return with_columns(df, **{column: literal(clock)})
 
 
+def missing_columns(raw: DataFrame, fields: Sequence[Field]) -> list[str]:
+    """The source columns that a delivery lacks. Names match in any case."""
+    delivered = {name.lower() for name in raw.columns}
+    return [field.source for field in fields if field.source.lower() not in delivered]
+
+
 def conversions(raw: DataFrame, fields: Sequence[Field]) -> dict[str, str]:
     """The expression for each staged column.
 
     A fraction becomes the nearest integer, a half the even one, where a plain cast would cut it
-    off. Source names match in any case, and a missing one raises ``MissingColumnsError``.
+    off. A missing source column raises ``MissingColumnsError``.
     """
-    source_types = {column.name.lower(): column.dataType for column in raw.schema}
-    missing = [field.source for field in fields if field.source.lower() not in source_types]
-    if missing:
+    if missing := missing_columns(raw, fields):
         raise MissingColumnsError(f"The source lacks these columns: {', '.join(missing)}.")
+    source_types = {column.name.lower(): column.dataType for column in raw.schema}
 
     def convert(field: Field) -> str:
         value = quote(field.source)

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import logging
 import traceback
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.feed import Feed
 from plumbline.functions.sql import literal
-from plumbline.operators.assertions import evaluate_assertions
 from plumbline.operators.expectations import evaluate_suites
 from plumbline.operators.failures import (
     ASSERTION,
-    ERROR_TAIL_LENGTH,
     EXPECTATION,
     STEP,
     CheckedTable,
@@ -27,18 +25,19 @@ from plumbline.operators.failures import (
 )
 from plumbline.operators.frames import constant_rows, union_all, with_columns
 from plumbline.operators.incidents import incident_id
-from plumbline.operators.staging import stage, stamp
+from plumbline.operators.staging import missing_columns, stage
 from plumbline.plans.failure_handling import Handling, handle_failures
+from plumbline.plans.layers import MART, STAGED, assert_layers, publish_layers
 from plumbline.plans.workspace import Workspace
 from plumbline.records import Run, Schema
-from plumbline.session import cut_lineage, in_parallel
+from plumbline.session import SPARK_ERRORS, cut_lineage, in_parallel
 from plumbline.sources.deliveries import SourceMode, load_delivery
-from plumbline.sources.tables import publish_table, publish_view, replace_table
+from plumbline.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
-STAGED = "staged"
-MART = "mart"
+STEP_NAMES = ("ingest", "transform", "assertions", "expectations", "handle_failures")
+ERROR_LENGTH = 3000
 
 _CHECK_IDENTITY = ("run_id", "table_name", "check_type", "check_no", "check_name", "column_name")
 _STEP: Schema = {
@@ -49,21 +48,12 @@ _STEP: Schema = {
 }
 
 
-@dataclass(frozen=True)
-class Layers:
-    """The two tables that a run builds from its raw rows."""
-
-    staged: DataFrame
-    mart: DataFrame
-
-
-@dataclass(frozen=True)
+@dataclass
 class Step:
-    """How a step ended: ok with its ``result``, failed with the end of its error, or skipped."""
+    """How a step ended: ok, failed with the end of its error, or skipped."""
 
     name: str
     outcome: str = "skipped"
-    result: Any = None
     rows_written: int | None = None
     error_output: str | None = None
 
@@ -83,11 +73,10 @@ class RunReport:
 
     def step_outcomes(self) -> DataFrame:
         """One row per step, with the stored incident of each step that broke."""
-        rows = [(s.name, s.outcome, s.rows_written, s.error_output) for s in self.steps.values()]
         incident = ("check_name", "check_type", "column_name", "failure_rate")
         broken = self.incidents.filter(f"check_type = '{STEP}'")
         return (
-            constant_rows(self.workspace.spark, rows, _STEP)
+            constant_rows(self.workspace.spark, map(astuple, self.steps.values()), _STEP)
             .join(broken.selectExpr("check_name AS step_name", *incident), "step_name", "left")
             .select("step_name", "outcome", "rows_written", *incident, "error_output")
         )
@@ -105,114 +94,93 @@ def run_daily(
     """Monitor one delivery, writing into ``folder``. Run it again to restart it.
 
     A failed check stops nothing. A step that breaks becomes an incident like any failed check,
-    and the steps that need its result are skipped. Only the assertions are attempted regardless,
-    because missing tables are a finding of their own.
+    and the steps that need its result are skipped. Only the assertions are attempted after a
+    broken transform, because missing tables are a finding of their own.
     """
-    workspace = Workspace(spark, folder)
-    ingest = _attempt(
-        "ingest", lambda: load_delivery(spark, source, workspace.raw_path, run, mode, feed.row_key)
-    )
-    transform, assertions, expectations = map(Step, ("transform", "assertions", "expectations"))
-    if load := ingest.result:
-        ingest = replace(ingest, rows_written=load.row_count)
-        transform = _attempt(
-            "transform", lambda: publish_layers(load.rows, feed, run, workspace.mart_path)
+    daily = _DailyRun(Workspace(spark, folder), feed, run)
+    if (raw := daily.ingest(source, mode)) is not None:
+        in_parallel(spark, lambda: daily.transform_and_assert(raw), lambda: daily.expect(raw))
+    incidents = daily.handle_failures(handling)
+    return RunReport(daily.workspace, daily.steps, incidents)
+
+
+class _DailyRun:
+    """The steps of one run, and what they have found so far."""
+
+    def __init__(self, workspace: Workspace, feed: Feed, run: Run):
+        self.workspace, self.feed, self.run = workspace, feed, run
+        self.steps = {name: Step(name) for name in STEP_NAMES}
+        self._failed_checks: list[DataFrame] = []
+        self._tables: list[CheckedTable] = []
+
+    def ingest(self, source: str, mode: SourceMode) -> DataFrame | None:
+        spark, raw_path = self.workspace.spark, self.workspace.raw_path
+        with self._attempt("ingest") as step:
+            load = load_delivery(spark, source, raw_path, self.run, mode, self.feed.row_key)
+            step.rows_written = load.row_count
+            return load.rows
+        return None
+
+    def transform_and_assert(self, raw: DataFrame) -> None:
+        feed, layers = self.feed, None
+        with self._attempt("transform"):
+            layers = publish_layers(raw, feed, self.run, self.workspace.mart_path)
+            self._tables.append(CheckedTable(MART, layers.mart, feed.mart_key))
+        with self._attempt("assertions"):
+            if layers is None:
+                raise LookupError(f"This run has no {feed.staged_view} and no {feed.mart_table}.")
+            results = assert_layers(layers, feed)
+            stored = replace_table(results, self.workspace.assertion_results_path)
+            self._failed_checks.append(failed_checks(stored, ASSERTION))
+
+    def expect(self, raw: DataFrame) -> None:
+        feed = self.feed
+        if missing_columns(raw, feed.staging.fields):
+            return
+        with self._attempt("expectations"):
+            staged = stage(raw, feed.staging, self.run.clock)
+            self._tables.append(CheckedTable(STAGED, staged, feed.row_key))
+            results = evaluate_suites(staged, feed.suite, types=feed.expectation_types)
+            stored = replace_table(results, self.workspace.expectation_results_path)
+            self._failed_checks.append(failed_checks(stored, EXPECTATION, STAGED))
+
+    def handle_failures(self, handling: Handling) -> DataFrame:
+        """No later step could report an error here, so it ends the run and asks for a restart."""
+        run_id = literal(self.run.run_id)
+        failures = with_columns(
+            with_defaults(with_columns(self._failures_with_samples(), run_id=run_id)),
+            incident_id=incident_id(*_CHECK_IDENTITY),
+            created_at=literal(self.run.clock),
+            failure_id="bigint(NULL)",
         )
-        assertions, expectations = _check(transform.result, feed, workspace)
-
-    steps = [ingest, transform, assertions, expectations]
-    failures = _collect_failures(spark, feed, run, *steps)
-    handle_failures(failures, workspace, run.clock, handling)
-    steps.append(Step("handle_failures", "ok", failures, rows_written=failures.count()))
-
-    of_this_run = workspace.incidents.read().filter(f"run_id = {literal(run.run_id)}")
-    incidents = of_this_run.join(failures.select("incident_id"), "incident_id", "left_semi")
-    return RunReport(workspace, {step.name: step for step in steps}, incidents)
-
-
-def build_layers(raw: DataFrame, feed: Feed, run: Run) -> Layers:
-    """The staged rows and the mart of a stamped load."""
-    staged = stage(raw, feed.staging, run.clock)
-    return Layers(staged, stamp(feed.build_mart(raw), "updated_at", run.clock))
-
-
-def publish_layers(raw: DataFrame, feed: Feed, run: Run, mart_path: str) -> Layers:
-    """Rebuild the mart table and publish it and the staged view by name; on an error, neither."""
-    layers = build_layers(raw, feed, run)
-    mart = publish_table(layers.mart, feed.mart_table, mart_path)
-    return Layers(publish_view(layers.staged, feed.staged_view), mart)
-
-
-def assert_layers(layers: Layers, feed: Feed) -> DataFrame:
-    """The results of the feed's assertions on both tables, told apart by ``table_name``."""
-    results = {
-        STAGED: evaluate_assertions(layers.staged, feed.staged_assertions),
-        MART: evaluate_assertions(layers.mart, feed.mart_assertions),
-    }
-    return union_all(df.selectExpr(f"'{name}' AS table_name", "*") for name, df in results.items())
-
-
-def _attempt(name: str, work: Callable[[], Any]) -> Step:
-    try:
-        return Step(name, "ok", work())
-    except Exception as error:
-        log.error("Step %s failed: %s", name, error)
-        return Step(name, "failed", error_output=traceback.format_exc()[-ERROR_TAIL_LENGTH:])
-
-
-def _check(layers: Layers | None, feed: Feed, workspace: Workspace) -> list[Step]:
-    """Evaluate assertions and expectations side by side, and store the results of both."""
-
-    def run_assertions() -> DataFrame:
-        if layers is None:
-            raise LookupError(f"This run built neither {feed.staged_view} nor {feed.mart_table}.")
-        return replace_table(assert_layers(layers, feed), workspace.assertion_results_path)
-
-    def run_expectations() -> DataFrame:
-        results = evaluate_suites(layers.staged, feed.suite, types=feed.expectation_types)
-        return replace_table(results, workspace.expectation_results_path)
-
-    return in_parallel(
-        workspace.spark,
-        lambda: _attempt("assertions", run_assertions),
-        lambda: _attempt("expectations", run_expectations) if layers else Step("expectations"),
-    )
-
-
-def _collect_failures(
-    spark: SparkSession,
-    feed: Feed,
-    run: Run,
-    ingest: Step,
-    transform: Step,
-    assertions: Step,
-    expectations: Step,
-) -> DataFrame:
-    """The run's broken steps and failed checks, each with its samples and its incident's id."""
-    steps = (ingest, transform, assertions, expectations)
-    errors = {step.name: step.error_output for step in steps if step.outcome == "failed"}
-    found = [broken_steps(spark, errors)]
-    if assertions.outcome == "ok":
-        found.append(failed_checks(assertions.result, ASSERTION))
-    if expectations.outcome == "ok":
-        found.append(failed_checks(expectations.result, EXPECTATION, STAGED))
-    failures = with_columns(union_all(found), run_id=literal(run.run_id))
-    return with_columns(
-        with_defaults(_add_samples(failures, transform.result, feed)),
-        incident_id=incident_id(*_CHECK_IDENTITY),
-        created_at=literal(run.clock),
-        failure_id="bigint(NULL)",
-    )
-
-
-def _add_samples(failures: DataFrame, layers: Layers | None, feed: Feed) -> DataFrame:
-    """Samples read columns that no check has touched. If that breaks, the failures go without."""
-    if layers:
-        tables = [
-            CheckedTable(STAGED, layers.staged, feed.row_key),
-            CheckedTable(MART, layers.mart, feed.mart_key),
-        ]
-        sampling = _attempt("samples", lambda: cut_lineage(with_samples(failures, tables)))
-        if sampling.outcome == "ok":
-            return sampling.result
-    return with_samples(failures, tables=[])
+        handle_failures(failures, self.workspace, self.run.clock, handling)
+        self.steps["handle_failures"] = Step("handle_failures", "ok", failures.count())
+        return self.workspace.incidents.matching(failures).filter(f"run_id = {run_id}")
+
+    def _failures_with_samples(self) -> DataFrame:
+        """Samples read columns that no check has touched. If that breaks, failures go without."""
+        errors = {name: step.error_output for name, step in self.steps.items() if step.error_output}
+        failures = union_all([broken_steps(self.workspace.spark, errors), *self._failed_checks])
+        try:
+            return cut_lineage(with_samples(failures, self._tables))
+        except SPARK_ERRORS as error:
+            log.error("Could not take samples: %s", _describe(error))
+            return with_samples(failures, tables=[])
+
+    @contextmanager
+    def _attempt(self, name: str) -> Iterator[Step]:
+        """Record how the enclosed step ends, and keep its error from ending the run."""
+        step = self.steps[name]
+        try:
+            yield step
+        except Exception as error:
+            step.outcome, step.error_output = "failed", _describe(error)
+            log.error("Step %s failed: %s", name, step.error_output)
+        else:
+            step.outcome = "ok"
+
+
+def _describe(error: Exception) -> str:
+    """The end of an error's trace, without the JVM's frames, which would crowd out its message."""
+    lines = "".join(traceback.format_exception(error)).splitlines()
+    return "\n".join(line for line in lines if not line.startswith("\t"))[-ERROR_LENGTH:]

@@ -19,7 +19,7 @@ from plumbline.operators.assertions import (
 )
 from plumbline.operators.failures import ASSERTION, EXPECTATION, failed_checks, ordered_failures
 from plumbline.operators.frames import union_all
-from plumbline.plans.daily_run import assert_layers, build_layers
+from plumbline.plans.layers import assert_layers, build_layers
 from plumbline.queries.expectations import run_suite
 from plumbline.queries.inputs import RUN, delivered_trips, raw_trips, staged_trips, table
 from plumbline.trips import TRIPS

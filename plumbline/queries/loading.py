@@ -14,7 +14,7 @@ from plumbline.operators.staging import (
     stage,
     stamp,
 )
-from plumbline.plans.daily_run import publish_layers
+from plumbline.plans.layers import publish_layers
 from plumbline.queries.inputs import RUN, delivered_trips, raw_trips, staged_trips, table_path
 from plumbline.session import shared_folder
 from plumbline.sources.deliveries import SourceMode, load_delivery, probe_sources

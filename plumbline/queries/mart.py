@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.sql import literal
 from plumbline.operators.signals import signal_alerts
-from plumbline.plans.daily_run import publish_layers
 from plumbline.plans.incremental_mart import IncrementalMart
+from plumbline.plans.layers import publish_layers
 from plumbline.queries.inputs import RUN, delivered_trips, raw_trips, staged_trips
 from plumbline.session import cut_lineage, shared_folder
 from plumbline.trips import TRIPS

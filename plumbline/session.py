@@ -9,11 +9,16 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+"""What a failed Spark action raises."""
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +31,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM's own Unicode case mapping spares each executor seconds of table building.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # One run generates more classes than the default cache holds for the next batch or rerun.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _folder_lock = threading.Lock()

@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.frames import constant_rows, with_columns
 from plumbline.operators.staging import stamp_load
 from plumbline.records import Run, Schema
+from plumbline.session import SPARK_ERRORS
 from plumbline.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -50,7 +49,7 @@ def probe_sources(spark: SparkSession, locations: Mapping[str, str]) -> DataFram
     def probe(location: str) -> tuple[bool, int, str | None]:
         try:
             return True, spark.read.parquet(location).count(), None
-        except (PySparkException, Py4JJavaError) as error:
+        except SPARK_ERRORS as error:
             log.warning("Cannot read %s: %s", location, error)
             return False, 0, f"{type(error).__name__}: {error}"
 

@@ -137,6 +137,12 @@ def test_a_missing_delivery_ends_as_an_incident(monitor):
     assert rows(report.incidents, "check_name") == [("ingest",)]
 
 
+def test_a_value_that_cannot_be_staged_is_named_in_the_error(monitor):
+    report = monitor((1, "roof", 1e30))
+    assert outcomes(report) == ["ok", "ok", "failed", "failed", "ok"]
+    assert "1.0E30" in report.steps["expectations"].error_output
+
+
 def test_an_unreadable_sample_loses_no_incident(monitor):
     on_ids = replace(SENSORS, staged_assertions=[assertions.positive("id")], suite=Suite.of("none"))
     report = monitor((0, "roof", 1e30), feed=on_ids)
