@@ -19,7 +19,7 @@ from plumbline.operators.joins import absent_from
 from plumbline.operators.log_lines import format_lines, read_entries
 from plumbline.records import INCIDENT, Schema
 from plumbline.sources.files import exists, make_folder
-from plumbline.sources.tables import file_stream, read_or_empty
+from plumbline.sources.tables import appending, file_stream, read_or_empty
 
 _LINES: Schema = {"line_text": "string"}
 _MONTH = "created_month"
@@ -43,7 +43,7 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as they are, creating the store if need be. Stored files never change."""
-        rows.selectExpr(*self.schema).write.mode("append").parquet(self.path)
+        appending(rows.selectExpr(*self.schema)).parquet(self.path)
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose incident is not stored."""
@@ -86,7 +86,7 @@ class IncidentTable(AppendOnlyTable):
     def append(self, rows: DataFrame) -> None:
         month = {_MONTH: f"trunc({utc_date('created_at')}, 'month')"}
         dated = with_columns(rows.selectExpr(*INCIDENT), **month)
-        dated.write.mode("append").partitionBy(_MONTH).parquet(self.path)
+        appending(dated).partitionBy(_MONTH).parquet(self.path)
 
 
 class IncidentLog(AppendOnlyTable):
@@ -110,4 +110,4 @@ class IncidentLog(AppendOnlyTable):
         return read_entries(self.lines())
 
     def append(self, rows: DataFrame) -> None:
-        format_lines(rows).write.mode("append").text(self.path)
+        appending(format_lines(rows)).text(self.path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from plumbline.functions.sql import ddl
@@ -53,10 +53,19 @@ def replace_days(df: DataFrame, path: str, day: str) -> None:
     replace_partitions(df.repartition(min(cores, DAY_WRITERS), day), path, day)
 
 
+def appending(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds rows to a table, for jobs that skip what is there when they restart.
+
+    Each task publishes its own files. By default they would wait in a folder that all appends
+    share, and those of a killed job would surface, as duplicates, with the restarted one's.
+    """
+    return df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+
+
 def append_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Add rows to a table whose partitions may be replaced later."""
     claim(df.sparkSession, path)
-    df.write.mode("append").partitionBy(partition).parquet(path)
+    appending(df).partitionBy(partition).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

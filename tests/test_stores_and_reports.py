@@ -42,6 +42,15 @@ def test_a_store_loses_nothing_and_adds_nothing_twice(spark, tmp_path, configure
     assert rows(store.read(), *INCIDENT) == rows(incidents(spark, AWKWARD, {"failure_rate": None}))
 
 
+@pytest.mark.parametrize("store_type", [IncidentTable, IncidentLog])
+def test_the_leftovers_of_a_killed_append_are_not_published_later(spark, tmp_path, store_type):
+    finished_task = f"{tmp_path}/store/_temporary/0/task_202401300600_0001_m_000000"
+    store_type(spark, finished_task).append(incidents(spark, {}))
+    store = store_type(spark, f"{tmp_path}/store")
+    store.add_missing(incidents(spark, {}))
+    assert rows(store.read(), "incident_id") == [("i1",)]
+
+
 def test_a_log_line_has_all_thirteen_fields(spark, tmp_path):
     log = IncidentLog(spark, f"{tmp_path}/log")
     log.append(incidents(spark, AWKWARD))
