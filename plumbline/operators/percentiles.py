@@ -12,7 +12,7 @@ from plumbline.operators.joins import Lookup
 from plumbline.operators.ranking import pin_order
 
 VALUES_PER_TASK = 1_000_000
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_500
 
 
 def oversized_groups(frequencies: DataFrame, by: str) -> DataFrame:

@@ -62,12 +62,6 @@ def appending(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
 
 
-def append_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Add rows to a table whose partitions may be replaced later."""
-    claim(df.sparkSession, path)
-    appending(df).partitionBy(partition).parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make ``df`` available to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

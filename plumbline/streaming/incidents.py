@@ -18,17 +18,12 @@ from plumbline.plans.failure_handling import Handling, handle_failures, identify
 from plumbline.plans.workspace import Workspace
 from plumbline.records import INCIDENT, LOG_LINE, Schema
 from plumbline.session import cut_lineage, in_parallel
-from plumbline.sources.files import exists
-from plumbline.sources.tables import (
-    append_partitions,
-    read_or_empty,
-    replace_partitions,
-    replace_table,
-)
+from plumbline.sources.files import exists, make_folder
+from plumbline.sources.tables import read_or_empty, replace_partitions, replace_table
 from plumbline.streaming.runner import StreamJob
 
 _ENTRY: Schema = {**INCIDENT, "line_no": "bigint"}
-_BUCKETED_ENTRY: Schema = {**_ENTRY, "bucket": "int"}
+_STORED_ENTRY: Schema = {**_ENTRY, "batch": "bigint"}
 _REJECT: Schema = {"line_no": "bigint", "reason": "string", "line_text": "string"}
 
 
@@ -54,19 +49,17 @@ class LivePanel(StreamJob):
 class LogLoader(StreamJob):
     """Loads a stream of numbered log lines into a table that holds each incident's first line.
 
-    New incidents are appended. Only when an earlier line arrives after a later one is a part of
-    the table rewritten: the one of its ``buckets`` that holds the incident. That number must not
-    change during the life of the table. Bad lines go to a quarantine.
+    The table has a partition for each batch, holding the incidents that it brought first. When an
+    earlier line arrives after a later one, only the partition of that incident is rewritten. Bad
+    lines go to a quarantine.
     """
 
-    buckets: int = 8
-
     def start(self, stream: DataFrame) -> Sequence[StreamingQuery]:
         return self._for_each_batch(parse_lines(stream.select(*LOG_LINE)), self.load_batch)
 
     def read(self) -> DataFrame:
         """One row per incident, with the ``line_no`` it was taken from."""
-        return self._stored().drop("bucket")
+        return self._stored().drop("batch")
 
     def read_quarantine(self) -> DataFrame:
         """The lines that could not be loaded, with their reasons."""
@@ -83,37 +76,34 @@ class LogLoader(StreamJob):
         )
 
     def _merge(self, entries: DataFrame, batch: int) -> None:
-        """Buckets are rebuilt aside before they replace the stored ones.
+        """Corrected partitions are built aside before they replace the stored ones.
 
-        If the job dies while swapping them in, the repeated batch finds the rebuilt buckets and
-        finishes the swap before it looks at the table.
+        If the job dies while swapping them in, the repeated batch finds them and finishes the
+        swap before it looks at the table.
         """
-        table, rebuilt = f"{self.folder}/incidents", f"{self.folder}/rebuilt/{batch}"
-        if exists(self.spark, f"{rebuilt}/_SUCCESS"):
-            replace_partitions(read_or_empty(self.spark, rebuilt, _BUCKETED_ENTRY), table, "bucket")
-
-        stored = self._stored()
-        arrived = with_columns(entries, bucket=f"int(pmod(xxhash64(incident_id), {self.buckets}))")
-        known = stored.selectExpr("incident_id", "line_no AS stored_line_no").join(
-            arrived.select("incident_id"), "incident_id", "left_semi"
-        )
-        winners = cut_lineage(
-            arrived.join(known, "incident_id", "left").filter(
-                "stored_line_no IS NULL OR line_no < stored_line_no"
-            )
-        )
-        displacing = winners.filter("stored_line_no IS NOT NULL")
-        stale_buckets = displacing.selectExpr("collect_set(bucket)").first()[0]
-        in_stale_bucket = is_in("bucket", stale_buckets)
-        winners = winners.select(*_BUCKETED_ENTRY)
-        if stale_buckets:
-            kept = stored.filter(in_stale_bucket).join(displacing, "incident_id", "left_anti")
-            renewed = replace_table(kept.unionByName(winners.filter(in_stale_bucket)), rebuilt)
-            replace_partitions(renewed, table, "bucket")
-        append_partitions(winners.filter(f"NOT {in_stale_bucket}"), table, "bucket")
+        corrections = f"{self.folder}/corrections/{batch}"
+        if exists(self.spark, f"{corrections}/_complete"):
+            self._swap_in(read_or_empty(self.spark, corrections, _STORED_ENTRY))
+
+        stored = self._stored().filter(f"batch < {batch}")
+        places = stored.selectExpr("incident_id", "line_no AS stored_line_no", "batch")
+        known = places.join(entries.select("incident_id"), "incident_id", "left_semi")
+        compared = entries.join(known, "incident_id", "left")
+        winners = cut_lineage(compared.filter("batch IS NULL OR line_no < stored_line_no"))
+
+        earlier = winners.filter("batch IS NOT NULL").select(*_STORED_ENTRY)
+        if outdated := earlier.selectExpr("collect_set(batch)").first()[0]:
+            kept = stored.filter(is_in("batch", outdated)).join(earlier, "incident_id", "left_anti")
+            corrected = replace_table(kept.unionByName(earlier), corrections)
+            make_folder(self.spark, f"{corrections}/_complete")
+            self._swap_in(corrected)
+        self._swap_in(winners.filter("batch IS NULL").selectExpr(*_ENTRY, f"{batch} AS batch"))
 
     def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/incidents", _BUCKETED_ENTRY)
+        return read_or_empty(self.spark, f"{self.folder}/incidents", _STORED_ENTRY)
+
+    def _swap_in(self, partitions: DataFrame) -> None:
+        replace_partitions(partitions, f"{self.folder}/incidents", "batch")
 
 
 @dataclass(frozen=True)

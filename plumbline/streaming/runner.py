@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumbline.functions.sql import ddl
-from plumbline.operators.frames import spread
 from plumbline.records import Schema
-from plumbline.session import shared_folder
+from plumbline.sources.files import exists
 from plumbline.sources.tables import file_stream, replace_table
 
 DEFAULT_INTERVAL = "60 seconds"
 FIRST_DELIVERY_FILES = 100
+SPLIT_FILES = 8
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job that keeps its outputs and its position in ``folder``.
 
     It takes in new data at every ``interval``. With None it works off what is there and stops.
@@ -30,9 +31,9 @@ class StreamJob:
     folder: str
     interval: str | None = DEFAULT_INTERVAL
 
+    @abstractmethod
     def start(self, stream: DataFrame) -> Sequence[StreamingQuery]:
         """Start the job on a stream, or resume it where it stopped."""
-        raise NotImplementedError
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -70,10 +71,12 @@ def replay(job: StreamJob, path: str, schema: Schema) -> None:
     copied, to split it.
     """
     spark, job = job.spark, replace(job, interval=None)
-    table = spark.read.schema(ddl(schema)).parquet(path)
-    if len(table.inputFiles()) == 1:
-        path = shared_folder(spark, "split-table")
-        table = replace_table(spread(table), path)
+    reader = spark.read.schema(ddl(schema))
+    if len((table := reader.parquet(path)).inputFiles()) == 1:
+        path = f"{job.folder}/split-table"
+        if not exists(spark, f"{job.folder}/checkpoints"):
+            replace_table(table.repartition(SPLIT_FILES), path)
+        table = reader.parquet(path)
     names = sorted(file.rpartition("/")[2] for file in table.inputFiles())
     first = names[: min(len(names) // 2, FIRST_DELIVERY_FILES)]
     for pattern in ("{" + ",".join(map(re.escape, first)) + "}", "*"):

@@ -106,7 +106,7 @@ def test_a_panel_follows_a_log_that_runs_append_to(spark, tmp_path):
 
 
 def test_the_first_line_wins_even_if_it_arrives_last(spark, tmp_path):
-    job = LogLoader(spark, str(tmp_path), None, buckets=2)
+    job = LogLoader(spark, str(tmp_path), None)
     others = [(number, f"other{number}") for number in range(20, 26)]
     first = lines(spark, (5, "a"), (6, "b"), (7, None), *others)
     deliver_with_crashes(job, LOG_LINE, first, lines(spark, (1, "a"), (8, "b"), (9, "c"), (3, "c")))
@@ -114,13 +114,13 @@ def test_the_first_line_wins_even_if_it_arrives_last(spark, tmp_path):
     assert rows(job.read_quarantine(), "line_no", "reason") == [(7, "no_id")]
 
 
-def test_a_crash_while_a_bucket_is_swapped_loses_no_incident(spark, tmp_path, monkeypatch):
+def test_a_crash_while_a_partition_is_swapped_loses_no_incident(spark, tmp_path, monkeypatch):
     def die_after_removing_the_old_files(*_):
-        for file in (tmp_path / "incidents").glob("bucket=*/*.parquet"):
+        for file in (tmp_path / "incidents").glob("batch=*/*.parquet"):
             file.unlink()
         raise OSError("lost power")
 
-    job = LogLoader(spark, str(tmp_path), None, buckets=1)
+    job = LogLoader(spark, str(tmp_path), None)
     job.load_batch(parse_lines(lines(spark, (5, "a"), (6, "b"))), 0)
     correction = parse_lines(lines(spark, (1, "a")))
     with monkeypatch.context() as broken, pytest.raises(OSError, match="lost power"):
