@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions.sql import literal, named
 from plumbline.operators.frames import with_columns
 from plumbline.operators.joins import Lookup
-from plumbline.operators.ranking import pin_order
+from plumbline.session import cut_lineage
 
 VALUES_PER_TASK = 1_000_000
 SKETCH_ACCURACY = 2_500
@@ -66,17 +66,21 @@ def estimated_percentile(value: str, fraction: float, accuracy: int = SKETCH_ACC
 
 
 def _percentile_by_ranges(values: DataFrame, fraction: float) -> DataFrame:
-    """Count the rows of each range of values, then look inside only the ranges that matter."""
-    placed = pin_order(values.orderBy("series", "value"))
+    """Count the rows of each range of values, then sort only the ranges that matter.
+
+    Range borders are sampled and differ between evaluations, hence the checkpoint.
+    """
+    ranges = values.repartitionByRange("series", "value")
+    placed = cut_lineage(with_columns(ranges, piece="spark_partition_id()"))
     pieces = with_columns(
-        placed.groupBy("series", "_piece").agg(*named(size="sum(frequency)")),
-        start="sum(size) OVER (PARTITION BY series ORDER BY _piece) - size",
+        placed.groupBy("series", "piece").agg(*named(size="sum(frequency)")),
+        start="sum(size) OVER (PARTITION BY series ORDER BY piece) - size",
         position=f"{literal(fraction)} * (sum(size) OVER (PARTITION BY series) - 1)",
     )
     deciding = pieces.filter("start <= ceil(position) AND start + size > floor(position)")
     ranked = with_columns(
-        placed.join(deciding, ["series", "_piece"]),
-        passed="start + sum(frequency) OVER (PARTITION BY series, _piece ORDER BY _serial)",
+        Lookup.of(deciding, "series", "piece").attach(placed, "value").filter("start IS NOT NULL"),
+        passed="start + sum(frequency) OVER (PARTITION BY piece, series ORDER BY value)",
     )
     neighbours = ranked.groupBy("series").agg(
         *named(

@@ -11,25 +11,17 @@ from plumbline.operators.frames import with_columns
 from plumbline.session import cut_lineage
 
 
-def pin_order(ordered: DataFrame) -> DataFrame:
-    """Record where each row of a sorted DataFrame landed.
-
-    ``_piece`` numbers the ranges in order, and ``_serial`` counts up by one within a range.
-    Range borders are sampled and differ between evaluations, hence the checkpoint.
-    """
-    places = {"_piece": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
-    return cut_lineage(with_columns(ordered, **places))
-
-
 def number_rows(
     df: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Number all rows from 1 without gaps. End ``order`` with a unique column to spread ties.
 
     A ``row_number`` window would sort the whole table in one task. Here each range is numbered
-    where it lies and shifted by the sizes of the ranges before it, one number per range.
+    where it lies and shifted by the sizes of the ranges before it, one number per range. Range
+    borders are sampled and differ between evaluations, hence the checkpoint.
     """
-    placed = pin_order(df.orderBy(*order).select(*keep))
+    places = {"_piece": "spark_partition_id()", "_serial": "monotonically_increasing_id()"}
+    placed = cut_lineage(with_columns(df.orderBy(*order).select(*keep), **places))
     pieces = placed.groupBy("_piece").agg(*named(first="min(_serial)", size="count(*)")).collect()
     shifts = [0] * (1 + max((piece["_piece"] for piece in pieces), default=0))
     position = 1
