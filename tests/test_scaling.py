@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -131,12 +132,20 @@ def test_many_conditions_count_the_same_with_and_without_distinct_values(spark):
     assert packed == [(g, size, [*plain[g], distinct, 5]) for g, size, distinct in sizes]
 
 
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    stored = cut_lineage(spark.range(3))
-    assert "ReliableCheckpointRDD" in stored.rdd.toDebugString().decode()
-    root = spark.sparkContext.getCheckpointDir()
-    assert shared_folder(spark, "work").startswith(root)
-    assert shared_folder(spark, "work") != shared_folder(spark, "work")
+def test_lineage_is_cut_reliably(spark):
+    assert "ReliableCheckpointRDD" in cut_lineage(spark.range(3)).rdd.toDebugString().decode()
+
+
+def test_work_goes_to_new_folders_where_the_session_says():
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://cluster/shared/"})
+    assert shared_folder(cluster, "work").startswith("hdfs://cluster/shared/work-")
+    assert shared_folder(cluster, "work") != shared_folder(cluster, "work")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
 
 
 def test_parallel_jobs_all_finish_before_an_error_is_raised(spark):
