@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from plumbline.functions.json_text import all_fields, kind_of, to_json, with_short_strings
-from plumbline.functions.sql import is_in, named, quote
+from plumbline.functions.sql import any_of, is_in, named, quote
 from plumbline.operators.frames import spread, tag_matches, with_columns
 
 SAMPLE_ROWS = 10
 SAMPLE_TEXT_LENGTH = 120
 
+# A longer IN list reaches Parquet as one wide range, which would skip no files.
+_KEYS_PER_LIST = 10
+
 
 def first_offenders(
     df: DataFrame, conditions: Mapping[int, str], row_key: str, limit: int = SAMPLE_ROWS
@@ -31,7 +35,7 @@ def first_offenders(
         return with_columns(tagged, sample_no=position).filter(f"sample_no <= {limit}")
 
     keys = {row[0] for row in ranked(df).selectExpr(key).collect()}
-    wanted = is_in(key, sorted(keys - {None}))
+    wanted = any_of(is_in(key, some) for some in batched(sorted(keys - {None}), _KEYS_PER_LIST))
     return ranked(df.filter(f"{wanted} OR {key} IS NULL" if None in keys else wanted))
 
 

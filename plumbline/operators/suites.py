@@ -9,7 +9,7 @@ from enum import StrEnum
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql.types import DataType, NumericType, StructType
+from pyspark.sql.types import AtomicType, DataType, NumericType, StructType
 
 from plumbline.functions.numbers import is_floating, is_missing
 from plumbline.functions.sql import any_of, literal, quote
@@ -95,7 +95,7 @@ class Rule:
 
     measure: Measure
     expression: str | None = None
-    mostly: float | None = None
+    mostly: float = 1.0
     min_value: float | None = None
     max_value: float | None = None
 
@@ -182,6 +182,8 @@ def _row_count(arguments: Arguments) -> Rule:
 
 
 def _distinct_share(arguments: Arguments) -> Rule:
+    if not isinstance(arguments.column_type, AtomicType):
+        raise SuiteError(f"A distinct share needs plain values, unlike {arguments.column}.")
     value = _without_nan(arguments)
     return Rule(Measure.DISTINCT_SHARE, value, arguments.mostly, **arguments.bounds)
 

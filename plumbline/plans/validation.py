@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ def validate_table(
     spark: SparkSession,
     table: str,
     row_key: str,
-    suite_file: str | Path,
+    suite_file: str | Traversable,
     folder: str,
     run_id: str = "manual",
     label: str | None = None,

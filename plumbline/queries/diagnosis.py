@@ -28,11 +28,12 @@ MODEL_NAME_SETTING = "spark.plumbline.model.name"
 MODEL_CALLS_SETTING = "spark.plumbline.model.concurrentCalls"
 
 _CALL = ["failure_id", "attempt"]
+_ANSWERED = "call_status = 'ok'"
 
 
 def parse_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful call's reply without code fences, and whether it is a JSON object."""
-    return parse_replies(_calls(spark, data_dir).filter("call_status = 'ok'")).selectExpr(
+    return parse_replies(_calls(spark, data_dir, _ANSWERED)).selectExpr(
         *_CALL,
         "cleaned_text",
         "answer IS NOT NULL AS parsed",
@@ -42,7 +43,7 @@ def parse_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable reply coerced to the five fields of a diagnosis, with safe defaults."""
-    diagnosed = diagnose(_calls(spark, data_dir)).filter("outcome = 'diagnosed'")
+    diagnosed = diagnose(_calls(spark, data_dir, _ANSWERED)).filter("outcome = 'diagnosed'")
     return diagnosed.select(*_CALL, *DIAGNOSIS_FIELDS)
 
 
@@ -104,8 +105,8 @@ def replaying(spark: SparkSession, data_dir: str) -> Handling:
     return Handling(client=ReplayClient(), recorded_calls=table(spark, data_dir, "model_replies"))
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "model_replies").dropDuplicates(_CALL))
+def _calls(spark: SparkSession, data_dir: str, condition: str = "TRUE") -> DataFrame:
+    return spread(table(spark, data_dir, "model_replies").filter(condition).dropDuplicates(_CALL))
 
 
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -152,7 +152,7 @@ def suite_other_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three unrelated tables, each checked by a JSON suite, with the checks numbered through."""
     parts, earlier_checks = [], 0
     for name in OTHER_TABLES:
-        suite = read_suite_file(Path(__file__).parent / "suites" / f"{name}.json")
+        suite = read_suite_file(files(__package__) / "suites" / f"{name}.json")
         results = evaluate_suites(table(spark, data_dir, name), suite)
         parts.append(with_columns(results, check_no=f"check_no + {earlier_checks}"))
         earlier_checks += len(suite.expectations)

@@ -47,5 +47,5 @@ MATERIALIZE = f"""
 SELECT 'stg_taxi_trips' AS relation_name, 'view' AS relation_kind, count(*) AS row_count
 FROM {STAGED}
 UNION ALL
-SELECT 'mart_daily_trips', 'table', count(DISTINCT pickup_datetime::DATE) FROM {STAGED}
+SELECT 'daily_trip_mart', 'table', count(DISTINCT pickup_datetime::DATE) FROM {STAGED}
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,10 +21,10 @@ class StoredSuites(NamedTuple):
     unreadable: dict[str, str]
 
 
-def read_suite_file(path: str | Path) -> Suite:
+def read_suite_file(path: str | Traversable) -> Suite:
     """Read a suite, named after its file. A missing or unreadable file raises."""
-    file = Path(path)
-    return Suite.from_json(file.stem, file.read_text(encoding="utf-8"))
+    file = Path(path) if isinstance(path, str) else path
+    return Suite.from_json(file.name.removesuffix(".json"), file.read_text(encoding="utf-8"))
 
 
 def read_stored_suites(documents: DataFrame) -> StoredSuites:

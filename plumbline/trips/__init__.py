@@ -12,7 +12,7 @@ TRIPS = Feed(
     staged_assertions=STAGED_ASSERTIONS,
     suite=STAGED_SUITE,
     build_mart=build_mart,
-    mart_table="mart_daily_trips",
+    mart_table="daily_trip_mart",
     mart_key=TRIP_DATE,
     mart_assertions=MART_ASSERTIONS,
 )

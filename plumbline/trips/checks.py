@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
 from plumbline.functions.numbers import is_missing
 from plumbline.functions.sql import literal, quote
@@ -16,13 +16,15 @@ from plumbline.operators.assertions import (
 from plumbline.operators.suites import Arguments, Measure, Rule, with_types
 from plumbline.sources.suites import read_suite_file
 
-SUITE_FOLDER = Path(__file__).parent / "suites"
+SUITE_FOLDER = files(__package__) / "suites"
 STAGED_SUITE_FILE = SUITE_FOLDER / "staged_trips.json"
 
+# The bounds and tolerances of staged trips, the same for raw ones, and the billing rules.
 STAGED_SUITE = read_suite_file(STAGED_SUITE_FILE)
 RAW_SUITE = read_suite_file(SUITE_FOLDER / "raw_trips.json")
 BILLING_SUITE = read_suite_file(SUITE_FOLDER / "billing.json")
 
+# The provider, tariff and payment codes that exist, and the seats of a cab.
 CODE_ASSERTIONS = (
     accepted_values("vendor_id", (1, 2)),
     accepted_values("passenger_count", (1, 2, 3, 4, 5, 6)),

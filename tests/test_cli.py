@@ -20,7 +20,7 @@ def command(spark, tmp_path):
 
 
 def test_a_short_delivery_ends_up_in_the_report(command, tmp_path, capsys):
-    (tmp_path / "stg_taxi_trips.sql").write_text("select 1")
+    (tmp_path / "fares.sql").write_text("select 1")
     assert command("run", "trips", "out", "--run-id", "r1", "--sql-models", str(tmp_path)) == 1
     assert "handle_failures: ok (1 rows)" in capsys.readouterr().out
     assert command("report", "out/incident_log", "report") == 0

@@ -158,7 +158,7 @@ def test_reconciliation_shows_the_days_that_vanish(worked_example):
 def test_the_mart_is_published_by_name_and_returned_in_date_order(spark, small_tables):
     dates = [row.trip_date for row in daily_mart(spark, small_tables).collect()]
     assert dates == sorted(dates)
-    assert spark.table("mart_daily_trips").count() == len(dates)
+    assert spark.table("daily_trip_mart").count() == len(dates)
 
 
 def test_a_merge_renews_only_its_dates_and_can_be_repeated(spark, tmp_path):
