@@ -37,7 +37,7 @@ class LivePanel(StreamJob):
         def publish(figures: DataFrame, _batch: int) -> None:
             replace_table(figures, f"{self.folder}/panel")
 
-        return self._for_each_batch(self.panel(read_entries(stream)), publish, "complete")
+        return self._for_each_result(self.panel(read_entries(stream)), "complete", publish)
 
     def read(self) -> DataFrame:
         """The figures as last published."""

@@ -18,6 +18,11 @@ from plumbline.sources.tables import file_stream, replace_table
 DEFAULT_INTERVAL = "60 seconds"
 FIRST_DELIVERY_FILES = 100
 SPLIT_FILES = 8
+STATE_PARTITIONS = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -40,10 +45,23 @@ class StreamJob(ABC):
         position = f"{self.folder}/checkpoints/{name}"
         return writer.trigger(**trigger).option("checkpointLocation", position).start()
 
-    def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    def _for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> list[StreamingQuery]:
+        return [self._launch(stream.writeStream.foreachBatch(handle), "batches")]
+
+    def _for_each_result(
+        self, aggregate: DataFrame, mode: str, publish: BatchHandler
     ) -> list[StreamingQuery]:
-        return [self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle), "batches")]
+        """Start an aggregation that has few keys, and so needs few state stores.
+
+        Spark opens one per shuffle partition, and reads that setting only when a query starts.
+        """
+        settings, writer = aggregate.sparkSession.conf, aggregate.writeStream.outputMode(mode)
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+        try:
+            return [self._launch(writer.foreachBatch(publish), "batches")]
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: Schema, names: str = "*") -> DataFrame:

@@ -90,7 +90,8 @@ class HourlyChecker(StreamJob):
         hourly = with_columns(staged, window_start=hour_start("pickup_datetime"))
         results = evaluate_suites(hourly, self.suite, by=["window_start"])
         exact = with_columns(results, failure_rate="bad_rows / total_rows")
-        return self._for_each_batch(exact.select(*_HOURLY_KEY, *_HOURLY_FIGURES), publish, "update")
+        figures = exact.select(*_HOURLY_KEY, *_HOURLY_FIGURES)
+        return self._for_each_result(figures, "update", publish)
 
     def read(self) -> DataFrame:
         """The latest published result of every hour and check."""

@@ -15,7 +15,7 @@ from plumbline.records import FAILURE_REPORT, LOG_LINE
 from plumbline.sources.stores import IncidentLog
 from plumbline.streaming import incidents as incident_streams
 from plumbline.streaming.incidents import FailureAlerter, LivePanel, LogLoader
-from plumbline.streaming.runner import arriving_files, replay, run_to_end
+from plumbline.streaming.runner import STATE_PARTITIONS, arriving_files, replay, run_to_end
 from plumbline.streaming.trips import HourlyChecker, MartUpdater, TripStager
 from plumbline.trips.mart import build_mart
 from plumbline.trips.schema import RAW_TRIP
@@ -103,6 +103,8 @@ def test_a_panel_follows_a_log_that_runs_append_to(spark, tmp_path):
     log.append(incidents(spark, {}, {"severity": None}))
     run_to_end(replace(job, interval=None), log.follow())
     assert rows(job.read(), "severity", "incident_count") == [("warning", 2)]
+    assert len(list(tmp_path.glob("job/checkpoints/*/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_the_first_line_wins_even_if_it_arrives_last(spark, tmp_path):
