@@ -117,7 +117,8 @@ def with_prompt(context: DataFrame) -> DataFrame:
         header_text=fill(_HEADER, **facts, exact_rate=fixed_text("failure_rate", RATE_PLACES)),
         trend_text=trend_text("  {date}: {rate}", SHARE_PLACES, "\n"),
     )
-    rows = fill("[\n{rows}\n]", rows=f"array_join(sample_bad_rows, {literal(',\n')})")
+    next_row = literal(",\n")
+    rows = fill("[\n{rows}\n]", rows=f"array_join(sample_bad_rows, {next_row})")
     error = fill("\n## The end of the step's error\n\n{error}\n", error="error_output")
     prompt = fill(
         _PROMPT,

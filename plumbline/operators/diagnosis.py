@@ -32,6 +32,8 @@ UNAVAILABLE_CAUSE = "Model API unavailable. Manual investigation required."
 FALLBACK_FIX = "Check the API key and network connectivity, then re-run."
 
 _FENCE = "```"
+_LINE_END = literal("\r\n|\r|\n")
+_NEWLINE = literal("\n")
 
 
 def ask_model(prompts: DataFrame, client: ModelClient | None) -> DataFrame:
@@ -78,9 +80,9 @@ def parse_replies(calls: DataFrame) -> DataFrame:
     Only a reply that opens with a code fence loses its fence lines. ``answer`` maps top-level
     names to text; it is null for an unreadable reply and for a call that failed.
     """
-    lines = f"split(_stripped, {literal('\r\n|\r|\n')})"
+    lines = f"split(_stripped, {_LINE_END})"
     unfenced = f"filter({lines}, line -> NOT startswith(line, '{_FENCE}'))"
-    rejoined = strip(f"array_join({unfenced}, {literal('\n')})")
+    rejoined = strip(f"array_join({unfenced}, {_NEWLINE})")
     cleaned = with_columns(
         with_columns(calls, _stripped=strip("coalesce(reply_text, '')")),
         cleaned_text=f"if(startswith(_stripped, '{_FENCE}'), {rejoined}, _stripped)",

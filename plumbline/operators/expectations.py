@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -88,7 +88,7 @@ def evaluate_suites(
     if expected_groups is not None:
         counts = _add_empty_groups(counts, expected_groups, by)
     descriptions = [_describe(check, conditions, distinct) for check in checks]
-    return _judge(counts.selectExpr("*", each_row(descriptions, _CHECK)), by)
+    return _verdicts(counts.selectExpr("*", each_row(descriptions, _CHECK)), by)
 
 
 def evaluate_on_sample(df: DataFrame, suite: Suite, row_key: str, size: int) -> DataFrame:
@@ -181,15 +181,21 @@ def _expressions(rules: Sequence[Rule], measure: Measure) -> list[str]:
 
 def _describe(check: _Check, conditions: list[str], distinct: list[str]) -> tuple:
     """A check as a row of ``_CHECK``; ``slot`` is where its number stands in ``counts``."""
-    entry = check.expectation
-    row = dict.fromkeys(_CHECK) | (vars(check.rule) if check.rule else {})
-    row.update(suite_name=check.suite_name, problem=check.problem, note=check.note)
-    row.update(check_no=entry.number, check_name=entry.type, column_name=entry.column_name)
-    if row["measure"] == Measure.BAD_ROWS:
-        row["slot"] = conditions.index(row["expression"])
-    elif row["measure"] == Measure.DISTINCT_SHARE:
-        row["slot"] = len(conditions) + distinct.index(row["expression"])
-    return tuple(row.values())
+    entry, rule = check.expectation, check.rule
+    fields = {
+        "suite_name": check.suite_name,
+        "check_no": entry.number,
+        "check_name": entry.type,
+        "column_name": entry.column_name,
+        "problem": check.problem,
+        "note": check.note,
+        **(asdict(rule) if rule else {}),
+    }
+    if rule and rule.measure == Measure.BAD_ROWS:
+        fields["slot"] = conditions.index(rule.expression)
+    elif rule and rule.measure == Measure.DISTINCT_SHARE:
+        fields["slot"] = len(conditions) + distinct.index(rule.expression)
+    return tuple(map(fields.get, _CHECK))
 
 
 def _add_empty_groups(counts: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -200,7 +206,7 @@ def _add_empty_groups(counts: DataFrame, groups: DataFrame, by: Sequence[str]) -
     )
 
 
-def _judge(checks: DataFrame, by: Sequence[str]) -> DataFrame:
+def _verdicts(checks: DataFrame, by: Sequence[str]) -> DataFrame:
     row_level = f"measure = '{Measure.BAD_ROWS}'"
     row_count = f"measure = '{Measure.ROW_COUNT}'"
     distinct_share = f"measure = '{Measure.DISTINCT_SHARE}'"

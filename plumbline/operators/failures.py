@@ -87,15 +87,7 @@ def with_samples(failures: DataFrame, tables: Sequence[CheckedTable]) -> DataFra
     for table in tables:
         failed = {record.offending for record in records if record.table_name == table.name}
         if conditions := sorted(failed - {None}):
-            found = sample_lists(table.rows, dict(enumerate(conditions)), table.row_key)
-            samples.append(
-                found.selectExpr(
-                    f"{literal(table.name)} AS table_name",
-                    f"{literal(conditions)}[check_no] AS offending",
-                    "sample_keys",
-                    "sample_bad_rows",
-                )
-            )
+            samples.append(_samples_by_condition(table, conditions))
     none = "cast(array() AS array<string>)"
     if not samples:
         return with_columns(settled, sample_keys=none, sample_bad_rows=none)
@@ -116,3 +108,12 @@ def with_defaults(failures: DataFrame) -> DataFrame:
 def distinct_failures(reports: DataFrame) -> DataFrame:
     """Reported failures ready to handle: one row per ``failure_id``, with defaults filled in."""
     return with_defaults(reports.dropDuplicates(["failure_id"]))
+
+
+def _samples_by_condition(table: CheckedTable, conditions: list[str]) -> DataFrame:
+    return sample_lists(table.rows, dict(enumerate(conditions)), table.row_key).selectExpr(
+        f"{literal(table.name)} AS table_name",
+        f"{literal(conditions)}[check_no] AS offending",
+        "sample_keys",
+        "sample_bad_rows",
+    )

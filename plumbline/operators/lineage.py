@@ -8,7 +8,7 @@ from plumbline.functions.sql import literal, named
 from plumbline.operators.attribution import ModelCatalogue
 from plumbline.session import cut_lineage, in_parallel
 
-_REFERENCE = r"(?s)(?=ref\('(.*?)'\))"
+_MODEL_INPUT = r"(?s)(?=ref\('(.*?)'\))"
 
 
 def downstream_impact(failures: DataFrame, catalogue: ModelCatalogue) -> DataFrame:
@@ -34,9 +34,9 @@ def reachable_models(models: DataFrame) -> DataFrame:
     """
     names = models.selectExpr("model_name AS source_model")
     itself = names.selectExpr("*", "source_model AS affected_model", "0 AS hops")
-    referenced = f"array_distinct(regexp_extract_all(model_sql, {literal(_REFERENCE)}, 1))"
+    inputs = f"array_distinct(regexp_extract_all(model_sql, {literal(_MODEL_INPUT)}, 1))"
     readers = (
-        models.selectExpr(f"explode({referenced}) AS source_model", "model_name AS affected_model")
+        models.selectExpr(f"explode({inputs}) AS source_model", "model_name AS affected_model")
         .join(names, "source_model", "left_semi")
         .filter("source_model <> affected_model")
         .selectExpr("*", "1 AS hops")

@@ -41,7 +41,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimate_distinct_shares(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """Judge every column's share of distinct values from sketches, shuffling no values.
+    """Check every column's share of distinct values from sketches, shuffling no values.
 
     A theta sketch keeps the lowest hashes it has seen, so its estimate does not depend on the
     order of rows or tasks. It is exact up to 16,384 values and typically within 0.8% beyond.

@@ -150,11 +150,11 @@ def _asked_for(facts: DataFrame, questions: DataFrame) -> DataFrame:
 
 def _within_reach(incidents: DataFrame, failures: DataFrame) -> DataFrame:
     """Skip the files of a long history that no failure looks back on."""
-    day = utc_date("reported_at")
-    first, last = failures.selectExpr(f"min({day})", f"max({day})").first()
-    if first is None:
-        return incidents.limit(0)
-    return incidents.filter(on_utc_dates("created_at", trend_start(first), last))
+    reported = "unix_micros(reported_at)"
+    reach = timedelta(days=TREND_DAYS + 1) // timedelta(microseconds=1)
+    span = failures.selectExpr(f"min({reported}) - {reach}", f"max({reported})").first()
+    first, last = (f"timestamp_micros(bigint({literal(time)}))" for time in span)
+    return incidents.filter(f"created_at >= {first} AND created_at <= {last}")
 
 
 def _week_before(failures: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from plumbline.trips.schema import TRIP_DATE
 class IncrementalMart:
     """A mart with a partition per date, derived from one stored summary per delivery.
 
-    Merging a delivery again replaces its summary, so no row counts twice, and a merge that broke
-    off is repaired by repeating it.
+    Merging the same delivery again replaces its summary, so no row counts twice, and a merge that
+    broke off is repaired by repeating it.
     """
 
     spark: SparkSession

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each table arrives in two deliveries, with a restart in between."""
+"""The streaming jobs. Each takes in its table in two goes, with a restart in between."""
 
 from __future__ import annotations
 

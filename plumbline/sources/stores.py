@@ -27,7 +27,7 @@ _MONTH = "created_month"
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
-    """A Parquet table with at most one row per ``incident_id``."""
+    """A Parquet table whose rows each belong to an ``incident_id``."""
 
     spark: SparkSession
     path: str

@@ -26,10 +26,10 @@ def file_stream(spark: SparkSession, schema: Schema) -> DataStreamReader:
     return spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, **write_options: str | int) -> DataFrame:
     """Store ``df`` in place of the table at ``path`` and return the stored table."""
     claim(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**write_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -93,7 +93,7 @@ def replay(job: StreamJob, path: str, schema: Schema) -> None:
     if len((table := reader.parquet(path)).inputFiles()) == 1:
         path = f"{job.folder}/split-table"
         if not exists(spark, f"{job.folder}/checkpoints"):
-            replace_table(table.repartition(SPLIT_FILES), path)
+            replace_table(table, path, maxRecordsPerFile=table.count() // SPLIT_FILES + 1)
         table = reader.parquet(path)
     names = sorted(file.rpartition("/")[2] for file in table.inputFiles())
     first = names[: min(len(names) // 2, FIRST_DELIVERY_FILES)]

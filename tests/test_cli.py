@@ -1,12 +1,15 @@
 """The command line, from a delivery to a report."""
 
 import json
+from functools import partial
 
 import pytest
 
 from plumbline.cli import main
 from plumbline.plans.workspace import Workspace
-from tests.support import failures, rows, trips
+from plumbline.records import LOG_LINE
+from plumbline.sources.webhooks import Webhook
+from tests.support import failures, frame, rows, trips
 
 
 @pytest.fixture
@@ -46,3 +49,25 @@ def test_a_backlog_is_worked_off(spark, command, tmp_path):
 def test_a_stream_can_be_run_once(spark, command, tmp_path):
     assert command("stream", "trips", "out", "staging", "--once") == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "reasons") == [("null_fare",)]
+
+
+def test_streamed_alerts_wait_in_the_outbox_without_a_webhook(spark, command, tmp_path, capsys):
+    failures(spark, {}).write.parquet(f"{tmp_path}/failures")
+    assert command("stream", "failures", "out", "alerts", "--once") == 0
+    unconfigured = partial(Webhook, url_variable="NO_SUCH_VARIABLE")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("plumbline.cli.Webhook", unconfigured)
+        assert main(["send", "--output", f"{tmp_path}/out"]) == 1
+    assert "0 sent, 1 failed" in capsys.readouterr().out
+
+
+def test_numbered_lines_are_loaded(spark, command, tmp_path):
+    frame(spark, LOG_LINE, [(1, "no object")]).write.parquet(f"{tmp_path}/lines")
+    assert command("stream", "lines", "out", "load", "--once") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "reason") == [("not_object",)]
+
+
+def test_a_direct_run_keeps_no_raw_table(command, tmp_path, capsys):
+    assert command("run", "trips", "out", "--run-id", "r1", "--direct") == 1
+    assert "handle_failures: ok (1 rows)" in capsys.readouterr().out
+    assert not (tmp_path / "out" / "raw").exists()

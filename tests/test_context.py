@@ -64,6 +64,7 @@ def test_history_as_reported_matches_a_search_per_failure(spark, monkeypatch, br
 
     past = [(*event(), chance.randrange(100) / 100) for _ in range(150)]
     asked = [*(event() for _ in range(80)), ("unheard", at("2024-01-15T00:00"))]
+    asked += [("a", at("0001-01-02T00:00")), ("a", at("9999-12-31T00:00"))]
     expected = []
     for number, (column, time) in enumerate(asked, start=1):
         seen = [(t.date(), rate) for c, t, rate in past if c == column and t <= time]
