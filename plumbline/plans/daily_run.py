@@ -146,26 +146,34 @@ class _DailyRun:
 
     def handle_failures(self, handling: Handling) -> DataFrame:
         """No later step could report an error here, so it ends the run and asks for a restart."""
-        run_id = literal(self.run.run_id)
-        failures = with_columns(
-            with_defaults(with_columns(self._failures_with_samples(), run_id=run_id)),
+        errors = {name: step.error_output for name, step in self.steps.items() if step.error_output}
+        found = union_all([broken_steps(self.workspace.spark, errors), *self._failed_checks])
+        failures = self._identified(self._sampled(found))
+        handle_failures(failures, self.workspace, self.run.clock, handling)
+        self.steps["handle_failures"] = Step("handle_failures", "ok", failures.count())
+        stored = self.workspace.incidents.matching(failures)
+        return stored.filter(f"run_id = {literal(self.run.run_id)}")
+
+    def _identified(self, failures: DataFrame) -> DataFrame:
+        return with_columns(
+            with_defaults(with_columns(failures, run_id=literal(self.run.run_id))),
             incident_id=incident_id(*_CHECK_IDENTITY),
             created_at=literal(self.run.clock),
             failure_id="bigint(NULL)",
         )
-        handle_failures(failures, self.workspace, self.run.clock, handling)
-        self.steps["handle_failures"] = Step("handle_failures", "ok", failures.count())
-        return self.workspace.incidents.matching(failures).filter(f"run_id = {run_id}")
 
-    def _failures_with_samples(self) -> DataFrame:
-        """Samples read columns that no check has touched. If that breaks, failures go without."""
-        errors = {name: step.error_output for name, step in self.steps.items() if step.error_output}
-        failures = union_all([broken_steps(self.workspace.spark, errors), *self._failed_checks])
-        try:
-            return cut_lineage(with_samples(failures, self._tables))
-        except SPARK_ERRORS as error:
-            log.error("Could not take samples: %s", _describe(error))
-            return with_samples(failures, tables=[])
+    def _sampled(self, failures: DataFrame) -> DataFrame:
+        """Samples cost a scan and serve only the diagnosis, which a restart may already have.
+
+        They also read columns that no check has touched. If that breaks, failures go without.
+        """
+        diagnoses = self.workspace.diagnoses
+        if not (diagnoses.exists() and diagnoses.lacking(self._identified(failures)).isEmpty()):
+            try:
+                return cut_lineage(with_samples(failures, self._tables))
+            except SPARK_ERRORS as error:
+                log.error("Could not take samples: %s", _describe(error))
+        return with_samples(failures, tables=[])
 
     @contextmanager
     def _attempt(self, name: str) -> Iterator[Step]:

@@ -119,6 +119,12 @@ def test_failures_of_both_tables_come_with_their_samples(monitor):
     assert not report.is_clean
 
 
+def test_a_rerun_takes_no_samples_and_reports_the_same_incidents(monitor, monkeypatch):
+    first = rows(monitor((1, "roof", 99.0)).incidents)
+    monkeypatch.setattr("plumbline.operators.failures.sample_lists", lambda *_: pytest.fail("Scan"))
+    assert rows(monitor((1, "roof", 99.0)).incidents) == first and len(first) == 1
+
+
 def test_a_lost_column_ends_as_incidents_and_not_as_checks_of_stale_tables(monitor):
     monitor((1, "roof", 20.0))
     report = monitor((1, "roof"), schema="id int, site string")
