@@ -18,6 +18,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI that ``path`` stands for, with the scheme of its file system."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Make sure that whatever is at ``path`` was put there by this library, before replacing it.
 
