@@ -11,12 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 19
-
+from plumbline.llm.documents import whole_text
 
-def whole_text(column: Column | str = "text") -> Column:
-    """A text as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+SLICE_BYTES = 1 << 19
 
 
 def apply_to_text(

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from plumbline.llm.batches import as_lists, bytes_of, from_bytes, list_offsets, offsets_of, ranges
 
+MEMORY_BYTES = 32 << 20
+
 # The first bytes, in UTF-8, of all white space characters outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -25,18 +27,22 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return pieces.flatten().filter(filled), offsets_of(filled)[list_offsets(pieces)]
 
 
-def split_before_spaces(texts: pa.StringArray) -> pa.ListArray:
-    """Cut each text before every space that leads into a word, losing no character.
+def split_at_word_edges(texts: pa.StringArray) -> pa.ListArray:
+    """Cut each text, losing no character, into parts that can be tokenized on their own.
 
-    The usual byte-level split pattern never matches across such a place and does not look past
-    it, so the parts can be tokenized on their own.
+    The usual byte-level split pattern neither matches nor looks across these places: before a
+    space that leads into a word, around a line feed that does, and between an ASCII letter and
+    an ASCII character that is none.
     """
     data, offsets = bytes_of(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    following = data[spaces + 1]
+    visible = (data > ord(" ")) & ~np.isin(data, WIDE_SPACE_LEADS, kind="sort")
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(following > ord(" ")) & ~np.isin(following, WIDE_SPACE_LEADS)]] = True
     is_cut[offsets] = True
+    leads_in = visible[1:] & ~is_cut[1:-1]
+    line_feed = (data[:-1] == ord("\n")) & leads_in
+    is_cut[:-2] |= line_feed | (data[:-1] == ord(" ")) & leads_in
+    is_cut[1:-1] |= line_feed | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cuts = np.flatnonzero(is_cut)
     return as_lists(from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets))
 
@@ -50,6 +56,27 @@ def expand_distinct(
     return as_lists(expanded.flatten(), list_offsets(expanded)[list_offsets(parts)])
 
 
+class Remembered:
+    """Wraps a costly function of distinct strings so that a task computes each result once.
+
+    The store starts afresh when it has outgrown ``MEMORY_BYTES``.
+    """
+
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array]) -> None:
+        self._compute = compute
+        self._keys = self._results = None
+
+    def __call__(self, keys: pa.StringArray) -> pa.Array:
+        if self._keys is None or self._keys.nbytes + self._results.nbytes > MEMORY_BYTES:
+            self._keys, self._results = keys, self._compute(keys)
+            return self._results
+        known = len(self._keys)
+        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
+        self._keys = coded.dictionary
+        self._results = pa.concat_arrays([self._results, self._compute(self._keys[known:])])
+        return self._results.take(coded.indices[known:])
+
+
 def hashed_tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each token of all texts, and each text's offset among them.
 
