@@ -2,6 +2,10 @@
 
 The readers give null unless their text is exactly one strict JSON object: no single quotes, no
 trailing commas, nothing before or after it. Of a repeated name the last value counts.
+
+Spark's parser refuses some valid objects: those with a very long number or name, with very deep
+nesting, or with a repeated name inside a value. A refused text is therefore checked once more
+without converting any value, and if it is valid after all, it is cut into its members.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_NO_LIMITS = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
 _KINDS = {
     "STRING": "string",
     "BOOLEAN": "boolean",
@@ -33,6 +39,8 @@ _KINDS = {
 
 _ENVELOPE = '{{"items":[{{"_seal":"{seal}"}},{text},{{"_seal":"{seal}"}}]}}'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_TOKEN = rf'{_STRING}|[\[{{]++|[\]}}]++|[,:]|[^\s"\[\]{{}},:]++'
 _COULD_BE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
 
 
@@ -48,13 +56,12 @@ def typed_fields(text: str, schema: Schema) -> str:
     string. Only where one of these may have happened is the text read again, as variants.
     """
     quick = _strict_object(text, f"struct<{ddl(schema)}, _seal string>")
-    as_variants = dict.fromkeys(schema, "variant")
-    careful = _strict_object(text, f"struct<{ddl(as_variants)}, _seal string>")
     fields = {name: f"object.{quote(name)}" for name in schema}
     strings = (fields[name] for name, kind in schema.items() if kind == "string")
     doubtful = any_of(f"{value} RLIKE {literal(_COULD_BE_NO_STRING)}" for value in strings)
-    checked = struct(**{name: typed_value(fields[name], kind) for name, kind in schema.items()})
-    reread = _bind("object", careful, f"if(object IS NULL, NULL, {checked})")
+    checked = {name: typed_value(f"found[{literal(name)}]", kind) for name, kind in schema.items()}
+    careful = all_fields(text, "variant")
+    reread = _bind("found", careful, f"if(found IS NULL, NULL, {struct(**checked)})")
     return _bind("object", quick, f"if(object IS NULL OR {doubtful}, {reread}, {struct(**fields)})")
 
 
@@ -62,16 +69,12 @@ def all_fields(text: str, value_type: str) -> str:
     """A map of all top-level fields.
 
     With ``value_type`` string, values of other kinds come as compact JSON text; with variant
-    they keep their kind.
-    """
-    later_names = "slice(map_keys(fields), place + 2, size(fields))"
-    is_last = f"(field, place) -> NOT array_contains({later_names}, field.key)"
-    without_repeats = f"""
-        if(size(array_distinct(map_keys(fields))) = size(fields),
-           fields,
-           map_from_entries(filter(map_entries(fields), {is_last})))
+    they keep their kind, and a nested value that no variant can hold is an empty list.
     """
-    return _bind("fields", _strict_object(text, f"map<string, {value_type}>"), without_repeats)
+    convert = {"string": _as_string, "variant": _as_variant}[value_type]
+    entry = struct(key="member.key", value=convert("member.value"))
+    recovered = f"transform({_members(text)}, member -> {entry})"
+    return _as_map(f"coalesce({_entries(text, value_type)}, {recovered})")
 
 
 def with_short_strings(text: str, length: int) -> str:
@@ -84,8 +87,15 @@ def with_short_strings(text: str, length: int) -> str:
     field = f"{string}: ?(?:{string}|{_NUMBER}|true|false|null)"
     plain_object = literal(rf"\A\{{{field}(?:, ?{field})*+\}}\z")
     cut = f"cast(left({typed_value('value', 'string')}, {length}) AS variant)"
-    fields = f"transform_values({all_fields(text, 'variant')}, (name, value) -> nvl({cut}, value))"
-    return f"if({text} RLIKE {plain_object}, {text}, to_json({fields}))"
+    fields = _as_map(_entries(text, "variant"))
+    parsed = f"to_json(transform_values({fields}, (name, value) -> nvl({cut}, value)))"
+
+    short = _quoted(f"left({_unquoted('member.value')}, {length})")
+    value = f"if(startswith(member.value, '\"'), {short}, member.value)"
+    members = f"map_entries({_as_map(_members(text))})"
+    written = f"transform({members}, member -> {_quoted('member.key')} || ':' || {value})"
+    recovered = f"'{{' || array_join({written}, ',') || '}}'"
+    return f"if({text} RLIKE {plain_object}, {text}, coalesce({parsed}, {recovered}))"
 
 
 def kind_of(value: str) -> str:
@@ -105,7 +115,62 @@ def typed_value(value: str, sql_type: str) -> str:
     return f"if({fits[sql_type]}, try_cast({value} AS {sql_type}), NULL)"
 
 
-def _strict_object(text: str, object_type: str) -> str:
+def _entries(text: str, value_type: str) -> str:
+    return f"map_entries({_strict_object(text, f'map<string, {value_type}>')})"
+
+
+def _members(text: str) -> str:
+    """Like ``_entries``, with each value as JSON text. It is slower, but takes any valid object.
+
+    The check sees every well-formed string emptied and skips all values. Members then end at the
+    commas and colons that lie outside all brackets.
+    """
+    skeleton = f"regexp_replace({text}, {literal(_STRING)}, '\"\"')"
+    checked = _bind("bare", skeleton, _strict_object("bare", "struct<_seal string>", _NO_LIMITS))
+    inside = f"regexp_extract({text}, {literal(r'(?s)\{(.*)\}')}, 1) || ','"
+    depth = """so_far.depth + length(token) * CASE
+        WHEN left(token, 1) IN ('[', '{') THEN 1 WHEN left(token, 1) IN (']', '}') THEN -1 ELSE 0
+    END"""
+    start = struct(depth="0", part="''", parts="cast(array() AS array<string>)")
+    close = struct(depth="0", part="''", parts="array_append(so_far.parts, so_far.part)")
+    extend = struct(depth=depth, part="so_far.part || token", parts="so_far.parts")
+    parts = f"""aggregate(
+        regexp_extract_all({inside}, {literal(_TOKEN)}, 0), {start},
+        (so_far, token) -> if(so_far.depth = 0 AND token IN (',', ':'), {close}, {extend})).parts"""
+    member = struct(key=_unquoted("parts[2 * n]"), value="parts[2 * n + 1]")
+    paired = f"transform(slice(parts, 1, int(size(parts) / 2)), (unused, n) -> {member})"
+    return f"if({checked} IS NULL, NULL, {_bind('parts', parts, paired)})"
+
+
+def _as_map(entries: str) -> str:
+    later_names = "slice(entries.key, place + 2, size(entries))"
+    is_last = f"(entry, place) -> NOT array_contains({later_names}, entry.key)"
+    distinct = "size(array_distinct(entries.key)) = size(entries)"
+    kept = f"if({distinct}, entries, filter(entries, {is_last}))"
+    return _bind("entries", entries, f"map_from_entries({kept})")
+
+
+def _as_string(json: str) -> str:
+    return f"if(startswith({json}, '\"') OR {json} = 'null', {_unquoted(json)}, {json})"
+
+
+def _as_variant(json: str) -> str:
+    return f"""coalesce(try_parse_json({json}), CASE
+        WHEN startswith({json}, '"') THEN cast({_unquoted(json)} AS variant)
+        WHEN left({json}, 1) IN ('[', '{{') THEN parse_json('[]')
+        ELSE cast(try_cast({json} AS double) AS variant)
+    END)"""
+
+
+def _unquoted(json: str) -> str:
+    return f"from_json('[' || {json} || ']', 'array<string>')[0]"
+
+
+def _quoted(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+def _strict_object(text: str, object_type: str, options: dict[str, str] | None = None) -> str:
     """Parse ``text``, which should be a plain column, between two seals.
 
     Spark's parsers stop after the first value and ignore what follows. Inside a list, anything
@@ -115,7 +180,8 @@ def _strict_object(text: str, object_type: str) -> str:
     seal = f"string(xxhash64({text}))"
     schema = f"items array<{object_type}>, damage string"
     envelope = fill(_ENVELOPE, seal=seal, text=text)
-    parsed = f"from_json({envelope}, {literal(schema)}, {literal(_STRICT_OPTIONS)})"
+    settings = literal(_STRICT_OPTIONS | (options or {}))
+    parsed = f"from_json({envelope}, {literal(schema)}, {settings})"
     intact = f"""
         envelope.damage IS NULL
         AND size(envelope.items) = 3

@@ -203,7 +203,10 @@ def _as_object(value: Any) -> Mapping[str, Any]:
 
 
 def _as_text(value: Any) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value)
+    """JSON can spell half of a surrogate pair, which no Spark string can hold."""
+    if isinstance(value, str):
+        return value.encode(errors="replace").decode()
+    return None if value is None else json.dumps(value)
 
 
 def _reject_constant(name: str) -> None:

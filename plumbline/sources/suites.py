@@ -9,10 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from plumbline.operators.joins import SIZE_IN_BYTES
 from plumbline.operators.suites import Suite, SuiteError
 
 log = logging.getLogger(__name__)
 
+MAX_SUITE_BYTES = 32 * 1024 * 1024
+
 
 class StoredSuites(NamedTuple):
     """The suites that could be read, and by name what is wrong with the others."""
@@ -31,7 +34,10 @@ def read_stored_suites(documents: DataFrame) -> StoredSuites:
     """Read a table of ``suite_name`` and ``suite_json``.
 
     Suites are hand-written configuration from which the query is built, so they are fetched.
+    A table of more than ``MAX_SUITE_BYTES`` is refused as a whole.
     """
+    if documents.selectExpr(SIZE_IN_BYTES).first()[0] > MAX_SUITE_BYTES:
+        raise SuiteError("These suites are too large for one query; evaluate them in parts.")
     stored = StoredSuites([], {})
     for name, text in sorted(documents.select("suite_name", "suite_json").collect()):
         try:

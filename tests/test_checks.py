@@ -156,6 +156,12 @@ def test_unreadable_suites_are_reported_and_odd_entries_kept(spark):
         Suite.from_json("cut", documents["cut"])
 
 
+def test_half_a_surrogate_pair_in_a_suite_is_one_error_row(five):
+    entries = [{"expectation_type": NOT_NULL, "kwargs": {"column": c}} for c in ("\ud800", "id")]
+    results = evaluate_suites(five, Suite.from_json("s", json.dumps({"expectations": entries})))
+    assert rows(results, "column_name", "outcome") == [("?", "error"), ("id", "passed")]
+
+
 def test_own_types_run_beside_the_built_in_ones(five):
     types = with_types(
         is_odd=lambda given: Rule(Measure.BAD_ROWS, f"{given.column} % 2 = 0", given.mostly),

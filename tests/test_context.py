@@ -205,3 +205,18 @@ def test_every_failure_of_the_backlog_gets_its_prompt(spark, small_tables):
         failure_id, percent, samples, model_sql, has_trend = context
         assert (prompt[0], bool(prompt[2]), prompt[3]) == (failure_id, has_trend, samples)
         assert percent in prompt[1] and model_sql in prompt[4]
+
+
+def test_trimming_and_listing_keep_the_same_unusual_samples(spark):
+    # Made up for the test: valid objects that Spark's parser refuses.
+    values = ['{"k":1,"k":2}', "1" * 1200, "[" * 1100 + "]" * 1100]
+    samples = [*(f'{{"n":{value}}}' for value in values), f'{{"{"n" * 60_000}":"a"}}']
+    reported = failures(spark, {"sample_bad_rows": samples})
+    assert rows(reported, trimmed_samples("sample_bad_rows")) == [(samples,)]
+    fields = sample_fields(reported, "failure_id")
+    assert rows(fields, "sample_no", "length(field_name)", "value_kind") == [
+        (1, 1, "nested"),
+        (2, 1, "number"),
+        (3, 1, "nested"),
+        (4, 60_000, "string"),
+    ]

@@ -49,8 +49,14 @@ def damaged_documents():
         *('{"n":"NaN"}', '{"n":"1.5"}', '{"b":"true"}', '{"S":"x"}', '{"\\u0073":7}'),
         *('{"_seal":1,"damage":"x"}', '{"s":"0123456789abcdef","n":1234567890.12345}'),
     ]
-    for _ in range(1500):
+    documents += [f'{{"s":"0123456789", "{"x" * 60_000}":1}}', f'{{"{"x" * 60_000}\n":1}}']
+    documents += [f'{{"s":"text","x":{value}}}' for value in ("1" * 1200, "1" * 1200 + ".")]
+    repeats = {"@object": '{"k": 1, "k": [2, "}"]}', "@list": '[{"k":{},"k":",:"}]'}
+    values += repeats
+    for _ in range(2500):
         text = json.dumps({name: chance.choice(values) for name in chance.sample("snbx", 3)})
+        for mark, repeated in repeats.items():
+            text = text.replace(f'"{mark}"', repeated)
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(text))
             text = text[:place] + chance.choice(['"', *"{}[],: \\\t0e", ""]) + text[place + 1 :]
@@ -165,3 +171,15 @@ def test_short_strings_agree_with_a_strict_parser(spark):
     texts = damaged_documents()
     shortened = evaluate(spark, with_short_strings("x", 3), "string", texts)
     assert [text and json.loads(text) for text in shortened] == list(map(expected, texts))
+
+
+def test_nesting_of_any_depth_is_read_if_it_is_balanced(spark):
+    deep = "[" * 20_000 + "]" * 20_000
+    texts = [f'{{"s":"text","x":{nested}}}' for nested in (deep, deep[1:])]
+    assert evaluate(spark, typed_fields("x", {"s": "string"}), "string", texts) == [
+        {"s": "text"},
+        None,
+    ]
+    assert evaluate(spark, f"{all_fields('x', 'string')}['x']", "string", texts) == [deep, None]
+    shortened = evaluate(spark, with_short_strings("x", 2), "string", texts)
+    assert shortened == [f'{{"s":"te","x":{deep}}}', None]
