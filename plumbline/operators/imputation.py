@@ -11,7 +11,7 @@ from plumbline.operators.frames import with_columns
 from plumbline.operators.joins import Lookup
 from plumbline.session import cut_lineage
 
-MIN_CATEGORY_ROWS = 10
+ROWS_TO_HALVE_DOUBT = 2
 CELLS_PER_DOUBLING = 24
 RESOLUTION = 0.001
 REWEIGHTINGS = 40
@@ -71,7 +71,7 @@ def fit_lines(training: DataFrame, category: str, measure: str, amount: str) ->
     lines = cells.groupBy("pooled", "category").applyInPandas(
         fit, f"pooled boolean, category string, rows bigint, {line}"
     )
-    return cut_lineage(lines.filter(f"pooled OR rows >= {MIN_CATEGORY_ROWS}"))
+    return cut_lineage(lines)
 
 
 def with_estimates(
@@ -79,14 +79,18 @@ def with_estimates(
 ) -> DataFrame:
     """Add ``estimate``: never below the lowest amount seen, and null only without training rows.
 
-    Null is a category like any other. Rare and unseen categories use the pooled line.
+    Null is a category like any other. Each line is shrunk towards the pooled one, which unseen
+    categories use alone. A line that minimises absolute error goes astray only if about half its
+    rows are wrong, so the pooled line's weight falls exponentially with their number.
     """
     pooled = lines.filter("pooled").select(*_LINE).first() or (None,) * len(_LINE)
+    doubt = f"pow(0.5, _line.rows / {ROWS_TO_HALVE_DOUBT})"
     intercept, slope, lowest = (
-        f"coalesce(_line.{name}, {literal(value)})" for name, value in zip(_LINE, pooled)
+        f"coalesce((1 - {doubt}) * _line.{name} + {doubt} * {value}, {value})"
+        for name, value in zip(_LINE, map(literal, pooled))
     )
     own_lines = lines.filter("NOT pooled").selectExpr(
-        "category AS _category", f"struct({', '.join(_LINE)}) AS _line"
+        "category AS _category", f"struct(rows, {', '.join(_LINE)}) AS _line"
     )
     labelled = with_columns(df, _category=f"string({quote(category)})")
     matched = Lookup.of(own_lines, "_category").attach(labelled, row_key)

@@ -14,8 +14,8 @@ MIN_BASELINE_ROWS = 3
 SPIKE_FACTOR = 2
 
 BANDS_PER_DOUBLING = 2
-MIN_DRIFT_ROWS = 500
 DRIFT_SHARE = 0.1
+FALSE_ALARM_RATE = 0.01
 
 
 def signal_alerts(
@@ -49,8 +49,11 @@ def daily_drift(df: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
 
     Values fall into bands on a logarithmic scale. ``moved_share`` is the share of the day's rows
     that would have to change bands to look like that week, and null if the week has no rows.
-    This notices a change of unit or tariff that stays inside every range check. Small days
-    differ by chance, so they never count as ``drifted``.
+    This notices a change of unit or tariff that stays inside every range check.
+
+    ``chance_share`` is what sampling alone would exceed on under one day in a hundred: a bound on
+    the expected share plus McDiarmid's margin. It falls smoothly as days grow. A day has
+    ``drifted`` if more than that, and more than a tenth, has moved; without a week it is null.
     """
     band = f"sign(value) * ceil({BANDS_PER_DOUBLING} * log2(1 + abs(value)))"
     bands = (
@@ -64,11 +67,20 @@ def daily_drift(df: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
     )
     all_bands = f"OVER (PARTITION BY {day}, column_name)"
     own, earlier = (f"try_divide({rows}, sum({rows}) {all_bands})" for rows in ("own", "earlier"))
-    is_large = f"least(total_rows, baseline_rows) >= {MIN_DRIFT_ROWS}"
+    pooled = f"(own + earlier) / sum(own + earlier) {all_bands}"
+    margin = f"sqrt(-ln({literal(FALSE_ALARM_RATE)}) / 2)"
+    chance = f"(spread + {margin}) * sqrt(1 / total_rows + try_divide(1, baseline_rows))"
+    figures = named(
+        total_rows="sum(own)",
+        baseline_rows="sum(earlier)",
+        moved_share="sum(gap)",
+        spread="sum(sqrt(pooled * (1 - pooled))) / 2",
+    )
     return (
-        bands.selectExpr("*", f"abs({own} - {earlier}) / 2 AS gap")
+        bands.selectExpr("*", f"abs({own} - {earlier}) / 2 AS gap", f"{pooled} AS pooled")
         .groupBy(day, "column_name")
-        .agg(*named(total_rows="sum(own)", baseline_rows="sum(earlier)", moved_share="sum(gap)"))
+        .agg(*figures)
         .filter("total_rows > 0")
-        .selectExpr("*", f"{is_large} AND moved_share > {literal(DRIFT_SHARE)} AS drifted")
+        .selectExpr("* EXCEPT (spread)", f"{chance} AS chance_share")
+        .selectExpr("*", f"moved_share > greatest(chance_share, {literal(DRIFT_SHARE)}) AS drifted")
     )

@@ -72,6 +72,9 @@ WITH banded AS (
 )
 SELECT trip_date, column_name, total_rows, baseline_rows,
        sum(abs(own / total_rows - earlier / nullif(baseline_rows, 0))) / 2 AS moved_share,
-       total_rows >= 500 AND baseline_rows >= 500 AND moved_share > 0.1 AS drifted
+       (sum(sqrt((own + earlier) * (total_rows + baseline_rows - own - earlier)))
+            / (total_rows + baseline_rows) / 2 + sqrt(ln(100) / 2))
+           * sqrt(1 / total_rows + 1 / nullif(baseline_rows, 0)) AS chance_share,
+       moved_share > 0.1 AND moved_share > chance_share AS drifted
 FROM bands WHERE total_rows > 0 GROUP BY trip_date, column_name, total_rows, baseline_rows
 """

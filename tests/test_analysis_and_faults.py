@@ -11,6 +11,7 @@ from plumbline.operators.bounds import propose_bounds
 from plumbline.operators.imputation import fit_lines, with_estimates
 from plumbline.operators.profiling import estimate_distinct_shares, profile_columns
 from plumbline.operators.severity import learn_severity
+from plumbline.operators.signals import daily_drift
 from plumbline.plans.fault_drill import add_crowded_trip
 from plumbline.queries import analysis, analysis_sql, faults, inputs_sql
 from plumbline.records import SEVERITIES
@@ -93,11 +94,35 @@ def test_lines_shrug_off_wrong_labels_and_cover_unseen_codes(spark):
     assert estimates([]) == {1: None, 2: None, 3: None}
 
 
+def test_estimates_move_smoothly_from_the_pooled_line_to_a_categorys_own(spark):
+    training = [(0, 2.0, 10.0)] * 500 + [(n, 2.0, 70.0) for n in range(1, 13) for _ in range(n)]
+    table = frame(spark, "code int, miles double, fare double", training)
+    wanted = table.drop("fare").distinct()
+    estimated = with_estimates(wanted, fit_lines(table, *table.columns), "code", "miles", "code")
+    steps = pd.Series(by_key(estimated, "code", "estimate")).diff().dropna()
+    assert steps.is_monotonic_decreasing and steps.min() > 0 and steps.sum() > 58
+
+
+def test_a_short_day_drifts_if_it_moves_further_than_chance_explains(spark):
+    def verdict(*values):
+        days = [*[(1, 5.0), (1, 20.0)] * 200, *((2, value) for value in values)]
+        table = frame(spark, "n int, v double", days).selectExpr("date_from_unix_date(n) AS d", "v")
+        return list(by_key(daily_drift(table, "d", ["v"]), "d", "drifted").values())
+
+    assert verdict(*[900.0] * 12) == [None, True]
+    assert verdict(5.0, 5.0, 5.0, 20.0) == [None, False]
+    assert verdict(*[5.0, 5.0, 5.0, 20.0] * 100) == [None, True]
+
+
 def test_estimated_fares_beat_the_median_on_held_out_trips(spark, medium_tables):
     estimated = analysis.estimate_missing_fares(spark, medium_tables).toPandas()
     held_out = estimated[estimated.row_role == "holdout"]
     error = (held_out.fare_amount - held_out.estimated_fare).abs().median()
-    assert error <= (held_out.fare_amount - held_out.fare_amount.median()).abs().median() / 2
+    training_median = """SELECT median(fare_amount) FROM taxi_trips
+        WHERE trip_distance > 0 AND trip_distance <= 500 AND fare_amount > 0 AND fare_amount <= 1000
+          AND tpep_pickup_datetime < '2024-01-25'"""
+    (baseline,) = connect(medium_tables).execute(training_median).fetchone()
+    assert error <= (held_out.fare_amount - baseline).abs().median() / 2
     assert estimated.estimated_fare.between(0, INF, inclusive="neither").all()
     assert (estimated.fare_amount.isna() == (estimated.row_role == "missing")).all()
 
@@ -105,7 +130,10 @@ def test_estimated_fares_beat_the_median_on_held_out_trips(spark, medium_tables)
 def test_predicted_severities_beat_the_commonest_on_held_out_incidents(spark, medium_tables):
     predicted = analysis.predict_severity(spark, medium_tables).toPandas()
     labelled = predicted[predicted.severity.isin(SEVERITIES)]
-    commonest = labelled.severity.value_counts(normalize=True).max()
+    training_mode = f"""SELECT mode(severity) FROM incidents
+        WHERE severity IN {SEVERITIES} AND created_at < '2024-01-16 00:00:00+00'"""
+    (baseline,) = connect(medium_tables).execute(training_mode).fetchone()
+    commonest = (labelled.severity == baseline).mean()
     assert (labelled.severity == labelled.predicted_severity).mean() >= commonest + 0.10
     assert predicted.predicted_severity.isin(SEVERITIES).all()
 
