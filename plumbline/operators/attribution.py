@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -39,16 +40,19 @@ class ModelCatalogue:
 
         Names are not tried on every model. A text can only hold a name if it holds the name's
         leading n-gram, so an equi-join with an index of n-grams finds every candidate. Candidates
-        are then scored on the whole name and the whole text.
+        are then scored on the whole name and the whole text, in the task that holds the name.
         """
         names = failures.select("column_name").distinct()
-        texts = self.models.selectExpr("model_name", "lower(model_sql) AS text")
+        lowered = self.models.selectExpr("model_name", "lower(model_sql) AS text")
         leading = " ".join(f"WHEN length(term) >= {n} THEN left(term, {n})" for n in _GRAM_LENGTHS)
+        terms = names.selectExpr("*", "lower(column_name) AS term", f"CASE {leading} END AS gram")
+        candidates = self._gram_index.attach(terms, "column_name").selectExpr(
+            "column_name", "term", "explode_outer(model_names) AS model_name"
+        )
         removed = "octet_length(text) - octet_length(replace(text, term))"
         scored = (
-            names.selectExpr("*", "lower(column_name) AS term", f"CASE {leading} END AS gram")
-            .join(_gram_index(texts).hint("shuffle_hash"), "gram", "left")
-            .join(texts, "model_name", "left")
+            Lookup(lowered, ["model_name"], self.size_in_bytes)
+            .attach(candidates, "column_name")
             .selectExpr("*", f"coalesce(int(({removed}) DIV octet_length(term)), 0) AS score")
         )
         best = "min_by(model_name, struct(-score, model_name)) FILTER (WHERE score > 0)"
@@ -62,9 +66,11 @@ class ModelCatalogue:
         texts = Lookup(self.models, ["model_name"], self.size_in_bytes).attach(owned, row_key)
         return with_columns(texts, model_sql=f"coalesce(model_sql, {literal(NO_MODEL_TEXT)})")
 
-
-def _gram_index(texts: DataFrame) -> DataFrame:
-    patterns = [f"(?s)(?=(.{{{length}}}))" for length in _GRAM_LENGTHS]
-    searches = spread(texts).selectExpr("*", f"explode({literal(patterns)}) AS pattern")
-    grams = "array_distinct(regexp_extract_all(text, pattern, 1))"
-    return searches.selectExpr("model_name", f"explode({grams}) AS gram")
+    @cached_property
+    def _gram_index(self) -> Lookup:
+        patterns = [f"(?s)(?=(.{{{length}}}))" for length in _GRAM_LENGTHS]
+        searches = spread(self.models).selectExpr("*", f"explode({literal(patterns)}) AS pattern")
+        grams = "array_distinct(regexp_extract_all(lower(model_sql), pattern, 1))"
+        pairs = searches.selectExpr("model_name", f"explode({grams}) AS gram")
+        index = pairs.groupBy("gram").agg(*named(model_names="collect_list(model_name)"))
+        return Lookup.of(index, "gram")

@@ -6,49 +6,37 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import literal, named
 from plumbline.operators.attribution import ModelCatalogue
-from plumbline.session import cut_lineage, in_parallel
+from plumbline.session import cut_lineage
 
 _MODEL_INPUT = r"(?s)(?=ref\('(.*?)'\))"
 
 
 def downstream_impact(failures: DataFrame, catalogue: ModelCatalogue) -> DataFrame:
     """For each model that owns failures, its ``failure_count`` and every model that it reaches."""
+    by_column = cut_lineage(failures.groupBy("column_name").count())
+    owned = catalogue.owners(by_column).attach(by_column, "column_name")
+    by_owner = owned.groupBy(*named(source_model="model_name"))
+    counts = by_owner.agg(*named(failure_count="sum(count)"))
+    return reachable_models(catalogue.models, counts).join(counts, "source_model")
 
-    def count_by_owner() -> DataFrame:
-        by_column = cut_lineage(failures.groupBy("column_name").count())
-        owned = catalogue.owners(by_column).attach(by_column, "column_name")
-        by_owner = owned.groupBy(*named(source_model="model_name"))
-        return by_owner.agg(*named(failure_count="sum(count)"))
 
-    counts, reach = in_parallel(
-        failures.sparkSession, count_by_owner, lambda: reachable_models(catalogue.models)
-    )
-    return reach.join(counts, "source_model")
-
-
-def reachable_models(models: DataFrame) -> DataFrame:
+def reachable_models(models: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Each ``source_model`` with itself and all that read it, directly or not, and the ``hops``.
 
-    Each pass extends the longest known paths by all known paths. That doubles the distance
-    covered, so a chain of a thousand models takes ten passes. Cycles end by themselves.
+    The search spreads from the ``sources``, by default all models, one hop at a time, so it
+    builds no pair that it does not return. Cycles end by themselves.
     """
     names = models.selectExpr("model_name AS source_model")
-    itself = names.selectExpr("*", "source_model AS affected_model", "0 AS hops")
+    starts = names if sources is None else names.join(sources, "source_model", "left_semi")
     inputs = f"array_distinct(regexp_extract_all(model_sql, {literal(_MODEL_INPUT)}, 1))"
-    readers = (
-        models.selectExpr(f"explode({inputs}) AS source_model", "model_name AS affected_model")
-        .join(names, "source_model", "left_semi")
-        .filter("source_model <> affected_model")
-        .selectExpr("*", "1 AS hops")
-    )
-    paths, covered = cut_lineage(itself.unionByName(readers)), 1
-    while not (longest := paths.filter(f"hops = {covered}")).isEmpty():
-        onward = paths.selectExpr("source_model AS via", "affected_model", "hops")
-        extended = (
-            longest.selectExpr("source_model", "affected_model AS via")
-            .join(onward.hint("merge"), "via")
-            .selectExpr("source_model", "affected_model", f"hops + {covered} AS hops")
+    readers = cut_lineage(models.selectExpr(f"explode({inputs}) AS affected_model", "model_name"))
+    paths = cut_lineage(starts.selectExpr("*", "source_model AS affected_model", "0 AS hops"))
+    hops = 0
+    while not (frontier := paths.filter(f"hops = {hops}")).isEmpty():
+        hops += 1
+        onward = frontier.join(readers, "affected_model").selectExpr(
+            "source_model", "model_name AS affected_model", f"{hops} AS hops"
         )
-        pairs = paths.unionByName(extended).groupBy("source_model", "affected_model")
-        paths, covered = cut_lineage(pairs.agg(*named(hops="min(hops)"))), 2 * covered
+        pairs = paths.unionByName(onward).groupBy("source_model", "affected_model")
+        paths = cut_lineage(pairs.agg(*named(hops="min(hops)")))
     return paths
