@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 
 from plumbline.operators.alerts import REPORT_URL
 from plumbline.operators.attribution import ModelCatalogue
-from plumbline.operators.reports import IncidentFilter
+from plumbline.operators.reports import SORT_KEYS, IncidentFilter
+from plumbline.operators.retries import STATES
 from plumbline.operators.staging import stage
-from plumbline.plans.alert_delivery import deliver_alerts
+from plumbline.plans.alert_delivery import Sending, deliver_alerts
 from plumbline.plans.daily_run import run_daily
 from plumbline.plans.failure_handling import Handling, handle_failures, identify_reports
-from plumbline.plans.report import write_report
+from plumbline.plans.pacing import Pace
+from plumbline.plans.rediagnosis import MAX_CALLS, ask_again
+from plumbline.plans.report import report_on_store
 from plumbline.plans.validation import validate_table
 from plumbline.plans.workspace import Workspace
 from plumbline.records import FAILURE_REPORT, LOG_LINE, Run
@@ -24,9 +27,9 @@ from plumbline.session import build_session
 from plumbline.sources.deliveries import SourceMode, read_delivery
 from plumbline.sources.model_clients import HostedClient
 from plumbline.sources.models import read_model_files
-from plumbline.sources.stores import IncidentLog
-from plumbline.sources.tables import publish_view
-from plumbline.sources.webhooks import Webhook
+from plumbline.sources.stores import IncidentLog, IncidentTable
+from plumbline.sources.tables import BATCH_BYTES, publish_view
+from plumbline.sources.webhooks import DELIVERED, Webhook
 from plumbline.streaming.incidents import FailureAlerter, LivePanel, LogLoader
 from plumbline.streaming.runner import DEFAULT_INTERVAL, arriving_files, run_to_end
 from plumbline.streaming.trips import HourlyChecker, MartUpdater, TripStager
@@ -34,12 +37,13 @@ from plumbline.trips import TRIPS
 from plumbline.trips.checks import STAGED_SUITE_FILE
 from plumbline.trips.schema import RAW_TRIP
 
-_TRIP_STREAMS = {"staging": TripStager, "mart": MartUpdater, "checks": HourlyChecker}
+_STORES = {"log": IncidentLog, "table": IncidentTable}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a check failed or a step broke, else 0."""
+    """Run one command. The exit code is 1 if a check did not pass or a step broke, else 0."""
     options = _parser().parse_args(arguments)
+    options.clock = options.fixed_clock or datetime.now(UTC)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plumbline").setLevel(logging.INFO)
     return options.command(build_session(options.master), options)
@@ -79,39 +83,55 @@ def backlog(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def retry(spark: SparkSession, options: Namespace) -> int:
+    """Ask the model again about the incidents whose stand-in diagnosis is due for another try."""
+    workspace, handling = Workspace(spark, options.output), _handling(spark, options)
+    asked = ask_again(workspace, options.clock, handling, options.max_calls, options.states)
+    print(f"{asked} asked")
+    return 0
+
+
 def send(spark: SparkSession, options: Namespace) -> int:
     """Post the outbox's undelivered messages to the webhook that ALERT_WEBHOOK_URL names."""
-    attempts = deliver_alerts(Workspace(spark, options.output), Webhook(), options.concurrent_calls)
-    tried, failed = attempts.selectExpr("count(*)", "count(error)").first()
-    print(f"{tried - failed} sent, {failed} failed")
-    return 1 if failed else 0
+    sending = Sending(Webhook(), Pace(options.concurrent_calls), options.max_attempts)
+    attempts = deliver_alerts(Workspace(spark, options.output), sending)
+    tried, sent = attempts.selectExpr("count(*)", f"count_if(result = '{DELIVERED}')").first()
+    print(f"{sent} sent, {tried - sent} failed")
+    return 0 if sent == tried else 1
 
 
 def report(spark: SparkSession, options: Namespace) -> int:
-    """Write the panels of the incident report from a JSON-lines log, and print the headline."""
-    chosen = IncidentFilter(
+    """Write the panels of the incident report from the log or the table; print the headline."""
+    selection = IncidentFilter(
         *options.dates, options.severities, options.check_types, review_only=options.review_only
     )
-    selection = None if chosen == IncidentFilter() else chosen
-    incidents = IncidentLog(spark, options.source).read()
-    today = options.clock.astimezone(UTC).date()
-    write_report(incidents, options.output, today, selection).headline.show()
+    store = _STORES[options.store](spark, options.source)
+    today, order = options.clock.astimezone(UTC).date(), (options.sort_by, not options.ascending)
+    report_on_store(store, options.output, today, selection, *order).headline.show()
     return 0
 
 
 def stream(spark: SparkSession, options: Namespace) -> int:
     """Follow a folder of trips (staging, mart, checks), failures (alerts) or log lines."""
     place = (spark, options.output, None if options.once else options.interval)
-    if options.job == "feed":
-        job, rows = LivePanel(*place), IncidentLog(spark, options.source).follow()
-    elif options.job == "load":
-        job, rows = LogLoader(*place), arriving_files(spark, options.source, LOG_LINE)
-    elif options.job == "alerts":
-        job = FailureAlerter(*place, _handling(spark, options))
-        rows = arriving_files(spark, options.source, FAILURE_REPORT)
+    state = {"state_partitions": options.state_partitions}
+    match options.job:
+        case "staging":
+            job, schema = TripStager(*place, _run(options), not options.fixed_clock), RAW_TRIP
+        case "mart":
+            job, schema = MartUpdater(*place), RAW_TRIP
+        case "checks":
+            job, schema = HourlyChecker(*place, run=_run(options), **state), RAW_TRIP
+        case "alerts":
+            job = FailureAlerter(*place, _handling(spark, options), options.fixed_clock)
+            schema = FAILURE_REPORT
+        case _:
+            job = LivePanel(*place, **state) if options.job == "feed" else LogLoader(*place)
+            schema = LOG_LINE if options.numbered_lines else None
+    if schema is None:
+        rows = IncidentLog(spark, options.source).follow(options.batch_bytes)
     else:
-        job = _TRIP_STREAMS[options.job](*place)
-        rows = arriving_files(spark, options.source, RAW_TRIP)
+        rows = arriving_files(spark, options.source, schema, batch_bytes=options.batch_bytes)
     run_to_end(job, rows)
     return 0
 
@@ -142,10 +162,10 @@ def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="the folder to write into")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    common.add_argument("--clock", dest="fixed_clock", type=_instant, help="default: now")
 
     reading = ArgumentParser(add_help=False, parents=[common])
     reading.add_argument("--source", required=True, help="the file or folder to read")
-    reading.add_argument("--clock", type=_instant, default=datetime.now(UTC), help="default: now")
 
     handling = ArgumentParser(add_help=False)
     handling.add_argument("--sql-models", help="a folder of .sql files to quote in prompts")
@@ -174,17 +194,29 @@ def _parser() -> ArgumentParser:
 
     add(backlog, reading, handling)
 
+    again = add(retry, common, handling)
+    again.add_argument("--max-calls", type=int, default=MAX_CALLS, help="per incident, in all")
+    again.add_argument("--states", nargs="+", choices=STATES, default=["due"], help="whom to ask")
+
     post = add(send, common)
-    post.add_argument("--concurrent-calls", type=int, default=1, help="the most calls at a time")
+    post.add_argument("--concurrent-calls", type=int, help="the most calls at a time")
+    post.add_argument("--max-attempts", type=int, default=Sending.max_attempts, help="per message")
 
     panels = add(report, reading)
     panels.add_argument("--dates", nargs=2, type=date.fromisoformat, default=(None, None))
     panels.add_argument("--severities", nargs="+", default=())
     panels.add_argument("--check-types", nargs="+", default=())
     panels.add_argument("--review-only", action="store_true")
+    panels.add_argument("--store", choices=_STORES, default="log", help="what the source is")
+    panels.add_argument("--sort-by", choices=SORT_KEYS, default="time")
+    panels.add_argument("--ascending", action="store_true")
 
     follow = add(stream, reading, handling)
-    follow.add_argument("job", choices=[*_TRIP_STREAMS, "alerts", "feed", "load"])
+    follow.add_argument("job", choices=["staging", "mart", "checks", "alerts", "feed", "load"])
+    follow.add_argument("--run-id", default="stream")
+    follow.add_argument("--numbered-lines", action="store_true", help="the log is a Parquet table")
+    follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the input per batch")
+    follow.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
     follow.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
     follow.add_argument("--once", action="store_true", help="work off what is there, then stop")
     return parser

@@ -18,6 +18,10 @@ class Feed:
 
     ``row_key`` tells raw and staged rows apart and ``mart_key`` the rows of the mart; samples
     are taken in their order. ``build_mart`` is given the raw rows, rejected ones included.
+
+    Two kinds of check are optional. ``raw_suite`` is evaluated before staging has hidden anything.
+    ``mart_signals`` turns the raw rows and the mart into failed results that bring their own
+    ``sample_bad_rows``.
     """
 
     row_key: str
@@ -30,3 +34,5 @@ class Feed:
     mart_key: str
     mart_assertions: Sequence[Assertion]
     expectation_types: Mapping[str, ExpectationType] = BUILT_IN_TYPES
+    raw_suite: Suite | None = None
+    mart_signals: Callable[[DataFrame, DataFrame], DataFrame] | None = None

@@ -5,17 +5,20 @@ Nulls offend only ``not_null``. NaN is not null, and it is greater than any numb
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import RATE_PLACES, rounded, share
+from plumbline.functions.numbers import RATE_PLACES, rounded
 from plumbline.functions.sql import array, is_in, literal, named, quote
-from plumbline.operators.counting import count_rows
-from plumbline.operators.frames import each_row, tag_matches, union_all, with_columns
+from plumbline.operators.counting import Counter, count_rows
+from plumbline.operators.frames import each_row, tag_matches, with_columns
 from plumbline.records import Schema
+from plumbline.session import error_message
 
 _CHECK: Schema = {
     "check_no": "int",
@@ -23,6 +26,7 @@ _CHECK: Schema = {
     "column_name": "string",
     "offending": "string",
     "slot": "int",
+    "note": "string",
 }
 
 
@@ -97,34 +101,27 @@ def sql_test(name: str, template: str) -> Callable[[str], QueryAssertion]:
     return lambda column: QueryAssertion(name, column, violations)
 
 
-def evaluate_assertions(df: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
-    """One result row per assertion. Row assertions share one scan; queries run on their own."""
-    numbered = list(enumerate(assertions, start=1))
-    row_level = [(number, test) for number, test in numbered if isinstance(test, RowAssertion)]
-    parts = [
-        _count_violations(df, test).selectExpr(
-            "*", each_row([(number, test.name, test.column, None, 0)], _CHECK)
-        )
-        for number, test in numbered
-        if isinstance(test, QueryAssertion)
-    ]
-    if row_level or not parts:
-        checks = [
-            (number, test.name, test.column, test.offending, slot)
-            for slot, (number, test) in enumerate(row_level)
-        ]
-        counts = count_rows(df, [test.offending for _, test in row_level])
-        parts.append(counts.selectExpr("*", each_row(checks, _CHECK)))
-    return union_all(parts).selectExpr(
-        "check_no",
-        "check_name",
-        "column_name",
-        "total_rows",
-        "counts[slot] AS bad_rows",
-        f"{rounded(share('bad_rows', 'total_rows'), RATE_PLACES)} AS failure_rate",
-        "bad_rows = 0 AS success",
-        "offending",
-    )
+def evaluate_assertions(
+    df: DataFrame,
+    assertions: Sequence[Assertion],
+    count: Counter = count_rows,
+    broken: Mapping[int, str] | None = None,
+) -> DataFrame:
+    """One result row per assertion. Row assertions and the row count share one scan.
+
+    ``outcome`` is passed or failed, or error for an assertion that does not fit the table or that
+    ``broken`` lists by number. Such a row has a ``note`` and no numbers, and affects no other.
+    """
+    numbered, notes = dict(enumerate(assertions, start=1)), dict(broken or {})
+    try:
+        return _results(df, numbered, notes, count)
+    except AnalysisException:
+        for number, test in numbered.items():
+            try:
+                _results(df, {number: test}, notes, count_rows)
+            except AnalysisException as error:
+                notes[number] = error_message(error)
+        return _results(df, numbered, notes, count)
 
 
 def offending_rows(df: DataFrame, assertions: Sequence[RowAssertion]) -> DataFrame:
@@ -165,9 +162,34 @@ def _value_counts(df: DataFrame, column: str) -> DataFrame:
     return df.filter(f"{value} IS NOT NULL").groupBy(value).agg(*named(n_records="count(*)"))
 
 
-def _count_violations(df: DataFrame, test: QueryAssertion) -> DataFrame:
-    rows = df.selectExpr("1L AS checked", "0L AS bad")
-    violations = test.violations(df, test.column).selectExpr("0L AS checked", f"{test.weight} bad")
-    return rows.unionByName(violations).selectExpr(
-        "coalesce(sum(checked), 0) AS total_rows", "array(coalesce(sum(bad), 0)) AS counts"
+def _results(
+    df: DataFrame, numbered: Mapping[int, Assertion], notes: Mapping[int, str], count: Counter
+) -> DataFrame:
+    usable = {number: test for number, test in numbered.items() if number not in notes}
+    offending = {n: test.offending for n, test in usable.items() if isinstance(test, RowAssertion)}
+    queries = {number: test for number, test in usable.items() if number not in offending}
+    counts = count(df, list(offending.values()))
+    if queries:
+        found = F.array(*(_count_violations(df, test).scalar() for test in queries.values()))
+        counts = counts.withColumn("counts", F.concat("counts", found))
+    slots = {number: slot for slot, number in enumerate([*offending, *queries])}
+    checks = [
+        (n, test.name, test.column, offending.get(n), slots.get(n), notes.get(n))
+        for n, test in numbered.items()
+    ]
+    return counts.selectExpr("*", each_row(checks, _CHECK)).selectExpr(
+        "check_no",
+        "check_name",
+        "column_name",
+        "total_rows",
+        "counts[slot] AS bad_rows",
+        f"{rounded('try_divide(bad_rows, total_rows)', RATE_PLACES)} AS failure_rate",
+        "bad_rows = 0 AS success",
+        "CASE WHEN success THEN 'passed' WHEN NOT success THEN 'failed' ELSE 'error' END outcome",
+        "offending",
+        "note",
     )
+
+
+def _count_violations(df: DataFrame, test: QueryAssertion) -> DataFrame:
+    return test.violations(df, test.column).selectExpr(f"coalesce(sum({test.weight}), 0)")

@@ -17,6 +17,7 @@ from plumbline.functions.numbers import (
 from plumbline.functions.sql import literal
 from plumbline.functions.text import fill
 from plumbline.operators.attribution import NO_MODEL_TEXT, ModelCatalogue
+from plumbline.operators.failures import with_defaults
 from plumbline.operators.frames import spread, with_columns
 from plumbline.operators.samples import trimmed_samples
 from plumbline.operators.trends import NO_TREND, trend_lists
@@ -67,32 +68,55 @@ Choose the severity like this:
 
 
 def with_context(
+    reports: DataFrame,
+    history: DataFrame,
+    catalogue: ModelCatalogue | None,
+    clock: datetime,
+    row_key: str,
+) -> DataFrame:
+    """Each failure with its trimmed samples, its ``trend`` and the text of its owning model.
+
+    Reports with the same ``row_key`` are copies and count once; the searches need only their
+    names, and so do not wait for that. ``history`` holds the stored incidents.
+    """
+    names = with_defaults(reports)
+    failures = spread(names, row_key).dropDuplicates([row_key])
+    searched = with_trend_and_owner(failures, names, history, catalogue, clock, row_key)
+    return with_texts(searched, catalogue, clock, row_key)
+
+
+def with_trend_and_owner(
     failures: DataFrame,
+    names: DataFrame,
     history: DataFrame,
     catalogue: ModelCatalogue | None,
     clock: datetime,
     row_key: str,
 ) -> DataFrame:
-    """Add to each failure its trimmed samples, its ``trend`` and the text of its owning model.
+    """The narrow half of a context: ``trend`` and ``model_name``.
 
-    ``failures`` has one row per ``row_key`` and its defaults filled in; other columns are handed
-    on. ``history`` holds the stored incidents.
+    They are searched for the checks and columns in ``names``, which covers those of the failures.
     """
-    now = clock.astimezone(UTC)
-    searches = [partial(trend_lists, failures, history, now.date())]
+    searches = [partial(trend_lists, names, history, clock.astimezone(UTC).date())]
     if catalogue:
-        searches.append(partial(catalogue.owners, failures))
-    context = spread(failures)
+        searches.append(partial(catalogue.owners, names))
     for lookup in in_parallel(failures.sparkSession, *searches):
-        context = lookup.attach(context, row_key)
+        failures = lookup.attach(failures, row_key)
+    return failures if catalogue else with_columns(failures, model_name="string(NULL)")
+
+
+def with_texts(
+    context: DataFrame, catalogue: ModelCatalogue | None, clock: datetime, row_key: str
+) -> DataFrame:
+    """The wide half of a context, to be added after the last shuffle: model text and wording."""
     if catalogue:
         context = catalogue.with_text(context, row_key)
     else:
-        context = with_columns(context, model_name="string(NULL)", model_sql=literal(NO_MODEL_TEXT))
+        context = with_columns(context, model_sql=literal(NO_MODEL_TEXT))
     trimmed = with_columns(
         context,
         trend=f"coalesce(trend, {NO_TREND})",
-        run_timestamp=literal(now.isoformat()),
+        run_timestamp=literal(clock.astimezone(UTC).isoformat()),
         failure_rate=rounded("failure_rate", RATE_PLACES),
         failure_rate_pct=percent_text("failure_rate"),
         sample_bad_rows=trimmed_samples("sample_bad_rows"),
@@ -119,7 +143,7 @@ def with_prompt(context: DataFrame) -> DataFrame:
     )
     next_row = literal(",\n")
     rows = fill("[\n{rows}\n]", rows=f"array_join(sample_bad_rows, {next_row})")
-    error = fill("\n## The end of the step's error\n\n{error}\n", error="error_output")
+    error = fill("\n## What went wrong\n\n{error}\n", error="error_output")
     prompt = fill(
         _PROMPT,
         header="header_text",

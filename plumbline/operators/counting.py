@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import array, named
+from plumbline.operators.frames import constant_rows
 
 _BITS_PER_WORD = 63
 
+Counter = Callable[..., DataFrame]
+"""``count_rows``, or anything that answers like it."""
+
 
 def count_rows(
     df: DataFrame,
@@ -31,6 +35,34 @@ def count_rows(
     return df.groupBy(*by).agg(*totals)
 
 
+class SharedScan:
+    """A ``Counter`` for one whole table that remembers its counts.
+
+    Its first scan also counts the ``expected`` conditions, so asking for them later reads nothing.
+    """
+
+    def __init__(self, expected: Sequence[str]):
+        self._expected = expected
+        self._total: int | None = None
+        self._known: dict[tuple[bool, str], int] = {}
+
+    def __call__(
+        self, df: DataFrame, conditions: Sequence[str], distinct: Sequence[str] = ()
+    ) -> DataFrame:
+        wanted = _questions(conditions, distinct)
+        if self._total is None or not self._known.keys() >= set(wanted):
+            conditions, self._expected = list(dict.fromkeys([*conditions, *self._expected])), ()
+            self._total, counts = count_rows(df, conditions, distinct).first()
+            self._known.update(zip(_questions(conditions, distinct), counts))
+        row = (self._total, [self._known[question] for question in wanted])
+        schema = {"total_rows": "bigint", "counts": "array<bigint>"}
+        return constant_rows(df.sparkSession, [row], schema)
+
+
+def _questions(conditions: Sequence[str], distinct: Sequence[str]) -> list[tuple[bool, str]]:
+    return [*((False, test) for test in conditions), *((True, value) for value in distinct)]
+
+
 def _count_with_distinct(
     df: DataFrame, conditions: Sequence[str], distinct: Sequence[str], by: Sequence[str]
 ) -> DataFrame:

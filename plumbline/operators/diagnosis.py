@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumbline.functions.json_text import all_fields
 from plumbline.functions.sql import is_in, literal, named
 from plumbline.functions.text import strip
+from plumbline.operators.calls import call_for_each_row
 from plumbline.operators.frames import compute_once, with_columns
 from plumbline.records import CONFIDENCES, SEVERITIES
 from plumbline.sources import model_clients
@@ -36,7 +35,7 @@ _LINE_END = literal("\r\n|\r|\n")
 _NEWLINE = literal("\n")
 
 
-def ask_model(prompts: DataFrame, client: ModelClient | None) -> DataFrame:
+def ask_model(prompts: DataFrame, client: ModelClient | None, threads: int = 1) -> DataFrame:
     """Put each ``prompt`` to the client, adding ``call_status`` and ``reply_text``.
 
     Every evaluation of the result calls the client again, so store it before using it twice.
@@ -45,15 +44,12 @@ def ask_model(prompts: DataFrame, client: ModelClient | None) -> DataFrame:
     if client is None:
         return with_columns(prompts, call_status="'no_credentials'", reply_text="string(NULL)")
 
-    @F.arrow_udf("call_status string, reply_text string")
-    def ask(requests: pa.Array) -> pa.Array:
-        rows = (request.as_py() for request in requests)
-        replies = [call_model(client, ModelRequest(row.pop("prompt"), row)) for row in rows]
-        return pa.array(replies, pa.struct({"call_status": pa.string(), "reply_text": pa.string()}))
+    def ask(row: dict) -> dict:
+        return call_model(client, ModelRequest(row.pop("prompt"), row))
 
-    request = F.struct("prompt", *getattr(client, "columns", ()))
-    answered = prompts.withColumn("_call", ask.asNondeterministic()(request))
-    return answered.selectExpr("*", "_call.*").drop("_call")
+    columns = ["prompt", *getattr(client, "columns", ())]
+    reply = {"call_status": "string", "reply_text": "string"}
+    return call_for_each_row(prompts, columns, ask, reply, threads)
 
 
 def last_calls(calls: DataFrame) -> DataFrame:
@@ -63,14 +59,18 @@ def last_calls(calls: DataFrame) -> DataFrame:
     return latest.selectExpr("failure_id", *details)
 
 
-def with_recorded_reply(failures: DataFrame, calls: DataFrame) -> DataFrame:
+def with_recorded_reply(failures: DataFrame, calls: DataFrame, in_order: bool = False) -> DataFrame:
     """Add the ``recorded_status`` and ``recorded_text`` of each failure's last call, if any.
 
-    Calls are reduced to one per failure before the join, so neither side has a large group.
+    With ``in_order``, it is the call of the failure's own ``attempt`` instead. Calls are reduced
+    to one per key before the join, so neither side has a large group.
     """
     replies = calls.selectExpr(
         "failure_id", "attempt", "call_status AS recorded_status", "reply_text AS recorded_text"
     )
+    if in_order:
+        key = ["failure_id", "attempt"]
+        return failures.join(replies.dropDuplicates(key), key, "left")
     return failures.join(last_calls(replies).drop("attempt"), "failure_id", "left")
 
 

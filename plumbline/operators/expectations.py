@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.numbers import RATE_PLACES, is_drawn, rounded, share, within_tolerance
 from plumbline.functions.sql import literal, named, quote
-from plumbline.operators.counting import count_rows
+from plumbline.operators.counting import Counter, count_rows
 from plumbline.operators.frames import each_row, with_columns
 from plumbline.operators.suites import (
     BETWEEN,
@@ -70,6 +70,8 @@ def evaluate_suites(
     by: Sequence[str] = (),
     expected_groups: DataFrame | None = None,
     types: Mapping[str, ExpectationType] = BUILT_IN_TYPES,
+    count: Counter = count_rows,
+    broken: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Evaluate all expectations in one scan: one row per expectation and group of ``by``.
 
@@ -78,13 +80,21 @@ def evaluate_suites(
     row. ``failure_rate`` and ``observed_value`` are rounded, while verdicts rest on the exact
     ``measured``. ``offending`` is the condition that finds a row-level expectation's bad rows.
 
-    Groups listed in ``expected_groups`` are judged even if they have no rows.
+    Groups listed in ``expected_groups`` are judged even if they have no rows. ``count`` takes
+    the counts of a table without groups. ``broken`` holds, by number, the errors of expectations
+    that are known to raise on the data.
     """
-    checks = [_resolve(df, suite.name, e, types) for suite in suites for e in suite.expectations]
+    checks = [
+        _Check(suite.name, entry, problem="error", note=broken[entry.number])
+        if broken and entry.number in broken
+        else _resolve(df, suite.name, entry, types)
+        for suite in suites
+        for entry in suite.expectations
+    ]
     rules = [check.rule for check in checks if check.rule]
     conditions = _expressions(rules, Measure.BAD_ROWS)
     distinct = _expressions(rules, Measure.DISTINCT_SHARE)
-    counts = count_rows(df, conditions, distinct, by)
+    counts = count_rows(df, conditions, distinct, by) if by else count(df, conditions, distinct)
     if expected_groups is not None:
         counts = _add_empty_groups(counts, expected_groups, by)
     descriptions = [_describe(check, conditions, distinct) for check in checks]

@@ -14,6 +14,7 @@ from plumbline.records import UNKNOWN, Schema
 
 ASSERTION = "assertion"
 EXPECTATION = "expectation"
+SIGNAL = "signal"
 STEP = "step"
 
 FAILURE: Schema = {
@@ -39,12 +40,23 @@ class CheckedTable(NamedTuple):
 
 
 def failed_checks(
-    results: DataFrame, check_type: str, table_name: str | None = None, run_id: str | None = None
+    results: DataFrame,
+    check_type: str | None = None,
+    table_name: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """The failed rows of assertion or expectation results, as ``FAILURE`` records."""
+    """The results that did not pass, as ``FAILURE`` records; the labels fill absent columns.
+
+    A check that could not be evaluated vouches for no row. Its rate is 1, and its note becomes
+    the ``error_output``.
+    """
+    results = with_columns(
+        results.withColumnRenamed("note", "error_output"),
+        failure_rate="if(success IS NULL, 1D, failure_rate)",
+    )
     given = {"check_type": check_type, "table_name": table_name, "run_id": run_id}
     present = set(results.columns)
-    return results.filter("NOT success").selectExpr(
+    return results.filter("success IS NOT TRUE").selectExpr(
         *(
             name if name in present else f"cast({literal(given.get(name))} AS {kind}) AS {name}"
             for name, kind in FAILURE.items()

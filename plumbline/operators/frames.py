@@ -23,13 +23,14 @@ def compute_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     return df.selectExpr("*", f"explode(array({expression})) AS {quote(name)}")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Before costly work on each row, deal data that comes from few files out to all cores.
 
-    Spark sizes tasks by bytes, and would leave a few megabytes of JSON to a single core.
+    Spark sizes tasks by bytes, and would leave a few megabytes of JSON to a single core. Dealt by
+    ``keys``, the rows need no second shuffle to be grouped by them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) < cores else df
 
 
 def each_row(rows: Iterable[Sequence[Any]], schema: Schema) -> str:

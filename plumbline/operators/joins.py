@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.sql import named, quote
+from plumbline.functions.sql import literal, named, quote
 from plumbline.operators.frames import with_columns
 from plumbline.session import cut_lineage
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_KEYS = 1_000_000
 ROWS_PER_SALT = 100_000
 SALTED_KEYS = 10_000
 
@@ -57,6 +58,18 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left_anti")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Spare a later join most of a large table's rows whose numeric ``key`` is not in ``rows``.
+
+    The range of the keys is pushed into the scan. If they are few, they are broadcast as well.
+    """
+    size, low, high = rows.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+    within = table.filter(f"{key} BETWEEN {literal(low)} AND {literal(high)}")
+    if size > BROADCAST_KEYS:
+        return within
+    return within.join(F.broadcast(rows.select(key)), key, "left_semi")
+
+
 def _salted_join(left: DataFrame, right: DataFrame, row_key: str) -> DataFrame:
     """Join on ``_key``, repeating a right row only as often as its key is split.
 

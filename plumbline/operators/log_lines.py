@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.json_text import to_json, typed_fields
 from plumbline.functions.numbers import percent
+from plumbline.functions.sql import literal
 from plumbline.functions.text import strip
 from plumbline.functions.times import parse_instant
 from plumbline.operators.frames import compute_once, with_columns
+from plumbline.operators.ranking import number_rows
 from plumbline.records import INCIDENT, LOG_ENTRY
 
+_INFINITE_RATE = r'("failure_rate(?:_pct)?":)"(-?)Infinity"'
 _FAULT = f"""
     CASE WHEN NOT is_object THEN if({strip("line_text")} = '', 'blank', 'not_object')
          WHEN incident_id IS NULL THEN 'no_id'
@@ -25,8 +28,19 @@ def with_rate_percent(incidents: DataFrame) -> DataFrame:
 
 
 def format_lines(incidents: DataFrame) -> DataFrame:
-    """One ``line_text`` per incident, from which every field can be read back unchanged."""
-    return with_rate_percent(incidents).selectExpr(f"{to_json('struct(*)')} AS line_text")
+    """One ``line_text`` per incident, from which every field can be read back unchanged.
+
+    An infinite rate is written as a number too large for a double. Only NaN has no form as a JSON
+    number: it is written as text, which is read back as null like any mistyped field.
+    """
+    line = f"regexp_replace({to_json('struct(*)')}, {literal(_INFINITE_RATE)}, '$1$21e999')"
+    return with_rate_percent(incidents).selectExpr(f"{line} AS line_text")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number lines by their ``origin``, a stretch of a file, and within it as they were read."""
+    in_reading_order = with_columns(lines, _read="monotonically_increasing_id()")
+    return number_rows(in_reading_order, ["origin", "_read"], "line_no", keep=["line_text"])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

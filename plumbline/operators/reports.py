@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ REPORT_DAYS = 30
 _CONFIDENCE_SCORES = {"high": 3, "medium": 2, "low": 1}
 _LABEL = "{time}  |  {severity}  |  {check}  |  col: {column}"
 
-_SORT_KEYS = {
+SORT_KEYS = {
     "time": "created_at",
     "severity": recode("severity", {label: rank for rank, label in enumerate(SEVERITIES)}),
     "failure_rate": "nanvl(failure_rate, NULL)",
@@ -49,6 +49,16 @@ class IncidentFilter:
         """The known severities from thirty days ago through today."""
         return cls(today - timedelta(days=REPORT_DAYS), today, SEVERITIES, typed_only=typed_only)
 
+    def or_recent(self, today: date) -> IncidentFilter:
+        """This filter with each date, and the severities, as in ``recent`` unless it is chosen."""
+        usual = IncidentFilter.recent(today)
+        return replace(
+            self,
+            first_date=self.first_date or usual.first_date,
+            last_date=self.last_date or usual.last_date,
+            severities=self.severities or usual.severities,
+        )
+
     @property
     def condition(self) -> str:
         """The filter as plain comparisons, which Spark pushes into a table scan."""
@@ -134,7 +144,7 @@ def sort_order(sort_by: str, descending: bool, tie_break: str = "incident_id") -
 
     Ascending, severities run from critical to info and confidences from high to low.
     """
-    key = F.expr(_SORT_KEYS[sort_by])
+    key = F.expr(SORT_KEYS[sort_by])
     return [key.desc_nulls_last() if descending else key.asc_nulls_last(), F.expr(tie_break)]
 
 
@@ -143,10 +153,11 @@ def newest_first(incidents: DataFrame, tie_break: str = "incident_id") -> DataFr
     return number_rows(incidents, sort_order("time", True, tie_break), "recency")
 
 
-def display_table(incidents: DataFrame) -> DataFrame:
-    """Each incident's id with the eight columns that people read, in the order given."""
+def display_table(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each incident's id, the columns to ``keep`` and the eight that people read, in order."""
     return incidents.selectExpr(
         "incident_id",
+        *keep,
         f"{minute_text('created_at')} AS time_text",
         "severity",
         "check_type",

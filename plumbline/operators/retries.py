@@ -8,17 +8,29 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import is_in, literal
 from plumbline.operators.diagnosis import diagnose, last_calls
+from plumbline.operators.frames import with_columns
 
 LONGEST_WAIT_MINUTES = 60
 STATUSES_THAT_NEED_A_PERSON = ("no_credentials", "auth_error")
+STATES = ("due", "waiting", "blocked")
 
 
 def retry_queue(failures: DataFrame, calls: DataFrame, clock: datetime) -> DataFrame:
-    """The failures whose last call gave no diagnosis, with ``next_attempt`` and ``retry_at``.
+    """``schedule_retries`` for reported failures, by the last of their recorded calls.
 
-    The wait starts at a minute and doubles with each attempt, up to an hour. A failure that was
-    never asked about is due at once. Waiting does not cure a missing or refused key, so those
-    failures are ``blocked`` where the others are ``due`` or ``waiting``.
+    A failure that was never asked about is due from the time of its report.
+    """
+    asked = diagnose(failures.join(last_calls(calls), "failure_id", "left"))
+    dated = with_columns(asked, replied_at="coalesce(replied_at, reported_at)")
+    return schedule_retries(dated, "failure_id", clock)
+
+
+def schedule_retries(calls: DataFrame, key: str, clock: datetime) -> DataFrame:
+    """Of one last call per ``key``, those without a diagnosis, with when to make the next.
+
+    The wait starts at a minute and doubles with each attempt, up to an hour. Waiting does not
+    cure a missing or refused key, so such calls are ``blocked`` where the others are ``due`` or
+    ``waiting``.
     """
     minutes = f"int(least(pow(2, attempt - 1), {LONGEST_WAIT_MINUTES}))"
     state = f"""
@@ -27,12 +39,10 @@ def retry_queue(failures: DataFrame, calls: DataFrame, clock: datetime) -> DataF
              ELSE 'waiting'
         END
     """
-    asked = failures.join(last_calls(calls), "failure_id", "left")
-    undiagnosed = diagnose(asked).filter("outcome <> 'diagnosed'")
-    return undiagnosed.selectExpr(
-        "failure_id",
+    return calls.filter("outcome <> 'diagnosed'").selectExpr(
+        key,
         "outcome",
         "coalesce(attempt, 0) + 1 AS next_attempt",
-        f"coalesce(replied_at + INTERVAL 1 MINUTE * {minutes}, reported_at) AS retry_at",
+        f"replied_at + INTERVAL 1 MINUTE * if(attempt IS NULL, 0, {minutes}) AS retry_at",
         f"{state} AS state",
     )

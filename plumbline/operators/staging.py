@@ -16,6 +16,7 @@ from plumbline.records import Run
 
 LOAD_COLUMNS = ("_run_id", "_loaded_at")
 STAGED_AT = "dq_loaded_at"
+STAMPS = ("_loaded_at", STAGED_AT)
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -80,18 +81,22 @@ def conversions(raw: DataFrame, fields: Sequence[Field]) -> dict[str, str]:
     """The expression for each staged column.
 
     A fraction becomes the nearest integer, a half the even one, where a plain cast would cut it
-    off. A missing source column raises ``MissingColumnsError``.
+    off. A value that does not fit its type fails the job, whatever the session's ANSI setting.
+    A missing source column raises ``MissingColumnsError``.
     """
     if missing := missing_columns(raw, fields):
         raise MissingColumnsError(f"The source lacks these columns: {', '.join(missing)}.")
     source_types = {column.name.lower(): column.dataType for column in raw.schema}
 
     def convert(field: Field) -> str:
-        value = quote(field.source)
-        fractional = isinstance(source_types[field.source.lower()], FractionalType)
-        if fractional and field.type in _INTEGER_TYPES:
+        value, source_type = quote(field.source), source_types[field.source.lower()]
+        if source_type.simpleString() == field.type:
+            return value
+        complaint = f"{literal(f'{field.source} holds no {field.type}: ')} || string({value})"
+        if isinstance(source_type, FractionalType) and field.type in _INTEGER_TYPES:
             value = f"rint({value})"
-        return f"cast({value} AS {field.type})"
+        refusal = f"if({value} IS NULL, NULL, raise_error({complaint}))"
+        return f"coalesce(try_cast({value} AS {field.type}), {refusal})"
 
     return {field.name: convert(field) for field in fields}
 

@@ -2,33 +2,91 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from dataclasses import dataclass
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from plumbline.plans.workspace import Workspace
+from plumbline.functions.sql import named
+from plumbline.operators.calls import call_for_each_row
+from plumbline.operators.frames import empty_frame
+from plumbline.plans.pacing import Pace
+from plumbline.plans.workspace import DELIVERY, SEND_RESULT, Workspace
+from plumbline.session import cut_lineage
 from plumbline.sources import webhooks
-from plumbline.sources.tables import snapshot
-from plumbline.sources.webhooks import Sender, try_to_send
+from plumbline.sources.webhooks import DELIVERED, Message, Sender, try_to_send
 
 cloudpickle.register_pickle_by_value(webhooks)
 
 
-def deliver_alerts(workspace: Workspace, send: Sender, concurrent_calls: int = 1) -> DataFrame:
-    """Try each undelivered message once, and return these attempts with their ``error``, if any.
+@dataclass(frozen=True)
+class Sending:
+    """Who sends, how fast, and how often a message is tried.
+
+    Without a ``sender`` nothing is sent, and the outbox keeps its messages. ``recorded_answers``
+    are joined to the messages for a sender that replays them.
+    """
+
+    sender: Sender | None = None
+    pace: Pace = Pace()
+    max_attempts: int = 3
+    recorded_answers: DataFrame | None = None
+
+
+def deliver_alerts(workspace: Workspace, sending: Sending) -> DataFrame:
+    """Send once each message that is undelivered and has attempts left; return these sends.
 
-    A message that fails stops no other and is tried again by the next call. If an executor is
-    lost after sending, the messages of its task are sent a second time.
+    A message that fails stops no other. Every task stores its results as it ends, so a job that
+    is stopped repeats no stored send. Only the messages of unfinished tasks go out twice.
     """
+    spark, sender = workspace.spark, sending.sender
+    if sender is None:
+        return empty_frame(spark, DELIVERY)
+    waiting = cut_lineage(
+        workspace.outbox.read()
+        .select("incident_id")
+        .join(delivery_states(workspace), "incident_id", "left")
+        .filter(f"outcome IS DISTINCT FROM '{DELIVERED}'")
+        .selectExpr("incident_id", "coalesce(attempts, 0) + 1 AS attempt")
+        .filter(f"attempt <= {sending.max_attempts}")
+    )
+    if not (size := waiting.count()):
+        return empty_frame(spark, DELIVERY)
+    if sending.recorded_answers is not None:
+        waiting = _with_recorded_answer(waiting, sending.recorded_answers)
+    columns = ["payload", *getattr(sender, "columns", ())]
+    messages = workspace.outbox.read().join(waiting, "incident_id")
+
+    def send(row: dict) -> dict:
+        return try_to_send(sender, Message(row.pop("payload"), row))
+
+    needed = messages.select(*dict.fromkeys(["incident_id", "attempt", *columns]))
+    return workspace.deliveries.record_each(
+        call_for_each_row(wave, columns, send, SEND_RESULT, sending.pace.threads)
+        for wave in sending.pace.waves(needed, size)
+    )
+
+
+def deliver_with_retries(workspace: Workspace, sending: Sending) -> None:
+    """Repeat ``deliver_alerts`` until every message is delivered or out of attempts."""
+    while not deliver_alerts(workspace, sending).isEmpty():
+        continue
+
+
+def delivery_states(workspace: Workspace) -> DataFrame:
+    """Per alert that was tried: its ``attempts``, their ``results``, and how the last ended."""
+    states = named(
+        attempts="max(attempt)",
+        results="array_join(sort_array(collect_set(struct(attempt, result))).result, ',')",
+        outcome="max_by(result, attempt)",
+        http_status="max_by(http_status, attempt)",
+        delivered_at=f"min(answered_at) FILTER (WHERE result = '{DELIVERED}')",
+    )
+    return workspace.deliveries.read().groupBy("incident_id").agg(*states)
 
-    @F.arrow_udf("string")
-    def post(payloads: pa.Array) -> pa.Array:
-        return pa.array([try_to_send(send, payload.as_py()) for payload in payloads], pa.string())
 
-    delivered = workspace.deliveries.read().filter("error IS NULL")
-    queued = workspace.outbox.read().select("incident_id")
-    waiting = snapshot(queued.join(delivered, "incident_id", "left_anti"))
-    messages = workspace.outbox.matching(waiting).repartition(concurrent_calls, "incident_id")
-    attempts = messages.withColumn("error", post.asNondeterministic()("payload"))
-    return workspace.deliveries.record(attempts)
+def _with_recorded_answer(waiting: DataFrame, answers: DataFrame) -> DataFrame:
+    """Of several answers to one attempt, the first recorded counts; that also thins out hot ids."""
+    first = "min_by(struct(http_status, wait_ms, answered_at), answer_id)"
+    recorded = answers.groupBy("incident_id", "attempt").agg(*named(recorded=first))
+    return waiting.join(recorded, ["incident_id", "attempt"], "left")

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 import traceback
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.feed import Feed
 from plumbline.functions.sql import literal
-from plumbline.operators.expectations import evaluate_suites
 from plumbline.operators.failures import (
     ASSERTION,
     EXPECTATION,
+    SIGNAL,
     STEP,
     CheckedTable,
     broken_steps,
@@ -23,15 +24,17 @@ from plumbline.operators.failures import (
     with_defaults,
     with_samples,
 )
-from plumbline.operators.frames import constant_rows, union_all, with_columns
+from plumbline.operators.frames import constant_rows, empty_frame, union_all, with_columns
 from plumbline.operators.incidents import incident_id
 from plumbline.operators.staging import missing_columns, stage
+from plumbline.plans.checking import TableChecker
 from plumbline.plans.failure_handling import Handling, handle_failures
-from plumbline.plans.layers import MART, STAGED, assert_layers, publish_layers
+from plumbline.plans.layers import MART, RAW, STAGED, publish_layers, withdraw_layers
 from plumbline.plans.workspace import Workspace
 from plumbline.records import Run, Schema
 from plumbline.session import SPARK_ERRORS, cut_lineage, in_parallel
 from plumbline.sources.deliveries import SourceMode, load_delivery
+from plumbline.sources.files import exists
 from plumbline.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -39,7 +42,16 @@ log = logging.getLogger(__name__)
 STEP_NAMES = ("ingest", "transform", "assertions", "expectations", "handle_failures")
 ERROR_LENGTH = 3000
 
+# The steps that store check results, and the names under which they do.
+RESULT_NAMES = {
+    "assertions": "assertion",
+    "expectations": "expectation",
+    "raw_expectations": "raw_expectation",
+    "signals": "signal",
+}
+
 _CHECK_IDENTITY = ("run_id", "table_name", "check_type", "check_no", "check_name", "column_name")
+_RESULT: Schema = {"run_id": "string", "checked_at": "timestamp", "success": "boolean"}
 _STEP: Schema = {
     "step_name": "string",
     "outcome": "string",
@@ -60,15 +72,20 @@ class Step:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a daily run did. ``incidents`` are those of this run, as the table now holds them."""
+    """What a daily run did.
+
+    ``incidents`` are those of this run, as the table now holds them. ``results`` are the stored
+    check results of each step that got that far, with the ``incident_id`` of those not passed.
+    """
 
     workspace: Workspace
     steps: dict[str, Step]
     incidents: DataFrame
+    results: dict[str, DataFrame]
 
     @property
     def is_clean(self) -> bool:
-        """Whether no step broke and no check failed."""
+        """Whether no step broke, and every check ran and passed."""
         return self.steps["handle_failures"].rows_written == 0
 
     def step_outcomes(self) -> DataFrame:
@@ -93,15 +110,20 @@ def run_daily(
 ) -> RunReport:
     """Monitor one delivery, writing into ``folder``. Run it again to restart it.
 
-    A failed check stops nothing. A step that breaks becomes an incident like any failed check,
-    and the steps that need its result are skipped. Only the assertions are attempted after a
-    broken transform, because missing tables are a finding of their own.
+    A check that fails or cannot run becomes an incident and stops nothing. So does a step that
+    breaks, and the steps that need its result are skipped. Only the assertions are attempted after
+    a broken transform, because missing tables are a finding of their own. No view and no check
+    result of an earlier run outlasts this one.
     """
     daily = _DailyRun(Workspace(spark, folder), feed, run)
+    withdraw_layers(spark, feed)
     if (raw := daily.ingest(source, mode)) is not None:
-        in_parallel(spark, lambda: daily.transform_and_assert(raw), lambda: daily.expect(raw))
+        first = (daily.transform, daily.expect, daily.expect_of_raw)
+        in_parallel(spark, *(partial(step, raw) for step in first))
+        in_parallel(spark, daily.assert_layers, partial(daily.watch_mart, raw))
+    daily.clear_stale_results()
     incidents = daily.handle_failures(handling)
-    return RunReport(daily.workspace, daily.steps, incidents)
+    return RunReport(daily.workspace, daily.steps, incidents, daily.results)
 
 
 class _DailyRun:
@@ -109,9 +131,12 @@ class _DailyRun:
 
     def __init__(self, workspace: Workspace, feed: Feed, run: Run):
         self.workspace, self.feed, self.run = workspace, feed, run
-        self.steps = {name: Step(name) for name in STEP_NAMES}
-        self._failed_checks: list[DataFrame] = []
-        self._tables: list[CheckedTable] = []
+        optional = {"raw_expectations": feed.raw_suite, "signals": feed.mart_signals}
+        names = [*STEP_NAMES[:-1], *filter(optional.get, optional), STEP_NAMES[-1]]
+        self.steps = {name: Step(name) for name in names}
+        self.results: dict[str, DataFrame] = {}
+        self._tables: dict[str, CheckedTable] = {}
+        self._checkers: dict[str, TableChecker] = {}
 
     def ingest(self, source: str, mode: SourceMode) -> DataFrame | None:
         spark, raw_path = self.workspace.spark, self.workspace.raw_path
@@ -121,46 +146,87 @@ class _DailyRun:
             return load.rows
         return None
 
-    def transform_and_assert(self, raw: DataFrame) -> None:
-        feed, layers = self.feed, None
+    def transform(self, raw: DataFrame) -> None:
         with self._attempt("transform"):
-            layers = publish_layers(raw, feed, self.run, self.workspace.mart_path)
-            self._tables.append(CheckedTable(MART, layers.mart, feed.mart_key))
-        with self._attempt("assertions"):
-            if layers is None:
-                raise LookupError(f"This run has no {feed.staged_view} and no {feed.mart_table}.")
-            results = assert_layers(layers, feed)
-            stored = replace_table(results, self.workspace.assertion_results_path)
-            self._failed_checks.append(failed_checks(stored, ASSERTION))
+            mart = publish_layers(raw, self.feed, self.run, self.workspace.mart_path).mart
+            self._tables[MART] = CheckedTable(MART, mart, self.feed.mart_key)
+            self._checkers[MART] = TableChecker(mart, self.feed.mart_assertions)
 
     def expect(self, raw: DataFrame) -> None:
         feed = self.feed
         if missing_columns(raw, feed.staging.fields):
             return
-        with self._attempt("expectations"):
+        with self._attempt("expectations") as step:
             staged = stage(raw, feed.staging, self.run.clock)
-            self._tables.append(CheckedTable(STAGED, staged, feed.row_key))
-            results = evaluate_suites(staged, feed.suite, types=feed.expectation_types)
-            stored = replace_table(results, self.workspace.expectation_results_path)
-            self._failed_checks.append(failed_checks(stored, EXPECTATION, STAGED))
+            self._tables[STAGED] = CheckedTable(STAGED, staged, feed.row_key)
+            checker = self._checkers[STAGED] = TableChecker(staged, feed.staged_assertions)
+            results = checker.expectation_results(feed.suite, feed.expectation_types)
+            self._store(step, EXPECTATION, {STAGED: results})
+
+    def expect_of_raw(self, raw: DataFrame) -> None:
+        feed = self.feed
+        if feed.raw_suite is None:
+            return
+        with self._attempt("raw_expectations") as step:
+            self._tables[RAW] = CheckedTable(RAW, raw, feed.row_key)
+            results = TableChecker(raw).expectation_results(feed.raw_suite, feed.expectation_types)
+            self._store(step, EXPECTATION, {RAW: results})
+
+    def assert_layers(self) -> None:
+        feed, names = self.feed, (STAGED, MART)
+        with self._attempt("assertions") as step:
+            if not self._checkers.keys() >= set(names):
+                raise LookupError(f"This run has no {feed.staged_view} and no {feed.mart_table}.")
+            jobs = (self._checkers[name].assertion_results for name in names)
+            self._store(step, ASSERTION, dict(zip(names, in_parallel(self.workspace.spark, *jobs))))
+
+    def watch_mart(self, raw: DataFrame) -> None:
+        if self.feed.mart_signals is None or MART not in self._tables:
+            return
+        with self._attempt("signals") as step:
+            self._store(step, SIGNAL, {MART: self.feed.mart_signals(raw, self._tables[MART].rows)})
+
+    def clear_stale_results(self) -> None:
+        spark = self.workspace.spark
+        for step in RESULT_NAMES.keys() - self.results.keys():
+            if exists(spark, path := self.workspace.results_path(RESULT_NAMES[step])):
+                with suppress(FileExistsError):
+                    replace_table(empty_frame(spark, _RESULT), path)
 
     def handle_failures(self, handling: Handling) -> DataFrame:
         """No later step could report an error here, so it ends the run and asks for a restart."""
         errors = {name: step.error_output for name, step in self.steps.items() if step.error_output}
-        found = union_all([broken_steps(self.workspace.spark, errors), *self._failed_checks])
-        failures = self._identified(self._sampled(found))
-        handle_failures(failures, self.workspace, self.run.clock, handling)
-        self.steps["handle_failures"] = Step("handle_failures", "ok", failures.count())
-        stored = self.workspace.incidents.matching(failures)
-        return stored.filter(f"run_id = {literal(self.run.run_id)}")
-
-    def _identified(self, failures: DataFrame) -> DataFrame:
-        return with_columns(
-            with_defaults(with_columns(failures, run_id=literal(self.run.run_id))),
-            incident_id=incident_id(*_CHECK_IDENTITY),
+        checks = (failed_checks(results) for results in self.results.values())
+        found = union_all([broken_steps(self.workspace.spark, errors), *checks])
+        failures = with_columns(
+            self._with_signal_samples(self._identified(self._sampled(found))),
             created_at=literal(self.run.clock),
             failure_id="bigint(NULL)",
         )
+        handle_failures(with_defaults(failures), self.workspace, self.run.clock, handling)
+        count = failures.count()
+        self.steps["handle_failures"] = Step("handle_failures", "ok", count)
+        # Only a restart under another date has incidents that are not today's.
+        table, today = self.workspace.incidents, self.run.today
+        stored = table.read_dates(today, today).join(failures, "incident_id", "left_semi")
+        return stored if stored.count() == count else table.matching(failures)
+
+    def _store(self, step: Step, check_type: str, results: dict[str, DataFrame]) -> None:
+        labelled = union_all(
+            with_columns(rows, table_name=literal(table), check_type=literal(check_type))
+            for table, rows in results.items()
+        )
+        stamped = with_columns(
+            self._identified(labelled),
+            incident_id="if(success, NULL, incident_id)",
+            checked_at=literal(self.run.clock),
+        )
+        path = self.workspace.results_path(RESULT_NAMES[step.name])
+        self.results[step.name] = replace_table(stamped, path)
+
+    def _identified(self, checks: DataFrame) -> DataFrame:
+        of_this_run = with_columns(checks, run_id=literal(self.run.run_id))
+        return with_columns(of_this_run, incident_id=incident_id(*_CHECK_IDENTITY))
 
     def _sampled(self, failures: DataFrame) -> DataFrame:
         """Samples cost a scan and serve only the diagnosis, which a restart may already have.
@@ -170,11 +236,18 @@ class _DailyRun:
         diagnoses = self.workspace.diagnoses
         if not (diagnoses.exists() and diagnoses.lacking(self._identified(failures)).isEmpty()):
             try:
-                return cut_lineage(with_samples(failures, self._tables))
+                return cut_lineage(with_samples(failures, list(self._tables.values())))
             except SPARK_ERRORS as error:
                 log.error("Could not take samples: %s", _describe(error))
         return with_samples(failures, tables=[])
 
+    def _with_signal_samples(self, failures: DataFrame) -> DataFrame:
+        if "signals" not in self.results:
+            return failures
+        brought = self.results["signals"].selectExpr("incident_id", "sample_bad_rows AS brought")
+        joined = failures.join(brought, "incident_id", "left")
+        return with_columns(joined, sample_bad_rows="nvl(brought, sample_bad_rows)").drop("brought")
+
     @contextmanager
     def _attempt(self, name: str) -> Iterator[Step]:
         """Record how the enclosed step ends, and keep its error from ending the run."""

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from plumbline.functions.sql import literal
 from plumbline.operators.alerts import REPORT_URL, alert_messages
 from plumbline.operators.attribution import ModelCatalogue
-from plumbline.operators.context import with_context, with_prompt
+from plumbline.operators.context import with_prompt, with_texts, with_trend_and_owner
 from plumbline.operators.diagnosis import ask_model, diagnose, with_recorded_reply
 from plumbline.operators.failures import distinct_failures
 from plumbline.operators.frames import with_columns
 from plumbline.operators.incidents import incident_id, incident_records
+from plumbline.operators.joins import narrowed_to
 from plumbline.operators.trends import trend_start
+from plumbline.plans.pacing import CALLS_PER_TASK, Pace
 from plumbline.plans.workspace import Workspace
 from plumbline.session import cut_lineage, in_parallel
 from plumbline.sources.model_clients import ModelClient
-from plumbline.sources.stores import AppendOnlyTable
+from plumbline.sources.stores import AppendOnlyTable, Journal
 
 OUTPUTS = ("incidents", "log", "outbox")
 
@@ -31,9 +33,10 @@ class Handling:
     """How failures are diagnosed and announced.
 
     Prompts quote the SQL texts of the ``catalogue``. Without a ``client`` every failure gets the
-    stand-in diagnosis; with one, ``concurrent_calls`` bounds the load on it. ``recorded_calls``
-    are joined to the failures for a client that replays them. Leave the outbox out of ``outputs``
-    to alert nobody.
+    stand-in diagnosis; with one, ``concurrent_calls`` bounds the load on it, and a crash loses
+    at most ``calls_per_task`` calls per running task. ``recorded_calls`` are joined to the failures
+    for a client that replays them: each one's last, or attempt by attempt with ``replay_in_order``.
+    Leave the outbox out of ``outputs`` to alert nobody.
     """
 
     catalogue: ModelCatalogue | None = None
@@ -42,6 +45,13 @@ class Handling:
     recorded_calls: DataFrame | None = None
     report_url: str = REPORT_URL
     outputs: Collection[str] = OUTPUTS
+    calls_per_task: int = CALLS_PER_TASK
+    replay_in_order: bool = False
+
+    @property
+    def pace(self) -> Pace:
+        """How the calls are dealt out."""
+        return Pace(self.concurrent_calls, self.calls_per_task)
 
 
 def identify_reports(reports: DataFrame, created_at: datetime | None = None) -> DataFrame:
@@ -57,45 +67,72 @@ def identify_reports(reports: DataFrame, created_at: datetime | None = None) ->
 
 
 def handle_failures(
-    failures: DataFrame, workspace: Workspace, clock: datetime, handling: Handling
+    failures: DataFrame,
+    workspace: Workspace,
+    clock: datetime,
+    handling: Handling,
+    same_dates: bool = False,
 ) -> None:
     """Diagnose the failures, one row per ``incident_id``, and publish their incidents.
 
-    The job can be stopped anywhere and run again. Failures with a receipt are done. If some have
-    a diagnosis but no receipt, an earlier attempt broke off: those diagnoses are reused, and each
-    output is searched for what it lacks. Only then are the log and the outbox ever read.
-    """
-    diagnoses, broke_off = workspace.diagnoses, False
-    if diagnoses.exists():
-        failures = cut_lineage(workspace.receipts.lacking(failures))
-        if failures.isEmpty():
-            return
-        broke_off = not diagnoses.matching(failures).isEmpty()
-
-    def record_diagnoses(undiagnosed: DataFrame) -> DataFrame:
-        today = clock.astimezone(UTC).date()
-        history = workspace.incidents.read_dates(trend_start(today), today)
-        return diagnoses.record(diagnose_failures(undiagnosed, history, clock, handling))
+    The job can be stopped anywhere and run again. Receipts tell which failures are done. If some
+    were only begun, an earlier attempt broke off: its diagnoses are reused, and each output is
+    searched for what it lacks. Only then is any store but the receipts searched.
 
+    Set ``same_dates`` if a failure that comes again always has the same ``created_at``.
+    """
+    receipts, diagnoses = workspace.receipts, workspace.diagnoses
+    if receipts.exists():
+        failures = cut_lineage(receipts.unfinished(failures, same_dates))
+    else:
+        failures = cut_lineage(with_columns(failures, begun="FALSE"))
+    size, broke_off = failures.selectExpr("count(*)", "bool_or(begun)").first()
+    if not size:
+        return
+    today = clock.astimezone(UTC).date()
+    history = workspace.incidents.read_dates(trend_start(today), today)
+    receipts.issue(failures.filter("NOT begun"), done=False)
     if broke_off:
-        if not (undiagnosed := diagnoses.lacking(failures)).isEmpty():
-            record_diagnoses(undiagnosed)
+        if not (undiagnosed := cut_lineage(diagnoses.lacking(failures))).isEmpty():
+            record_diagnoses(undiagnosed, history, clock, handling, diagnoses)
         incidents = cut_lineage(incident_records(diagnoses.matching(failures)))
     else:
-        incidents = incident_records(record_diagnoses(failures))
+        diagnosed = record_diagnoses(failures, history, clock, handling, diagnoses)
+        incidents = incident_records(diagnosed)
     _publish(incidents, workspace, handling, broke_off)
 
 
-def diagnose_failures(
-    failures: DataFrame, history: DataFrame, clock: datetime, handling: Handling
+def record_diagnoses(
+    failures: DataFrame, history: DataFrame, clock: datetime, handling: Handling, journal: Journal
 ) -> DataFrame:
-    """Each failure with its context and diagnosis. Store the result before using it twice."""
-    if handling.recorded_calls is not None:
-        failures = with_recorded_reply(failures, handling.recorded_calls)
-    context = with_context(failures, history, handling.catalogue, clock, "incident_id")
-    if handling.concurrent_calls:
-        context = context.repartition(handling.concurrent_calls, "incident_id")
-    return diagnose(ask_model(with_prompt(context), handling.client))
+    """Make each stored failure's first call, and return the diagnoses as the journal holds them."""
+    first = with_columns(failures, attempt="1")
+    catalogue = handling.catalogue
+    evidence = with_trend_and_owner(first, failures, history, catalogue, clock, "incident_id")
+    return record_calls(evidence, clock, handling, journal)
+
+
+def record_calls(
+    evidence: DataFrame, clock: datetime, handling: Handling, journal: Journal
+) -> DataFrame:
+    """Ask about failures that have their trend and owner; each task stores its calls as it ends.
+
+    Model texts and prompts are added only once the failures have been dealt out to their tasks.
+    """
+    pace, waves = handling.pace, [evidence]
+    if handling.client is not None:
+        size = evidence.count()
+        if handling.recorded_calls is not None:
+            calls = narrowed_to(handling.recorded_calls, evidence, "failure_id")
+            evidence = with_recorded_reply(evidence, calls, handling.replay_in_order)
+        waves = pace.waves(evidence, size)
+
+    def diagnosed(wave: DataFrame) -> DataFrame:
+        prompts = with_prompt(with_texts(wave, handling.catalogue, clock, "incident_id"))
+        answered = ask_model(prompts, handling.client, pace.threads)
+        return with_columns(diagnose(answered), replied_at=literal(clock))
+
+    return journal.record_each(map(diagnosed, waves))
 
 
 def _publish(
@@ -107,10 +144,10 @@ def _publish(
         return partial(store.add_missing if partly_published else store.append, rows)
 
     writers = {
-        "incidents": partial(workspace.incidents.add_missing, incidents),
+        "incidents": write(workspace.incidents, incidents),
         "log": write(workspace.log, incidents),
         "outbox": write(workspace.outbox, alert_messages(incidents, handling.report_url)),
     }
     in_parallel(workspace.spark, *(writers[output] for output in handling.outputs))
     if set(handling.outputs) == set(OUTPUTS):
-        workspace.receipts.append(incidents)
+        workspace.receipts.issue(incidents, done=True)

@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.sql import is_in, named
+from plumbline.operators.frames import union_all
+from plumbline.session import cut_lineage
+from plumbline.sources.folded import FoldedTable
 from plumbline.sources.tables import read_or_empty, replace_days, replace_table
-from plumbline.trips.mart import MART, SUMMARY, mart_from_summary, summarize
+from plumbline.trips.mart import MART, SUMMARY, add_up, mart_from_summary, summarize
 from plumbline.trips.schema import TRIP_DATE
 
 
@@ -17,7 +20,8 @@ class IncrementalMart:
     """A mart with a partition per date, derived from one stored summary per delivery.
 
     Merging the same delivery again replaces its summary, so no row counts twice, and a merge that
-    broke off is repaired by repeating it.
+    broke off is repaired by repeating it. Older summaries are added up in blocks, so a merge reads
+    few of them however many there are.
     """
 
     spark: SparkSession
@@ -25,7 +29,7 @@ class IncrementalMart:
 
     def read(self) -> DataFrame:
         """The stored mart."""
-        return read_or_empty(self.spark, f"{self.folder}/mart", MART)
+        return read_or_empty(self.spark, f"{self.folder}/mart", MART).filter("total_trips > 0")
 
     def land(self, raw: DataFrame, delivery: int) -> DataFrame:
         """Keep a delivery's trips beside the mart, and return them as stored."""
@@ -33,22 +37,32 @@ class IncrementalMart:
 
     def merge(self, raw: DataFrame, delivery: int) -> None:
         """Renew the dates that a numbered delivery touches; no earlier trip is read again."""
-        summary = replace_table(summarize(raw), f"{self.folder}/summaries/delivery={delivery}")
-        touched = summary.selectExpr(f"collect_set({TRIP_DATE})").first()[0]
-        if touched:
-            renewed = mart_from_summary(self._summaries().filter(is_in(TRIP_DATE, touched)))
+        self.merge_summary(summarize(raw), delivery)
+
+    def merge_summary(self, summary: DataFrame, delivery: int) -> None:
+        """``merge`` for a delivery that is already summed up.
+
+        A corrected delivery keeps an empty row for each date that it used to touch, so those
+        dates are renewed as well.
+        """
+        if (replaced := self._summaries.part(delivery)).inputFiles():
+            summary = union_all([summary, cut_lineage(replaced.select(TRIP_DATE).distinct())])
+        stored = self._summaries.put(summary, delivery)
+        if touched := stored.selectExpr(f"collect_set({TRIP_DATE})").first()[0]:
+            summaries = self._summaries.read().filter(is_in(TRIP_DATE, touched))
+            renewed = mart_from_summary(summaries, keep_empty_days=True)
             replace_days(renewed, f"{self.folder}/mart", TRIP_DATE)
 
     def merge_actions(self, delivery: int) -> DataFrame:
         """For each date, whether the given delivery inserted, updated or kept it."""
         action = f"""
-            CASE WHEN NOT bool_or(delivery = {delivery}) THEN 'kept'
-                 WHEN bool_or(delivery < {delivery} AND trips > 0) THEN 'updated'
+            CASE WHEN NOT bool_or(part = {delivery}) THEN 'kept'
+                 WHEN bool_or(part < {delivery} AND trips > 0) THEN 'updated'
                  ELSE 'inserted'
             END
         """
-        return self._summaries().groupBy(TRIP_DATE).agg(*named(merge_action=action))
+        return self._summaries.parts().groupBy(TRIP_DATE).agg(*named(merge_action=action))
 
-    def _summaries(self) -> DataFrame:
-        schema = {**SUMMARY, "delivery": "bigint"}
-        return read_or_empty(self.spark, f"{self.folder}/summaries", schema)
+    @property
+    def _summaries(self) -> FoldedTable:
+        return FoldedTable(self.spark, f"{self.folder}/summaries", SUMMARY, add_up)

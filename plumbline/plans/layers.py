@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.feed import Feed
 from plumbline.operators.assertions import evaluate_assertions
@@ -13,6 +13,7 @@ from plumbline.operators.staging import stage, stamp
 from plumbline.records import Run
 from plumbline.sources.tables import publish_table, publish_view
 
+RAW = "raw"
 STAGED = "staged"
 MART = "mart"
 
@@ -38,6 +39,12 @@ def publish_layers(raw: DataFrame, feed: Feed, run: Run, mart_path: str) -> Laye
     return Layers(publish_view(layers.staged, feed.staged_view), mart)
 
 
+def withdraw_layers(spark: SparkSession, feed: Feed) -> None:
+    """Take both names back, so that nobody mistakes an earlier run's tables for current ones."""
+    for name in (feed.staged_view, feed.mart_table):
+        spark.catalog.dropTempView(name)
+
+
 def assert_layers(layers: Layers, feed: Feed) -> DataFrame:
     """The results of the feed's assertions on both tables, told apart by ``table_name``."""
     results = {

@@ -1,13 +1,15 @@
-"""The incident report: all panels from one reading of the log."""
+"""The incident report: all panels from one state of the incident table or the log."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from plumbline.operators.frames import with_columns
+from plumbline.operators.ranking import number_rows
 from plumbline.operators.reports import (
     IncidentFilter,
     check_type_options,
@@ -17,7 +19,9 @@ from plumbline.operators.reports import (
     labelled_details,
     sort_order,
 )
+from plumbline.records import INCIDENT
 from plumbline.session import in_parallel
+from plumbline.sources.stores import IncidentLog, IncidentTable
 from plumbline.sources.tables import replace_table, snapshot
 
 HEADLINE_COLUMNS = ("total_incidents", "critical_incidents", "avg_confidence", "last_run")
@@ -25,7 +29,7 @@ HEADLINE_COLUMNS = ("total_incidents", "critical_incidents", "avg_confidence", "
 
 @dataclass(frozen=True)
 class Report:
-    """The stored panels. ``check_types`` lists the options of the unfiltered log."""
+    """The stored panels. ``check_types`` lists the options of the unfiltered store."""
 
     headline: DataFrame
     check_types: DataFrame
@@ -34,24 +38,62 @@ class Report:
     details: DataFrame
 
 
+def report_on_store(
+    store: IncidentTable | IncidentLog,
+    folder: str,
+    today: date,
+    selection: IncidentFilter = IncidentFilter(),
+    sort_by: str = "time",
+    descending: bool = True,
+) -> Report:
+    """``write_report`` from the incident table or the log; a missing store gives an empty report.
+
+    The table is read in place, with the filter pushed into its scan.
+    """
+    if isinstance(store, IncidentLog):
+        incidents = stored_for_report(store.entries(), today, selection)
+    else:
+        incidents = store.read()
+    return write_report(incidents, folder, today, selection, sort_by, descending)
+
+
+def stored_for_report(
+    entries: DataFrame, today: date, selection: IncidentFilter = IncidentFilter()
+) -> DataFrame:
+    """Parse a log once for all panels, keeping only the check type of entries that none shows."""
+    wanted = f"if({selection.or_recent(today).condition}, struct({', '.join(INCIDENT)}), NULL)"
+    narrow = entries.selectExpr("check_type AS own_type", f"{wanted} AS wanted")
+    blanked = with_columns(narrow.select("own_type", "wanted.*"), check_type="own_type")
+    return snapshot(blanked.drop("own_type"))
+
+
 def write_report(
-    incidents: DataFrame, folder: str, today: date, selection: IncidentFilter | None = None
+    incidents: DataFrame,
+    folder: str,
+    today: date,
+    selection: IncidentFilter = IncidentFilter(),
+    sort_by: str = "time",
+    descending: bool = True,
 ) -> Report:
-    """Write each panel as a table in ``folder``, from the entries of a log or an incident table.
+    """Write each panel as a table in ``folder``; the display table is numbered in its order.
 
-    By default the report shows the last thirty days with every severity and check type selected.
-    The incidents are read once, so all panels agree even while runs append more.
+    Each option that ``selection`` leaves open has its own default: the last thirty days, the
+    known severities, and every check type that occurs. A frame keeps the files that it was made
+    from, so all panels agree even while runs append more.
     """
-    everything = snapshot(incidents)
-    if selection is None:
-        has_types = not everything.filter("check_type IS NOT NULL").isEmpty()
-        selection = IncidentFilter.recent(today, typed_only=has_types)
-    shown = everything.filter(selection.condition)
+    has_types = not incidents.filter("check_type IS NOT NULL").isEmpty()
+    shown = incidents.filter(replace(selection.or_recent(today), typed_only=has_types).condition)
+
+    def table() -> DataFrame:
+        narrow = shown.drop("root_cause", "suggested_fix")
+        numbered = number_rows(narrow, sort_order(sort_by, descending), "sort_position")
+        return display_table(numbered, keep=["sort_position"])
+
     panels = {
         "headline": lambda: headline_figures(shown).select(*HEADLINE_COLUMNS),
-        "check_types": lambda: check_type_options(everything),
+        "check_types": lambda: check_type_options(incidents),
         "grid": lambda: dense_grid(shown, today),
-        "table": lambda: display_table(shown.orderBy(*sort_order("time", descending=True))),
+        "table": table,
         "details": lambda: labelled_details(shown),
     }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,20 @@ from plumbline.functions.json_text import to_json
 from plumbline.functions.sql import struct
 from plumbline.operators.expectations import RESULT_COLUMNS, evaluate_suites, summarize_results
 from plumbline.operators.failures import EXPECTATION, CheckedTable, failed_checks, with_samples
-from plumbline.operators.suites import Suite
-from plumbline.session import cut_lineage
+from plumbline.operators.suites import BUILT_IN_TYPES, ExpectationType, Suite
+from plumbline.plans.checking import TableChecker
 from plumbline.sources.files import claim
 from plumbline.sources.suites import read_suite_file
 from plumbline.sources.tables import read_or_empty, replace_days
 
-_REPORTED = ("check_no", "check_name", "column_name", "failure_rate", "observed_value")
+_REPORTED = (
+    "check_no",
+    "check_name",
+    "column_name",
+    "failure_rate",
+    "observed_value",
+    "error_output",
+)
 
 
 def validate_table(
@@ -27,6 +35,7 @@ def validate_table(
     folder: str,
     run_id: str = "manual",
     label: str | None = None,
+    types: Mapping[str, ExpectationType] = BUILT_IN_TYPES,
 ) -> DataFrame:
     """Evaluate a suite on a named table or view, write ``folder/report`` and return its summary.
 
@@ -38,7 +47,7 @@ def validate_table(
     if not spark.catalog.tableExists(table):
         raise LookupError(f"There is no table or view {table}. Stage a delivery first.")
     checked = CheckedTable(label or table, spark.table(table), row_key)
-    results = cut_lineage(evaluate_suites(checked.rows, suite))
+    results = TableChecker(checked.rows).expectation_results(suite, types)
     summary = summarize_results(results, run_id, checked.name)
 
     failures = with_samples(failed_checks(results, EXPECTATION, checked.name, run_id), [checked])

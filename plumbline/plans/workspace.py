@@ -2,45 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.alerts import ALERT
 from plumbline.operators.trends import TREND_TYPE
-from plumbline.records import INCIDENT, Schema
-from plumbline.sources.stores import AppendOnlyTable, IncidentLog, IncidentTable, Journal
+from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT, Schema
+from plumbline.sources.stores import AppendOnlyTable, IncidentLog, IncidentTable, Journal, Receipts
 
-DIAGNOSIS: Schema = {
-    **INCIDENT,
+CALL: Schema = {
+    "incident_id": "string",
     "failure_id": "bigint",
-    "outcome": "string",
+    "attempt": "int",
     "call_status": "string",
+    "replied_at": "timestamp",
+    "outcome": "string",
+    **{name: INCIDENT[name] for name in DIAGNOSIS_FIELDS},
+}
+
+DIAGNOSIS: Schema = {
+    **INCIDENT,
+    **CALL,
     "model_name": "string",
     "trend": TREND_TYPE,
     "sample_bad_rows": "array<string>",
     "error_output": "string",
 }
 
-DELIVERY: Schema = {"incident_id": "string", "error": "string"}
+SEND_RESULT: Schema = {
+    "result": "string",
+    "http_status": "int",
+    "answered_at": "timestamp",
+    "error": "string",
+}
+
+DELIVERY: Schema = {"incident_id": "string", "attempt": "int", **SEND_RESULT}
 
 
 class Workspace:
     """Each run replaces the data and the check results; the stores only grow.
 
-    ``diagnoses`` holds every incident together with the evidence it was diagnosed on. It is
-    written first, and the incident table, the log and the outbox are all filled from it.
-    ``receipts`` is written last and lists the incidents that have reached all three.
-    ``deliveries`` records each attempt to send a message of the outbox.
+    ``diagnoses`` holds every incident with its first model call and the evidence it was diagnosed
+    on; the incident table, the log and the outbox are all filled from it. ``retries`` holds the
+    later calls. ``receipts`` tells which incidents were begun and which have reached all three
+    outputs. ``deliveries`` records each attempt to send a message of the outbox.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self.raw_path = f"{folder}/raw"
         self.mart_path = f"{folder}/mart"
-        self.assertion_results_path = f"{folder}/assertion_results"
-        self.expectation_results_path = f"{folder}/expectation_results"
         self.diagnoses = Journal(spark, f"{folder}/diagnoses", DIAGNOSIS)
+        self.retries = Journal(spark, f"{folder}/retries", CALL)
         self.incidents = IncidentTable(spark, f"{folder}/incidents")
         self.log = IncidentLog(spark, f"{folder}/incident_log")
         self.outbox = AppendOnlyTable(spark, f"{folder}/outbox", ALERT)
-        self.receipts = AppendOnlyTable(spark, f"{folder}/receipts", {"incident_id": "string"})
+        self.receipts = Receipts(spark, f"{folder}/receipts")
         self.deliveries = Journal(spark, f"{folder}/deliveries", DELIVERY)
+
+    def results_path(self, name: str) -> str:
+        """Where a run keeps one kind of check results."""
+        return f"{self.folder}/{name}_results"
+
+    def calls(self) -> DataFrame:
+        """Every stored model call, first or later."""
+        return self.diagnoses.read().select(*CALL).unionByName(self.retries.read())

@@ -38,7 +38,7 @@ POSITIVE_COLUMNS = {
 def run_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each of the twenty-seven assertions on the staged trips and the mart."""
     layers = build_layers(raw_trips(spark, data_dir), TRIPS, RUN)
-    return assert_layers(layers, TRIPS).drop("check_no", "offending")
+    return assert_layers(layers, TRIPS).drop("check_no", "outcome", "offending", "note")
 
 
 def union_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,5 +85,5 @@ def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    failures, history = reported_failures(spark, data_dir), table(spark, data_dir, "incidents")
-    return with_context(failures, history, model_catalogue(spark, data_dir), RUN.clock, _KEY)
+    reports, history = table(spark, data_dir, "check_failures"), table(spark, data_dir, "incidents")
+    return with_context(reports, history, model_catalogue(spark, data_dir), RUN.clock, _KEY)

@@ -10,18 +10,26 @@ from plumbline.operators.alerts import alert_messages
 from plumbline.operators.diagnosis import diagnose, parse_replies
 from plumbline.operators.frames import spread
 from plumbline.operators.incidents import incident_records
-from plumbline.operators.retries import retry_queue
+from plumbline.operators.retries import STATES, retry_queue
+from plumbline.plans.alert_delivery import (
+    Sending,
+    deliver_alerts,
+    deliver_with_retries,
+    delivery_states,
+)
 from plumbline.plans.failure_handling import (
     Handling,
-    diagnose_failures,
     handle_failures,
     identify_reports,
+    record_diagnoses,
 )
+from plumbline.plans.rediagnosis import ask_again, current_diagnoses
 from plumbline.plans.workspace import Workspace
 from plumbline.queries.inputs import RUN, model_catalogue, reported_failures, table
 from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT
-from plumbline.session import shared_folder
+from plumbline.session import cut_lineage, shared_folder
 from plumbline.sources.model_clients import HostedClient, ReplayClient
+from plumbline.sources.webhooks import ReplaySender
 
 MODEL_URL_SETTING = "spark.plumbline.model.url"
 MODEL_NAME_SETTING = "spark.plumbline.model.name"
@@ -85,19 +93,40 @@ def incident_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failures_to_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents that working off the backlog added to the table, the log and the outbox."""
-    workspace = Workspace(spark, shared_folder(spark, "backlog"))
-    workspace.incidents.append(table(spark, data_dir, "incidents"))
     handling = replace(replaying(spark, data_dir), catalogue=model_catalogue(spark, data_dir))
-    handle_failures(_backlog(spark, data_dir), workspace, RUN.clock, handling)
+    workspace = _handled_backlog(spark, data_dir, handling)
     handled = workspace.diagnoses.read().select("failure_id", "incident_id")
     return handled.join(workspace.incidents.read(), "incident_id").select("failure_id", *INCIDENT)
 
 
+def incident_rediagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident's diagnosis after asking again, up to three calls, about all stand-ins.
+
+    Every pass is a job of its own that starts from the stored calls.
+    """
+    catalogue = model_catalogue(spark, data_dir)
+    handling = replace(replaying(spark, data_dir), catalogue=catalogue, replay_in_order=True)
+    workspace = _handled_backlog(spark, data_dir, handling)
+    while ask_again(workspace, RUN.clock, handling, states=STATES):
+        continue
+    return current_diagnoses(workspace)
+
+
 def alert_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after filling it with a ready-to-send chat message for every incident."""
-    outbox = Workspace(spark, shared_folder(spark, "alerts")).outbox
-    outbox.add_missing(alert_messages(table(spark, data_dir, "incidents")))
-    return outbox.read()
+    return _with_full_outbox(spark, data_dir).outbox.read()
+
+
+def outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each alert fared in up to three sends to a webhook whose recorded answers are replayed.
+
+    Sending stops after its first pass and then resumes from the stored results.
+    """
+    workspace = _with_full_outbox(spark, data_dir)
+    sending = Sending(ReplaySender(), recorded_answers=table(spark, data_dir, "webhook_answers"))
+    deliver_alerts(workspace, sending)
+    deliver_with_retries(workspace, sending)
+    return delivery_states(workspace)
 
 
 def replaying(spark: SparkSession, data_dir: str) -> Handling:
@@ -113,8 +142,21 @@ def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_reports(table(spark, data_dir, "check_failures"), RUN.clock)
 
 
+def _handled_backlog(spark: SparkSession, data_dir: str, handling: Handling) -> Workspace:
+    workspace = Workspace(spark, shared_folder(spark, "backlog"))
+    workspace.incidents.append(table(spark, data_dir, "incidents"))
+    handle_failures(_backlog(spark, data_dir), workspace, RUN.clock, handling)
+    return workspace
+
+
+def _with_full_outbox(spark: SparkSession, data_dir: str) -> Workspace:
+    workspace = Workspace(spark, shared_folder(spark, "alerts"))
+    workspace.outbox.add_missing(alert_messages(table(spark, data_dir, "incidents")))
+    return workspace
+
+
 def _diagnose_backlog(spark: SparkSession, data_dir: str, handling: Handling) -> DataFrame:
     journal = Workspace(spark, shared_folder(spark, "diagnoses")).diagnoses
     failures, history = _backlog(spark, data_dir), table(spark, data_dir, "incidents")
     handling = replace(handling, catalogue=model_catalogue(spark, data_dir))
-    return journal.record(diagnose_failures(failures, history, RUN.clock, handling))
+    return record_diagnoses(cut_lineage(failures), history, RUN.clock, handling, journal)

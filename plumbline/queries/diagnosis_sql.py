@@ -70,3 +70,46 @@ LEFT JOIN (FROM model_replies QUALIFY attempt = max(attempt) OVER (PARTITION BY
      USING (failure_id)
 WHERE outcome <> 'diagnosed'
 """
+
+DIAGNOSES_AFTER_RETRIES = f"""
+WITH unanswered AS (
+    SELECT DISTINCT failure_id, unnest([1, 2, 3]) AS attempt, NULL AS call_status,
+           '' AS cleaned_text
+    FROM check_failures
+), possible AS (
+    FROM (
+        SELECT failure_id, attempt, {_STAND_IN}
+        FROM unanswered ANTI JOIN model_replies USING (failure_id, attempt)
+        UNION ALL BY NAME {FALLBACK_DIAGNOSIS}
+        UNION ALL BY NAME SELECT *, 'diagnosed' AS outcome FROM ({VALIDATE_DIAGNOSIS})
+    ) SEMI JOIN unanswered USING (failure_id, attempt)
+), courses AS (
+    SELECT failure_id, min(attempt) FILTER (outcome = 'diagnosed') AS success,
+           arg_min(outcome, attempt) AS first_outcome
+    FROM possible GROUP BY failure_id
+)
+SELECT failure_id, coalesce(success, 3) AS calls, first_outcome,
+       possible.* EXCLUDE (failure_id, attempt)
+FROM courses JOIN possible USING (failure_id) WHERE attempt = coalesce(success, 1)
+"""
+
+OUTBOX_DELIVERY = """
+WITH answers AS (
+    FROM webhook_answers
+    QUALIFY row_number() OVER (PARTITION BY incident_id, attempt ORDER BY answer_id) = 1
+), possible AS (
+    SELECT *, CASE WHEN wait_ms > 10000 THEN 'timeout' WHEN http_status IS NULL THEN 'request_error'
+                   WHEN http_status BETWEEN 400 AND 599 THEN 'http_error' ELSE 'delivered'
+              END AS result
+    FROM (SELECT incident_id, unnest([1, 2, 3]) AS attempt FROM incidents)
+    LEFT JOIN answers USING (incident_id, attempt)
+), made AS (
+    FROM possible
+    QUALIFY attempt <= min(if(result = 'delivered', attempt, 3)) OVER (PARTITION BY incident_id)
+)
+SELECT incident_id, count(*)::INT AS attempts, string_agg(result, ',' ORDER BY attempt) AS results,
+       last(result ORDER BY attempt) AS outcome,
+       last(if(result = 'timeout', NULL, http_status) ORDER BY attempt) AS http_status,
+       max(answered_at) FILTER (result = 'delivered') AS delivered_at
+FROM made GROUP BY incident_id
+"""

@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.functions.sql import literal
+from plumbline.functions.numbers import share
+from plumbline.functions.sql import literal, named
 from plumbline.operators.signals import signal_alerts
 from plumbline.plans.incremental_mart import IncrementalMart
 from plumbline.plans.layers import publish_layers
+from plumbline.plans.quarantine import TripStore
 from plumbline.queries.inputs import RUN, delivered_trips, raw_trips, staged_trips
 from plumbline.session import cut_lineage, shared_folder
 from plumbline.trips import TRIPS
@@ -17,6 +19,7 @@ from plumbline.trips.checks import SIGNAL_LIMITS, SPIKE_SIGNALS
 from plumbline.trips.mart import (
     build_mart,
     daily_figures,
+    daily_means,
     estimate_daily_percentiles,
     reconcile_layers,
     round_figures,
@@ -25,8 +28,7 @@ from plumbline.trips.mart import (
 from plumbline.trips.schema import TRIP_DATE
 
 SECOND_DELIVERY_START = datetime(2024, 1, 25)
-
-_MEANS = ("avg_fare", "avg_distance", "avg_passengers", "total_revenue", "avg_total_amount")
+FLAT_FARE_FIX = "if(fare_amount IS NULL AND ratecodeid = 2, 52D, fare_amount)"
 
 
 def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +47,17 @@ def daily_mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().join(mart.merge_actions(2), TRIP_DATE)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after giving quarantined flat-fare trips their missing fare and releasing them."""
+    store = TripStore(spark, shared_folder(spark, "trip-store"))
+    store.load(delivered_trips(spark, data_dir), RUN)
+    store.replay("fare_amount", FLAT_FARE_FIX, RUN)
+    return store.mart.read().join(store.daily_movements(), TRIP_DATE)
+
+
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the number of staged trips, their unrounded means and their revenue."""
-    days = _figures(spark, data_dir).filter("total_trips > 0")
-    return days.select(TRIP_DATE, "total_trips", *_MEANS)
+    return daily_means(staged_trips(spark, data_dir)).drop("tip_rate")
 
 
 def daily_p95(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +73,7 @@ def daily_p95_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the unrounded share of staged trips with a tip."""
-    days = _figures(spark, data_dir).filter("total_trips > 0")
-    return days.select(TRIP_DATE, "total_trips", "tip_rate")
+    return daily_means(staged_trips(spark, data_dir)).select(TRIP_DATE, "total_trips", "tip_rate")
 
 
 def daily_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +84,12 @@ def daily_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of raw rows without a fare or a distance, also for dates that the mart lacks."""
-    rates = _figures(spark, data_dir).select(TRIP_DATE, "null_fare_pct", "null_distance_pct")
-    return round_figures(rates)
+    days = daily_null_counts(spark, data_dir).filter(f"{TRIP_DATE} IS NOT NULL")
+    rates = named(
+        null_fare_pct=share("null_fares", "raw_rows"),
+        null_distance_pct=share("null_distances", "raw_rows"),
+    )
+    return round_figures(days.select(TRIP_DATE, *rates))
 
 
 def round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

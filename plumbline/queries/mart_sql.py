@@ -80,6 +80,17 @@ WITH deliveries AS (
 SELECT * FROM ({MART_FIGURES}) JOIN actions USING (trip_date)
 """
 
+QUARANTINE_REPLAY = f"""
+WITH fixed AS (
+    SELECT * REPLACE (coalesce(fare_amount, if(ratecodeid = 2, 52, NULL)) AS fare_amount)
+    FROM taxi_trips
+), renewed AS (WITH taxi_trips AS (FROM fixed) {MART_FIGURES})
+SELECT renewed.* EXCLUDE (null_fare_pct, null_distance_pct), delivered.* EXCLUDE (trip_date),
+       total_trips - staged_rows AS released_trips, raw_rows - total_trips AS quarantined_trips
+FROM renewed JOIN ({NULL_RATE}) delivered USING (trip_date)
+JOIN ({LAYER_RECONCILIATION}) USING (trip_date)
+"""
+
 MART_SIGNAL_ALERTS = f"""
 WITH signals AS (
     SELECT trip_date, signal_name, signal_value FROM ({MART_FIGURES})
@@ -94,3 +105,16 @@ WITH signals AS (
 )
 SELECT *, coalesce(signal_value > threshold, false) AS alert FROM limits
 """
+
+SIGNAL_FAILURES = f"""
+WITH checked AS (
+    SELECT alerts.*, trip_id, if(signal_name LIKE '%fare%', fare_amount, trip_distance) AS value,
+           if(signal_name LIKE 'null%', value IS NULL, value > threshold + 1e-9) AS is_bad
+    FROM ({MART_SIGNAL_ALERTS}) alerts JOIN taxi_trips ON trip_date = tpep_pickup_datetime::DATE
+    WHERE alert AND (signal_name LIKE 'null%' OR {IS_STAGED})
+)
+SELECT trip_date, signal_name AS column_name, signal_value, threshold,
+       {rounded("avg(is_bad::INT)", 6)} AS failure_rate,
+       coalesce(array_to_string(min(trip_id, 10) FILTER (is_bad), ','), '') AS sample_trip_ids
+FROM checked GROUP BY ALL
+"""

@@ -20,9 +20,16 @@ from plumbline.operators.reports import (
     labelled_details,
     sort_order,
 )
-from plumbline.plans.report import HEADLINE_COLUMNS, write_report
-from plumbline.queries.inputs import RUN, logged_incidents, table
+from plumbline.plans.report import (
+    HEADLINE_COLUMNS,
+    report_on_store,
+    stored_for_report,
+    write_report,
+)
+from plumbline.queries.inputs import RUN, logged_incidents, table, table_path
+from plumbline.records import SEVERITIES
 from plumbline.session import in_parallel, shared_folder
+from plumbline.sources.stores import IncidentTable
 
 SAVED_FILTERS = {
     "recent": IncidentFilter.recent(RUN.today),
@@ -41,8 +48,17 @@ SORTS_DESCENDING = {"time": True, "severity": False, "failure_rate": True, "conf
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures, after writing every panel of the default report from the log."""
-    folder = shared_folder(spark, "report")
-    return write_report(logged_incidents(spark, data_dir), folder, RUN.today).headline
+    entries = stored_for_report(logged_incidents(spark, data_dir), RUN.today)
+    return write_report(entries, shared_folder(spark, "report"), RUN.today).headline
+
+
+def incident_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table and headline of a report on critical incidents and warnings, worst rate first."""
+    store = IncidentTable(spark, table_path(data_dir, "incidents"))
+    selection, folder = IncidentFilter(severities=SEVERITIES[:2]), shared_folder(spark, "report")
+    report = report_on_store(store, folder, RUN.today, selection, sort_by="failure_rate")
+    figures = report.headline.selectExpr("struct(*)").scalar()
+    return report.table.withColumn("figures", figures).select("*", "figures.*").drop("figures")
 
 
 def incident_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

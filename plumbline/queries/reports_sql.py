@@ -71,6 +71,19 @@ SELECT incident_id, {_MINUTE} AS time_text, severity, check_type, check_name, co
 FROM incidents
 """
 
+INCIDENT_TABLE_REPORT = f"""
+WITH kept AS (
+    FROM incidents WHERE {_RECENT} AND severity <> 'info'
+        AND (check_type IS NOT NULL OR (SELECT count(check_type) = 0 FROM incidents))
+), positions AS (
+    SELECT incident_id, row_number() OVER (
+        ORDER BY if(isnan(failure_rate), NULL, failure_rate) DESC NULLS LAST, incident_id
+    ) AS sort_position FROM kept
+)
+SELECT * FROM positions JOIN ({INCIDENT_DISPLAY}) USING (incident_id),
+    (SELECT {HEADLINE_FIELDS} FROM kept)
+"""
+
 INCIDENT_DETAIL = f"""
 SELECT *, concat({_MINUTE}, '  |  ', upper(severity), '  |  ', check_name, '  |  col: ',
                  column_name) AS label_text,

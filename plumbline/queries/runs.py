@@ -1,4 +1,4 @@
-"""The daily run on the trip file: once, restarted, and on two days in a row."""
+"""The daily run on the trip file: once, restarted, on two days, and with further checks."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.functions.sql import recode
+from plumbline.feed import Feed
+from plumbline.functions.sql import literal, recode
+from plumbline.operators.assertions import not_null
 from plumbline.operators.frames import union_all
+from plumbline.operators.suites import NOT_NULL, Arguments, Measure, Rule, Suite, with_types
 from plumbline.plans.daily_run import RunReport, run_daily
 from plumbline.plans.failure_handling import Handling
 from plumbline.plans.workspace import Workspace
@@ -16,6 +19,8 @@ from plumbline.queries.inputs import RUN, model_catalogue, table, table_path
 from plumbline.records import Run
 from plumbline.session import shared_folder
 from plumbline.trips import TRIPS
+from plumbline.trips.schema import TRIP_DATE
+from plumbline.trips.signals import signal_failures
 
 TWO_DAYS = (
     Run("day1", datetime(2024, 1, 29, 6, tzinfo=UTC)),
@@ -70,6 +75,63 @@ def monitor_run_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_signal_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident and alert of each null-rate breach and spike, with the trips that caused it."""
+    folder, handling = _folder_with_history(spark, data_dir), _handling(spark, data_dir)
+    watched = replace(TRIPS, mart_signals=signal_failures)
+    report = _monitor(spark, data_dir, folder, RUN, handling, watched)
+    facts = ("incident_id", TRIP_DATE, "signal_value", "threshold", "sample_keys")
+    signals = report.results["signals"].select(*facts).join(report.incidents, "incident_id")
+    return signals.join(report.workspace.outbox.read(), "incident_id").selectExpr(
+        TRIP_DATE,
+        "column_name",
+        "incident_id",
+        "signal_value",
+        "threshold",
+        "failure_rate",
+        "array_join(sample_keys, ',') AS sample_trip_ids",
+        "severity",
+        "needs_human_review",
+        "created_at",
+        "rate_text",
+    )
+
+
+def broken_check_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check's outcome and incident, in a run with four more checks that are faulty."""
+    folder, handling = _folder_with_history(spark, data_dir), _handling(spark, data_dir)
+    report = _monitor(spark, data_dir, folder, RUN, handling, _with_faulty_checks(TRIPS))
+    shown = ("check_type", "check_name", "column_name", "run_id", "outcome", "incident_id")
+    results = union_all(rows.select(*shown, "note") for rows in report.results.values())
+    rates = report.incidents.select("incident_id", "failure_rate")
+    return results.join(rates, "incident_id", "left").selectExpr(
+        *shown, "failure_rate", "note AS error_output", f"{literal(report.is_clean)} AS run_clean"
+    )
+
+
+def _with_faulty_checks(feed: Feed) -> Feed:
+    """Two misspelt columns, an unknown type, and a rule that cannot cope with a zero."""
+
+    def fare_per_mile(given: Arguments) -> Rule:
+        refusal = "raise_error('A trip without distance has no fare per mile.')"
+        return Rule(Measure.BAD_ROWS, f"if({given.column} = 0, {refusal}, FALSE)", given.mostly)
+
+    entries = [(entry.type, entry.arguments) for entry in feed.suite.expectations]
+    suite = Suite.of(
+        feed.suite.name,
+        *entries,
+        (NOT_NULL, {"column": "fare_amt"}),
+        ("expect_column_values_to_rhyme", {"column": "store_and_fwd_flag"}),
+        ("fare_per_mile", {"column": "trip_distance"}),
+    )
+    return replace(
+        feed,
+        staged_assertions=(*feed.staged_assertions, not_null("cab_colour")),
+        suite=suite,
+        expectation_types=with_types(fare_per_mile=fare_per_mile),
+    )
+
+
 def _handling(spark: SparkSession, data_dir: str) -> Handling:
     return Handling(model_catalogue(spark, data_dir))
 
@@ -81,6 +143,11 @@ def _folder_with_history(spark: SparkSession, data_dir: str) -> str:
 
 
 def _monitor(
-    spark: SparkSession, data_dir: str, folder: str, run: Run, handling: Handling
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    run: Run,
+    handling: Handling,
+    feed: Feed = TRIPS,
 ) -> RunReport:
-    return run_daily(spark, TRIPS, table_path(data_dir, "taxi_trips"), folder, run, handling)
+    return run_daily(spark, feed, table_path(data_dir, "taxi_trips"), folder, run, handling)

@@ -58,7 +58,7 @@ def incident_jsonl_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_jsonl_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the log as typed rows, newest first; empty if the log is missing."""
-    return newest_first(cut_lineage(logged_incidents(spark, data_dir)), tie_break="line_no")
+    return newest_first(logged_incidents(spark, data_dir), tie_break="line_no")
 
 
 def incident_jsonl_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from plumbline.streaming.runner import StreamJob, replay
 from plumbline.streaming.trips import HourlyChecker, MartUpdater, TripStager
 from plumbline.trips.schema import RAW_TRIP, TRIP_KEY
 
+# These aggregates have one row per day, hour or check type.
+STATE_PARTITIONS = 4
+
 _SCHEMAS = {"incident_lines": LOG_LINE, "check_failures": FAILURE_REPORT, "taxi_trips": RAW_TRIP}
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -86,6 +89,7 @@ def trip_stream_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     spark: SparkSession, data_dir: str, name: str, job_type: type[Job], **settings: Any
 ) -> Job:
-    job = job_type(spark, shared_folder(spark, "stream"), **settings)
+    folder = shared_folder(spark, "stream")
+    job = job_type(spark, folder, state_partitions=STATE_PARTITIONS, **settings)
     replay(job, table_path(data_dir, name), _SCHEMAS[name])
     return job

@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.sources.files import make_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -22,9 +24,9 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Staging relies on a cast failing when a value does not fit its type.
     "spark.sql.ansi.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
@@ -52,6 +54,19 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create a new ``shared_folder`` that is removed again when the application ends."""
+    path = shared_folder(spark, label)
+    make_temporary_folder(spark, path)
+    return path
+
+
+def error_message(error: Exception) -> str:
+    """What went wrong, without the plan and the stack frames that Spark appends."""
+    text = str(getattr(error, "java_exception", error)).strip()
+    return text.partition("\n")[0] or type(error).__name__
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into shared storage, where the loss of an executor cannot alter it."""
     _checkpoint_folder(df.sparkSession)

@@ -18,6 +18,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes when the application ends. One that exists is never taken over."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The URI that ``path`` stands for, with the scheme of its file system."""
     return _locate(spark, path)[1].toUri().toASCIIString()

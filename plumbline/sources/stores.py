@@ -7,22 +7,26 @@ job may be run again. Each store expects one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.functions.sql import ddl, literal
+from plumbline.functions.sql import ddl, literal, named
 from plumbline.functions.times import on_utc_dates, utc_date
-from plumbline.operators.frames import empty_frame, with_columns
+from plumbline.operators.frames import with_columns
 from plumbline.operators.joins import absent_from
-from plumbline.operators.log_lines import format_lines, read_entries
+from plumbline.operators.log_lines import format_lines, number_lines, read_entries
 from plumbline.records import INCIDENT, Schema
 from plumbline.sources.files import exists, make_folder
-from plumbline.sources.tables import appending, file_stream, read_or_empty
+from plumbline.sources.tables import BATCH_BYTES, appending, file_stream, read_or_empty
 
 _LINES: Schema = {"line_text": "string"}
 _MONTH = "created_month"
+_DAY = "created_on"
+_ORIGIN = """struct(
+    _metadata.file_modification_time, _metadata.file_name, _metadata.file_block_start) AS origin"""
 
 
 @dataclass(frozen=True)
@@ -59,16 +63,57 @@ class AppendOnlyTable:
 
 
 class Journal(AppendOnlyTable):
-    """A table with a folder per addition, so that the latest one can be read without the rest."""
+    """A table with a folder per addition, so that the latest one can be read without the rest.
 
-    def record(self, rows: DataFrame) -> DataFrame:
-        """Add the rows and return them as stored."""
+    Each task commits its own rows, so what a job has done before it dies is kept.
+    """
+
+    def record_each(self, portions: Iterable[DataFrame]) -> DataFrame:
+        """Add the rows of one frame after another, and return them all as stored."""
         path = f"{self.path}/entry=e{uuid.uuid4().hex}"
-        rows.selectExpr(*self.schema).write.parquet(path)
+        for rows in portions:
+            appending(rows.selectExpr(*self.schema)).parquet(path)
         return read_or_empty(self.spark, path, self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        self.record(rows)
+        self.record_each([rows])
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """Which incidents were begun and which are ``done``, in a folder per date of creation."""
+
+    spark: SparkSession
+    path: str
+
+    def exists(self) -> bool:
+        """Whether any incident was ever begun."""
+        return exists(self.spark, self.path)
+
+    def issue(self, incidents: DataFrame, done: bool) -> None:
+        """Record that the incidents are begun, or done."""
+        day = f"{utc_date('created_at')} AS {_DAY}"
+        rows = incidents.selectExpr("incident_id", f"{literal(done)} AS done", day)
+        appending(rows).partitionBy(_DAY).parquet(self.path)
+
+    def unfinished(self, rows: DataFrame, same_dates: bool) -> DataFrame:
+        """The rows whose incident is not done, with whether it was ``begun``.
+
+        With ``same_dates``, only the receipts of the rows' own dates of creation are read.
+        """
+        folders = [self.path]
+        if same_dates:
+            days = rows.selectExpr(f"collect_set(string({utc_date('created_at')}))").first()[0]
+            folders = [f"{self.path}/{_DAY}={day}" for day in days]
+        reader = self.spark.read.schema("incident_id string, done boolean")
+        states = (
+            reader.parquet(*(folder for folder in folders if exists(self.spark, folder)))
+            .join(rows.select("incident_id"), "incident_id", "left_semi")
+            .groupBy("incident_id")
+            .agg(*named(done="bool_or(done)"))
+        )
+        open_rows = rows.join(states, "incident_id", "left").filter("done IS NOT TRUE")
+        return with_columns(open_rows, begun="done IS NOT NULL").drop("done")
 
 
 class IncidentTable(AppendOnlyTable):
@@ -96,18 +141,25 @@ class IncidentLog(AppendOnlyTable):
         super().__init__(spark, path, _LINES)
 
     def lines(self) -> DataFrame:
-        """Every ``line_text``, damaged ones included."""
-        if not self.exists():
-            return empty_frame(self.spark, _LINES)
-        return self.spark.read.schema(ddl(_LINES)).text(self.path)
+        """Every ``line_text``, damaged ones included, with the ``origin`` that orders it."""
+        paths = [self.path] if self.exists() else []
+        return self.spark.read.schema(ddl(_LINES)).text(paths).selectExpr("*", _ORIGIN)
 
-    def follow(self) -> DataFrame:
-        """Every ``line_text`` as a stream that picks up what later runs append."""
+    def follow(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """``lines`` as a stream that picks up what later runs append."""
         make_folder(self.spark, self.path)
-        return file_stream(self.spark, _LINES).text(self.path)
+        return file_stream(self.spark, _LINES, batch_bytes).text(self.path).selectExpr("*", _ORIGIN)
+
+    def entries(self) -> DataFrame:
+        """The good entries, without the cost of numbering them."""
+        return read_entries(self.lines().drop("origin"))
 
     def read(self) -> DataFrame:
-        return read_entries(self.lines())
+        """The good entries, each with its ``line_no`` among all lines, oldest file first."""
+        return read_entries(number_lines(self.lines()))
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        return absent_from(rows, self.entries(), "incident_id") if self.exists() else rows
 
     def append(self, rows: DataFrame) -> None:
         appending(format_lines(rows)).text(self.path)

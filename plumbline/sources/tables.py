@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamReader
 from plumbline.functions.sql import ddl
 from plumbline.operators.frames import empty_frame
 from plumbline.records import Schema
-from plumbline.session import shared_folder
+from plumbline.session import scratch_folder
 from plumbline.sources.files import claim, exists
 
 DAY_WRITERS = 32
+BATCH_BYTES = 256 * 1024**3
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -21,9 +22,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
 
 
-def file_stream(spark: SparkSession, schema: Schema) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, skips none for being old."""
-    return spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, schema: Schema, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, skips none for being old.
+
+    A backlog is worked off in batches of about ``batch_bytes``, each of which saves its progress.
+    """
+    reader = spark.readStream.schema(ddl(schema))
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def replace_table(df: DataFrame, path: str, **write_options: str | int) -> DataFrame:
@@ -35,7 +40,7 @@ def replace_table(df: DataFrame, path: str, **write_options: str | int) -> DataF
 
 def snapshot(df: DataFrame) -> DataFrame:
     """Like ``cut_lineage``, for wide rows: later readers skip the columns and files they can."""
-    path = shared_folder(df.sparkSession, "snapshot")
+    path = f"{scratch_folder(df.sparkSession, 'snapshot')}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -4,12 +4,34 @@ from __future__ import annotations
 
 import os
 import urllib.request
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from typing import Any, ClassVar
 
-Sender = Callable[[str], object]
-"""Takes a message as JSON text, and raises unless it was accepted."""
+TIMEOUT_SECONDS = 10.0
+DELIVERED = "delivered"
+
+
+@dataclass(frozen=True)
+class Message:
+    """One send. ``details`` holds the alert's columns that the sender names in ``columns``."""
+
+    payload: str
+    details: Mapping[str, Any] = field(default_factory=dict)
+    timeout_seconds: float = TIMEOUT_SECONDS
+
+
+@dataclass(frozen=True)
+class Answer:
+    """What came back, and when."""
+
+    http_status: int | None = None
+    answered_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+
+
+Sender = Callable[[Message], Answer | None]
+"""Returns the answer, or nothing if the message was accepted; raises if no answer came in time."""
 
 
 @dataclass(frozen=True)
@@ -17,19 +39,47 @@ class Webhook:
     """Posts to the address in the environment variable ``url_variable``, which is a secret."""
 
     url_variable: str = "ALERT_WEBHOOK_URL"
-    timeout_seconds: float = 10.0
     open_url: Callable[..., Any] = urllib.request.urlopen
 
-    def __call__(self, payload: str) -> None:
-        headers = {"Content-Type": "application/json"}
-        call = urllib.request.Request(os.environ[self.url_variable], payload.encode(), headers)
-        self.open_url(call, timeout=self.timeout_seconds).close()
+    def __call__(self, message: Message) -> Answer:
+        url, headers = os.environ[self.url_variable], {"Content-Type": "application/json"}
+        call = urllib.request.Request(url, message.payload.encode(), headers)
+        with self.open_url(call, timeout=message.timeout_seconds) as response:
+            return Answer(response.status)
+
+
+class ReplaySender:
+    """Answers from recorded calls that were joined to the alerts, to audit or rehearse sending."""
+
+    columns: ClassVar = ("recorded",)
+
+    def __call__(self, message: Message) -> Answer:
+        recorded = message.details["recorded"] or {}
+        if (recorded.get("wait_ms") or 0) > 1000 * message.timeout_seconds:
+            raise TimeoutError
+        if recorded.get("http_status") is None:
+            raise ConnectionError
+        return Answer(recorded["http_status"], recorded["answered_at"])
+
 
+def try_to_send(send: Sender, message: Message) -> dict[str, Any]:
+    """Send once, whatever the sender does: ``result``, ``http_status``, ``answered_at``, ``error``.
 
-def try_to_send(send: Sender, payload: str) -> str | None:
-    """None on success, else the kind of error. Its message is left out: it may hold the address."""
+    The result is delivered, timeout, http_error or request_error. Of an error only the kind is
+    kept, since its message may hold the address.
+    """
+    result, error_kind = DELIVERED, None
     try:
-        send(payload)
+        answer = send(message) or Answer()
+        status = answer.http_status
     except Exception as error:
-        return f"{type(error).__name__} {getattr(error, 'code', '')}".strip()
-    return None
+        timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+        result, error_kind = "timeout" if timed_out else "request_error", type(error).__name__
+        answer, status = Answer(), getattr(error, "code", None)
+    status = int(status) if isinstance(status, int) else None
+    return {
+        "result": "http_error" if status in range(400, 600) else result,
+        "http_status": status,
+        "answered_at": answer.answered_at,
+        "error": error_kind,
+    }

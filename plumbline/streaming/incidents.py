@@ -9,21 +9,28 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbline.functions.sql import is_in
-from plumbline.operators.frames import empty_frame
+from plumbline.operators.frames import empty_frame, with_columns
 from plumbline.operators.incidents import first_entries
-from plumbline.operators.log_lines import good_entries, parse_lines, read_entries, rejected_lines
+from plumbline.operators.log_lines import (
+    good_entries,
+    number_lines,
+    parse_lines,
+    read_entries,
+    rejected_lines,
+)
 from plumbline.operators.reports import daily_counts
 from plumbline.plans.failure_handling import Handling, handle_failures, identify_reports
 from plumbline.plans.workspace import Workspace
 from plumbline.records import INCIDENT, LOG_LINE, Schema
 from plumbline.session import cut_lineage, in_parallel
-from plumbline.sources.files import exists, make_folder
-from plumbline.sources.tables import read_or_empty, replace_partitions, replace_table
+from plumbline.sources.folded import FoldedTable
+from plumbline.sources.tables import read_or_empty, replace_table
 from plumbline.streaming.runner import StreamJob
 
+# The line numbers set aside for each batch of lines that come without.
+BATCH_LINES = 10**11
+
 _ENTRY: Schema = {**INCIDENT, "line_no": "bigint"}
-_STORED_ENTRY: Schema = {**_ENTRY, "batch": "bigint"}
 _REJECT: Schema = {"line_no": "bigint", "reason": "string", "line_text": "string"}
 
 
@@ -47,71 +54,49 @@ class LivePanel(StreamJob):
 
 @dataclass(frozen=True)
 class LogLoader(StreamJob):
-    """Loads a stream of numbered log lines into a table that holds each incident's first line.
+    """Loads a stream of log lines into a table that holds each incident's first line.
 
-    The table has a partition for each batch, holding the incidents that it brought first. When an
-    earlier line arrives after a later one, only the partition of that incident is rewritten. Bad
-    lines go to a quarantine.
+    A batch is merged by storing its own first lines, late ones included; they are folded together
+    with the earlier ones block by block, and the last few on reading. Its cost therefore does not
+    grow with the table. Lines that have no ``line_no`` are numbered as they arrive. Bad lines go
+    to a quarantine.
     """
 
     def start(self, stream: DataFrame) -> Sequence[StreamingQuery]:
-        return self._for_each_batch(parse_lines(stream.select(*LOG_LINE)), self.load_batch)
+        return self._for_each_batch(stream, self.load_batch)
 
     def read(self) -> DataFrame:
         """One row per incident, with the ``line_no`` it was taken from."""
-        return self._stored().drop("batch")
+        return first_entries(self._entries.read())
 
     def read_quarantine(self) -> DataFrame:
         """The lines that could not be loaded, with their reasons."""
         return read_or_empty(self.spark, f"{self.folder}/quarantine", _REJECT)
 
-    def load_batch(self, parsed_lines: DataFrame, batch: int) -> None:
-        """Merge one batch of parsed lines. Doing so again changes nothing."""
-        parsed = cut_lineage(parsed_lines)
+    def load_batch(self, lines: DataFrame, batch: int) -> None:
+        """Merge one batch of lines. Doing so again changes nothing."""
+        if "line_no" not in lines.columns:
+            lines = with_columns(number_lines(lines), line_no=f"line_no + {batch * BATCH_LINES}")
+        parsed = cut_lineage(parse_lines(lines.select(*LOG_LINE)))
         quarantine = f"{self.folder}/quarantine/batch={batch}"
         in_parallel(
             self.spark,
             lambda: replace_table(rejected_lines(parsed), quarantine),
-            lambda: self._merge(first_entries(good_entries(parsed)), batch),
+            lambda: self._entries.put(first_entries(good_entries(parsed)), batch),
         )
 
-    def _merge(self, entries: DataFrame, batch: int) -> None:
-        """Corrected partitions are built aside before they replace the stored ones.
-
-        If the job dies while swapping them in, the repeated batch finds them and finishes the
-        swap before it looks at the table.
-        """
-        corrections = f"{self.folder}/corrections/{batch}"
-        if exists(self.spark, f"{corrections}/_complete"):
-            self._swap_in(read_or_empty(self.spark, corrections, _STORED_ENTRY))
-
-        stored = self._stored().filter(f"batch < {batch}")
-        places = stored.selectExpr("incident_id", "line_no AS stored_line_no", "batch")
-        known = places.join(entries.select("incident_id"), "incident_id", "left_semi")
-        compared = entries.join(known, "incident_id", "left")
-        winners = cut_lineage(compared.filter("batch IS NULL OR line_no < stored_line_no"))
-
-        earlier = winners.filter("batch IS NOT NULL").select(*_STORED_ENTRY)
-        if outdated := earlier.selectExpr("collect_set(batch)").first()[0]:
-            kept = stored.filter(is_in("batch", outdated)).join(earlier, "incident_id", "left_anti")
-            corrected = replace_table(kept.unionByName(earlier), corrections)
-            make_folder(self.spark, f"{corrections}/_complete")
-            self._swap_in(corrected)
-        self._swap_in(winners.filter("batch IS NULL").selectExpr(*_ENTRY, f"{batch} AS batch"))
-
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/incidents", _STORED_ENTRY)
-
-    def _swap_in(self, partitions: DataFrame) -> None:
-        replace_partitions(partitions, f"{self.folder}/incidents", "batch")
+    @property
+    def _entries(self) -> FoldedTable:
+        return FoldedTable(self.spark, f"{self.folder}/incidents", _ENTRY, first_entries)
 
 
 @dataclass(frozen=True)
 class FailureAlerter(StreamJob):
     """Turns a stream of reported failures into incidents and alerts, once per ``failure_id``.
 
-    Copies are recognised by the stored diagnoses, not by streaming state, so they may come any
-    time later. Incidents are dated at their report. Trends end at ``clock``, by default now.
+    Copies are recognised by the stored receipts, not by streaming state, so they may come any
+    time later. Incidents are dated at their report, so a batch looks only at the receipts of its
+    own dates. Trends end at ``clock``, by default now.
     """
 
     handling: Handling = Handling()
@@ -125,6 +110,7 @@ class FailureAlerter(StreamJob):
     def start(self, stream: DataFrame) -> Sequence[StreamingQuery]:
         def handle(reports: DataFrame, _batch: int) -> None:
             clock = self.clock or datetime.now(UTC)
-            handle_failures(identify_reports(reports), self.workspace, clock, self.handling)
+            failures = identify_reports(reports)
+            handle_failures(failures, self.workspace, clock, self.handling, same_dates=True)
 
         return self._for_each_batch(stream, handle)

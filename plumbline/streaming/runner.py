@@ -5,22 +5,23 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.functions.sql import ddl
+from plumbline.functions.sql import ddl, literal, quote
+from plumbline.operators.staging import MissingColumnsError
 from plumbline.records import Schema
 from plumbline.sources.files import exists
-from plumbline.sources.tables import file_stream, replace_table
+from plumbline.sources.tables import BATCH_BYTES, file_stream, replace_table
 
 DEFAULT_INTERVAL = "60 seconds"
 FIRST_DELIVERY_FILES = 100
 SPLIT_FILES = 8
-STATE_PARTITIONS = 4
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -30,11 +31,13 @@ class StreamJob(ABC):
     """A streaming job that keeps its outputs and its position in ``folder``.
 
     It takes in new data at every ``interval``. With None it works off what is there and stops.
+    A job that aggregates has a state store per shuffle partition, or ``state_partitions`` of them.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = DEFAULT_INTERVAL
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def start(self, stream: DataFrame) -> Sequence[StreamingQuery]:
@@ -51,23 +54,33 @@ class StreamJob(ABC):
     def _for_each_result(
         self, aggregate: DataFrame, mode: str, publish: BatchHandler
     ) -> list[StreamingQuery]:
-        """Start an aggregation that has few keys, and so needs few state stores.
-
-        Spark opens one per shuffle partition, and reads that setting only when a query starts.
-        """
+        """Start an aggregation. Spark reads the number of state stores only when a query starts."""
         settings, writer = aggregate.sparkSession.conf, aggregate.writeStream.outputMode(mode)
         usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
         try:
             return [self._launch(writer.foreachBatch(publish), "batches")]
         finally:
             settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: Schema, names: str = "*") -> DataFrame:
-    """The Parquet files that appear at any depth below ``folder``, as a stream."""
-    reader = file_stream(spark, schema).options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.parquet(folder)
+def arriving_files(
+    spark: SparkSession,
+    folder: str,
+    schema: Schema,
+    names: str = "*",
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """The Parquet files that appear at any depth below ``folder``, as a stream.
+
+    A column that a file lacks is taken from a ``name=value`` folder in its path, so flat, nested
+    and partitioned layouts are all read alike, even if the folder is still empty. If the files
+    that are there at the start have a column in neither place, ``MissingColumnsError`` is raised.
+    """
+    _require_columns(spark, folder, schema)
+    reader = file_stream(spark, schema, batch_bytes)
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter=names).parquet(folder)
+    return files.selectExpr(*(_stored_or_from_path(name, kind) for name, kind in schema.items()))
 
 
 def run_to_end(job: StreamJob, stream: DataFrame) -> None:
@@ -91,6 +104,7 @@ def replay(job: StreamJob, path: str, schema: Schema) -> None:
     spark, job = job.spark, replace(job, interval=None)
     reader = spark.read.schema(ddl(schema))
     if len((table := reader.parquet(path)).inputFiles()) == 1:
+        _require_columns(spark, path, schema)
         path = f"{job.folder}/split-table"
         if not exists(spark, f"{job.folder}/checkpoints"):
             replace_table(table, path, maxRecordsPerFile=table.count() // SPLIT_FILES + 1)
@@ -99,3 +113,28 @@ def replay(job: StreamJob, path: str, schema: Schema) -> None:
     first = names[: min(len(names) // 2, FIRST_DELIVERY_FILES)]
     for pattern in ("{" + ",".join(map(re.escape, first)) + "}", "*"):
         run_to_end(job, arriving_files(spark, path, schema, pattern))
+
+
+def _partition_pattern(name: str) -> str:
+    return f"(?i).*/{re.escape(name)}=([^/]*)/"
+
+
+def _stored_or_from_path(name: str, kind: str) -> str:
+    """A value in a path is escaped twice: by the writer, and as part of a URI."""
+    column, path = quote(name), "_metadata.file_path"
+    if kind.startswith(("array", "map", "struct")):
+        return column
+    escaped = f"regexp_extract({path}, {literal(_partition_pattern(name))})"
+    text = f"url_decode(url_decode(replace({escaped}, '+', '%252B')))"
+    value = f"cast(nullif(nullif({text}, ''), '{_NULL_PARTITION}') AS {kind})"
+    return f"if({column} IS NULL AND contains({path}, '='), {value}, {column}) AS {column}"
+
+
+def _require_columns(spark: SparkSession, folder: str, schema: Schema) -> None:
+    reader = spark.read.schema(ddl(schema)).option("recursiveFileLookup", True)
+    if not (files := reader.parquet(folder).inputFiles()):
+        return
+    stored = spark.read.option("recursiveFileLookup", True).parquet(folder).columns
+    lacking = [name for name in schema if name.lower() not in map(str.lower, stored)]
+    if missing := [name for name in lacking if not re.match(_partition_pattern(name), files[0])]:
+        raise MissingColumnsError(f"{folder} lacks these columns: {', '.join(missing)}.")

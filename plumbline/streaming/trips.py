@@ -12,7 +12,7 @@ from plumbline.functions.sql import named
 from plumbline.functions.times import hour_start
 from plumbline.operators.expectations import evaluate_suites
 from plumbline.operators.frames import empty_frame, with_columns
-from plumbline.operators.staging import rejected_rows, stage, stamp_load
+from plumbline.operators.staging import STAMPS, rejected_rows, stage, stamp_load
 from plumbline.operators.suites import BETWEEN, Suite
 from plumbline.plans.incremental_mart import IncrementalMart
 from plumbline.records import Run, Schema
@@ -34,10 +34,12 @@ _HOURLY_FIGURES: Schema = {
 class TripStager(StreamJob):
     """Appends each arriving trip to either the staged table or the quarantine.
 
-    Both are file sinks, whose commit logs hide the files of a batch that did not finish.
+    Both are file sinks, whose commit logs hide the files of a batch that did not finish. Rows
+    are stamped with the clock of the ``run`` or, with ``stamp_batches``, with their batch's time.
     """
 
     run: Run = field(default_factory=Run)
+    stamp_batches: bool = False
 
     def start(self, stream: DataFrame) -> Sequence[StreamingQuery]:
         return [
@@ -53,10 +55,10 @@ class TripStager(StreamJob):
         return read_or_empty(self.spark, f"{self.folder}/{destination}", dict(shape.dtypes))
 
     def _route(self, trips: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "staged": stage(stamp_load(trips, self.run), STAGING, self.run.clock),
-            "quarantine": rejected_rows(trips, STAGING),
-        }
+        staged = stage(stamp_load(trips, self.run), STAGING, self.run.clock)
+        if self.stamp_batches:
+            staged = with_columns(staged, **dict.fromkeys(STAMPS, "current_timestamp()"))
+        return {"staged": staged, "quarantine": rejected_rows(trips, STAGING)}
 
 
 @dataclass(frozen=True)

@@ -21,10 +21,10 @@ from plumbline.trips.schema import RAW_PICKUP_DATE, STAGED_PICKUP_DATE, STAGING,
 
 PERCENTILE = 0.95
 
+RAW_COUNTS = ("raw_rows", "null_fares", "null_distances")
+
 _SUMS: Schema = {
-    "raw_rows": "bigint",
-    "null_fares": "bigint",
-    "null_distances": "bigint",
+    **dict.fromkeys(RAW_COUNTS, "bigint"),
     "trips": "bigint",
     "passengers": "bigint",
     "tipped_trips": "bigint",
@@ -94,6 +94,13 @@ def summarize(raw: DataFrame) -> DataFrame:
     return grouped.agg(*sums).selectExpr(*SUMMARY)
 
 
+def add_up(summaries: DataFrame) -> DataFrame:
+    """Several summaries as one, sorted so that a reader of a few dates can skip the others."""
+    sums = named(**{name: f"sum({name})" for name in _SUMS})
+    keys = [name for name in SUMMARY if name not in _SUMS]
+    return summaries.groupBy(*keys).agg(*sums).sortWithinPartitions(TRIP_DATE)
+
+
 def mart_from_summary(summary: DataFrame, keep_empty_days: bool = False) -> DataFrame:
     """The mart of all rows behind a stored summary, or behind several put together."""
     figures = round_figures(daily_figures(summary))
@@ -131,6 +138,21 @@ def daily_figures(summary: DataFrame) -> DataFrame:
     )
 
 
+def daily_means(staged: DataFrame) -> DataFrame:
+    """The unrounded figures that need no percentile and no raw row, from one plain aggregate."""
+    return staged.groupBy(*named(trip_date=STAGED_PICKUP_DATE)).agg(
+        *named(
+            total_trips="count(*)",
+            avg_fare="avg(fare_amount)",
+            avg_distance="avg(trip_distance)",
+            avg_passengers="avg(passenger_count)",
+            total_revenue="sum(total_amount)",
+            avg_total_amount="avg(total_amount)",
+            tip_rate="count_if(tip_amount > 0) / count(*)",
+        )
+    )
+
+
 def estimate_daily_percentiles(staged: DataFrame) -> DataFrame:
     """The 95th percentiles from fixed-size sketches, whatever the number of distinct values."""
     return staged.groupBy(*named(trip_date=STAGED_PICKUP_DATE)).agg(

@@ -8,8 +8,10 @@ import pytest
 from plumbline.cli import main
 from plumbline.plans.workspace import Workspace
 from plumbline.records import LOG_LINE
+from plumbline.sources.stores import IncidentLog, IncidentTable
 from plumbline.sources.webhooks import Webhook
-from tests.support import failures, frame, rows, trips
+from plumbline.streaming.incidents import LogLoader
+from tests.support import at, failures, frame, incidents, rows, trips
 
 
 @pytest.fixture
@@ -22,7 +24,7 @@ def command(spark, tmp_path):
     return run
 
 
-def test_a_short_delivery_ends_up_in_the_report(command, tmp_path, capsys):
+def test_a_short_delivery_ends_up_in_the_report(spark, command, tmp_path, capsys):
     (tmp_path / "fares.sql").write_text("select 1")
     assert command("run", "trips", "out", "--run-id", "r1", "--sql-models", str(tmp_path)) == 1
     assert "handle_failures: ok (1 rows)" in capsys.readouterr().out
@@ -30,6 +32,21 @@ def test_a_short_delivery_ends_up_in_the_report(command, tmp_path, capsys):
     assert "2024-01-30 06:00 UTC" in capsys.readouterr().out
     assert command("report", "out/incident_log", "report", "--severities", "critical") == 0
     assert "No runs yet" in capsys.readouterr().out
+    assert command("stream", "out/incident_log", "loaded", "load", "--once") == 0
+    assert rows(LogLoader(spark, f"{tmp_path}/loaded").read(), "run_id") == [("r1",)]
+
+
+@pytest.mark.parametrize(("store", "store_type"), [("log", IncidentLog), ("table", IncidentTable)])
+def test_a_report_takes_either_store_and_keeps_the_other_defaults(
+    spark, command, tmp_path, store, store_type
+):
+    hidden = [{"created_at": at("2023-01-01")}, {"severity": "info"}, {"check_type": None}]
+    table = incidents(spark, {"failure_rate": 0.5}, {"failure_rate": 0.2}, *hidden)
+    store_type(spark, f"{tmp_path}/store").append(table)
+    choices = ["--severities", "warning", "--sort-by", "failure_rate", "--ascending"]
+    assert command("report", "store", "report", "--store", store, *choices) == 0
+    shown = spark.read.parquet(f"{tmp_path}/report/table")
+    assert rows(shown, "sort_position", "incident_id") == [(1, "i2"), (2, "i1")]
 
 
 def test_validation_sets_the_exit_code_and_prints_its_report(command, tmp_path, capsys):
@@ -49,6 +66,8 @@ def test_a_backlog_is_worked_off(spark, command, tmp_path):
 def test_a_stream_can_be_run_once(spark, command, tmp_path):
     assert command("stream", "trips", "out", "staging", "--once") == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "reasons") == [("null_fare",)]
+    staged = spark.read.parquet(f"{tmp_path}/out/staged")
+    assert rows(staged, "dq_loaded_at") == [(at("2024-01-30T06:00"),)]
 
 
 def test_streamed_alerts_wait_in_the_outbox_without_a_webhook(spark, command, tmp_path, capsys):
@@ -63,7 +82,7 @@ def test_streamed_alerts_wait_in_the_outbox_without_a_webhook(spark, command, tm
 
 def test_numbered_lines_are_loaded(spark, command, tmp_path):
     frame(spark, LOG_LINE, [(1, "no object")]).write.parquet(f"{tmp_path}/lines")
-    assert command("stream", "lines", "out", "load", "--once") == 0
+    assert command("stream", "lines", "out", "load", "--numbered-lines", "--once") == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), "reason") == [("not_object",)]
 
 

@@ -7,14 +7,22 @@ from pathlib import Path
 import pytest
 
 from plumbline.feed import Feed
-from plumbline.operators import assertions
+from plumbline.operators import assertions, counting
 from plumbline.operators.diagnosis import FALLBACK_FIX, UNAVAILABLE_CAUSE
+from plumbline.operators.frames import union_all
 from plumbline.operators.staging import Field, Staging
-from plumbline.operators.suites import BETWEEN, Suite
+from plumbline.operators.suites import BETWEEN, NOT_NULL, Measure, Rule, Suite, with_types
 from plumbline.plans.daily_run import run_daily
 from plumbline.plans.failure_handling import Handling, handle_failures, identify_reports
 from plumbline.plans.workspace import Workspace
-from plumbline.queries import assertions_sql, context_sql, diagnosis_sql, loading_sql, runs
+from plumbline.queries import (
+    assertions_sql,
+    context_sql,
+    diagnosis_sql,
+    loading_sql,
+    mart_sql,
+    runs,
+)
 from plumbline.queries.diagnosis import failures_to_incidents
 from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT
 from plumbline.sources.stores import IncidentLog
@@ -155,6 +163,89 @@ def test_an_unreadable_sample_loses_no_incident(monitor):
     assert rows(report.incidents, "check_name") == [("positive_id",)]
 
 
+def test_each_check_that_cannot_run_is_one_incident_and_stops_no_other(monitor):
+    suite = Suite.of(
+        "faulty",
+        (BETWEEN, {"column": "celcius"}),
+        ("expect_a_miracle", {"column": "site"}),
+        ("ratio", {"column": "id"}),
+        (BETWEEN, {"column": "celsius", "max_value": 50}),
+    )
+    tests = [
+        assertions.not_null("colour"),
+        assertions.expression_is_true("celsius", "/ id > 0"),
+        assertions.sql_test("garbled", "SELEKT {column} FROM {table}")("site"),
+        assertions.unique("id"),
+    ]
+    types = with_types(ratio=lambda _given: Rule(Measure.BAD_ROWS, "celsius / id > 5"))
+    feed = replace(SENSORS, suite=suite, staged_assertions=tests, expectation_types=types)
+    report = monitor((0, "roof", 20.0), feed=feed)
+    assert outcomes(report) == ["ok"] * 5 and not report.is_clean
+    assert rows(report.incidents, *FINDING) == [
+        ("assertion", "expression_is_true", "celsius", 1.0),
+        ("assertion", "garbled", "site", 1.0),
+        ("assertion", "not_null", "colour", 1.0),
+        ("expectation", "expect_a_miracle", "site", 1.0),
+        ("expectation", BETWEEN, "celcius", 1.0),
+        ("expectation", "ratio", "id", 1.0),
+    ]
+    notes = dict(rows(report.workspace.diagnoses.read(), "check_name", "error_output"))
+    assert "DIVIDE_BY_ZERO" in notes["ratio"] and "colour" in notes["not_null"]
+    results = union_all(report.results.values())
+    assert rows(results.filter("success"), "check_name") == [(BETWEEN,), ("not_null",), ("unique",)]
+    assert set(rows(results, "run_id", "checked_at")) == {(RUN.run_id, RUN.clock)}
+
+
+def test_a_broken_run_leaves_no_result_or_view_of_the_last(spark, monitor):
+    monitor((1, "roof", 20.0))
+    workspace = monitor((1, "roof"), schema="id int, site string").workspace
+    for name in ("assertion", "expectation"):
+        assert spark.read.parquet(workspace.results_path(name)).isEmpty()
+    assert not any(map(spark.catalog.tableExists, (SENSORS.staged_view, SENSORS.mart_table)))
+
+
+def test_assertions_and_expectations_share_one_scan(monitor, monkeypatch):
+    scanned, count_rows = [], counting.count_rows
+
+    def noted(df, *questions):
+        scanned.append(df.columns[0])
+        return count_rows(df, *questions)
+
+    monkeypatch.setattr(counting, "count_rows", noted)
+    assert monitor((1, "roof", 20.0)).is_clean and sorted(scanned) == ["id", "site"]
+
+
+def test_raw_checks_see_what_staging_hides(monitor):
+    readings = [(1, "roof", 20.0), (2, None, 20.0)]
+    quiet = replace(SENSORS, mart_assertions=[])
+    assert monitor(*readings, feed=quiet).is_clean
+    watchful = replace(quiet, raw_suite=Suite.of("raw", (NOT_NULL, {"column": "site"})))
+    diagnoses = monitor(*readings, feed=watchful).workspace.diagnoses.read()
+    assert rows(diagnoses, *FINDING, "from_json(sample_bad_rows[0], 'id int').id") == [
+        ("expectation", NOT_NULL, "site", 0.5, 2)
+    ]
+
+
+def test_faulty_checks_are_accounted_for_beside_the_usual_forty(spark, small_tables, failed_checks):
+    results = runs.broken_check_incidents(spark, small_tables)
+    assert rows(results.filter("outcome = 'failed'"), *FINDING) == failed_checks
+    assert rows(results.filter("error_output <> ''"), "column_name", "outcome", "failure_rate") == [
+        ("cab_colour", "error", 1.0),
+        ("fare_amt", "error", 1.0),
+        ("store_and_fwd_flag", "skipped", 1.0),
+        ("trip_distance", "error", 1.0),
+    ]
+    totals = rows(results, "count(*)", "count(DISTINCT incident_id)", "bool_or(run_clean)")
+    assert totals == [(44, len(failed_checks) + 4, False)]
+
+
+def test_each_mart_signal_becomes_an_incident_with_its_trips(spark, medium_tables):
+    found = runs.mart_signal_incidents(spark, medium_tables)
+    facts = found.drop("incident_id", "severity", "needs_human_review", "created_at", "rate_text")
+    assert_matches_sql(facts, mart_sql.SIGNAL_FAILURES, medium_tables)
+    assert len(set(rows(found, "incident_id"))) == found.count() > 0
+
+
 def test_the_backlog_becomes_one_incident_per_failure(spark, small_tables):
     added = failures_to_incidents(spark, small_tables)
     statement = f"""
@@ -206,8 +297,9 @@ def test_new_failures_are_diagnosed_along_with_the_rest_of_a_broken_attempt(spar
 
 def test_the_log_is_not_read_unless_an_attempt_broke_off(spark, tmp_path, monkeypatch):
     workspace = Workspace(spark, str(tmp_path))
-    monkeypatch.setattr(IncidentLog, "read", lambda _log: pytest.fail("The log was read."))
+    monkeypatch.setattr(IncidentLog, "lines", lambda _log: pytest.fail("The log was read."))
     for size in (1, 2, 2):
         backlog = identify_reports(failures(spark, *[{}] * size), RUN.clock)
         handle_failures(backlog, workspace, RUN.clock, Handling())
+    monkeypatch.undo()
     assert workspace.log.lines().count() == 2

@@ -2,6 +2,7 @@
 
 import io
 import json
+from functools import partial
 from urllib.error import HTTPError
 
 import pytest
@@ -10,12 +11,9 @@ from plumbline.operators.alerts import alert_messages
 from plumbline.operators.diagnosis import ask_model, diagnose, parse_replies, with_recorded_reply
 from plumbline.operators.incidents import incident_id, incident_records
 from plumbline.operators.retries import retry_queue
-from plumbline.plans.alert_delivery import deliver_alerts
-from plumbline.plans.workspace import Workspace
 from plumbline.queries import diagnosis as queries
 from plumbline.records import DIAGNOSIS_FIELDS, INCIDENT
 from plumbline.sources.model_clients import HostedClient, ModelRequest, ReplayClient, call_model
-from plumbline.sources.webhooks import Webhook
 from tests.support import at, by_key, failures, frame, incidents, records, rows
 
 CALL = "failure_id bigint, attempt int, call_status string, reply_text string"
@@ -138,6 +136,23 @@ def test_live_diagnosis_without_an_endpoint_says_so(spark, small_tables):
     assert rows(outcomes.distinct()) == [("no_credentials", "unavailable")]
 
 
+def test_live_diagnosis_puts_every_prompt_to_the_endpoint(
+    spark, small_tables, configure, monkeypatch
+):
+    def endpoint(call, timeout):
+        title = json.loads(call.data)["messages"][1]["content"].splitlines()[0]
+        reply = json.dumps({"root_cause": f"{call.full_url} {title}", "severity": "info"})
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": reply}}]}))
+
+    # Any variable that the executors have can stand in for the key.
+    stand_in = partial(HostedClient, key_variable="PATH", open_url=endpoint)
+    monkeypatch.setattr(queries, "HostedClient", stand_in)
+    configure(queries.MODEL_URL_SETTING, "https://example.com/chat")
+    found = queries.diagnose_live(spark, small_tables).select("outcome", "root_cause", "severity")
+    cause = "https://example.com/chat # A data check failed"
+    assert rows(found.distinct()) == [("diagnosed", cause, "info")]
+
+
 def test_ids_tell_apart_identities_that_concatenate_alike(spark):
     pairs = frame(spark, "a string, b string", [("x", "yz"), ("xy", "z"), ("x", None), (None, "x")])
     ids = rows(pairs.union(pairs), incident_id("a", "b"))
@@ -201,29 +216,6 @@ def test_the_outbox_gets_valid_json_for_every_incident(spark, medium_tables):
     assert shown == causes
 
 
-def test_only_the_messages_that_failed_are_sent_again(spark, tmp_path):
-    def refuse_the_second(payload):
-        if "`i2`" in payload:
-            raise HTTPError("https://example.com/made-up-secret", 503, "down", None, None)
-
-    workspace = Workspace(spark, str(tmp_path))
-    workspace.outbox.append(alert_messages(incidents(spark, {}, {})))
-    first = deliver_alerts(workspace, refuse_the_second, concurrent_calls=2)
-    assert rows(first) == [("i1", None), ("i2", "HTTPError 503")]
-    assert rows(deliver_alerts(workspace, json.loads)) == [("i2", None)]
-    assert rows(deliver_alerts(workspace, json.loads)) == []
-
-
-def test_a_webhook_posts_the_payload_as_it_is(monkeypatch):
-    sent = []
-    webhook = Webhook(open_url=lambda call, timeout: sent.append(call) or io.StringIO())
-    monkeypatch.setenv(webhook.url_variable, "https://example.com/made-up-secret")
-    webhook('{"blocks":["—"]}')
-    assert [(call.get_method(), call.data.decode()) for call in sent] == [
-        ("POST", '{"blocks":["—"]}')
-    ]
-
-
 def test_retries_back_off_and_leave_bad_keys_to_a_person(spark):
     noon = at("2024-01-30T12:00")
     recorded = [(1, 1, "ok"), (2, 3, "rate_limited"), (3, 40, "status_error"), (4, 1, "auth_error")]

@@ -4,8 +4,18 @@ from datetime import date
 
 import pytest
 
-from plumbline.queries import assertions, context, diagnosis, expectations, loading, reports, stores
-from plumbline.queries.inputs import delivered_trips
+from plumbline.operators import joins
+from plumbline.queries import (
+    assertions,
+    context,
+    diagnosis,
+    expectations,
+    loading,
+    mart,
+    reports,
+    stores,
+)
+from plumbline.queries.inputs import delivered_trips, model_catalogue, reported_failures
 from plumbline.sources.stores import IncidentTable
 from plumbline.trips.mart import summarize
 from tests.support import at, incidents, plan_of, rows
@@ -30,6 +40,7 @@ def test_staging_pushes_its_filters_into_the_scan_and_shuffles_nothing(spark, sm
         expectations.expect_between,
         assertions.run_assertions,
         assertions.assert_not_null,
+        mart.daily_metrics,
         lambda spark, folder: summarize(delivered_trips(spark, folder)),
     ],
 )
@@ -64,3 +75,25 @@ def test_recent_incidents_are_read_from_their_own_partitions(spark, tmp_path):
     recent = table.read_dates(date(2023, 12, 30), date(2024, 1, 2))
     assert "PartitionFilters: [isnotnull(created_month" in plan_of(recent)
     assert rows(recent, "incident_id") == [("i3",), ("i4",)]
+
+
+@pytest.mark.parametrize("query", [mart.daily_metrics, mart.daily_tip_rate, mart.null_rate])
+def test_simple_daily_figures_are_one_plain_aggregate(spark, small_tables, query):
+    plan = plan_of(query(spark, small_tables))
+    assert plan.count("Exchange") == 1 and "Expand" not in plan and "ExistingRDD" not in plan
+
+
+def test_sql_tests_count_each_table_once(spark, small_tables):
+    tables = assertions.POSITIVE_COLUMNS
+    scans = plan_of(assertions.custom_sql_check(spark, small_tables)).count("FileScan")
+    assert scans == len(tables) + sum(map(len, tables.values()))
+
+
+def test_owners_are_searched_without_a_shuffle_on_gram_or_model(
+    spark, small_tables, like_a_cluster, monkeypatch
+):
+    plans, store = [], joins.cut_lineage
+    monkeypatch.setattr(joins, "cut_lineage", lambda df: plans.append(plan_of(df)) or store(df))
+    model_catalogue(spark, small_tables).owners(reported_failures(spark, small_tables))
+    assert "hashpartitioning(column_name" in plans[-1]
+    assert not any(f"hashpartitioning({key}" in plans[-1] for key in ("gram", "model_name", "_key"))

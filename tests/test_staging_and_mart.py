@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import ArithmeticException, PySparkException
+from pyspark.errors import PySparkException
 
 from plumbline.operators import percentiles
 from plumbline.operators.signals import daily_drift, signal_alerts
@@ -18,6 +18,7 @@ from plumbline.operators.staging import (
     stamp_load,
 )
 from plumbline.plans.incremental_mart import IncrementalMart
+from plumbline.plans.quarantine import TripStore
 from plumbline.queries import inputs_sql
 from plumbline.queries.loading import source_probe
 from plumbline.queries.mart import daily_mart, daily_p95_approx
@@ -77,9 +78,11 @@ def test_fractions_go_to_the_nearest_integer_and_halves_to_the_even_one(spark):
     assert by_key(staged(raw), "trip_id", "passenger_count") == {1: 2, 2: 2, 3: 3, 4: 0}
 
 
-@pytest.mark.parametrize("change", [{"passenger_count": NAN}, {"payment_type": 2**40}])
-def test_a_value_that_fits_no_integer_fails_the_job(spark, change):
-    with pytest.raises(ArithmeticException):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("change", [{"passenger_count": NAN}, {"payment_type": 2**32 + 1}])
+def test_a_value_that_fits_no_integer_fails_the_job(spark, configure, change, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    with pytest.raises(PySparkException, match=f"{next(iter(change))} holds no int"):
         staged(trips(spark, change)).collect()
 
 
@@ -179,6 +182,35 @@ def test_a_merge_renews_only_its_dates_and_can_be_repeated(spark, tmp_path):
     }
 
 
+def test_a_corrected_delivery_gives_up_the_dates_it_no_longer_holds(spark, tmp_path):
+    mart = IncrementalMart(spark, str(tmp_path))
+    deliveries = {1: (1, 2), 2: (2,), 20240130: (3,)}
+    for number, days in [*deliveries.items(), (1, (4,))]:
+        mart.merge(trips(spark, *map(on_day, days)), number)
+    assert rows(mart.read()) == rows(build_mart(trips(spark, *map(on_day, (2, 3, 4)))))
+
+
+def test_a_fix_releases_trips_once_even_across_a_crash(spark, tmp_path, monkeypatch):
+    def die(*_):
+        raise OSError("lost power")
+
+    hopeless = on_day(2, fare_amount=None, passenger_count=None)
+    store = TripStore(spark, str(tmp_path))
+    store.load(trips(spark, on_day(1), on_day(2, fare_amount=None), hopeless), RUN)
+    untouched = sorted((tmp_path / "mart" / "trip_date=2024-01-01").iterdir())
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="lost power"):
+        broken.setattr("plumbline.plans.quarantine.make_folder", die)
+        store.replay("fare_amount", "52", RUN)
+    assert (store.staged().count(), store.quarantined().count()) == (1, 2)
+
+    assert [store.replay("fare_amount", "52", RUN) for _ in range(2)] == [1, 0]
+    assert rows(store.staged(), "trip_id", "fare_amount") == [(1, 10), (2, 52)]
+    assert rows(store.quarantined(), "trip_id", "fare_amount") == [(3, None)]
+    figures = ("day(trip_date)", "total_trips", "avg_fare", "null_fare_pct")
+    assert rows(store.mart.read(), *figures) == [(1, 1, 10, 0), (2, 1, 52, 1)]
+    assert sorted((tmp_path / "mart" / "trip_date=2024-01-01").iterdir()) == untouched
+
+
 def test_estimated_percentiles_are_close_in_rank(spark, large_tables):
     columns = "list_sort(list(fare_amount)), list_sort(list(trip_distance))"
     statement = f"SELECT pickup_datetime::DATE, {columns} FROM {inputs_sql.STAGED} GROUP BY 1"
@@ -212,7 +244,7 @@ def test_a_change_of_unit_is_drift(spark):
         "(1 + id % 10) * if(id < 2500, 1D, 100D) AS v",
     )
     assert rows(daily_drift(days, "d", ["v"]), "day(d)", "moved_share", "drifted") == [
-        (1, None, False),
+        (1, None, None),
         (2, 0.0, False),
         (3, pytest.approx(0.5), True),
     ]

@@ -19,7 +19,7 @@ from plumbline.plans.report import write_report
 from plumbline.queries.stores import incident_jsonl_read, incident_table_read
 from plumbline.records import INCIDENT, LOG_ENTRY, LOG_LINE
 from plumbline.sources.stores import IncidentLog, IncidentTable
-from tests.support import NAN, RUN, at, by_key, frame, incidents, rows
+from tests.support import INF, NAN, RUN, at, by_key, frame, incidents, rows
 
 AWKWARD = {
     "root_cause": 'a "quote", a \\, a\r\nbreak, \u2028 and 🧾',
@@ -85,6 +85,25 @@ def test_each_line_is_good_blank_or_rejected(spark):
     assert by_key(rejected_lines(parsed), "line_no", "reason") == reasons
 
 
+def test_a_repeated_name_inside_a_mistyped_field_loses_only_that_field(spark):
+    line = '{"incident_id":"a","created_at":"2024-01-30T06:05:09","root_cause":{"k":1,"k":2}}'
+    parsed = parse_lines(frame(spark, LOG_LINE, [(1, line)]))
+    assert rows(good_entries(parsed), "incident_id", "root_cause") == [("a", None)]
+    assert rejected_lines(parsed).isEmpty()
+
+
+def test_infinite_rates_survive_the_log_and_nan_becomes_null(spark, tmp_path):
+    log = IncidentLog(spark, f"{tmp_path}/log")
+    cause = '"failure_rate":"Infinity"'
+    changes = [{"failure_rate": rate, "root_cause": cause} for rate in (INF, -INF, NAN)]
+    log.append(incidents(spark, *changes))
+    assert rows(log.read(), "incident_id", "failure_rate", "failure_rate_pct", "root_cause") == [
+        ("i1", INF, INF, cause),
+        ("i2", -INF, -INF, cause),
+        ("i3", None, None, cause),
+    ]
+
+
 def test_compaction_keeps_the_earliest_and_is_stable(spark):
     earlier = {"created_at": at("2024-01-01T00:00")}
     table = incidents(spark, {}, earlier, earlier, {"check_name": None}, {"check_name": None})
