@@ -31,7 +31,7 @@ LEDGER = {
     "blob_id": "binary",
     "rule_versions": "array<string>",
     "findings": "array<struct<rule_version: string, start: long, end: long, "
-    "secret_start_byte: long, secret_end_byte: long>>",
+    "start_byte: long, end_byte: long>>",
 }
 
 
@@ -39,9 +39,9 @@ LEDGER = {
 class SecretRule:
     """A Java pattern whose leftmost matches that do not overlap are findings of one kind.
 
-    The secret is the group ``secret_group``, which must end the match. A match is dropped if
-    its secret is shorter than ``min_length``. ``hint`` is a string that every match contains;
-    texts without it skip the pattern.
+    A finding spans the secret: the group ``secret_group``, which must end the match. A match is
+    dropped if its secret is shorter than ``min_length``. ``hint`` is a string that every match
+    contains; texts without it skip the pattern.
     """
 
     kind: str
@@ -100,9 +100,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Bring the ledger up to date and return, per row, its ``place`` columns and ``findings``.
 
-    A place is, for instance, a path and a revision. Each finding has ``kind``, the ``start`` and
-    exclusive ``end`` of its match in code points, and the bytes that its secret covers. They are
-    ordered by start, then as the rules are listed, and those of different rules may overlap.
+    A place is, for instance, a path and a revision. Each finding has its ``kind`` and the secret's
+    ``start`` and exclusive ``end`` in code points, as well as in bytes. They are ordered by start,
+    then as the rules are listed, and those of different rules may overlap.
 
     A null or empty text has no findings, and long ones are scanned whole. Every row is returned,
     also if it is repeated or its place is null. An empty table gives no row, and other columns
@@ -127,8 +127,8 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = R
     # Sorted apart, the nth end and the start after it enclose the nth stretch without a secret.
     cuts = struct(
         data="binary(make_valid_utf8(row.text))",
-        starts="sort_array(findings.secret_start_byte)",
-        ends="sort_array(findings.secret_end_byte)",
+        starts="sort_array(findings.start_byte)",
+        ends="sort_array(findings.end_byte)",
     )
     between = "substring(cuts.data, cuts.ends[n - 1] + 1, start - cuts.ends[n - 1])"
     before = f"""transform(cuts.starts, (start, n) -> string(CASE
@@ -192,8 +192,8 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         rule_version="match.rule_version",
         start="stop - match.size",
         end="stop",
-        secret_start_byte="stop_byte - match.secret_bytes",
-        secret_end_byte="stop_byte",
+        start_byte="stop_byte - match.size_bytes",
+        end_byte="stop_byte",
     )
     findings = f"collect_list({finding}) FILTER (WHERE match.counts)"
     return placed.groupBy("blob_id", "rule_versions").agg(*named(findings=findings))
@@ -211,8 +211,8 @@ def _matches(rule: SecretRule) -> str:
         rule_version=version,
         step=f"length({gap}) + length({match})",
         step_bytes=f"octet_length({gap}) + octet_length({match})",
-        size=f"length({match})",
-        secret_bytes=f"octet_length({secret})",
+        size=f"length({secret})",
+        size_bytes=f"octet_length({secret})",
         counts=f"length({secret}) >= {rule.min_length}",
     )
     return f"""CASE
@@ -227,7 +227,7 @@ def _findings(blobs: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> Loo
     ranks = {version: rank for rank, version in enumerate(kinds)}
     finding = struct(
         kind=recode("rule_version", kinds),
-        **{name: f"`{name}`" for name in ("start", "end", "secret_start_byte", "secret_end_byte")},
+        **{name: f"`{name}`" for name in ("start", "end", "start_byte", "end_byte")},
     )
     ordered = struct(start="start", rank=recode("rule_version", ranks), finding=finding)
     return Lookup.of(
