@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumbline.llm.batches import sums
+from plumbline.llm.batches import first_of_run, owners, sums
 from plumbline.llm.words import split_words
 
 Rule = Callable[[pa.RecordBatch], np.ndarray]
@@ -45,6 +45,14 @@ def few_letters(texts: pa.RecordBatch) -> np.ndarray:
     return _exceeds(letterless, 0.2, texts["n_words"])
 
 
+def stuttering(texts: pa.RecordBatch) -> np.ndarray:
+    """Over three words in ten repeat the word before them."""
+    words, offsets = split_words(texts["text"])
+    is_new = first_of_run(words.dictionary_encode().indices.to_numpy())
+    repeats = sums(~is_new & ~first_of_run(owners(offsets)), offsets)
+    return _exceeds(repeats, 0.3, texts["n_words"])
+
+
 def bullet_list(texts: pa.RecordBatch) -> np.ndarray:
     """Over nine lines in ten begin with a bullet."""
     bullets = pc.count_substring_regex(texts["text"], r"(?m)^[ \t]*[-*•‣◦] .*")
@@ -77,6 +85,7 @@ RULES: dict[str, Rule] = {
         odd_word_length,
         placeholder_text,
         shouting,
+        stuttering,
         symbol_heavy,
         teaser_lines,
     )

@@ -22,6 +22,7 @@ JUNK = {
     "odd_word_length": " ".join(word * 5 for word in prose(40).split()),
     "duplicate_lines": "".join(f"click here now\n{prose(4, seed)}\n" for seed in range(9)),
     "shouting": prose(40).upper(),
+    "stuttering": " ".join(f"{word} {word}" for word in prose(20).split()),
     "few_letters": prose(40).replace(" ", " 12 "),
     "bullet_list": "".join(f"- {prose(9, seed)}\n" for seed in range(5)),
     "teaser_lines": "".join(f"{prose(9, seed)}...\n" for seed in range(5)),
@@ -96,7 +97,8 @@ def test_odd_rows_get_the_same_verdicts_in_any_order(spark):
     cascade = plan_cascade(docs, sample_rows=10)
     expected = [(n, *counted(text or ""), bool(text) and n in (6, 8, 9, None)) for n, text in given]
     for steps in (cascade, cascade[::-1]):
-        assert_same_rows(rows(judge_quality(docs, steps), "doc_id", *MEASURES[:5], "kept"), expected)
+        judged = judge_quality(docs, steps)
+        assert_same_rows(rows(judged, "doc_id", *MEASURES[:5], "kept"), expected)
     kept = drop_low_quality(docs, cascade)
     assert kept.columns == docs.columns and kept.count() == 6
 
@@ -113,7 +115,8 @@ def test_the_query_matches_sql(spark, small_tables):
 
 
 def test_the_rules_agree_with_the_quality_labels(spark, medium_tables):
-    kept = by_key(quality_verdicts(spark, medium_tables).filter("NOT base_failed"), "doc_id", "kept")
+    judged = quality_verdicts(spark, medium_tables).filter("NOT base_failed")
+    kept = by_key(judged, "doc_id", "kept")
     labels = [row for row in stored(medium_tables, "labels", "doc_id", "quality") if row[0] in kept]
     assert np.mean([kept[doc_id] for doc_id, good in labels if good]) > 0.97
     assert np.mean([kept[doc_id] for doc_id, good in labels if not good]) < 0.1
