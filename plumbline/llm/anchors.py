@@ -46,7 +46,7 @@ def close_pairs(fingerprints: DataFrame, threshold: int) -> DataFrame:
     count = fingerprints.count()
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, count // FINGERPRINTS_PER_TASK)
-    waiting = fingerprints.select("fingerprint").repartition(tasks).selectExpr("0L AS district", "*")
+    waiting = fingerprints.selectExpr("0L AS district", "fingerprint").repartition(tasks)
     known, bits = 0, max(LEAST_BITS, (count // HOMES_PER_DISTRICT).bit_length())
     pairs = []
     while True:

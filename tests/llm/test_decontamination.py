@@ -99,5 +99,5 @@ def test_the_query_finds_exactly_the_planted_passages(spark, medium_tables):
     items = [plain(text) for (text,) in stored(medium_tables, "benchmark", "text")]
     texts = [(n, plain(text)) for n, text in stored(medium_tables, "documents", "doc_id", "text")]
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts}
-    assert any(expected.values())
-    assert by_key(benchmark_contamination(spark, medium_tables), "doc_id", "contaminated") == expected
+    found = by_key(benchmark_contamination(spark, medium_tables), "doc_id", "contaminated")
+    assert found == expected and any(expected.values())

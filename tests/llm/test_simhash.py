@@ -114,4 +114,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_brute_force(spark, small_tables):
     expected = expected_groups(stored(small_tables, "documents", "doc_id", "text"))
-    assert rows(simhash_groups(spark, small_tables)) == [(n, f"{f:016x}", c) for n, f, c in expected]
+    found = rows(simhash_groups(spark, small_tables))
+    assert found == [(doc_id, f"{value:016x}", group) for doc_id, value, group in expected]

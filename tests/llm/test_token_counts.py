@@ -64,7 +64,7 @@ def test_the_query_matches_greedy_splitting(spark, small_tables):
     listed = [model.id_to_piece(n) for n in range(3, len(model)) if not model.is_byte(n)]
     pieces = {piece[1:] if piece[0] == "▁" else f"##{piece}" for piece in listed}
     pieces |= {piece for piece in listed if len(piece) == 1}
-    texts = [row for row in stored(small_tables, "documents", "doc_id", "text") if "#" not in row[1]]
+    texts = stored(small_tables, "documents", "doc_id", "text")
     found = rows(word_piece_counts(spark, small_tables))
-    assert {expected_row(*row, pieces) for row in texts} <= set(found)
+    assert {expected_row(*row, pieces) for row in texts if "#" not in row[1]} <= set(found)
     assert len(found) == len(stored(small_tables, "documents", "doc_id"))

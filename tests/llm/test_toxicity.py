@@ -23,8 +23,9 @@ def around(phrase, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     given = [(n, around("grumble" if n % 4 == 0 else "", n)) for n in range(100, 500)]
-    marks = [*((n, int(n % 4 == 0)) for n, _ in given), (None, 1), (1, 0), (2, None), (8, 0), (8, 0)]
-    return train(documents(spark, [*given, *ODD_ROWS]), labels(spark, [*marks, (999, 1)]))
+    marks = [(n, int(n % 4 == 0)) for n, _ in given]
+    odd_marks = [(None, 1), (1, 0), (2, None), (8, 0), (8, 0), (999, 1)]
+    return train(documents(spark, [*given, *ODD_ROWS]), labels(spark, [*marks, *odd_marks]))
 
 
 def test_updates_follow_the_published_algorithm():
@@ -91,7 +92,8 @@ def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
 def test_held_out_accuracy(spark, large_tables):
     found = {doc_id: rest for doc_id, *rest in rows(toxicity_scores(spark, large_tables))}
     assert all(row[0] == (zlib.crc32(str(n).encode()) % 5 == 0) for n, row in found.items())
-    held_out = [row for row in stored(large_tables, "labels", "doc_id", "toxic") if found[row[0]][0]]
+    marks = stored(large_tables, "labels", "doc_id", "toxic")
+    held_out = [(n, toxic) for n, toxic in marks if found[n][0]]
     assert np.mean([found[n][2] for n, toxic in held_out if toxic]) > 0.8
     assert np.mean([found[n][2] for n, toxic in held_out if not toxic]) < 0.01
 
