@@ -1,9 +1,12 @@
 """Byte-level BPE by replaying the merges over a corpus rather than word by word.
 
-Each task gathers the distinct words of its share of the corpus and lays their bytes out as linked
-lists. An inverted index leads from each mergeable pair of tokens to its positions in all those
-words. The merges are then applied in rank order, each to all of its positions at once, and only
-the two neighbours of a merged position are looked up again. The ids are those of tiktoken.
+The distinct words of the corpus are dealt out to tasks, which lay their bytes out as linked lists.
+An inverted index leads from each mergeable pair of tokens to its positions in all those words.
+The merges are then applied in rank order, each to all of its positions at once, and only the two
+neighbours of a merged position are looked up again. The ids are those of tiktoken.
+
+Texts are never shuffled. The encodings of the commonest words are broadcast, as many as fit into
+``COMMON_WORD_BYTES``, and each task replays the merges itself over the rarer words that it meets.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Callable, Iterator, Mapping
-from itertools import chain, pairwise
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.sql import named
 from plumbline.llm.batches import (
     apply_to_text,
     as_lists,
@@ -28,18 +33,23 @@ from plumbline.llm.batches import (
     bytes_of,
     first_of_run,
     from_bytes,
-    list_offsets,
     offsets_of,
     ranges,
     slices,
     text_slices,
 )
+from plumbline.llm.documents import whole_text
 from plumbline.llm.words import Remembered, expand_distinct, split_at_word_edges
+from plumbline.sources.tables import snapshot
 
 # The usual split pattern: contractions, letters, digits, other characters, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+COMMON_WORD_BYTES = 32 << 20
+COUNT_BYTES = 16 << 20
 REPLAY_BYTES = 6 << 20
+WORD_BYTES = 2 << 20
+MATCH_BYTES = 1 << 16
 DECODE_TOKENS = 1 << 20
 NONE = -1
 
@@ -85,13 +95,13 @@ class Ranks:
 
 
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """Per row: ``doc_id`` and the ``ids`` of its text, without special tokens or any shuffle.
+    """Per row: ``doc_id`` and the ``ids`` of its text, without special tokens.
 
     A null or empty text has no ids, and texts and words of any length are encoded whole. Of
     equal pairs that overlap, the leftmost merges. Every row is returned, also if it is repeated
     or its id is null. An empty table gives no row, and other columns are ignored.
     """
-    ids = apply_to_text(_encoder(ranks), "array<int>", REPLAY_BYTES)
+    ids = apply_to_text(_encoder(docs, ranks), "array<int>", REPLAY_BYTES)
     return docs.select("doc_id", ids.alias("ids"))
 
 
@@ -112,7 +122,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """``encode`` and then ``decode`` in a single pass: ``doc_id``, ``ids`` and ``decoded``."""
-    encode_texts = _encoder(ranks)
+    encode_texts = _encoder(docs, ranks)
 
     def both(texts: pa.StringArray) -> pa.StructArray:
         ids = encode_texts(texts)
@@ -122,6 +132,29 @@ def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
+def count_words(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Each distinct ``word`` of the corpus with its ``occurrences``. No token spans two words."""
+    pattern = ranks.pattern
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], COUNT_BYTES):
+                words = _split(batch["text"][rows].cast(pa.string()), pattern).flatten()
+                yield pa.record_batch(words.value_counts().flatten(), ["word", "occurrences"])
+
+    texts = docs.select(whole_text().alias("text"))
+    counts = texts.mapInArrow(count, "word string, occurrences long")
+    return counts.groupBy("word").agg(*named(occurrences="sum(occurrences)"))
+
+
+def encode_words(words: DataFrame, ranks: Ranks) -> DataFrame:
+    """Each ``word`` of ``count_words`` with its ``ids``."""
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    ids = apply_to_text(partial(_encode_words, ranks=ranks), "array<int>", WORD_BYTES)
+    dealt = words.selectExpr("word AS text").repartition(cores, "text")
+    return dealt.select(F.col("text").alias("word"), ids.alias("ids"))
+
+
 def replay_merges(words: pa.Array, ranks: Ranks) -> pa.ListArray:
     """The ids of each of the words, none of which may be empty."""
     corpus, index = _LinkedWords(words, ranks), _PairIndex()
@@ -228,18 +261,40 @@ class _PairIndex:
         return rank, positions[first_of_run(positions)]
 
 
-def _encoder(ranks: Ranks) -> Callable[[pa.StringArray], pa.ListArray]:
-    def words_of(texts: pa.StringArray) -> pa.ListArray:
-        matches = regex.compile(ranks.pattern).finditer
-        found = [[match[0] for match in matches(text) if match[0]] for text in texts.to_pylist()]
-        words = pa.array(chain.from_iterable(found), pa.string())
-        return as_lists(words, offsets_of(list(map(len, found))))
+def _matches(texts: pa.StringArray, pattern: str) -> pa.ListArray:
+    find, portions = regex.compile(pattern).finditer, [pa.array([], pa.list_(pa.string()))]
+    for rows in text_slices(texts, MATCH_BYTES):
+        found = [[match[0] for match in find(text) if match[0]] for text in texts[rows].to_pylist()]
+        portions.append(pa.array(found, portions[0].type))
+    return pa.concat_arrays(portions)
+
+
+def _split(texts: pa.StringArray, pattern: str) -> pa.ListArray:
+    """Under the usual pattern, a quick cut leaves the pattern itself to the distinct words."""
+    return split_at_word_edges(texts) if pattern == SPLIT_PATTERN else _matches(texts, pattern)
+
+
+def _encode_words(words: pa.StringArray, ranks: Ranks) -> pa.ListArray:
+    replay = partial(replay_merges, ranks=ranks)
+    if ranks.pattern == SPLIT_PATTERN:
+        return expand_distinct(_matches(words, SPLIT_PATTERN), replay)
+    return replay(words)
+
+
+def _common(words: DataFrame) -> DataFrame:
+    """The commonest words that fit the broadcast, even if each of their bytes became an id."""
+    level = "int(8 * log2(occurrences))"
+    sizes = words.groupBy(*named(level=level)).agg(*named(size="sum(5 * octet_length(word) + 8)"))
+    room = COMMON_WORD_BYTES
+    for frequency, size in sorted(sizes.collect(), reverse=True):
+        if (room := room - size) < 0:
+            return words.filter(f"{level} > {frequency}")
+    return words
 
-    def encode_texts(texts: pa.StringArray) -> pa.ListArray:
-        portions = [words_of(texts[rows]) for rows in text_slices(texts, 1 << 16) or [slice(0)]]
-        return expand_distinct(pa.concat_arrays(portions), lambda new: replay_merges(new, ranks))
 
-    if ranks.pattern != SPLIT_PATTERN:
-        return encode_texts
-    encode_parts = Remembered(encode_texts)
-    return lambda texts: expand_distinct(split_at_word_edges(texts), encode_parts)
+def _encoder(docs: DataFrame, ranks: Ranks) -> Callable[[pa.StringArray], pa.ListArray]:
+    table = encode_words(_common(snapshot(count_words(docs, ranks))), ranks).toArrow()
+    columns = (table["word"].cast(pa.string()), table["ids"].cast(pa.list_(pa.int32())))
+    common = docs.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in columns])
+    lookup = Remembered(partial(_encode_words, ranks=ranks), known=lambda: common.value)
+    return lambda texts: expand_distinct(_split(texts, ranks.pattern), lookup)

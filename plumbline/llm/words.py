@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,17 +59,28 @@ def expand_distinct(
 class Remembered:
     """Wraps a costly function of distinct strings so that a task computes each result once.
 
-    The store starts afresh when it has outgrown ``MEMORY_BYTES``.
+    The store begins with the keys and results that ``known`` gives, and starts afresh when it
+    has grown by ``MEMORY_BYTES``.
     """
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array]) -> None:
-        self._compute = compute
+    def __init__(
+        self,
+        compute: Callable[[pa.StringArray], pa.Array],
+        known: Callable[[], Sequence[pa.Array]] | None = None,
+    ) -> None:
+        self._compute, self._known = compute, known
         self._keys = self._results = None
+        self._first_size = 0
+
+    @property
+    def _size(self) -> int:
+        return self._keys.nbytes + self._results.nbytes
 
     def __call__(self, keys: pa.StringArray) -> pa.Array:
-        if self._keys is None or self._keys.nbytes + self._results.nbytes > MEMORY_BYTES:
-            self._keys, self._results = keys, self._compute(keys)
-            return self._results
+        if self._keys is None or self._size - self._first_size > MEMORY_BYTES:
+            start = self._known() if self._known else (keys[:0], self._compute(keys[:0]))
+            self._keys, self._results = start
+            self._first_size = self._size
         known = len(self._keys)
         coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
         self._keys = coded.dictionary

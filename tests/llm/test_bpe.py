@@ -22,8 +22,18 @@ def library(name="byte_bpe_50k.tiktoken", pattern=bpe.SPLIT_PATTERN):
     return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
-def test_odd_rows_get_the_ids_of_the_library_and_decode_to_their_texts(spark, name):
+@pytest.mark.parametrize(
+    ("name", "common_word_bytes"),
+    [
+        ("byte_bpe_50k.tiktoken", bpe.COMMON_WORD_BYTES),
+        ("byte_bpe_50k.tiktoken", 0),
+        ("byte_bpe_multi_50k.tiktoken", 20_000),
+    ],
+)
+def test_odd_rows_get_the_ids_of_the_library_and_decode_to_their_texts(
+    spark, monkeypatch, name, common_word_bytes
+):
+    monkeypatch.setattr(bpe, "COMMON_WORD_BYTES", common_word_bytes)
     long_words = [prose(3000).replace(" ", ""), " " * 5001, "=" * 4097, "ab" * 3000]
     given = [*ODD_ROWS, *enumerate([*tricky_texts(3000), *long_words], 100)]
     ranks, reference = bpe.Ranks.from_file(tokenizer_file(name)), library(name)
