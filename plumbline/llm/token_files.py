@@ -48,7 +48,8 @@ INDEX = np.dtype("<i8")
 FOOTER = "<3q8s"
 FOOTER_BYTES = struct.calcsize(FOOTER)
 
-FILE_TEXT_BYTES = 64 << 20
+DOCS_PER_FILE = 20_000
+MAX_FILES = 200_000
 ENCODE_BYTES = 4 << 20
 READ_TOKENS = 1 << 20
 
@@ -62,12 +63,13 @@ def write_token_files(
     encoder: TextEncoder,
     end_id: int,
     percentile: float = 90,
-    file_text_bytes: int = FILE_TEXT_BYTES,
+    docs_per_file: int = DOCS_PER_FILE,
 ) -> DataFrame:
     """Encode every text, close it with ``end_id`` and write all in ascending ``doc_id`` order.
 
-    Texts are shuffled once, into ranges of about ``file_text_bytes``; each range is encoded and
-    packed as it streams into its file. Returns the manifest, with one row per file.
+    Texts are shuffled once, into ranges of about ``docs_per_file``, or larger ones if there would
+    be over ``MAX_FILES``. Each range is encoded and packed as it streams into its file. Returns
+    the manifest, with one row per file.
 
     A null or empty text is the end id alone, and a long one is kept whole. Every row is written,
     repeated or not: null ids first, and equal ids in the order of their texts' hashes. An empty
@@ -94,10 +96,9 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"name": name, **counts}])
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = texts.selectExpr(f"coalesce(sum(octet_length(text) + {2 * INDEX.itemsize}), 0)").first()
-    files = max(spark.sparkContext.defaultParallelism, size[0] // file_text_bytes)
+    files = max(spark.sparkContext.defaultParallelism, docs.count() // docs_per_file)
     order = ["doc_id", text_hash()]
-    ranges = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    ranges = texts.repartitionByRange(min(files, MAX_FILES), *order).sortWithinPartitions(*order)
     reports = ranges.mapInArrow(write, "name string, n_docs long, n_tokens long, size long")
     return commit_manifest(reports, folder)
 
@@ -118,7 +119,8 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     manifest = read_manifest(spark, folder)
     # The running sum sees one row per file, not per document.
     files = manifest.selectExpr("name", "sum(n_tokens) OVER (ORDER BY name) - n_tokens AS start")
-    schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<long>'}"
+    ids = "binary" if as_bytes else "array<long>"
+    schema = f"doc_id long, start long, n_tokens long, ids {ids}"
     return files.repartition(reading_tasks(manifest)).mapInArrow(read, schema)
 
 
