@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.llm.batches import first_of_run, ranges, slices
+from plumbline.llm.narrow_tables import facts_by
 from plumbline.operators.frames import union_all
-from plumbline.operators.joins import Lookup
 
 COVERING_RADIUS = 1
 MAX_THRESHOLD = 3
@@ -52,7 +52,7 @@ def close_pairs(fingerprints: DataFrame, threshold: int) -> DataFrame:
     while True:
         visitors = _travel(waiting, _Neighbourhood(threshold, known, bits))
         sizes = visitors.groupBy("district").count()
-        crowded = Lookup.of(sizes.filter(f"count > {MAX_DISTRICT_ROWS}"), "district")
+        crowded = facts_by(sizes.filter(f"count > {MAX_DISTRICT_ROWS}"), "district")
         if not crowded.size_in_bytes or bits == MOST_BITS:
             return union_all([*pairs, _compare(visitors, threshold, bits, tasks)])
         marked = crowded.attach(visitors, "fingerprint")

@@ -32,9 +32,9 @@ from plumbline.llm.batches import (
     sums,
 )
 from plumbline.llm.documents import whole_text
+from plumbline.llm.narrow_tables import facts_by
 from plumbline.llm.tokenizer import TextEncoder
 from plumbline.operators.frames import with_columns
-from plumbline.operators.joins import Lookup
 from plumbline.operators.ranking import number_rows
 from plumbline.session import cut_lineage
 
@@ -184,14 +184,14 @@ def read_chats(
 def _in_parts(rows: DataFrame, size: int) -> DataFrame:
     """Add ``part`` and ``n_parts``. Only long conversations are numbered, by a range sort."""
     counts = rows.groupBy("conv_id").agg(*named(n_parts=f"(count(*) - 1) div {size} + 1"))
-    long = Lookup.of(counts.filter("n_parts > 1"), "conv_id")
+    long = facts_by(counts.filter("n_parts > 1"), "conv_id")
     if not long.size_in_bytes:
         return with_columns(rows, part="0L", n_parts="1L")
     marked = long.attach(rows, "turn")
     # The serial number spreads rows that are equal; storing it keeps it the same on a retry.
     serial = with_columns(marked.filter("n_parts > 1"), serial="monotonically_increasing_id()")
     numbered = number_rows(cut_lineage(serial), ["conv_id", "turn", "serial"], "number")
-    firsts = Lookup.of(numbered.groupBy("conv_id").agg(*named(first="min(number)")), "conv_id")
+    firsts = facts_by(numbered.groupBy("conv_id").agg(*named(first="min(number)")), "conv_id")
     split = firsts.attach(numbered, "number").selectExpr(
         "conv_id", "turn", f"(number - first) div {size} AS part", "n_parts"
     )

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.functions.sql import named
+from plumbline.llm.narrow_tables import facts_by, store_narrow
 from plumbline.operators.joins import Lookup
-from plumbline.session import cut_lineage
 
 LINKS_PER_TASK = 1_000_000
 
@@ -22,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     to stars; the large-star and small-star steps of Kiveris et al. (2014) then join stars across
     tasks. Links never multiply, and even a long chain takes only a logarithmic number of rounds.
     """
-    links = cut_lineage(links.toDF("node", "root"))
+    links = store_narrow(links.toDF("node", "root"))
     while True:
         tasks = links.count() // LINKS_PER_TASK + 1
-        stars = cut_lineage(links.repartition(tasks).mapInArrow(_to_stars, "node long, root long"))
+        stars = store_narrow(links.repartition(tasks).mapInArrow(_to_stars, "node long, root long"))
         if tasks == 1 or _are_apart(stars):
             return stars
-        links = cut_lineage(_small_star(_large_star(stars)))
+        links = store_narrow(_small_star(_large_star(stars)))
 
 
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,7 @@ def _are_apart(stars: DataFrame) -> bool:
 
 
 def _least_roots(links: DataFrame, key: str) -> Lookup:
-    return Lookup.of(links.groupBy(*named(**{key: "node"})).agg(*named(least="min(root)")), key)
+    return facts_by(links.groupBy(*named(**{key: "node"})).agg(*named(least="min(root)")), key)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

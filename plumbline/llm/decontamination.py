@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from plumbline.functions.sql import named
 from plumbline.llm.batches import as_lists, owners, text_slices
 from plumbline.llm.documents import text_hash, whole_text, with_facts
+from plumbline.llm.narrow_tables import facts_by, store_narrow
 from plumbline.llm.words import hashed_tokens, masked_hashes
 from plumbline.operators.frames import with_columns
-from plumbline.operators.joins import Lookup
 from plumbline.operators.ranking import first_per_group
-from plumbline.session import cut_lineage
 
 # Each seed takes a fixed 200 bytes or so with its surroundings.
 BROADCAST_SEEDS = 100_000
@@ -83,7 +82,7 @@ def find_overlaps(
     No text is shuffled: a Bloom filter of bounded size keeps nearly all seeds of clean text from
     ever leaving their task.
     """
-    tests = cut_lineage(_benchmark_seeds(benchmark, seeds))
+    tests = store_narrow(_benchmark_seeds(benchmark, seeds))
     count = tests.count()
     texts = docs.select("doc_id", text_hash().alias("text_hash"), whole_text().alias("text"))
     training = _seed_rows(texts, seeds, _sieve(tests, count)).drop("n_tokens", "span")
@@ -127,7 +126,7 @@ def mark_contaminated(
     )
     rows = docs.select("doc_id", text_hash().alias("text_hash"))
     return (
-        Lookup.of(facts, *DOCUMENT)
+        facts_by(facts, *DOCUMENT)
         .attach(rows, "doc_id")
         .selectExpr(
             "doc_id",
@@ -144,7 +143,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``mark_contaminated`` finds clean, with all their columns."""
     leaks = find_overlaps(docs, benchmark, seeds).groupBy(*DOCUMENT).count()
-    facts = Lookup.of(leaks, *DOCUMENT)
+    facts = facts_by(leaks, *DOCUMENT)
     marked = with_facts(docs, facts, doc_id=F.col("doc_id"), text_hash=text_hash())
     return marked.filter("count IS NULL").select("row.*")
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.sql import is_in, literal, named, recode, struct
 from plumbline.llm.documents import whole_text, with_facts
+from plumbline.llm.narrow_tables import facts_by, store_narrow
 from plumbline.operators.frames import compute_once, with_columns
 from plumbline.operators.joins import Lookup
-from plumbline.session import cut_lineage
 from plumbline.sources.tables import appending, read_or_empty
 
 # Each blob id takes 32 bytes.
@@ -108,7 +108,7 @@ def scan_secrets(
     also if it is repeated or its place is null. An empty table gives no row, and other columns
     are ignored.
     """
-    places = cut_lineage(versions.select(F.struct(*place).alias("place"), _blob_id()))
+    places = store_narrow(versions.select(F.struct(*place).alias("place"), _blob_id()))
     blobs = places.select("blob_id").distinct()
     _update(versions, blobs, ledger, rules)
     found = _findings(blobs, ledger, rules).attach(places, "place")
@@ -121,7 +121,7 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = R
     Secrets that overlap or touch become one placeholder. All other texts, null ones included,
     stay as they are. If there is a column ``n_chars``, it follows the changed texts.
     """
-    blobs = cut_lineage(docs.select(_blob_id()).distinct())
+    blobs = store_narrow(docs.select(_blob_id()).distinct())
     _update(docs, blobs, ledger, rules)
     marked = with_facts(docs, _findings(blobs, ledger, rules), blob_id=_blob_id())
     # Sorted apart, the nth end and the start after it enclose the nth stretch without a secret.
@@ -163,7 +163,7 @@ def _update(versions: DataFrame, blobs: DataFrame, ledger: str, rules: Sequence[
         .agg(*named(seen="flatten(collect_set(rule_versions))"))
     )
     current = literal([rule.version for rule in rules])
-    unseen = cut_lineage(
+    unseen = store_narrow(
         blobs.join(seen, "blob_id", "left")
         .selectExpr("blob_id", f"array_except({current}, coalesce(seen, array())) AS rule_versions")
         .filter("size(rule_versions) > 0")
@@ -230,7 +230,7 @@ def _findings(blobs: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> Loo
         **{name: f"`{name}`" for name in ("start", "end", "start_byte", "end_byte")},
     )
     ordered = struct(start="start", rank=recode("rule_version", ranks), finding=finding)
-    return Lookup.of(
+    return facts_by(
         _read(blobs.sparkSession, ledger)
         .selectExpr("blob_id", "inline(findings)")
         .filter(is_in("rule_version", kinds))

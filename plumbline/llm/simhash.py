@@ -20,9 +20,8 @@ from plumbline.llm.anchors import close_pairs
 from plumbline.llm.batches import apply_to_text, as_lists, offsets_of, ranges
 from plumbline.llm.components import connected_components
 from plumbline.llm.documents import text_hash, with_facts
+from plumbline.llm.narrow_tables import facts_by, store_narrow
 from plumbline.llm.words import split_words
-from plumbline.operators.joins import Lookup
-from plumbline.session import cut_lineage
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -68,7 +67,7 @@ def drop_near_duplicates(
     if they share the text too, any one of them.
     """
     leads = "doc_id <=> leader.doc_id AND text_hash = leader.text_hash"
-    verdicts = Lookup.of(
+    verdicts = facts_by(
         _with_leaders(docs, shingle_words, max_distance)
         .filter("leader IS NOT NULL")
         .groupBy("doc_id", "text_hash")
@@ -86,7 +85,7 @@ def drop_near_duplicates(
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's id, text hash and fingerprint, and its group's ``leader`` unless it is alone."""
-    rows = cut_lineage(
+    rows = store_narrow(
         docs.select(
             "doc_id",
             text_hash().alias("text_hash"),
@@ -94,15 +93,15 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         )
     )
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))"
-    distinct = cut_lineage(rows.groupBy("fingerprint").agg(*named(first=first, rows="count(*)")))
+    distinct = store_narrow(rows.groupBy("fingerprint").agg(*named(first=first, rows="count(*)")))
     roots = connected_components(close_pairs(distinct, max_distance))
     members = distinct.join(roots, F.expr("fingerprint = node"), "left").selectExpr(
         "fingerprint", "coalesce(root, fingerprint) AS root", "first", "rows"
     )
     groups = members.groupBy("root").agg(*named(leader="min(first)", size="sum(rows)"))
-    led = Lookup.of(groups.filter("size > 1"), "root").attach(members, "fingerprint")
+    led = facts_by(groups.filter("size > 1"), "root").attach(members, "fingerprint")
     leaders = led.filter("leader IS NOT NULL").select("fingerprint", "leader")
-    return Lookup.of(leaders, "fingerprint").attach(rows, "doc_id")
+    return facts_by(leaders, "fingerprint").attach(rows, "doc_id")
 
 
 def _shingle_hashes(texts: pa.StringArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

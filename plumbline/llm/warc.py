@@ -34,7 +34,7 @@ from plumbline.llm.file_sets import (
     read_manifest,
     reading_tasks,
 )
-from plumbline.operators.joins import Lookup
+from plumbline.llm.narrow_tables import facts_by
 from plumbline.sources.files import full_uri
 
 # Values that the WARC standard fixes.
@@ -108,7 +108,7 @@ def write_warc(
                         break
             yield pa.RecordBatch.from_pylist([{"name": name, "n_records": records, "size": size}])
 
-    marked = Lookup.of(originals, "content").attach(captures, "page_id").drop("content")
+    marked = facts_by(originals, "content").attach(captures, "page_id").drop("content")
     reports = marked.mapInArrow(write, "name string, n_records long, size long")
     return commit_manifest(reports, folder)
 
