@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.sql import is_in, literal, named, recode, struct
 from plumbline.llm.documents import whole_text, with_facts
 from plumbline.llm.narrow_tables import facts_by, store_narrow
-from plumbline.operators.frames import compute_once, with_columns
+from plumbline.operators.frames import with_columns
 from plumbline.operators.joins import Lookup
 from plumbline.sources.tables import appending, read_or_empty
 
@@ -124,9 +124,22 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = R
     blobs = store_narrow(docs.select(_blob_id()).distinct())
     _update(docs, blobs, ledger, rules)
     marked = with_facts(docs, _findings(blobs, ledger, rules), blob_id=_blob_id())
-    # Sorted apart, the nth end and the start after it enclose the nth stretch without a secret.
+    redacted = with_columns(marked, text=f"if(findings IS NULL, NULL, {_redacted('row.text')})")
+    row = F.col("row").withField("text", F.expr("coalesce(text, row.text)"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return redacted.select(row.alias("row")).select("row.*")
+
+
+def _redacted(text: str) -> str:
+    """Sorted apart, the nth end and the start after it enclose the nth stretch without a secret.
+
+    Stretches are cut by bytes, from a lambda's variable, which unlike a column is not copied at
+    each use. The time therefore does not grow with the product of length and findings.
+    """
     cuts = struct(
-        data="binary(make_valid_utf8(row.text))",
+        data=f"binary(make_valid_utf8({text}))",
         starts="sort_array(findings.start_byte)",
         ends="sort_array(findings.end_byte)",
     )
@@ -135,15 +148,8 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = R
         WHEN n = 0 THEN substring(cuts.data, 1, start)
         WHEN start > cuts.ends[n - 1] THEN {between} END))"""
     rest = "string(substring(cuts.data, array_max(cuts.ends) + 1))"
-    redacted = with_columns(
-        compute_once(marked, "cuts", f"if(findings IS NULL, NULL, {cuts})"),
-        text=f"array_join(array_append({before}, {rest}), {literal(PLACEHOLDER)})",
-    )
-    row = F.col("row").withField("text", F.expr("coalesce(text, row.text)"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    return redacted.select(row.alias("row")).select("row.*")
+    joined = f"array_join(array_append({before}, {rest}), {literal(PLACEHOLDER)})"
+    return f"transform(array({cuts}), cuts -> {joined})[0]"
 
 
 def _blob_id() -> Column:
