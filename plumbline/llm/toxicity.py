@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.sql import named
 from plumbline.llm.batches import apply_to_text, as_lists, first_of_run, owners, sums
+from plumbline.llm.narrow_tables import store_narrow
 from plumbline.llm.words import hashed_tokens, masked_hashes
 from plumbline.operators.frames import union_all
+from plumbline.operators.ranking import first_rows
 
 # Words, pairs, and pairs with one or two words between them. Each has hash slots of its own.
 GRAMS = ("1", "11", "101", "1001")
@@ -79,7 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     Rows with a null id or label are left out, and an id with both labels is toxic. A null text
     is empty. Of rows that share an id, one is used. Without any example, every score is 0.5.
     """
-    known = (
+    known = store_narrow(
         labels.select("doc_id", F.col("toxic").cast("int"))
         .filter("toxic IN (0, 1)")
         .groupBy("doc_id")
@@ -89,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     )
     toxic_places = settings.max_rows // (1 + CLEAN_PER_TOXIC)
     sample = union_all(
-        known.filter(f"toxic = {label}").orderBy("draw").limit(places)
+        first_rows(known.filter(f"toxic = {label}"), "draw", places)
         for label, places in ((1, toxic_places), (0, settings.max_rows - toxic_places))
     )
     features = apply_to_text(lambda texts: as_lists(*_features(texts)), "array<int>")
