@@ -8,13 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.documents import whole_text
 
 SLICE_BYTES = 1 << 19
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that Spark hands to Python, unless the session already has a bound.
+
+    Spark's default suits short rows. Of texts, it keeps over a hundred megabytes per task in
+    buffers outside the heap. No result depends on this setting.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def apply_to_text(
     kernel: Callable[[pa.StringArray], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
@@ -28,6 +41,8 @@ def apply_to_text(
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield kernel(texts[rows].cast(pa.string()))
+        # The worker outlives the task, and would otherwise keep what the kernel has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(whole_text())
 

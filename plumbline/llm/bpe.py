@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +41,13 @@ from plumbline.llm.batches import (
 )
 from plumbline.llm.documents import whole_text
 from plumbline.llm.words import Remembered, expand_distinct, split_at_word_edges
-from plumbline.sources.tables import snapshot
 
 # The usual split pattern: contractions, letters, digits, other characters, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 COMMON_WORD_BYTES = 32 << 20
-COUNT_BYTES = 16 << 20
-REPLAY_BYTES = 6 << 20
-WORD_BYTES = 2 << 20
+REPLAY_BYTES = 4 << 20
+WORD_BYTES = 1 << 20
 MATCH_BYTES = 1 << 16
 DECODE_TOKENS = 1 << 20
 NONE = -1
@@ -138,7 +137,7 @@ def count_words(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"], COUNT_BYTES):
+            for rows in text_slices(batch["text"], REPLAY_BYTES):
                 words = _split(batch["text"][rows].cast(pa.string()), pattern).flatten()
                 yield pa.record_batch(words.value_counts().flatten(), ["word", "occurrences"])
 
@@ -293,7 +292,11 @@ def _common(words: DataFrame) -> DataFrame:
 
 
 def _encoder(docs: DataFrame, ranks: Ranks) -> Callable[[pa.StringArray], pa.ListArray]:
-    table = encode_words(_common(snapshot(count_words(docs, ranks))), ranks).toArrow()
+    words = count_words(docs, ranks).persist(StorageLevel.DISK_ONLY)
+    try:
+        table = encode_words(_common(words), ranks).toArrow()
+    finally:
+        words.unpersist()
     columns = (table["word"].cast(pa.string()), table["ids"].cast(pa.list_(pa.int32())))
     common = docs.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in columns])
     lookup = Remembered(partial(_encode_words, ranks=ranks), known=lambda: common.value)

@@ -18,9 +18,9 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked longs to ``node`` and ``root``, the least node it can reach.
 
-    Roots have no row of their own. In each round, tasks reduce their bounded share of the links
+    Roots have no row of their own. In each pass, tasks reduce their bounded share of the links
     to stars; the large-star and small-star steps of Kiveris et al. (2014) then join stars across
-    tasks. Links never multiply, and even a long chain takes only a logarithmic number of rounds.
+    tasks. Links never multiply, and even a long chain takes only a logarithmic number of passes.
     """
     links = store_narrow(links.toDF("node", "root"))
     while True:

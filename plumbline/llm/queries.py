@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.sql import is_in, literal
 from plumbline.llm import bpe, toxicity
+from plumbline.llm.batches import use_small_batches
 from plumbline.llm.capture_index import capture_histories
 from plumbline.llm.chat import format_chats, read_chats
 from plumbline.llm.chat_digests import digest_chats
@@ -23,6 +24,7 @@ from plumbline.queries.inputs import RUN, table
 from plumbline.session import shared_folder
 
 END_OF_DOCUMENT = 2
+LEDGER_SETTING = "spark.plumbline.secretLedger"
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 """The fifth of the documents whose labels no model is allowed to learn from."""
@@ -39,7 +41,8 @@ def byte_ranks() -> bpe.Ranks:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, dealt out to all cores."""
+    """The corpus, dealt out to all cores and handed to Python in small batches."""
+    use_small_batches(spark)
     return spread(table(spark, data_dir, "documents"))
 
 
@@ -49,8 +52,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.train(table(spark, data_dir, "documents"), labels)
 
 
+def secret_ledger(spark: SparkSession) -> str:
+    """The ledger that ``spark.plumbline.secretLedger`` names, or else a new, empty one."""
+    return spark.conf.get(LEDGER_SETTING, None) or shared_folder(spark, "secret-ledger")
+
+
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, size and checksum, as read back from packed token files."""
+    use_small_batches(spark)
     folder = shared_folder(spark, "token-files")
     write_token_files(table(spark, data_dir, "documents"), folder, byte_encoder(), END_OF_DOCUMENT)
     stored = read_token_files(spark, folder, as_bytes=True)
@@ -136,8 +145,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({findings}, found -> {span}), ',')"
 
     kinds = [rule.kind for rule in BASE_RULES]
-    ledger = shared_folder(spark, "secret-ledger")
-    return scan_secrets(table(spark, data_dir, "documents"), ledger).selectExpr(
+    return scan_secrets(table(spark, data_dir, "documents"), secret_ledger(spark)).selectExpr(
         "doc_id",
         *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in kinds),
         f"sha2({spans(of_kinds(*kinds))}, 256) AS base_sha256",

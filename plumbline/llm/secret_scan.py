@@ -2,7 +2,7 @@
 
 A version's text is addressed by its SHA-256, and a rule by a hash of its definition. A ledger
 records which rule versions have seen which blob and what they found. A run scans only the pairs
-that the ledger lacks, so copies, reverts and unchanged files cost nothing, and an edited rule
+that the ledger lacks, so copies, reverts and unchanged files are only hashed, and an edited rule
 rescans with that rule alone. The findings are then joined back to every place that holds the
 blob. The ledger keeps positions, never the secrets themselves.
 """

@@ -9,9 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumbline.llm.batches import as_lists, bytes_of, from_bytes, list_offsets, offsets_of, ranges
+from plumbline.llm.batches import (
+    as_lists,
+    bytes_of,
+    from_bytes,
+    list_offsets,
+    offsets_of,
+    ranges,
+    slices,
+)
 
 MEMORY_BYTES = 32 << 20
+LETTERS_AT_ONCE = 1 << 15
 
 # The first bytes, in UTF-8, of all white space characters outside ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -81,11 +90,15 @@ class Remembered:
             start = self._known() if self._known else (keys[:0], self._compute(keys[:0]))
             self._keys, self._results = start
             self._first_size = self._size
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        self._keys = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(self._keys[known:])])
-        return self._results.take(coded.indices[known:])
+        # The few keys asked for are hashed, and the large store is only scanned.
+        asked_as = pc.index_in(self._keys, value_set=keys).fill_null(-1).to_numpy()
+        stored, places = np.flatnonzero(asked_as >= 0), np.full(len(keys), -1)
+        places[asked_as[stored]] = stored
+        new = keys.filter(places < 0)
+        places[places < 0] = len(self._keys) + np.arange(len(new))
+        self._keys = pa.concat_arrays([self._keys, new])
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        return self._results.take(places)
 
 
 def hashed_tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +114,12 @@ def hashed_tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     joined = inside[1:] & inside[:-1] & ~alone[1:] & ~alone[:-1]
     starts = np.flatnonzero(inside[1:] & ~joined)
     sizes = np.flatnonzero(inside[:-1] & ~joined) - starts
-    places = ranges(np.zeros_like(sizes), sizes).view(np.uint64)
-    hashes = np.add.reduceat(scramble(places << 32 | folded[inside]), offsets_of(sizes)[:-1])
+    letters, offsets, hashes = folded[inside], offsets_of(sizes), np.empty(len(sizes), np.uint64)
+    for some in slices(sizes, LETTERS_AT_ONCE):
+        first, end = offsets[some.start], offsets[some.stop]
+        places = ranges(np.zeros_like(sizes[some]), sizes[some]).view(np.uint64)
+        placed = scramble(places << 32 | letters[first:end])
+        hashes[some] = np.add.reduceat(placed, offsets[some] - first)
     return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in strings]))
 
 
