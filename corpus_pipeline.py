@@ -4,21 +4,26 @@ Every stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 columns of ``docs``, whatever these are. To all stages a null text is an empty one, texts of any
 length count whole, a row with a null id is a document like any other, and no rows give no rows.
+
+As a job: ``spark-submit corpus_pipeline.py FOLDER OUTPUT``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline import build_session
 from plumbline.llm import bpe
+from plumbline.llm.batches import use_small_batches
 from plumbline.llm.decontamination import drop_contaminated
-from plumbline.llm.queries import byte_ranks, toxicity_model
+from plumbline.llm.queries import byte_ranks, secret_ledger, toxicity_model
 from plumbline.llm.secret_scan import redact_secrets
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.llm.toxicity import drop_toxic
 from plumbline.operators.frames import spread
 from plumbline.queries.inputs import table
-from plumbline.session import shared_folder
 from plumbline.sources.tables import snapshot
 
 
@@ -27,6 +32,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Repeated rows stay or go together. Without labels to learn from, all rows stay.
     """
+    use_small_batches(spark)
     return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
 
 
@@ -35,21 +41,24 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words form one group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold a passage of the benchmark. Repeated rows stay or go together."""
+    use_small_batches(spark)
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder. All rows stay, repeated ones too."""
-    return redact_secrets(docs, shared_folder(spark, "secret-ledger"))
+    return redact_secrets(docs, secret_ledger(spark))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, repeated or not: ``doc_id``, ``ids``, ``n_tokens`` and the ``text`` they spell."""
+    use_small_batches(spark)
     return bpe.round_trip(docs, byte_ranks()).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "string(decoded) AS text"
     )
@@ -71,3 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = snapshot(stage(spark, docs, sf_dir))
     return encoding(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    folder, output = sys.argv[1:]
+    run(build_session(), folder).write.parquet(output)
