@@ -30,8 +30,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else ()
-    return [entry.getPath().getName() for entry in entries]
+    if not file_system.exists(location):
+        return []
+    # Joined in the JVM, since a call for each entry would be slow in a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    uris = listed.split(f",{location.toUri().getScheme()}:/")
+    return [uri.rpartition("/")[2] for uri in uris if uri]
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

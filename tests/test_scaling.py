@@ -16,6 +16,7 @@ from plumbline.operators.joins import Lookup, absent_from
 from plumbline.operators.percentiles import aggregate_with_percentiles, estimated_percentile
 from plumbline.operators.ranking import first_per_group, first_rows, number_rows
 from plumbline.session import cut_lineage, in_parallel, shared_folder
+from plumbline.sources.files import list_names, make_temporary_folder
 from tests.support import INF, NAN, assert_same_rows, by_key, frame, plan_of, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -153,3 +154,11 @@ def test_parallel_jobs_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_only_a_folder_that_is_new_becomes_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        make_temporary_folder(spark, str(tmp_path))
+    make_temporary_folder(spark, f"{tmp_path}/a, b")
+    assert list_names(spark, str(tmp_path)) == ["a, b"]
+    assert list_names(spark, f"{tmp_path}/a, b") == list_names(spark, f"{tmp_path}/none") == []
