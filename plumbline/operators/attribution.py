@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +14,10 @@ NO_MODEL_TEXT = "(model SQL not found)"
 
 _GRAM_LENGTHS = (8, 3, 1)
 
+# At worst, each byte of a text begins one new n-gram of every length.
+_INDEX_BYTES = f"""coalesce(sum(bigint(octet_length(model_sql))
+    * ({len(_GRAM_LENGTHS)} * octet_length(model_name) + {sum(_GRAM_LENGTHS)})), 0)"""
+
 
 @dataclass(frozen=True)
 class ModelCatalogue:
@@ -27,13 +30,14 @@ class ModelCatalogue:
     models: DataFrame
     default_model: str | None
     size_in_bytes: int
+    index_bytes: int
 
     @classmethod
     def of(cls, models: DataFrame, default_model: str | None) -> ModelCatalogue:
         """Measure the catalogue. A default model that is not in it is no default."""
         texts = models.select("model_name", "model_sql")
         default = f"max(model_name) FILTER (WHERE model_name = {literal(default_model)})"
-        return cls(texts, *texts.selectExpr(default, SIZE_IN_BYTES).first())
+        return cls(texts, *texts.selectExpr(default, SIZE_IN_BYTES, _INDEX_BYTES).first())
 
     def owners(self, failures: DataFrame) -> Lookup:
         """The ``model_name`` and ``mentions`` for each ``column_name``, searched once per name.
@@ -46,9 +50,7 @@ class ModelCatalogue:
         lowered = self.models.selectExpr("model_name", "lower(model_sql) AS text")
         leading = " ".join(f"WHEN length(term) >= {n} THEN left(term, {n})" for n in _GRAM_LENGTHS)
         terms = names.selectExpr("*", "lower(column_name) AS term", f"CASE {leading} END AS gram")
-        candidates = self._gram_index.attach(terms, "column_name").selectExpr(
-            "column_name", "term", "explode_outer(model_names) AS model_name"
-        )
+        candidates = self._gram_index().attach(terms, "column_name")
         removed = "octet_length(text) - octet_length(replace(text, term))"
         scored = (
             Lookup(lowered, ["model_name"], self.size_in_bytes)
@@ -66,11 +68,9 @@ class ModelCatalogue:
         texts = Lookup(self.models, ["model_name"], self.size_in_bytes).attach(owned, row_key)
         return with_columns(texts, model_sql=f"coalesce(model_sql, {literal(NO_MODEL_TEXT)})")
 
-    @cached_property
     def _gram_index(self) -> Lookup:
         patterns = [f"(?s)(?=(.{{{length}}}))" for length in _GRAM_LENGTHS]
         searches = spread(self.models).selectExpr("*", f"explode({literal(patterns)}) AS pattern")
         grams = "array_distinct(regexp_extract_all(lower(model_sql), pattern, 1))"
-        pairs = searches.selectExpr("model_name", f"explode({grams}) AS gram")
-        index = pairs.groupBy("gram").agg(*named(model_names="collect_list(model_name)"))
-        return Lookup.of(index, "gram")
+        index = searches.selectExpr("model_name", f"explode({grams}) AS gram")
+        return Lookup(index, ["gram"], self.index_bytes)

@@ -22,7 +22,7 @@ SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 
 @dataclass(frozen=True)
 class Lookup:
-    """Stored facts, one row per key, whose size is known."""
+    """Facts by key, usually one row for each, whose size is known."""
 
     facts: DataFrame
     keys: Sequence[str]
