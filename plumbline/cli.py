@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,9 @@ from plumbline.streaming.incidents import FailureAlerter, LivePanel, LogLoader
 from plumbline.streaming.runner import DEFAULT_INTERVAL, arriving_files, run_to_end
 from plumbline.streaming.trips import HourlyChecker, MartUpdater, TripStager
 from plumbline.trips import TRIPS
-from plumbline.trips.checks import STAGED_SUITE_FILE
+from plumbline.trips.checks import RAW_SUITE, STAGED_SUITE_FILE
 from plumbline.trips.schema import RAW_TRIP
+from plumbline.trips.signals import signal_failures
 
 _STORES = {"log": IncidentLog, "table": IncidentTable}
 
@@ -53,7 +55,12 @@ def run(spark: SparkSession, options: Namespace) -> int:
     """Load, stage and check a trip delivery, and turn each failure into an incident."""
     mode = SourceMode.DIRECT if options.direct else SourceMode.TABLE
     handling = _handling(spark, options)
-    report = run_daily(spark, TRIPS, options.source, options.output, _run(options), handling, mode)
+    feed = replace(
+        TRIPS,
+        raw_suite=RAW_SUITE if options.raw_checks else None,
+        mart_signals=signal_failures if options.mart_signals else None,
+    )
+    report = run_daily(spark, feed, options.source, options.output, _run(options), handling, mode)
     for step in report.steps.values():
         rows = "" if step.rows_written is None else f" ({step.rows_written} rows)"
         print(f"{step.name}: {step.outcome}{rows}")
@@ -185,6 +192,8 @@ def _parser() -> ArgumentParser:
     daily = add(run, reading, handling)
     daily.add_argument("--run-id", required=True, help="repeat it to restart the same run")
     daily.add_argument("--direct", action="store_true", help="stage the file without copying it")
+    daily.add_argument("--raw-checks", action="store_true", help="also check the unstaged rows")
+    daily.add_argument("--mart-signals", action="store_true", help="watch null rates and spikes")
 
     check = add(validate, reading)
     check.add_argument("--run-id", default="manual")

@@ -285,3 +285,21 @@ def test_a_backfill_replaces_only_the_days_it_is_given(spark, tmp_path):
     backfill_suite(frame(spark, "day int", [(1,), (2,)]), suite, "day", str(tmp_path))
     stored = backfill_suite(frame(spark, "day int", [(2,), (2,)]), suite, "day", str(tmp_path))
     assert rows(stored, "day", "observed_value") == [(1, 1.0), (2, 2.0)]
+
+
+def test_validation_takes_own_types_and_reports_one_that_raises(spark, five, tmp_path):
+    suite = tmp_path / "suite.json"
+    entries = [{"expectation_type": kind} for kind in (ROW_COUNT, "ratio")]
+    suite.write_text(json.dumps({"expectations": entries}))
+    types = with_types(ratio=lambda _given: Rule(Measure.BAD_ROWS, "v / id > 5"))
+    five.createOrReplaceTempView("five")
+    summary = validate_table(spark, "five", "id", suite, str(tmp_path), types=types)
+    assert rows(summary, "success", "passed", "not_evaluated") == [(False, 1, 1)]
+    (failure,) = json.loads(spark.read.text(f"{tmp_path}/report").first()[0])["failures"]
+    assert "DIVIDE_BY_ZERO" in failure["error_output"]
+
+
+def test_an_oversized_table_of_suites_is_refused_before_it_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr("plumbline.sources.suites.MAX_SUITE_BYTES", 10)
+    with pytest.raises(SuiteError, match="too large"):
+        read_stored_suites(frame(spark, "suite_name string, suite_json string", [("s", "{}")]))

@@ -90,3 +90,19 @@ def test_a_direct_run_keeps_no_raw_table(command, tmp_path, capsys):
     assert command("run", "trips", "out", "--run-id", "r1", "--direct") == 1
     assert "handle_failures: ok (1 rows)" in capsys.readouterr().out
     assert not (tmp_path / "out" / "raw").exists()
+
+
+def test_raw_checks_and_signals_report_the_null_fare_that_staging_hides(spark, command, tmp_path):
+    assert command("run", "trips", "out", "--run-id", "r1", "--raw-checks", "--mart-signals") == 1
+    stored = Workspace(spark, f"{tmp_path}/out").incidents.read().filter("failure_rate = 0.5")
+    assert rows(stored, "column_name") == [("fare_amount",), ("fare_amount",), ("null_fare_pct",)]
+
+
+def test_blocked_incidents_are_retried_only_on_request(spark, command, tmp_path, capsys):
+    failures(spark, {}).write.parquet(f"{tmp_path}/failures")
+    command("backlog", "failures", "out")
+    retry = ["retry", "--output", f"{tmp_path}/out", "--model-url", "https://example.com/chat"]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("plumbline.cli.HostedClient", lambda *_: lambda _request: "{}")
+        assert main(retry) == main([*retry, "--states", "blocked"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["0 asked", "1 asked"]
