@@ -22,7 +22,7 @@ from plumbline.llm.batches import as_lists, owners, text_slices
 from plumbline.llm.documents import text_hash, whole_text, with_facts
 from plumbline.llm.narrow_tables import facts_by, store_narrow
 from plumbline.llm.words import hashed_tokens, masked_hashes
-from plumbline.operators.frames import with_columns
+from plumbline.operators.frames import compute_once, with_columns
 from plumbline.operators.ranking import first_per_group
 
 # Each seed takes a fixed 200 bytes or so with its surroundings.
@@ -92,9 +92,9 @@ def find_overlaps(
         salted = with_columns(training, salt=f"int(pmod(xxhash64(doc_id, position), {SALTS}))")
         repeated = with_columns(tests, salt=f"explode(sequence(0, {SALTS - 1}))")
         hits = salted.join(repeated.hint("merge"), ["seed", "salt"])
-    verified = with_columns(
-        with_columns(hits, equal_bits=_equal_bits(seeds)), equal_tokens=_best_window(seeds)
-    ).filter("equal_tokens >= needed")
+    compared = compute_once(hits, "equal_bits", _equal_bits(seeds))
+    scored = with_columns(compared, equal_tokens=_best_window(seeds))
+    verified = scored.filter("equal_tokens >= needed")
     return (
         verified.groupBy(*DOCUMENT, "item_id", *named(shift="position - item_position"))
         .agg(
