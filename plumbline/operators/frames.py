@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from statistics import fmean
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.sql import any_of, array, ddl, literal, quote
 from plumbline.records import Schema
+from plumbline.sources.files import file_size
+
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MEASURED_FILES = 8
 
 
 def with_columns(df: DataFrame, /, **expressions: str) -> DataFrame:
@@ -24,13 +29,19 @@ def compute_once(df: DataFrame, name: str, expression: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Before costly work on each row, deal data that comes from few files out to all cores.
+    """Before costly work on each row, deal data from a few small files out to all cores.
 
-    Spark sizes tasks by bytes, and would leave a few megabytes of JSON to a single core. Dealt by
-    ``keys``, the rows need no second shuffle to be grouped by them.
+    Spark sizes tasks by bytes, and would leave a few megabytes of JSON to a single core. Files
+    that hold a row group for every core are split by the scan and not shuffled, however few they
+    are. Dealt by ``keys``, the rows need no second shuffle to be grouped by them.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) < cores else df
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return df
+    measured = sorted(files)[:: len(files) // MEASURED_FILES + 1]
+    groups_per_file = fmean(file_size(spark, file) // ROW_GROUP_BYTES + 1 for file in measured)
+    return df.repartition(cores, *keys) if len(files) * groups_per_file < cores else df
 
 
 def each_row(rows: Iterable[Sequence[Any]], schema: Schema) -> str:

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given by an escaped URI such as ``DataFrame.inputFiles`` lists."""
+    file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     file_system, location = _locate(spark, path)
@@ -58,7 +64,7 @@ def claim(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(marker)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)

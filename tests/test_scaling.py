@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plumbline.operators import joins, percentiles
+from plumbline.operators import frames, joins, percentiles
 from plumbline.operators.counting import count_rows
 from plumbline.operators.joins import Lookup, absent_from
 from plumbline.operators.percentiles import aggregate_with_percentiles, estimated_percentile
@@ -162,3 +162,13 @@ def test_only_a_folder_that_is_new_becomes_temporary(spark, tmp_path):
     make_temporary_folder(spark, f"{tmp_path}/a, b")
     assert list_names(spark, str(tmp_path)) == ["a, b"]
     assert list_names(spark, f"{tmp_path}/a, b") == list_names(spark, f"{tmp_path}/none") == []
+
+
+def test_few_files_are_shuffled_only_while_they_are_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    path = str(tmp_path / "100% odd näme")
+    spark.range(1000, numPartitions=2).write.parquet(path)
+    table = spark.read.parquet(path)
+    assert "Exchange" in plan_of(frames.spread(table))
+    monkeypatch.setattr(frames, "ROW_GROUP_BYTES", 100)
+    assert "Exchange" not in plan_of(frames.spread(table))
