@@ -5,20 +5,30 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from plumbline.llm.batches import text_slices
-from plumbline.llm.words import Remembered, expand_distinct, split_at_word_edges
+from plumbline.llm.batches import as_lists, bytes_of, offsets_of, slices, text_slices
+from plumbline.llm.words import (
+    Remembered,
+    expand_distinct,
+    opens_with_word_edge,
+    split_at_word_edges,
+)
 
 IDS = pa.list_(pa.int32())
 
 # The tokenizers library holds about a hundred bytes for each byte that it is given at once.
 CALL_BYTES = 1 << 16
+JOINED_BYTES = 1 << 11
+
+# The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
+PRINTABLE_BYTES = (range(0x21, 0x7F), range(0xA1, 0xAD), range(0xAE, 0x100))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -42,7 +52,7 @@ class TextEncoder:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_splits_words": self._splits_words}
+        return {"_definition": self._definition, "_spelling": self._spelling}
 
     @property
     def first_free_id(self) -> int:
@@ -57,14 +67,18 @@ class TextEncoder:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. Where it cannot alter them, a repeated word is encoded once."""
-        if self._splits_words:
-            return expand_distinct(split_at_word_edges(texts), self._encode_words)
-        return self._encode_each(texts)
+        if self._spelling is None:
+            return self._encode_each(texts)
+        return expand_distinct(split_at_word_edges(texts), self._remembered_words)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each list in a flattened list of lists of ids."""
-        lists = [ids[start:end].tolist() for start, end in pairwise(offsets)]
-        return self._tokenizer.decode_batch(lists, skip_special_tokens=False)
+        if self._spelling is None:
+            lists = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+            return self._tokenizer.decode_batch(lists, skip_special_tokens=False)
+        data, token_starts = bytes_of(self._spelling.take(ids))
+        borders = pairwise(token_starts[offsets].tolist())
+        return [str(data[start:end], "utf-8", "replace") for start, end in borders]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,19 +91,46 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _splits_words(self) -> bool:
-        """Whether the usual byte-level split pattern is the first thing to touch a text."""
-        parts = json.loads(self._definition)
-        usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-        return (
-            not parts.get("normalizer")
-            and usual.items() <= (parts.get("pre_tokenizer") or {}).items()
-            and all(token["special"] for token in parts.get("added_tokens", ()))
-        )
+    def _spelling(self) -> pa.BinaryArray | None:
+        """The bytes of each id, if this is a plain byte-level tokenizer that knows every byte."""
+        parts = {"added_tokens": [], **json.loads(self._definition)}
+        if not _is_plain_byte_level(parts):
+            return None
+        vocabulary, byte_of = parts["model"]["vocab"], _byte_alphabet()
+        alphabet = set(map(chr, byte_of))
+        if not alphabet <= vocabulary.keys():
+            return None
+        tokens = {number: token for token, number in vocabulary.items()}
+        tokens |= {added["id"]: added["content"] for added in parts["added_tokens"]}
+
+        def spell(token: str) -> bytes:
+            is_spelt = alphabet.issuperset(token)
+            return token.translate(byte_of).encode("latin-1") if is_spelt else token.encode()
+
+        return pa.array([spell(tokens.get(n, "")) for n in range(max(tokens) + 1)], pa.binary())
 
     @cached_property
-    def _encode_words(self) -> Remembered:
-        return Remembered(self._encode_each)
+    def _remembered_words(self) -> Remembered:
+        return Remembered(self._encode_words)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        joinable = opens_with_word_edge(words)
+        apart = self._encode_each(words.filter(~joinable))
+        joined = self._encode_joined(words.filter(joinable))
+        places = np.where(joinable, len(apart) + joinable.cumsum(), (~joinable).cumsum()) - 1
+        return pa.concat_arrays([apart, joined]).take(places)
+
+    def _encode_joined(self, words: pa.StringArray) -> pa.ListArray:
+        """Half the library's time on a lone word is overhead. Token sizes part the words again."""
+        data, offsets = bytes_of(words)
+        ids = [np.empty(0, np.int32)]
+        for some in slices(np.diff(offsets), JOINED_BYTES):
+            text = str(data[offsets[some.start] : offsets[some.stop]], "utf-8")
+            (result,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.append(np.array(result.ids, np.int32))
+        ids = np.concatenate(ids)
+        token_starts = offsets_of(pc.binary_length(self._spelling).to_numpy()[ids])
+        return as_lists(ids, token_starts.searchsorted(offsets))
 
     def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
         encoded = [pa.array([], IDS)]
@@ -98,3 +139,24 @@ class TextEncoder:
             results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             encoded.append(pa.array([result.ids for result in results], IDS))
         return pa.concat_arrays(encoded)
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
+    """Whether only the usual split pattern touches a text, and its tokens spell it exactly."""
+    usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    affixes = ("continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        not parts.get("normalizer")
+        and usual.items() <= (parts.get("pre_tokenizer") or {}).items()
+        and (parts.get("decoder") or {}).get("type") == "ByteLevel"
+        and parts["model"].get("type") == "BPE"
+        and not any(map(parts["model"].get, affixes))
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """From the code points in a byte-level vocabulary to the bytes that they stand for."""
+    printable = {byte: byte for byte in chain(*PRINTABLE_BYTES)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return printable | dict(enumerate(others, 0x100))

@@ -44,11 +44,10 @@ def split_at_word_edges(texts: pa.StringArray) -> pa.ListArray:
     an ASCII character that is none.
     """
     data, offsets = bytes_of(texts)
-    visible = (data > ord(" ")) & ~np.isin(data, WIDE_SPACE_LEADS, kind="sort")
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
-    leads_in = visible[1:] & ~is_cut[1:-1]
+    leads_in = _is_visible(data[1:]) & ~is_cut[1:-1]
     line_feed = (data[:-1] == ord("\n")) & leads_in
     is_cut[:-2] |= line_feed | (data[:-1] == ord(" ")) & leads_in
     is_cut[1:-1] |= line_feed | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
@@ -56,6 +55,15 @@ def split_at_word_edges(texts: pa.StringArray) -> pa.ListArray:
     return as_lists(from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets))
 
 
+def opens_with_word_edge(parts: pa.StringArray) -> np.ndarray:
+    """Whether each part begins with a space that leads into a word, and so can follow any text."""
+    data, offsets = bytes_of(parts)
+    opens = np.diff(offsets) > 1
+    starts = offsets[:-1][opens]
+    opens[opens] = (data[starts] == ord(" ")) & _is_visible(data[starts + 1])
+    return opens
+
+
 def expand_distinct(
     parts: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]
 ) -> pa.ListArray:
@@ -147,6 +155,11 @@ def masked_hashes(
     return scramble(hashes[positions]), positions
 
 
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is sure not to begin a white space character."""
+    return (data > ord(" ")) & ~np.isin(data, WIDE_SPACE_LEADS, kind="sort")
+
+
 def _character_classes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each character in lower case, or 0 if it parts tokens; and whether it is a token alone."""
     occurrences = np.bincount(points)
