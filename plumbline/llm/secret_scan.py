@@ -69,17 +69,33 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
-# Beside those, the published forms of PEM keys, web tokens and credentials in HTTP.
+# The published prefixes by which services mark their access tokens.
+SERVICE_RULES = (
+    SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{82,})", "_"),
+    SecretRule("gitlab", r"\bglpat-[\w-]{20,}", "glpat-"),
+    SecretRule("google", r"\bAIza[\w-]{35,}", "AIza"),
+    SecretRule("slack", r"\bxox[abprs]-\d[A-Za-z0-9-]{20,}", "xox"),
+    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{24,}", "k_live_"),
+)
+
+# Beside those, assignments to named keys, PEM keys, web tokens and credentials in HTTP.
 RULES = (
     *BASE_RULES,
+    *SERVICE_RULES,
+    SecretRule(
+        "named_key",
+        r"""(?i)(?:secret|access|private)[_-]?key["']?\x20*[:=]\x20*["']?([\w+/.=-]{16,})""",
+        secret_group=1,
+    ),
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s\\]+-----END [A-Z ]*PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\s++[\w-]++: .*+){0,8}"
+        r"[A-Za-z0-9+/=\s\\]++-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----",
         "-----BEGIN ",
     ),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", ".eyJ"),
     SecretRule("bearer", r"\bBearer +([A-Za-z0-9+/_.~=-]{20,})", "Bearer ", secret_group=1),
-    SecretRule("url_password", r"://[\w.%+-]++:([^\s/@\[\]]++)(?=@)", "://", secret_group=1),
+    SecretRule("url_password", r"://[\w.%+-]*+:([^\s/@\[\]]++)(?=@)", "://", secret_group=1),
 )
 
 
