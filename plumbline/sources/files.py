@@ -66,5 +66,5 @@ def claim(spark: SparkSession, path: str) -> None:
 
 def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)

@@ -172,3 +172,11 @@ def test_few_files_are_shuffled_only_while_they_are_small(spark, tmp_path, monke
     assert "Exchange" in plan_of(frames.spread(table))
     monkeypatch.setattr(frames, "ROW_GROUP_BYTES", 100)
     assert "Exchange" not in plan_of(frames.spread(table))
+
+
+def test_files_are_measured_on_a_file_system_that_only_the_session_knows(
+    spark, tmp_path, configure
+):
+    spark.range(10, numPartitions=1).write.parquet(str(tmp_path / "table"))
+    configure("fs.viewfs.mounttable.elsewhere.link./data", tmp_path.as_uri())
+    assert frames.spread(spark.read.parquet("viewfs://elsewhere/data/table")).count() == 10
