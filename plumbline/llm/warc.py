@@ -10,9 +10,9 @@ import hashlib
 import string
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from itertools import batched, chain
+from itertools import chain
 from typing import Any
 from urllib.parse import quote
 
@@ -48,6 +48,7 @@ FILE_BYTES = 1_000_000_000
 GZIP = 31
 READ_BYTES = 1 << 14
 RECORDS_AT_ONCE = 256
+PAYLOAD_BYTES_AT_ONCE = 4 << 20
 
 RECORD = (
     "page_id long, url string, captured_at timestamp, record_type string, refers_to long, "
@@ -118,7 +119,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 
     Size and digest (SHA-1 in base32) are those of the full payload, also for a revisit, whose
     ``payload`` is null and whose ``refers_to`` is the response's page. A cut file or a payload
-    that does not match its digest fails the job.
+    that does not match its digest fails the job. A task holds a few megabytes of payloads at a
+    time, plus its largest one.
     """
     uri = full_uri(spark, folder)
     schema = StructType.fromDDL(RECORD + ", payload binary" * payloads)
@@ -132,8 +134,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = chain.from_iterable(batch["name"].to_pylist() for batch in batches)
-        for some in batched(chain.from_iterable(map(records, names)), RECORDS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+        for some in _portions(chain.from_iterable(map(records, names))):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     manifest = read_manifest(spark, folder)
     return manifest.select("name").repartition(reading_tasks(manifest)).mapInArrow(read, schema)
@@ -162,6 +164,19 @@ def parse_record(record: bytes) -> dict[str, Any] | None:
     }
 
 
+def _portions(captures: Iterable[dict[str, Any]]) -> Iterator[list[dict[str, Any]]]:
+    """Consecutive captures, bounded in number and, but for the last one, in bytes."""
+    portion, size = [], 0
+    for capture in captures:
+        portion.append(capture)
+        size += len(capture["payload"] or b"")
+        if len(portion) == RECORDS_AT_ONCE or size >= PAYLOAD_BYTES_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _info_record(name: str, time: datetime) -> bytes:
     fields = {
         "WARC-Type": "warcinfo",
@@ -175,13 +190,14 @@ def _info_record(name: str, time: datetime) -> bytes:
 
 def _page_record(page: Mapping[str, Any]) -> bytes:
     payload, original = page["payload"], page["original"]
-    record_id, url, date = _identity(page)
+    digest = _digest(payload)
+    record_id, url, date = _identity(page, digest)
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": url,
-        "WARC-Payload-Digest": _digest(payload),
+        "WARC-Payload-Digest": digest,
         "Page-ID": page["page_id"],
         "Content-Type": HTTP_RESPONSE,
     }
@@ -189,7 +205,7 @@ def _page_record(page: Mapping[str, Any]) -> bytes:
     head = _head("HTTP/1.1 200 OK", http)
     if original is None or original["page_id"] == page["page_id"]:
         return _record(fields, head + payload)
-    record_id, url, date = _identity(original)
+    record_id, url, date = _identity(original, digest)
     revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
@@ -201,10 +217,10 @@ def _page_record(page: Mapping[str, Any]) -> bytes:
     return _record(fields | revisit, head)
 
 
-def _identity(page: Mapping[str, Any]) -> tuple[str, str, str]:
+def _identity(page: Mapping[str, Any], digest: str) -> tuple[str, str, str]:
     """The record id, URL and date by which a revisit can name a page that another task writes."""
     url, date = quote(page["url"], safe=string.punctuation) or NO_URL, _date(page["time"])
-    return _record_id(f"{page['page_id']} {url} {date}"), url, date
+    return _record_id(f"{page['page_id']} {url} {date} {digest}"), url, date
 
 
 def _record_id(name: str) -> str:

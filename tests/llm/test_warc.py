@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from plumbline.llm import warc
 from plumbline.llm.capture_index import capture_histories, merge_runs, url_key
 from plumbline.llm.queries import archived_pages
 from plumbline.llm.queries_sql import RECORD_TYPES
@@ -75,6 +77,20 @@ def test_files_roll_over_and_each_record_can_be_fetched_by_its_place(spark, tmp_
         parse_record(fetched[0].replace(b"larger", b"forged"))
 
 
+def test_a_revisit_names_one_response_even_if_others_share_its_id_url_and_time(spark, tmp_path):
+    archive(spark, tmp_path, [(1, "u", "old", NOON), (1, "u", "new", NOON), (2, "v", "new", NOON)])
+    data = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
+    (target,) = re.findall(rb"WARC-Refers-To: (\S+)", data)
+    (named,) = (record for record in data.split(b"WARC/1.1") if b"Record-ID: " + target in record)
+    assert parse_record(named)["payload"] == b"new"
+
+
+def test_large_payloads_are_read_a_few_at_a_time():
+    large, revisit = {"payload": bytes(warc.PAYLOAD_BYTES_AT_ONCE // 2)}, {"payload": None}
+    portions = warc._portions([large] * 4 + [revisit] * (warc.RECORDS_AT_ONCE + 1))
+    assert list(map(len, portions)) == [2, 2, warc.RECORDS_AT_ONCE, 1]
+
+
 def test_a_cut_archive_fails_instead_of_losing_records(spark, tmp_path):
     found = archive(spark, tmp_path, [(1, "u", "page", NOON)])
     (file,) = tmp_path.glob("*.warc.gz")
