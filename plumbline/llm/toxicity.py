@@ -129,30 +129,40 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 class Ftrl:
-    """The learner's state per slot: summed gradients ``z`` and summed squared gradients ``n``."""
+    """The learner's state per slot: summed gradients ``z`` and summed squared gradients ``n``.
+
+    The two lie side by side, so that an update fetches each of its slots from memory only once.
+    """
 
     def __init__(self, size: int, settings: Training) -> None:
         self._settings = settings
-        self._z, self._n = np.zeros(size, np.float32), np.zeros(size, np.float32)
+        self._state = np.zeros(size, [("z", np.float32), ("n", np.float32)])
 
     def active(self) -> np.ndarray:
         """The slots whose weight is not zero."""
-        return np.flatnonzero(np.abs(self._z) > self._settings.l1)
+        return self._active(self._state)
 
     def weights(self, slots: np.ndarray) -> np.ndarray:
         """The closed form of the proximal step."""
-        settings, z = self._settings, self._z[slots].astype(np.float64)
-        inverse_rates = (settings.beta + np.sqrt(self._n[slots])) / settings.alpha + settings.l2
-        return (np.clip(z, -settings.l1, settings.l1) - z) / inverse_rates
+        settings, state = self._settings, self._state.take(slots)
+        z = state["z"].astype(np.float64)
+        inverse_rates = (settings.beta + np.sqrt(state["n"])) / settings.alpha + settings.l2
+        return (z.clip(-settings.l1, settings.l1) - z) / inverse_rates
 
     def update(self, slots: np.ndarray, values: np.ndarray, label: int, importance: float) -> None:
-        """Learn from one example, whose slots are distinct."""
-        weights, before = self.weights(slots), self._n[slots].astype(np.float64)
-        gradients = importance * (_sigmoid((weights * values).sum()) - label) * values
-        after = before + gradients**2
-        rate_changes = (np.sqrt(after) - np.sqrt(before)) / self._settings.alpha
-        self._z[slots] += gradients - rate_changes * weights
-        self._n[slots] = after
+        """Learn from one example, whose slots are distinct. Only a few of them have a weight."""
+        state = self._state.take(slots)
+        active = self._active(state)
+        weights, before = self.weights(slots[active]), state["n"][active].astype(np.float64)
+        steps = importance * (_sigmoid(weights @ values[active]) - label) * values
+        after = state["n"] + steps**2
+        rate_changes = (np.sqrt(after[active]) - np.sqrt(before)) / self._settings.alpha
+        steps[active] -= rate_changes * weights
+        state["z"], state["n"] = state["z"] + steps, after
+        self._state.put(slots, state)
+
+    def _active(self, state: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.abs(state["z"]) > self._settings.l1)
 
 
 def _within_budget(
@@ -169,10 +179,11 @@ def _fit(examples: list[tuple[np.ndarray, int]], settings: Training) -> pa.Recor
     # Where toxic texts are rare, clean ones count for less, or the model would find none.
     clean_importance = min(CLEAN_PER_TOXIC * toxic / max(len(examples) - toxic, 1), 1.0) or 1.0
     learner, chance = Ftrl(BIAS + 1, settings), np.random.default_rng(0)
+    runs = [_value_runs(slots, np.array([0, len(slots)])) for slots, _ in examples]
     for _ in range(settings.passes):
         for number in chance.permutation(len(examples)):
             slots, label = examples[number]
-            values = _values(slots, np.array([0, len(slots)]))
+            values = np.repeat(*runs[number])
             learner.update(slots, values, label, 1.0 if label else clean_importance)
     slots = learner.active()
     return pa.record_batch({"slot": slots, "weight": learner.weights(slots)})
@@ -186,7 +197,8 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
         active, weights = shared.value
         slots, offsets = _features(texts)
         found = np.flatnonzero(np.isin(slots, active, kind="table"))
-        terms = weights[active.searchsorted(slots[found])] * _values(slots, offsets)[found]
+        values = np.repeat(*_value_runs(slots, offsets))
+        terms = weights[active.searchsorted(slots[found])] * values[found]
         return pa.array(_sigmoid(np.bincount(owners(offsets)[found], terms, len(texts))))
 
     return apply_to_text(score, "double")
@@ -206,13 +218,14 @@ def _features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return distinct.astype(np.int32), distinct.searchsorted(numbers << 32)
 
 
-def _values(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    is_word = slots < 1 << HASH_BITS
-    scales = (TYPICAL_WORDS / np.maximum(sums(is_word, offsets), FEWEST_WORDS)) ** LENGTH_DAMPING
-    values = np.where(is_word, 1.0, PAIR_VALUE) * np.repeat(scales, np.diff(offsets))
-    values[offsets[1:] - 1] = BIAS_VALUE
-    return values
+def _value_runs(slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each text's words, of its pairs and of its bias, and how many slots have it."""
+    words = sums(slots < 1 << HASH_BITS, offsets)
+    scales = (TYPICAL_WORDS / np.maximum(words, FEWEST_WORDS)) ** LENGTH_DAMPING
+    values = np.column_stack((scales, PAIR_VALUE * scales, np.full(len(words), BIAS_VALUE)))
+    sizes = np.column_stack((words, np.diff(offsets) - words - 1, np.ones_like(words)))
+    return values.ravel(), sizes.ravel()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
+    return 1 / (1 + np.exp(np.minimum(-margins, 500)))
