@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.sql import is_in, literal
+from plumbline.functions.sql import is_in, literal, recode, struct
 from plumbline.llm import bpe, toxicity
 from plumbline.llm.batches import use_small_batches
 from plumbline.llm.capture_index import capture_histories
@@ -13,7 +13,7 @@ from plumbline.llm.chat import format_chats, read_chats
 from plumbline.llm.chat_digests import digest_chats
 from plumbline.llm.decontamination import mark_contaminated
 from plumbline.llm.quality import judge_quality, plan_cascade
-from plumbline.llm.secret_scan import BASE_RULES, scan_secrets
+from plumbline.llm.secret_scan import BASE_RULES, RULES, scan_secrets
 from plumbline.llm.simhash import near_duplicate_groups
 from plumbline.llm.token_counts import PieceAutomaton, count_tokens
 from plumbline.llm.token_files import read_token_files, write_token_files
@@ -135,16 +135,22 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the basic rules, and the spans of all."""
+    """Each document's secrets: counts and a digest for the basic rules, and the spans of all.
+
+    A basic rule's span is its whole match, so that of an assignment begins with the name.
+    """
+    kinds = [rule.kind for rule in BASE_RULES]
+    ranks = {rule.kind: rank for rank, rule in enumerate(RULES)}
 
     def of_kinds(*kinds: str) -> str:
         return f"filter(findings, found -> {is_in('found.kind', kinds)})"
 
     def spans(findings: str) -> str:
-        span = "concat_ws(':', found.kind, found.start, found.`end`)"
-        return f"array_join(transform({findings}, found -> {span}), ',')"
+        start = f"if({is_in('found.kind', kinds)}, found.match_start, found.start)"
+        span = f"concat_ws(':', found.kind, {start}, found.`end`)"
+        ordered = struct(start=start, rank=recode("found.kind", ranks), span=span)
+        return f"array_join(sort_array(transform({findings}, found -> {ordered})).span, ',')"
 
-    kinds = [rule.kind for rule in BASE_RULES]
     return scan_secrets(table(spark, data_dir, "documents"), secret_ledger(spark)).selectExpr(
         "doc_id",
         *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in kinds),
