@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from plumbline.functions.numbers import RATE_PLACES, rounded
 from plumbline.functions.sql import array, is_in, literal, named, quote
 from plumbline.operators.counting import Counter, count_rows
-from plumbline.operators.frames import each_row, tag_matches, with_columns
+from plumbline.operators.frames import each_row, tag_matches, union_all, with_columns
 from plumbline.records import Schema
 from plumbline.session import error_message
 
+RECORDS_PER_TASK = 250_000
+# The most values that ``freqItems`` keeps track of.
+FREQUENT_RECORDS = 10_000
+
 _CHECK: Schema = {
     "check_no": "int",
     "check_name": "string",
@@ -150,11 +154,27 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def repeated_records(df: DataFrame, row_key: str) -> DataFrame:
-    """Each record that was delivered under several keys, with the lowest and highest of them."""
+    """Each record that was delivered under several keys, with the lowest and highest of them.
+
+    Most records occur once, so grouping them where they are read would only fill the memory. They
+    are first dealt out by content, about ``RECORDS_PER_TASK`` to a task however large the table
+    is. Those frequent enough to swamp a task are found beforehand and do collapse where they are
+    read. Either way, records are compared in full.
+    """
     key = quote(row_key)
     content = [quote(name) for name in df.columns if name != row_key]
     copies = named(first_key=f"min({key})", last_key=f"max({key})", n_records="count(*)")
-    return df.groupBy(*content).agg(*copies).filter("n_records > 1")
+    tasks = max(df.count() // RECORDS_PER_TASK + 1, df.sparkSession.sparkContext.defaultParallelism)
+    frequent = _may_be_frequent(df, content, share=1 / min(tasks, FREQUENT_RECORDS))
+    parts = df.filter(f"NOT {frequent}").repartition(tasks, *content), df.filter(frequent)
+    return union_all(part.groupBy(*content).agg(*copies) for part in parts).filter("n_records > 1")
+
+
+def _may_be_frequent(df: DataFrame, content: Sequence[str], share: float) -> str:
+    """A condition that holds for each record with over ``share`` of the rows, and a few others."""
+    digest = f"xxhash64({', '.join(content)})"
+    digests = df.selectExpr(f"{digest} AS digest")
+    return is_in(digest, digests.freqItems(["digest"], share).first()[0])
 
 
 def _value_counts(df: DataFrame, column: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plumbline.operators import frames, joins, percentiles
+from plumbline.operators import assertions, frames, joins, percentiles
 from plumbline.operators.counting import count_rows
 from plumbline.operators.joins import Lookup, absent_from
 from plumbline.operators.percentiles import aggregate_with_percentiles, estimated_percentile
@@ -94,6 +94,29 @@ def test_first_per_group_counts_its_copies(spark):
     assert rows(first_per_group(table, ["g"], ["at"])) == [("b", 1, 1, 2), ("c", None, 5, 1)]
 
 
+@pytest.mark.parametrize("size", [500, 2000])
+def test_the_records_that_a_task_groups_do_not_grow_with_the_table(spark, monkeypatch, size):
+    monkeypatch.setattr(assertions, "RECORDS_PER_TASK", 100)
+    table = spark.range(2 * size).selectExpr("id", f"id % {size} AS v")
+    repeats = assertions.repeated_records(table, "id")
+    assert rows(repeats) == [(v, v, v + size, 2) for v in range(size)]
+    assert max(Counter(rows(repeats, "spark_partition_id()")).values()) <= 100
+
+
+def test_frequent_and_rare_records_are_counted_as_by_one_grouping(spark, monkeypatch):
+    monkeypatch.setattr(assertions, "RECORDS_PER_TASK", 100)
+    contents = [(0.0, NAN), (-0.0, -NAN), (None, 1.0)] * 300
+    contents += [(1.0, None), (None, None), (None, None)]
+    contents += [(a, float(n)) for n in range(100) for a in (0.0, -0.0, NAN, -NAN, 7.0)]
+    records = [(n % 700 or None, *content) for n, content in enumerate(contents)]
+    table = frame(spark, "id int, `a.b` double, digest double", records)
+    plain = table.groupBy("`a.b`", "digest").agg(F.min("id"), F.max("id"), F.count("*").alias("n"))
+    found = rows(assertions.repeated_records(table, "id"))
+    assert len(found) == 203
+    assert_same_rows(found, rows(plain.filter("n > 1")))
+    assert rows(assertions.repeated_records(table.limit(0), "id")) == []
+
+
 @pytest.mark.usefixtures("percentile_method")
 def test_percentiles_match_numpy(spark):
     chance = random.Random(3)
